@@ -14,19 +14,28 @@ def split_alias_lines(alias_lines: DataFrame) -> DataFrame:
     )
 
 
+def _renamings(alias_lines: DataFrame) -> DataFrame:
+    """A name that heads several lines keeps the place of the first and the aliases of the last."""
+    return (
+        split_alias_lines(alias_lines)
+        .groupBy("canonical")
+        .agg(F.expr("min(line_no) AS position"), F.expr("max_by(aliases, line_no) AS aliases"))
+    )
+
+
+def listed_aliases(alias_lines: DataFrame) -> DataFrame:
+    """Every mention of an ``alias`` that counts, with the position and name of its ``line``."""
+    line = "struct(position, canonical) AS line"
+    return _renamings(alias_lines).selectExpr("explode(aliases) AS alias", line)
+
+
 def resolve_aliases(alias_lines: DataFrame) -> DataFrame:
     """The ``canonical`` name that each ``alias`` ends up with.
 
     The file is read as renamings that apply from top to bottom, so a name renamed on one line can
-    be renamed again by a later line but never by an earlier one. A canonical name that heads
-    several lines keeps the place of the first and the aliases of the last.
+    be renamed again by a later line but never by an earlier one.
     """
-    renamings = (
-        split_alias_lines(alias_lines)
-        .groupBy("canonical")
-        .agg(F.expr("min(line_no) AS position"), F.expr("max_by(aliases, line_no) AS aliases"))
-    )
-    mentions = renamings.selectExpr("explode(aliases) AS alias", "struct(position, canonical) AS line")
+    renamings, mentions = _renamings(alias_lines), listed_aliases(alias_lines)
     links = (
         renamings.selectExpr("canonical AS alias", "position AS source")
         .join(mentions, "alias")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.billing.exclusions import IS_CHARGED
 from meterbook.billing.rates import (
     INSTITUTION_SUBSIDY,
     LIMIT_CREDIT_TO_PARTNERS,
@@ -13,6 +14,16 @@ from meterbook.functions.money import money
 from meterbook.functions.months import calendar_month, months_since
 from meterbook.policy import Policy
 
+# The columns of credited lines from which ``credit_by_account`` works.
+CREDIT_USE_COLUMNS = (
+    "invoice_month",
+    "account",
+    "age",
+    "credit_eligible",
+    "credit_budget",
+    "new_credit",
+)
+
 
 def waivers(account_exclusions: DataFrame) -> DataFrame:
     """Each account's ``waived_types``, from the last of its entries that has a list."""
@@ -35,18 +46,19 @@ def ledger_entries(account_ledger: DataFrame) -> DataFrame:
     )
 
 
-def credit_standings(account_ledger: DataFrame) -> DataFrame:
-    """Each known account's ``standing``: its first month, and the credit that it left unspent."""
+def credit_standings(entries: DataFrame) -> DataFrame:
+    """From one entry per account, its ``standing``: first month and credit left unspent then."""
     unspent = money("greatest(coalesce(initial_credit, 0) - coalesce(first_used, 0), 0)")
     standing = F.struct("first_month", unspent.alias("unspent"))
-    return ledger_entries(account_ledger).select("account", standing.alias("standing"))
+    return entries.select("account", standing.alias("standing"))
 
 
 def look_up_entitlements(
     rows: DataFrame, account_exclusions: DataFrame, account_ledger: DataFrame
 ) -> DataFrame:
     """Attach ``waived_types`` and ``standing``, merged first so that the rows are joined once."""
-    known = waivers(account_exclusions).join(credit_standings(account_ledger), "account", "full")
+    standings = credit_standings(ledger_entries(account_ledger))
+    known = waivers(account_exclusions).join(standings, "account", "full")
     return rows.join(known, "account", "left")
 
 
@@ -61,7 +73,7 @@ def mark_credit_eligible(lines: DataFrame, rates: RateCard, policy: Policy) -> D
     allowed_type = ~F.col("su_type").isin(*policy.uncredited_su_types).eqNullSafe(True)
     open_to_all = rates.amount(LIMIT_CREDIT_TO_PARTNERS) == 0
     is_partner = F.expr("(partner_since <= invoice_month) IS TRUE")
-    charged = F.expr("is_billable AND account IS NOT NULL")
+    charged = F.expr(IS_CHARGED)
     return lines.withColumn("credit_eligible", charged & allowed_type & (open_to_all | is_partner))
 
 
@@ -85,7 +97,7 @@ def add_subsidy_budget(lines: DataFrame, rates: RateCard, policy: Policy) -> Dat
     subsidised = F.col("institution").eqNullSafe(policy.subsidising_institution)
     return lines.withColumns(
         {
-            "subsidy_eligible": F.expr("is_billable AND account IS NOT NULL") & subsidised,
+            "subsidy_eligible": F.expr(IS_CHARGED) & subsidised,
             "subsidy_budget": rates.amount(INSTITUTION_SUBSIDY),
         }
     )

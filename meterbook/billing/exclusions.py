@@ -8,6 +8,8 @@ from meterbook.policy import Policy
 
 # Whether a line's project and cluster allow charging it, whatever its account.
 PROJECT_IS_CHARGED = "(overridden OR NOT (excluded_project OR excluded_cluster))"
+# Whether a flagged line goes on somebody's bill.
+IS_CHARGED = "(is_billable AND account IS NOT NULL)"
 
 
 def _rules_by_month(project_exclusions: DataFrame, months: Months) -> DataFrame:

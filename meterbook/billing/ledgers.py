@@ -94,6 +94,21 @@ class Ledgers:
         month = self.accounts.label()
         return month if month != self.debits.label() else None
 
+    def entries(self) -> DataFrame:
+        """Both stored ledgers as one table, told apart by the column ``ledger``."""
+        accounts = self.accounts.read().selectExpr(
+            "'account' AS ledger",
+            "account AS holder",
+            "first_month AS entry_month",
+            "initial_credit AS amount",
+            "first_used",
+            "second_used",
+        )
+        debits = self.debits.read().selectExpr(
+            "'debit' AS ledger", "group_name AS holder", "entry_month", "amount"
+        )
+        return accounts.unionByName(debits, allowMissingColumns=True)
+
     def update_accounts(self, ledger: DataFrame, credit_use: DataFrame, month: str) -> None:
         """Store ``ledger`` with the month's credit use, then archive the result."""
         self.accounts.replace(upsert_account_entries(ledger, credit_use), label=month)

@@ -129,10 +129,11 @@ def waived_type_credit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_credit_terms(lines: DataFrame, rules: Rulebook) -> DataFrame:
+    standings = credits.credit_standings(credits.ledger_entries(rules.tables.account_ledger))
     return (
         rules.directory.with_terms(lines)
         .transform(credits.mark_credit_eligible, rules.rates, rules.policy)
-        .join(credits.credit_standings(rules.tables.account_ledger), "account", "left")
+        .join(standings, "account", "left")
         .transform(credits.add_credit_budget, rules.rates)
     )
 

@@ -32,8 +32,3 @@ def priced(hours: str, rate: str) -> Column:
     fraction = f"CAST({rate} % 1 AS decimal(13,13))"
     whole = f"CAST({rate} - {fraction} AS decimal(8,0))"
     return money(f"{hours} * {whole} + CAST({hours} * {fraction} AS {MONEY})")
-
-
-def plain_text(value: str) -> Column:
-    """``value`` as text, never in exponent notation, whatever the session's ANSI mode."""
-    return F.expr(f"try_cast({value} AS string)")

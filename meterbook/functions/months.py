@@ -89,10 +89,11 @@ class Months:
         """The last month, or None if there are none."""
         return self.names[-1] if self.names else None
 
-    def trailing(self, count: int) -> "Months":
-        """Those that fall in the ``count`` calendar months ending with the latest."""
-        recent = (name for name in self.names if name > add_months(self.latest, -count))
-        return Months(tuple(recent), self.most_lines)
+    def ending_with(self, month: str | None = None, count: int = 1) -> "Months":
+        """Those that fall in the ``count`` calendar months up to ``month``, or to the latest."""
+        last = month or self.latest
+        kept = (name for name in self.names if add_months(last, -count) < name <= add_months(last))
+        return Months(tuple(kept), self.most_lines)
 
     def each(self, where: str | None = None) -> Column:
         """A generator of one ``invoice_month`` for every ``month`` that meets ``where``."""

@@ -48,11 +48,9 @@ def run_stages(
     joined to the distinct allocations instead, and the lines meet them all in a single join.
     ``usage`` must lie within the rulebook's months.
     """
-    lines = conform(usage, LINE_COLUMNS, "usage")
-    check_order(stages, lines.columns)
-    if lines.isStreaming:
-        lines = look_up(lines, rules, stages)
-    elif any(stage.look_up for stage in stages):
+    check_order(stages, usage.columns)
+    lines = usage
+    if any(stage.look_up for stage in stages):
         lines = once_per_value(lines, ALLOCATION_COLUMNS, lambda rows: look_up(rows, rules, stages))
 
     # Stages that spend budgets may store their input, which hides unused columns from Catalyst.
@@ -76,10 +74,5 @@ def bill(usage: DataFrame, rules: Rulebook, also: Sequence[str] = ()) -> DataFra
     Returns all columns of ``usage``, the ``RESULT_COLUMNS``, and any others of the stages' columns
     that are named in ``also``.
     """
+    usage = conform(usage, LINE_COLUMNS, "usage")
     return run_stages(usage, rules, BILLED, [*usage.columns, *RESULT_COLUMNS, *also])
-
-
-def latest_months(rules: Rulebook, count: int = 1) -> Rulebook:
-    """The rulebook narrowed to the usage of the last ``count`` calendar months."""
-    months = rules.months.trailing(count)
-    return rules.revised(months, usage_lines=rules.tables.usage_lines.where(months.contain()))

@@ -45,6 +45,11 @@ class Rulebook:
         vars(revised).update({name: vars(self)[name] for name in _UNDATED if name in vars(self)})
         return revised
 
+    def ending_with(self, month: str | None = None, count: int = 1) -> "Rulebook":
+        """Narrowed to the usage of ``count`` calendar months up to ``month``, or to the latest."""
+        months = self.months.ending_with(month, count)
+        return self.revised(months, usage_lines=self.tables.usage_lines.where(months.contain()))
+
     def store_lookups(self) -> None:
         """Work out the registry and the aliases once, for a job that bills many batches."""
         self.registry, self.aliases, self.directory = run_together(

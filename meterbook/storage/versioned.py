@@ -7,14 +7,13 @@ versions stay readable. One job at a time may write a table.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterbook.errors import MissingInputError
-from meterbook.operators.joins import null_safe_join
 from meterbook.storage.locations import Location, time_stamp
 
 _WHOLE = "all"
@@ -75,19 +74,6 @@ class VersionedTable:
         """Add ``rows`` as a new version, without rewriting anything."""
         self.replace(rows, label, months=())
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        label: int | str,
-        months: Sequence[str] | None = None,
-    ) -> None:
-        """Replace or insert ``rows`` by key, rewriting only ``months``, which must cover them."""
-        if self.exists():
-            kept = null_safe_join(self.read(months), rows.select(*keys), keys, "left_anti")
-            rows = rows.unionByName(kept)
-        self.replace(rows, label, months)
-
     def _write(self, rows: DataFrame) -> dict[str, str]:
         path = f"data/{time_stamp()}"
         target = self.folder / path
