@@ -15,6 +15,8 @@ from meterbook.plans import stages
 from meterbook.plans.billing import bill
 from meterbook.plans.rulebook import Rulebook
 from meterbook.policy import DEFAULT_POLICY, Policy
+from meterbook.reports.catalog import STATEMENTS
+from meterbook.reports.printing import publish_pdfs
 from meterbook.reports.publishing import publish
 from meterbook.session import run_together
 from meterbook.sources.service_files import Delivery, service_coverage, upload_folder
@@ -133,3 +135,7 @@ class MonthClose:
 
     def write_reports(self) -> None:
         publish(self.billed, self.rules, self.out)
+
+    def print_statements(self) -> DataFrame:
+        """Publish the month's statements as PDF files, and return a list of them."""
+        return publish_pdfs(STATEMENTS.rows(self.billed, self.rules), self.out, self.rules.months)

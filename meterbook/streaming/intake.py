@@ -14,6 +14,8 @@ from meterbook.storage.scratch import materialize
 from meterbook.storage.versioned import VersionedTable
 from meterbook.streaming.job import StreamJob, has_batch, with_stored
 
+QUIET_MINUTES = 30
+
 
 def _usage_totals(lines: DataFrame, *keys: str) -> DataFrame:
     return lines.groupBy(*keys).agg(
@@ -106,7 +108,7 @@ class DeliverySessions(StreamJob):
     # There are few keys, so every task must merge its own lines into sessions before the shuffle.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-    def __init__(self, folder: Location, quiet_minutes: int):
+    def __init__(self, folder: Location, quiet_minutes: int = QUIET_MINUTES):
         super().__init__(folder)
         self.quiet_minutes = quiet_minutes
 

@@ -15,8 +15,6 @@ from meterbook.storage.scratch import output_folder
 from meterbook.streaming import intake, spending
 from meterbook.streaming.replay import replay
 
-ALERT_THRESHOLDS = (Decimal("500.00"), Decimal("1000.00"), Decimal("5000.00"))
-
 
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
@@ -33,7 +31,10 @@ def stream_dedup_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_delivery_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, quiet_minutes: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    quiet_minutes: int = intake.QUIET_MINUTES,
 ) -> DataFrame:
     """Each service's bursts of deliveries for a month, and how much of them came too late."""
     job = intake.DeliverySessions(output_folder(spark, out_dir) / "sessions", quiet_minutes)
@@ -80,7 +81,7 @@ def stream_spend_alerts(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    thresholds: Sequence[Decimal] = ALERT_THRESHOLDS,
+    thresholds: Sequence[Decimal] = spending.ALERT_THRESHOLDS,
 ) -> DataFrame:
     """One alert for each threshold that an account's cost for a month ever reaches."""
     job = spending.SpendAlerts(output_folder(spark, out_dir) / "spend_alerts", thresholds)

@@ -22,6 +22,8 @@ from meterbook.storage.scratch import materialize
 from meterbook.storage.versioned import VersionedTable
 from meterbook.streaming.job import StreamJob, has_batch, with_stored
 
+ALERT_THRESHOLDS = (Decimal("500.00"), Decimal("1000.00"), Decimal("5000.00"))
+
 _ACCOUNT_MONTH = ("invoice_month", "account")
 _ENRICHMENT_INPUT = ("invoice_month", *stages.ALLOCATION_COLUMNS, "institution", "institution_code")
 
@@ -162,7 +164,7 @@ class SpendAlerts(StreamJob):
 
     columns = ("line_id", *_ACCOUNT_MONTH, "cost", "delivered_at")
 
-    def __init__(self, folder: Location, thresholds: Sequence[Decimal]):
+    def __init__(self, folder: Location, thresholds: Sequence[Decimal] = ALERT_THRESHOLDS):
         super().__init__(folder)
         self.thresholds = sorted(set(thresholds))
         self.alerts = VersionedTable(folder / "alerts")
