@@ -55,13 +55,13 @@ def credit_aging(prepay_entries: DataFrame) -> DataFrame:
     )
 
 
-def runway(recent: DataFrame, group_budgets: DataFrame, month: str | None) -> DataFrame:
+def runway(recent: DataFrame, funded_groups: DataFrame, month: str | None) -> DataFrame:
     """How many whole months each group's money lasts after ``month`` at its recent demand.
 
     ``recent`` is the billed lines of the ``RUNWAY_WINDOW`` calendar months ending with ``month``.
     """
     is_latest = F.col("invoice_month") == F.lit(month)
-    budgets = group_budgets.where(is_latest).selectExpr("group_name", "group_budget AS movement")
+    budgets = funded_groups.select("group_name", F.col("budgets")[month].alias("movement"))
     spending = recent.where("group_name IS NOT NULL").select(
         "group_name",
         F.when(is_latest, F.expr("-prepaid_used")).alias("movement"),

@@ -41,8 +41,8 @@ def late_usage_adjustments(
 ) -> DataFrame:
     """Write and return the corrections owed for usage that arrived after its month had closed."""
     rules = Rulebook.open(spark, data_dir, policy)
-    columns = dict.fromkeys([*stages.ACCOUNT_DISCOUNTS.reads, *stages.PREPAYMENTS.reads])
-    unspent = loaded_lines(rules, stages.READY_TO_SPEND, *columns, "is_billable", "delivered_at")
+    columns = [*stages.DISCOUNTS.reads, "is_billable", "delivered_at"]
+    unspent = loaded_lines(rules, stages.READY_TO_SPEND, *columns)
     adjustments = revenue.late_adjustments(unspent, rules.months.most_lines)
     return replace_months(adjustments, output_folder(spark, out_dir) / "adjustments", rules.months)
 
@@ -80,7 +80,7 @@ def prepay_runway(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_P
     rules = Rulebook.open(spark, data_dir, policy).ending_with(count=funds.RUNWAY_WINDOW)
     columns = ["invoice_month", "group_name", "prepaid_used", "account_balance"]
     recent = loaded_lines(rules, stages.BILLED, *columns)
-    return funds.runway(recent, rules.group_budgets, rules.months.latest)
+    return funds.runway(recent, rules.funded_groups, rules.months.latest)
 
 
 def credit_uptake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.billing.discounts import apply_account_discounts, apply_prepayments
+from meterbook.billing.discounts import ALL_DISCOUNTS, apply_discounts
 from meterbook.billing.exclusions import IS_CHARGED
 from meterbook.functions.money import money, priced, total, totals
 from meterbook.functions.months import is_late
@@ -61,8 +61,7 @@ def late_adjustments(unspent: DataFrame, most_lines: int | None = None) -> DataF
         .withColumn("is_late", is_late())
         .drop("delivered_at")
         .selectExpr("*", "explode(IF(is_late, array(true), array(true, false))) AS with_late")
-        .transform(apply_account_discounts, most_lines, period=period)
-        .transform(apply_prepayments, most_lines, period=period)
+        .transform(apply_discounts, ALL_DISCOUNTS, most_lines, period)
         .where(IS_CHARGED)
         .groupBy("invoice_month", "account")
         .agg(

@@ -51,7 +51,7 @@ def unknown_groups(
     member_rows = prepay.dated_memberships(projects).join(known, "group_name", "left_anti")
     active = months.each("month BETWEEN start_month AND end_month")
     return (
-        money_rows.select("group_name", "kind", months.each(prepay.ENTRY_COUNTS))
+        money_rows.select("group_name", "kind", months.each(prepay.entry_counts()))
         .unionByName(member_rows.select("group_name", F.expr("'membership' AS kind"), active))
         .groupBy("invoice_month", "group_name")
         .agg(

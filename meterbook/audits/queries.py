@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterbook.audits import gate, identities, inputs, ledgers, usage
 from meterbook.billing import prepay
@@ -174,7 +175,13 @@ def rebill_scope(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_PO
     """The accounts that share prepaid money, and so must be rebilled together."""
     rules = Rulebook.open(spark, data_dir, policy)
     groups = prepay.groups(rules.tables.prepay_contacts).select("position", "group_name")
-    payers = prepay.paying_groups(rules.tables.prepay_projects, groups, rules.months)
-    keys = ["invoice_month", "base_project"]
-    uses = loaded_lines(rules, stages.IDENTIFIED, *keys, "account").distinct()
-    return identities.rebill_scopes(uses.join(payers, keys, "left"))
+    payers = prepay.payers(rules.tables.prepay_projects, groups, rules.months)
+    stated = rules.tables.usage_lines.groupBy(*stages.ALLOCATION_COLUMNS).agg(
+        F.expr("collect_set(invoice_month) AS used_in")
+    )
+    uses = (
+        look_up(stated, rules, stages.IDENTIFIED)
+        .join(payers, "base_project", "left")
+        .selectExpr("*", "explode(used_in) AS invoice_month")
+    )
+    return identities.rebill_scopes(prepay.with_payer(uses))

@@ -1,7 +1,5 @@
 """The directory of institutions: whose mail domain is whose, and what terms each has."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,18 +18,16 @@ class Directory:
 
     def __init__(self, institutions: DataFrame, inline_limit: int = INLINE_LIMIT):
         self._institutions = institutions
-        self._inline_limit = inline_limit
         self._listings = institutions.selectExpr(
             "entry_no", "display_name", "explode_outer(domains) AS domain"
         )
-
-    @cached_property
-    def _inline_owners(self) -> dict[str, str] | None:
-        listings = self._listings.take(self._inline_limit + 1)
-        if len(listings) > self._inline_limit:
-            return None
-        listings.sort(key=lambda listing: listing.entry_no)
-        return {domain: name for _, name, domain in listings if name and domain is not None}
+        self._inline_owners: dict[str, str] | None = None
+        listings = self._listings.take(inline_limit + 1)
+        if len(listings) <= inline_limit:
+            listings.sort(key=lambda listing: listing.entry_no)
+            self._inline_owners = {
+                domain: name for _, name, domain in listings if name and domain is not None
+            }
 
     def match(self, rows: DataFrame, address: str, into: str) -> DataFrame:
         """Add the longest listed ``domain`` that ``address`` falls under, and its institution.

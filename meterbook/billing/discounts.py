@@ -1,4 +1,4 @@
-"""The four discounts, and how spending one changes a line's balances.
+"""The four discounts, and how spending them changes a line's balances.
 
 ``account_balance`` is what the researcher still owes and ``balance`` what the operator is still
 owed. They differ by what a third party pays.
@@ -15,75 +15,68 @@ from meterbook.operators.budgets import Budget, spend_budgets
 
 
 @dataclass(frozen=True)
-class Discount:
+class Discount(Budget):
     """A budget and the way it is booked.
 
     Attributes:
-        budget: What is spent, and on which lines.
         operator_funded: Whether the operator forgoes the money, which lowers ``balance`` too.
         credit_code: If set, the amount adds to ``credit`` and this code to ``credit_code``.
     """
 
-    budget: Budget
     operator_funded: bool = True
     credit_code: str | None = None
 
 
-WAIVED_TYPES = Discount(Budget("waived_credit", "is_waived", None), credit_code="0005")
-NEW_ACCOUNT = Discount(Budget("new_credit", "credit_eligible", "credit_budget"), credit_code="0002")
-SUBSIDY = Discount(Budget("subsidy", "subsidy_eligible", "subsidy_budget"), operator_funded=False)
-PREPAYMENT = Discount(Budget("prepaid_used", "group_name IS NOT NULL", "group_budget", "_group_used"))
+WAIVED_TYPES = Discount("waived_credit", "account", "is_waived", None, credit_code="0005")
+NEW_ACCOUNT = Discount(
+    "new_credit", "account", "credit_eligible", "credit_budget", credit_code="0002"
+)
+SUBSIDY = Discount(
+    "subsidy", "account", "subsidy_eligible", "subsidy_budget", operator_funded=False
+)
+PREPAYMENT = Discount(
+    "prepaid_used", "group_name", "group_name IS NOT NULL", "group_budget", left="group_balance"
+)
 
-ACCOUNT_DISCOUNTS = (WAIVED_TYPES, NEW_ACCOUNT, SUBSIDY)
-MONTHLY = ("invoice_month",)
+CREDITS = (WAIVED_TYPES, NEW_ACCOUNT)
+ALL_DISCOUNTS = (*CREDITS, SUBSIDY, PREPAYMENT)
 
+# What the booked columns are on a line that has met no discount yet.
+OPENING = {
+    "credit": "NULL",
+    "credit_code": "NULL",
+    "account_balance": "coalesce(cost, 0)",
+    "balance": "coalesce(cost, 0)",
+}
 
-def open_balances(lines: DataFrame) -> DataFrame:
-    """Start both balances at the line's cost, with no credit yet."""
-    cost = money("coalesce(cost, 0)")
-    return lines.withColumns(
-        {
-            "credit": money("NULL"),
-            "credit_code": F.expr("string(NULL)"),
-            "account_balance": cost,
-            "balance": cost,
-        }
-    )
 
-
-def apply_account_discounts(
+def apply_discounts(
     lines: DataFrame,
+    discounts: Sequence[Discount],
     most_lines: int | None = None,
-    discounts: Sequence[Discount] = ACCOUNT_DISCOUNTS,
-    period: Sequence[str] = MONTHLY,
-) -> DataFrame:
-    """Spend each account's own budgets, which are renewed for every value of ``period``."""
-    lines = _apply(lines, [*period, "account"], discounts, most_lines)
-    if SUBSIDY in discounts:
-        lines = lines.withColumn("subsidy", money("coalesce(subsidy, 0)"))
-    return lines
-
-
-def apply_prepayments(
-    lines: DataFrame, most_lines: int | None = None, period: Sequence[str] = MONTHLY
+    period: Sequence[str] = ("invoice_month",),
 ) -> DataFrame:
-    """Spend each group's money, and show on all of its lines the ``group_balance`` that is left."""
-    lines = _apply(lines, [*period, "group_name"], [PREPAYMENT], most_lines)
-    return lines.withColumn("group_balance", money("group_budget - _group_used")).drop("_group_used")
+    """Spend ``discounts`` in turn against ``account_balance``, and book what they took.
 
-
-def _apply(
-    lines: DataFrame, keys: Sequence[str], discounts: Sequence[Discount], most_lines: int | None
-) -> DataFrame:
-    budgets = [discount.budget for discount in discounts]
-    lines = spend_budgets(lines, keys, budgets, due="account_balance", most_lines=most_lines)
-    for discount in discounts:
-        taken = discount.budget.name
-        lowered = ["account_balance", "balance"] if discount.operator_funded else ["account_balance"]
-        booked = {name: F.coalesce(money(f"{name} - {taken}"), name) for name in lowered}
-        if discount.credit_code:
-            codes = f"concat_ws(',', credit_code, '{discount.credit_code}')"
-            booked["credit"] = money(f"coalesce(credit + {taken}, credit, {taken})")
-            booked["credit_code"] = F.expr(f"IF({taken} IS NULL, credit_code, {codes})")
-        lines = lines.withColumns(booked)
-    return lines
+    Lines may come with the ``OPENING`` columns from earlier discounts, or without them.
+    """
+    before = {name: name if name in lines.columns else first for name, first in OPENING.items()}
+    spent = spend_budgets(lines, discounts, before["account_balance"], period, most_lines=most_lines)
+
+    def lowered(column: str, by: Sequence[Discount]) -> str:
+        return " - ".join([before[column], *(f"coalesce({one.name}, 0)" for one in by)])
+
+    coded = [one for one in discounts if one.credit_code]
+    credits = [before["credit"], *(one.name for one in coded)]
+    untouched = " AND ".join(f"{credit} IS NULL" for credit in credits)
+    summed = " + ".join(f"coalesce({credit}, 0)" for credit in credits)
+    codes = [before["credit_code"], *(f"nvl2({one.name}, '{one.credit_code}', NULL)" for one in coded)]
+    booked = {
+        "credit": money(f"IF({untouched}, NULL, {summed})"),
+        "credit_code": F.expr(f"IF({untouched}, NULL, concat_ws(',', {', '.join(codes)}))"),
+        "account_balance": money(lowered("account_balance", discounts)),
+        "balance": money(lowered("balance", [one for one in discounts if one.operator_funded])),
+    }
+    if SUBSIDY in discounts:
+        booked["subsidy"] = money("coalesce(subsidy, 0)")
+    return spent.withColumns(booked)

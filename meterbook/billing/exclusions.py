@@ -12,22 +12,23 @@ PROJECT_IS_CHARGED = "(overridden OR NOT (excluded_project OR excluded_cluster))
 IS_CHARGED = "(is_billable AND account IS NOT NULL)"
 
 
-def _rules_by_month(project_exclusions: DataFrame, months: Months) -> DataFrame:
+def _rules(project_exclusions: DataFrame, months: Months) -> DataFrame:
+    """One row per entry and cluster, with the months in which it ``holds``."""
     # A period on the entry hides those on its clusters. Periods compare with months as text.
     period = """CASE
         WHEN start_month <> '' THEN struct(start_month, end_month)
         WHEN cluster.start_month <> '' THEN struct(cluster.start_month, cluster.end_month) END"""
+    within = months.array("month BETWEEN period.start_month AND period.end_month")
     return (
         project_exclusions.where("project IS NOT NULL")
         .selectExpr("*", "explode_outer(clusters) AS cluster")
+        .selectExpr("*", f"{period} AS period")
         .selectExpr(
             "lower(project) AS project",
             "cluster.name AS cluster_name",
+            "period IS NOT NULL AS timed",
             "coalesce(is_billable, false) AS billable_override",
-            f"{period} AS period",
-        )
-        .select(
-            "*", months.each("period IS NULL OR month BETWEEN period.start_month AND period.end_month")
+            f"IF(period IS NULL, {months.array()}, {within}) AS holds",
         )
     )
 
@@ -35,12 +36,10 @@ def _rules_by_month(project_exclusions: DataFrame, months: Months) -> DataFrame:
 def project_calendar(project_exclusions: DataFrame, months: Months) -> DataFrame:
     """The exclusions in force each month, by lower-cased project and cluster (null for all)."""
     return (
-        _rules_by_month(project_exclusions, months)
+        _rules(project_exclusions, months)
+        .selectExpr("*", "explode(holds) AS invoice_month")
         .groupBy("invoice_month", "project", "cluster_name")
-        .agg(
-            F.expr("bool_or(period IS NOT NULL) AS timed"),
-            F.expr("bool_or(billable_override) AS billable_override"),
-        )
+        .agg(*(F.bool_or(flag).alias(flag) for flag in ("timed", "billable_override")))
     )
 
 
@@ -49,14 +48,21 @@ def timed_exclusions(calendar: DataFrame) -> DataFrame:
     return calendar.where("timed").drop("timed")
 
 
-def look_up_project_rules(rows: DataFrame, project_exclusions: DataFrame, months: Months) -> DataFrame:
+def look_up_project_rules(
+    rows: DataFrame, project_exclusions: DataFrame, months: Months
+) -> DataFrame:
     """Attach the months in which the row's project is excluded, and is billed by override."""
+
+    def any_of(holds: str) -> str:
+        # However many entries there are, the months allow only so many different periods.
+        return f"array_distinct(flatten(collect_set({holds})))"
+
     rules = (
-        _rules_by_month(project_exclusions, months)
+        _rules(project_exclusions, months)
         .groupBy(F.expr("project AS _project"), F.expr("cluster_name AS _cluster"))
         .agg(
-            F.expr("collect_set(invoice_month) AS _excluded_here"),
-            F.expr("collect_set(invoice_month) FILTER (WHERE billable_override) AS _overridden"),
+            F.expr(f"{any_of('holds')} AS _excluded_here"),
+            F.expr(f"{any_of('IF(billable_override, holds, NULL)')} AS _overridden"),
         )
     )
     everywhere = rules.where("_cluster IS NULL").selectExpr(

@@ -1,16 +1,24 @@
-"""Groups that pay in advance: whose projects they cover, and how much money they have."""
+"""Groups that pay in advance: whose projects they cover, and how much money they have.
+
+Both change from month to month. They are kept as one row per group or project with a map by month,
+which the calendar bounds, so that lines find them in a single join however long the history is.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.billing.directory import Directory
-from meterbook.functions.money import money
+from meterbook.functions.money import MONEY, money, total
 from meterbook.functions.months import Months, calendar_month
 from meterbook.functions.names import says_yes
 
-# Whether an entry bears on the money at hand in `month`. The month's own debit is left out, so
-# that billing it again starts from the same budget.
-ENTRY_COUNTS = "IF(kind = 'credit', entry_month <= month, entry_month < month)"
+
+def entry_counts(entry: str = "") -> str:
+    """SQL for whether an entry bears on the money at hand in ``month``.
+
+    The month's own debit does not, so that billing it again starts from the same budget.
+    """
+    return f"IF({entry}kind = 'credit', {entry}entry_month <= month, {entry}entry_month < month)"
 
 
 def groups(contacts: DataFrame) -> DataFrame:
@@ -21,14 +29,14 @@ def groups(contacts: DataFrame) -> DataFrame:
         .agg(
             F.expr("min(entry_no) AS position"),
             F.expr("max_by(contact_email, entry_no) AS contact_email"),
-            says_yes("max_by(managed, entry_no)").eqNullSafe(True).alias("managed"),
+            says_yes("nvl(max_by(managed, entry_no), '')").alias("managed"),
         )
     )
 
 
-def group_names(contacts: DataFrame) -> DataFrame:
-    """The distinct names of the groups that have a contact."""
-    return contacts.select("group_name").where("group_name IS NOT NULL").distinct()
+def with_institution(known_groups: DataFrame, directory: Directory) -> DataFrame:
+    """Add the ``group_institution`` that each group's contact belongs to."""
+    return directory.match(known_groups, "contact_email", into="group_institution").drop("domain")
 
 
 def dated_entries(entries: DataFrame) -> DataFrame:
@@ -43,87 +51,111 @@ def dated_memberships(projects: DataFrame) -> DataFrame:
     return projects.withColumns(ends).where("start_month <= end_month")
 
 
+def _with_movements(known_groups: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add each group's ``movements``: its net credit and net debit for each calendar month."""
+    movements = (
+        dated_entries(entries)
+        .groupBy("group_name", "kind", "entry_month")
+        .agg(total("amount").alias("net"))
+        .groupBy("group_name")
+        .agg(F.expr("collect_list(struct(kind, entry_month, net)) AS movements"))
+    )
+    return known_groups.join(movements, "group_name", "left")
+
+
+def _summed(amount: str) -> str:
+    """SQL for the sum of an ``amount`` of each ``one`` of the movements that count in ``month``."""
+    return f"""coalesce(aggregate(
+        movements,
+        CAST(0 AS {MONEY}),
+        (sum, one) -> IF({entry_counts("one.")}, CAST(sum + {amount} AS {MONEY}), sum)), 0)"""
+
+
 def opening_balances(contacts: DataFrame, entries: DataFrame, months: Months) -> DataFrame:
     """Per month and group: ``credits``, ``debits``, ``opening_balance`` and ``overdrawn``."""
-    movements = dated_entries(entries).select(
-        "group_name", "kind", "amount", months.first(ENTRY_COUNTS).alias("invoice_month")
-    )
-    grid = group_names(contacts).select("group_name", months.each(), F.expr("true AS is_known"))
-    so_far = "OVER (PARTITION BY group_name ORDER BY invoice_month ROWS UNBOUNDED PRECEDING)"
+    credits, debits = (_summed(f"IF(one.kind = '{kind}', one.net, 0)") for kind in ("credit", "debit"))
+    balance = f"struct(month AS invoice_month, {credits} AS credits, {debits} AS debits)"
     return (
-        grid.unionByName(movements.where("invoice_month IS NOT NULL"), allowMissingColumns=True)
-        .groupBy("invoice_month", "group_name")
-        .agg(
-            F.expr("sum(amount) FILTER (WHERE kind = 'credit') AS paid_in"),
-            F.expr("sum(amount) FILTER (WHERE kind = 'debit') AS spent"),
-            F.expr("bool_or(is_known) AS is_known"),
-        )
-        .where("is_known")
+        _with_movements(groups(contacts), entries)
+        .selectExpr("group_name", f"inline(transform({months.array()}, month -> {balance}))")
         .select(
             "invoice_month",
             "group_name",
-            money(f"coalesce(sum(paid_in) {so_far}, 0)").alias("credits"),
-            money(f"coalesce(sum(spent) {so_far}, 0)").alias("debits"),
-        )
-        .withColumns(
-            {"opening_balance": money("credits - debits"), "overdrawn": F.expr("credits < debits")}
+            "credits",
+            "debits",
+            money("credits - debits").alias("opening_balance"),
+            F.expr("credits < debits AS overdrawn"),
         )
     )
 
 
-def group_budgets(contacts: DataFrame, entries: DataFrame, months: Months) -> DataFrame:
-    """The ``group_budget`` that each group can spend in each month: nothing if it is overdrawn."""
-    return opening_balances(contacts, entries, months).select(
-        "invoice_month", "group_name", money("greatest(opening_balance, 0)").alias("group_budget")
+def with_budgets(known_groups: DataFrame, entries: DataFrame, months: Months) -> DataFrame:
+    """Add each group's ``budgets`` by month: its opening balance, or nothing if it is overdrawn."""
+    budget = f"greatest({_summed("IF(one.kind = 'credit', one.net, -one.net)")}, 0)"
+    budgets = f"map_from_arrays({months.array()}, transform({months.array()}, month -> {budget}))"
+    return _with_movements(known_groups, entries).selectExpr(
+        "* EXCEPT (movements)", f"{budgets} AS budgets"
     )
 
 
-def paying_groups(projects: DataFrame, known_groups: DataFrame, months: Months) -> DataFrame:
-    """Per month and base project: the group that pays, with its columns of ``known_groups``.
-
-    Where several groups claim a project, ``group_count`` of them, the one listed last pays.
-    """
-    details = [name for name in known_groups.columns if name != "position"]
-    claims = (
+def _claims(projects: DataFrame, known_groups: DataFrame, months: Months) -> DataFrame:
+    """The memberships of known groups, with the ``payer``'s columns and the months ``claimed``."""
+    claimed = months.array("month BETWEEN start_month AND end_month")
+    details = ", ".join(name for name in known_groups.columns if name != "position")
+    return (
         dated_memberships(projects.where("base_project IS NOT NULL"))
-        .select("base_project", "group_name", months.each("month BETWEEN start_month AND end_month"))
-        .groupBy("base_project", "group_name")
-        .agg(F.expr("collect_set(invoice_month) AS claimed"))
+        .join(known_groups, "group_name")
+        .selectExpr("base_project", "position", f"struct({details}) AS payer", f"{claimed} AS claimed")
     )
+
+
+def payers(projects: DataFrame, known_groups: DataFrame, months: Months) -> DataFrame:
+    """One row per ``base_project``, from which ``with_payer`` picks the group for any month.
+
+    Where several groups claim a project in a month, the one listed last among the contacts pays.
+    """
+    strongest = "array_position(transform(_claims, one -> array_contains(one.claimed, month)), true)"
+    turns = f"""map_from_entries(transform(
+        array_distinct(flatten(_claims.claimed)), month -> struct(month, int({strongest}) - 1)))"""
+    last_first = "(one, other) -> int(one.position < other.position) - int(one.position > other.position)"
     return (
-        claims.join(known_groups, "group_name")
-        .selectExpr("*", "explode(claimed) AS invoice_month")
-        .groupBy("invoice_month", "base_project")
-        .agg(
-            F.expr(f"max_by(struct({', '.join(details)}), position) AS payer"),
-            F.expr("count(*) AS group_count"),
-        )
-        .selectExpr("invoice_month", "base_project", "payer.*", "group_count")
+        _claims(projects, known_groups, months)
+        # Of the groups that claim the very same months only one can ever pay, which bounds the list.
+        .groupBy("base_project", "claimed")
+        .agg(F.expr("max_by(struct(position, claimed, payer), position) AS claim"))
+        .groupBy("base_project")
+        .agg(F.expr(f"array_sort(collect_list(claim), {last_first}) AS _claims"))
+        .selectExpr("base_project", "_claims.payer AS _payers", f"{turns} AS _turns")
     )
 
 
-def memberships(
-    projects: DataFrame, contacts: DataFrame, directory: Directory, months: Months
-) -> DataFrame:
-    """``paying_groups`` with each group's contact, ``managed`` flag and ``group_institution``."""
-    known = directory.match(groups(contacts), "contact_email", into="group_institution")
-    known = known.select("position", "group_name", "contact_email", "group_institution", "managed")
-    return paying_groups(projects, known, months)
+def with_payer(rows: DataFrame) -> DataFrame:
+    """Turn the columns of ``payers`` into those of the group that pays in the row's month."""
+    picked = rows.selectExpr("*", "get(_payers, _turns[invoice_month]) AS _payer")
+    return picked.selectExpr("* EXCEPT (_payers, _turns, _payer)", "_payer.*")
 
 
-def look_up_payers(rows: DataFrame, payers: DataFrame) -> DataFrame:
-    """Attach to each base project its rows of ``payers``, as a map with one entry per month."""
-    details = ", ".join(payers.drop("invoice_month", "base_project", "group_count").columns)
-    by_month = f"map_from_entries(collect_list(struct(invoice_month, struct({details})))) AS _payers"
-    return rows.join(payers.groupBy("base_project").agg(F.expr(by_month)), "base_project", "left")
+def tag_lines(lines: DataFrame) -> DataFrame:
+    """``with_payer`` for usage lines, whose invoice then goes to the group's contact instead."""
+    invoice_email = F.expr("IF(group_name IS NULL, invoice_email, contact_email)")
+    return with_payer(lines).withColumn("invoice_email", invoice_email).drop("contact_email")
 
 
-def tag_with_payer(lines: DataFrame) -> DataFrame:
-    """Give lines the columns of their month's payer, whose contact gets the invoice instead."""
-    invoice_email = F.expr("IF(group_name IS NULL, invoice_email, contact_email)")
-    return (
-        lines.selectExpr("*", "_payers[invoice_month] AS _payer")
-        .selectExpr("*", "_payer.*")
-        .withColumn("invoice_email", invoice_email)
-        .drop("_payers", "_payer", "contact_email")
+def tag_lines_with_budget(lines: DataFrame) -> DataFrame:
+    """``tag_lines`` for groups that come ``with_budgets``, adding the month's ``group_budget``."""
+    return tag_lines(lines).selectExpr(
+        "* EXCEPT (budgets)", "budgets[invoice_month] AS group_budget"
+    )
+
+
+def monthly_payers(projects: DataFrame, known_groups: DataFrame, months: Months) -> DataFrame:
+    """Per month and claimed project: the group that pays, out of ``group_count`` that claim it."""
+    counts = (
+        _claims(projects, known_groups, months)
+        .groupBy("base_project", "position")
+        .agg(F.expr("array_distinct(flatten(collect_set(claimed))) AS claimed"))
+        .selectExpr("base_project", "explode(claimed) AS invoice_month")
+        .groupBy("invoice_month", "base_project")
+        .agg(F.expr("count(*) AS group_count"))
     )
+    return with_payer(counts.join(payers(projects, known_groups, months), "base_project", "left"))

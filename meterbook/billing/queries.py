@@ -10,6 +10,7 @@ from meterbook.billing.rates import monthly_rates
 from meterbook.functions.money import money
 from meterbook.functions.names import base_project
 from meterbook.operators.budgets import Budget, spend_budgets
+from meterbook.operators.joins import salted_join
 from meterbook.plans import stages
 from meterbook.plans.billing import loaded_lines
 from meterbook.plans.rulebook import Rulebook
@@ -95,35 +96,32 @@ def ordered_budget_allocation(
 ) -> DataFrame:
     """Spend a flat monthly ``budget`` per account over its lines, to try out a proposed credit."""
     rules = Rulebook.open(spark, data_dir)
-    spent = spend_budgets(
-        rules.tables.usage_lines.select("line_id", "invoice_month", "account", "cost"),
-        keys=["invoice_month", "account"],
-        budgets=[Budget("applied", "account IS NOT NULL", f"{budget:f}", total="budget_used")],
-        due="cost",
-        most_lines=rules.months.most_lines,
+    lines = rules.tables.usage_lines.select("line_id", "invoice_month", "account", "cost")
+    flat = Budget("applied", "account", "account IS NOT NULL", f"{budget:f}", left="unused")
+    return spend_budgets(lines, [flat], due="cost", most_lines=rules.months.most_lines).select(
+        "line_id",
+        "applied",
+        money("coalesce(cost, 0) - coalesce(applied, 0)").alias("balance"),
+        money(f"{budget:f} - unused").alias("budget_used"),
     )
-    balance = money("coalesce(cost, 0) - coalesce(applied, 0)").alias("balance")
-    return spent.select("line_id", "applied", balance, "budget_used")
 
 
 def _stated_lines(rules: Rulebook, *columns: str) -> DataFrame:
     """Usage as the services stated it, all of it taken to be billable."""
-    lines = rules.tables.usage_lines.selectExpr(
+    return rules.tables.usage_lines.selectExpr(
         "line_id", "invoice_month", "cost", *columns, "true AS is_billable"
     )
-    return discounts.open_balances(lines)
 
 
 def waived_type_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full credit for SU types that are waived for an account, on the usage as stated."""
     rules = Rulebook.open(spark, data_dir)
+    waivers = credits.waivers(rules.tables.account_exclusions)
     return (
         _stated_lines(rules, "account", "su_type")
-        .join(credits.waivers(rules.tables.account_exclusions), "account", "left")
+        .transform(salted_join, waivers, ["account"], rules.months.line_count)
         .transform(credits.mark_waived)
-        .transform(
-            discounts.apply_account_discounts, rules.months.most_lines, [discounts.WAIVED_TYPES]
-        )
+        .transform(discounts.apply_discounts, [discounts.WAIVED_TYPES], rules.months.most_lines)
         .select("line_id", "credit", "credit_code", "balance")
     )
 
@@ -131,9 +129,9 @@ def waived_type_credit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_credit_terms(lines: DataFrame, rules: Rulebook) -> DataFrame:
     standings = credits.credit_standings(credits.ledger_entries(rules.tables.account_ledger))
     return (
-        rules.directory.with_terms(lines)
+        salted_join(lines, standings, ["account"], rules.months.line_count)
+        .transform(rules.directory.with_terms)
         .transform(credits.mark_credit_eligible, rules.rates, rules.policy)
-        .join(standings, "account", "left")
         .transform(credits.add_credit_budget, rules.rates)
     )
 
@@ -153,7 +151,10 @@ def new_account_credit(
     """The two-month credit for new accounts, spent on the usage as stated."""
     rules = Rulebook.open(spark, data_dir, policy)
     lines = _with_credit_terms(_stated_lines(rules, "account", "institution", "su_type"), rules)
-    spent = discounts.apply_account_discounts(lines, rules.months.most_lines, [discounts.NEW_ACCOUNT])
+    lines = lines.select(
+        "line_id", "invoice_month", "account", "cost", "credit_eligible", "credit_budget"
+    )
+    spent = discounts.apply_discounts(lines, [discounts.NEW_ACCOUNT], rules.months.most_lines)
     return spent.select("line_id", "credit", "credit_code", "balance")
 
 
@@ -165,7 +166,7 @@ def institution_subsidy(
     return (
         _stated_lines(rules, "account", "institution")
         .transform(credits.add_subsidy_budget, rules.rates, policy)
-        .transform(discounts.apply_account_discounts, rules.months.most_lines, [discounts.SUBSIDY])
+        .transform(discounts.apply_discounts, [discounts.SUBSIDY], rules.months.most_lines)
         .select("line_id", "subsidy", "account_balance", "balance")
     )
 
@@ -179,7 +180,16 @@ def prepay_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepay_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepay group that pays for each base project in each month."""
-    return Rulebook.open(spark, data_dir).memberships
+    rules = Rulebook.open(spark, data_dir)
+    return prepay.monthly_payers(rules.tables.prepay_projects, rules.groups, rules.months).select(
+        "invoice_month",
+        "base_project",
+        "group_name",
+        "contact_email",
+        "group_institution",
+        "managed",
+        "group_count",
+    )
 
 
 def prepay_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,9 +198,10 @@ def prepay_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         _stated_lines(rules, "project", "invoice_email")
         .withColumn("base_project", base_project())
-        .transform(prepay.look_up_payers, rules.funded_memberships)
-        .transform(prepay.tag_with_payer)
-        .transform(discounts.apply_prepayments, rules.months.most_lines)
+        .transform(salted_join, rules.funded_payers, ["base_project"], rules.months.line_count)
+        .transform(prepay.tag_lines_with_budget)
+        .drop("project", "base_project")
+        .transform(discounts.apply_discounts, [discounts.PREPAYMENT], rules.months.most_lines)
         .select(
             "line_id",
             "invoice_email",

@@ -68,10 +68,12 @@ class Months:
         names: ``YYYY-MM`` months, ascending.
         most_lines: The number of lines in the fullest month, if known. It bounds every group
             within a month, which can spare operators a search for crowded groups.
+        line_count: A bound on the number of lines in all months together, if known.
     """
 
     names: tuple[str, ...]
     most_lines: int | None = None
+    line_count: int | None = None
 
     def __post_init__(self):
         for name in self.names:
@@ -82,7 +84,8 @@ class Months:
     def of(cls, lines: DataFrame) -> "Months":
         """The months that occur in ``lines``, found by one scan of that column."""
         counts = dict(lines.groupBy("invoice_month").count().collect())
-        return cls(tuple(sorted(counts, key=str)), max(counts.values(), default=0))
+        sizes = counts.values()
+        return cls(tuple(sorted(counts, key=str)), max(sizes, default=0), sum(sizes))
 
     @property
     def latest(self) -> str | None:
@@ -92,17 +95,17 @@ class Months:
     def ending_with(self, month: str | None = None, count: int = 1) -> "Months":
         """Those that fall in the ``count`` calendar months up to ``month``, or to the latest."""
         last = month or self.latest
-        kept = (name for name in self.names if add_months(last, -count) < name <= add_months(last))
-        return Months(tuple(kept), self.most_lines)
+        kept = [name for name in self.names if add_months(last, -count) < name <= add_months(last)]
+        return Months(tuple(kept), self.most_lines, self.most_lines and self.most_lines * len(kept))
 
-    def each(self, where: str | None = None) -> Column:
-        """A generator of one ``invoice_month`` for every ``month`` that meets ``where``."""
-        chosen = f"filter({self._array}, month -> {where})" if where else self._array
-        return F.expr(f"explode({chosen}) AS invoice_month")
+    def array(self, where: str | None = None) -> str:
+        """SQL for an array of every ``month`` that meets the SQL condition ``where``."""
+        names = f"split('{' '.join(self.names)}', ' ')" if self.names else "slice(array(''), 1, 0)"
+        return f"filter({names}, month -> {where})" if where else names
 
-    def first(self, where: str) -> Column:
-        """The earliest ``month`` that meets ``where``, or null."""
-        return F.expr(f"get(filter({self._array}, month -> {where}), 0)")
+    def each(self, where: str | None = None) -> Column:
+        """A generator of one ``invoice_month`` for each of those."""
+        return F.expr(f"explode({self.array(where)}) AS invoice_month")
 
     def contain(self, column: str = "invoice_month") -> Column:
         """Whether ``column`` is, as text, one of the months."""
@@ -111,7 +114,3 @@ class Months:
     def table(self, spark: SparkSession) -> DataFrame:
         """One ``invoice_month`` row per month."""
         return spark.range(1, numPartitions=1).select(self.each())
-
-    @property
-    def _array(self) -> str:
-        return f"CAST(array({', '.join(map(repr, self.names))}) AS array<string>)"

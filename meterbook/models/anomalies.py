@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.analytics.trends import ALLOCATION
-from meterbook.operators.joins import null_safe_join
+from meterbook.functions.months import Months
+from meterbook.operators.joins import null_safe_join, salted_join
 from meterbook.operators.windows import over_groups
 from meterbook.storage.scratch import materialize
 
@@ -39,17 +40,18 @@ def _learn_normal_use(lines: DataFrame) -> DataFrame:
     return null_safe_join(series, types, ["su_type"])
 
 
-def score_anomalies(usage: DataFrame, threshold: float, most_lines: int | None = None) -> DataFrame:
+def score_anomalies(usage: DataFrame, threshold: float) -> DataFrame:
     """Every line's ``expected_hours``, ``score`` and ``place`` in its month, the oddest first.
 
     The score is the distance from the expected hours in standard deviations, and a line
     ``is_unusual`` from ``threshold`` on. A refund is judged by its size; a line without hours, or
     with nothing to compare it with, scores 0.
     """
+    months = Months.of(usage)
     shown = ["line_id", "invoice_month", *SERIES, "su_hours", "cost"]
     lines = usage.selectExpr(*shown, "ln(abs(double(su_hours))) AS level")
     scored = (
-        null_safe_join(lines, _learn_normal_use(lines), SERIES, "left")
+        salted_join(lines, _learn_normal_use(lines), SERIES, months.line_count)
         .selectExpr(
             "*",
             "size - int(su_hours > 0 IS TRUE) AS others",
@@ -74,9 +76,8 @@ def score_anomalies(usage: DataFrame, threshold: float, most_lines: int | None =
             "-bigint(1e4 * nvl(abs(level - expected) / sqrt(variance), 0)) AS sort_key",
         )
     )
-    ranked = over_groups(
-        scored, ["invoice_month"], ["sort_key", "line_id"], {"place": "1"}, most_rows=most_lines
-    )
+    order, counted = ["sort_key", "line_id"], {"place": "1"}
+    ranked = over_groups(scored, ["invoice_month"], order, counted, most_rows=months.most_lines)
     return ranked.selectExpr(
         *shown, "expected_hours", "-sort_key / 1e4 AS score", "place"
     ).withColumn("is_unusual", F.col("score") >= threshold)

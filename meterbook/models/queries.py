@@ -47,6 +47,5 @@ def usage_anomaly_scores(
     spark: SparkSession, data_dir: str, threshold: float = 3.5, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Rank each month's lines by how unusual their hours are, for checking before they are billed."""
-    rules = Rulebook.open(spark, data_dir, policy)
-    usage = with_current_clusters(rules.tables.usage_lines, policy)
-    return anomalies.score_anomalies(usage, threshold, rules.months.most_lines)
+    usage = with_current_clusters(Tables(spark, data_dir).usage_lines, policy)
+    return anomalies.score_anomalies(usage, threshold)

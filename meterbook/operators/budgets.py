@@ -5,6 +5,8 @@ and so refills the budget, but spending stops for good when exactly nothing is l
 
 No loop is needed for this. Spending stops at the first line where the running sum of amounts due
 reaches the budget: lines before it are paid in full, it gets the rest, and later ones get nothing.
+For most owners a window finds that line. For crowded ones it is found from the amounts alone, block
+by block, and their lines are then settled wherever they happen to be.
 """
 
 from collections.abc import Sequence
@@ -14,134 +16,229 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.money import MONEY
-from meterbook.operators.joins import null_safe_join
-from meterbook.operators.windows import frames, running_sums_in_blocks, split_crowded
+from meterbook.operators.crowding import block_bits, crowded_groups, fits_one_task
+from meterbook.operators.windows import frames, over_groups
 from meterbook.storage.scratch import materialize
 
-# The hash leads, so that sorting rarely has to compare the keys themselves.
-_GROUP = ("_owner_hash", "_owner")
+# Spreads lines that belong in no window, such as those without an owner, over many tasks.
+_SPREAD = "shiftright(_position, 8)"
 
 
 @dataclass(frozen=True)
 class Budget:
-    """One pot of money per group of lines.
+    """One pot of money per owner and period.
 
     Attributes:
         name: The new column for what each line took, null where the budget never touched it.
+        owner: The column that names whose money it is.
         eligible: An SQL condition that picks the lines the budget may pay for.
-        amount: An SQL expression that is the same on all of a group's eligible lines; null counts
+        amount: An SQL expression that is the same on all of an owner's eligible lines; null counts
             as 0. None stands for everything those lines are due.
-        total: If set, a new column that tells eligible lines what their whole group took.
+        left: If set, a new column that tells eligible lines what was left of the budget in the end.
     """
 
     name: str
+    owner: str
     eligible: str
     amount: str | None
-    total: str | None = None
+    left: str | None = None
+
+    @property
+    def _pot(self) -> str:
+        """The working column that is null on ineligible lines, and 0 if there is no money."""
+        return f"_pot_{self.name}"
+
+    @property
+    def _group(self) -> str:
+        """The working column with the period and owner, null if none of its budgets applies."""
+        return f"_group_{self.owner}"
+
+    @property
+    def _bucket(self) -> str:
+        """The working column that sends a line to a task: its group's hash, or else a spread."""
+        return f"_bucket_{self.owner}"
+
+    @property
+    def _claim(self) -> str:
+        return f"IF({self._pot} <> 0, _due, NULL)"
+
+    @property
+    def _size(self) -> str:
+        return "_demand" if self.amount is None else self._pot
 
 
 def spend_budgets(
     lines: DataFrame,
-    keys: Sequence[str],
     budgets: Sequence[Budget],
     due: str,
+    period: Sequence[str] = ("invoice_month",),
     order: str = "line_id",
     most_lines: int | None = None,
 ) -> DataFrame:
     """Spend ``budgets`` one after another, each on what the earlier ones left unpaid.
 
-    All budgets share one shuffle and one sort. Lines of crowded groups are not shuffled at all:
-    only their amounts are, to find the line at which each budget runs out.
+    Budgets of the same owner that follow each other share one shuffle and one sort.
 
     Args:
         lines: The lines. All are returned, with all their columns, so drop those not needed.
-        keys: The columns that name the owner of a budget.
         budgets: What to spend.
         due: The column that holds what a line owes; null counts as 0.
-        order: An integer column that orders a group's lines without ties.
-        most_lines: A known bound on the size of any group.
+        period: The columns for each value of which the budgets are renewed.
+        order: An integer column that orders an owner's lines without ties.
+        most_lines: A known bound on the number of lines in a period.
     """
-    ordinary, crowded = split_crowded(_pack(lines, keys, budgets, due, order), _GROUP, most_lines)
-    for budget in budgets:
-        ordinary = _settle(_find_stop(_claim(ordinary, budget), budget), budget)
-        if crowded is not None:
-            crowded = _settle(_find_stop_in_blocks(_claim(crowded, budget), budget), budget)
-    spent = ordinary if crowded is None else ordinary.unionByName(crowded)
-    made = [name for budget in budgets for name in (budget.name, budget.total) if name]
-    return spent.selectExpr("inline(array(_line))", *made)
+    packed = _pack(lines, budgets, due, period, order)
+    if fits_one_task(lines.sparkSession, most_lines):
+        for budget in budgets:
+            packed = _settle(_find_stop(packed, budget), budget)
+    else:
+        packed = _spend_at_scale(materialize(packed), budgets)
+    made = [name for budget in budgets for name in (budget.name, budget.left) if name]
+    return packed.selectExpr("inline(array(_line))", *made)
 
 
 def _pack(
-    lines: DataFrame, keys: Sequence[str], budgets: Sequence[Budget], due: str, order: str
+    lines: DataFrame, budgets: Sequence[Budget], due: str, period: Sequence[str], order: str
 ) -> DataFrame:
     """Set the few values that spending needs beside the line, which travels as one struct.
 
     Every window copies its rows column by column, but a struct as one run of bytes.
     """
-    pots = {
-        f"_pot_{budget.name}": f"IF({budget.eligible}, coalesce({budget.amount or 1}, 0), NULL)"
+
+    def in_play(owner: str | None = None) -> str:
+        return " OR ".join(f"{one._pot} <> 0" for one in budgets if owner in (None, one.owner))
+
+    pots = [
+        f"IF({budget.eligible}, coalesce({budget.amount or 1}, 0), NULL) AS {budget._pot}"
         for budget in budgets
-    }
-    # Lines that no budget can touch, such as those without an owner, must not pile up in one task.
-    in_play = " OR ".join(f"{pot} <> 0" for pot in pots)
-    owner = f"struct({', '.join(keys)})"
-    return lines.selectExpr(
-        "*", "struct(*) AS _line", *(f"{value} AS {pot}" for pot, value in pots.items())
-    ).selectExpr(
-        f"IF({in_play}, xxhash64({owner}), shiftright({order}, 8)) AS _owner_hash",
-        f"IF({in_play}, {owner}, NULL) AS _owner",
-        f"{order} AS _position",
-        f"IF({in_play}, CAST(coalesce({due}, 0) AS {MONEY}), NULL) AS _due",
-        *pots,
-        "_line",
+    ]
+    groups = [
+        f"IF({in_play(one.owner)}, struct({', '.join([*period, one.owner])}), NULL) AS {one._group}"
+        for one in _one_per_owner(budgets)
+    ]
+    # Sorting by a hash first also spares the sort most comparisons of text.
+    buckets = [
+        f"IF({one._group} IS NULL, {_SPREAD}, xxhash64({one._group})) AS {one._bucket}"
+        for one in _one_per_owner(budgets)
+    ]
+    return (
+        lines.selectExpr("*", "struct(*) AS _line", *pots)
+        .selectExpr(
+            *groups,
+            f"{order} AS _position",
+            f"IF({in_play()}, CAST(coalesce({due}, 0) AS {MONEY}), NULL) AS _due",
+            *(budget._pot for budget in budgets),
+            "_line",
+        )
+        .selectExpr("*", *buckets)
     )
 
 
-def _size(budget: Budget) -> str:
-    return "_demand" if budget.amount is None else f"_pot_{budget.name}"
+def _one_per_owner(budgets: Sequence[Budget]) -> list[Budget]:
+    """The first budget of each kind of owner."""
+    return list({budget.owner: budget for budget in reversed(budgets)}.values())
+
 
+def _spend_at_scale(stored: DataFrame, budgets: Sequence[Budget]) -> DataFrame:
+    """Shuffle a line only once it meets a budget of an owner that is not crowded."""
+    at_rest, crowded = stored, set()
+    for one in _one_per_owner(budgets):
+        keys = crowded_groups(stored.where(f"{one._group} IS NOT NULL"), [one._group])
+        if keys is not None:
+            crowded.add(one.owner)
+            at_rest = (
+                at_rest.join(keys.selectExpr("*", "true AS _is_crowded"), one._group, "left")
+                .withColumn(one._bucket, F.expr(f"IF(_is_crowded, {_SPREAD}, {one._bucket})"))
+                .drop("_is_crowded")
+            )
 
-def _claim(lines: DataFrame, budget: Budget) -> DataFrame:
-    return lines.selectExpr("*", f"IF(_pot_{budget.name} <> 0, _due, NULL) AS _claim")
+    shuffled = at_rest.limit(0)
+    for budget in budgets:
+        in_window = f"{budget._group} IS NOT NULL AND {budget._bucket} = xxhash64({budget._group})"
+        if budget in _one_per_owner(budgets):
+            shuffled = shuffled.unionByName(at_rest.where(in_window))
+            at_rest = at_rest.where(f"NOT ({in_window})")
+        parts = [
+            _find_stop(shuffled, budget),
+            at_rest.selectExpr("*", "bigint(NULL) AS _stop", "0 AS _claimed", "0 AS _demand"),
+        ]
+        if budget.owner in crowded:
+            others = shuffled.unionByName(at_rest).where(f"NOT ({in_window})")
+            if (stops := _stops_in_blocks(others, budget)) is not None:
+                parts = [_adopt_stop(part, stops, budget) for part in parts]
+        shuffled, at_rest = (_settle(part, budget) for part in parts)
+    return shuffled.unionByName(at_rest)
 
 
 def _find_stop(lines: DataFrame, budget: Budget) -> DataFrame:
-    so_far, whole = frames(_GROUP, ["_position"])
-    reached = f"_claim IS NOT NULL AND _claimed >= {_size(budget)}"
+    """Add the group's ``_demand``, the position of its ``_stop`` and the sum ``_claimed`` there."""
+    so_far, whole = frames([budget._bucket, budget._group], ["_position"])
+    reached = f"{budget._pot} <> 0 AND _claimed >= {budget._size}"
     return lines.selectExpr(
-        "*", f"sum(_claim) {so_far} AS _claimed", f"sum(_claim) {whole} AS _demand"
+        "*",
+        f"sum({budget._claim}) {so_far} AS _claimed",
+        f"sum({budget._claim}) {whole} AS _demand",
     ).selectExpr("*", f"min(IF({reached}, _position, NULL)) {whole} AS _stop")
 
 
-def _find_stop_in_blocks(lines: DataFrame, budget: Budget) -> DataFrame:
-    claims = lines.where("_claim IS NOT NULL")
-    demands = materialize(claims.groupBy(*_GROUP).agg(F.expr("sum(_claim) AS _demand")))
-    claimed = running_sums_in_blocks(claims, _GROUP, ["_position"], {"_claimed": "_claim"})
-    stop = f"IF(_claimed >= {_size(budget)}, _position, NULL)"
+def _stops_in_blocks(lines: DataFrame, budget: Budget) -> DataFrame | None:
+    """The figures of ``_find_stop`` as one ``_end`` per group, with no window over a whole group.
+
+    Tasks total the amounts by blocks of consecutive lines. Those totals show in which few blocks
+    the budget can run out, and only these are sorted. Returns None if no line has a claim.
+    """
+    group, size = budget._group, budget._size
+    block = f"shiftright(_position, {block_bits(lines.sparkSession)}) AS _block"
+    claims = lines.where(f"{budget._pot} <> 0")
+    claims = materialize(claims.selectExpr(group, block, "_position", "_due", budget._pot))
+    if claims.isEmpty():
+        return None
+
+    totals = claims.groupBy(group, "_block", budget._pot).agg(
+        F.expr("sum(_due) AS _net"), F.expr("sum(greatest(_due, 0)) AS _rise")
+    )
+    blocks = over_groups(totals, [group], ["_block"], {"_after": "_net"}, {"_demand": "sum(_net)"})
+    groups = blocks.groupBy(group, "_demand").agg(
+        F.expr(f"min(IF(_after >= {size}, _block, NULL)) AS _at_the_latest")
+    )
+    suspects = (
+        blocks.join(groups, [group, "_demand"])
+        .where(f"_after - _net + _rise >= {size} AND (_block > _at_the_latest) IS NOT TRUE")
+        .selectExpr(group, "_block", "_after - _net AS _before", "_demand")
+    )
+    so_far, _ = frames([group, "_block"], ["_position"])
     stops = (
-        null_safe_join(claimed, demands, _GROUP)
-        .groupBy(*_GROUP, "_demand")
-        .agg(F.expr(f"min({stop}) AS _stop"), F.expr(f"min_by(_claimed, {stop}) AS _claimed"))
+        claims.join(materialize(suspects), [group, "_block"])
+        .selectExpr("*", f"_before + sum(_due) {so_far} AS _claimed")
+        .where(f"_claimed >= {size}")
+        .groupBy(group)
+        .agg(F.expr("min(_position) AS _stop"), F.expr("min_by(_claimed, _position) AS _claimed"))
     )
-    return null_safe_join(lines, materialize(stops), _GROUP, "left")
+    ends = groups.join(stops, group, "left")
+    return materialize(ends.selectExpr(group, "struct(_stop, _claimed, _demand) AS _end"))
 
 
-def _settle(lines: DataFrame, budget: Budget) -> DataFrame:
-    pot, size = f"_pot_{budget.name}", _size(budget)
-    made = {
-        budget.name: f"""CASE
-            WHEN _claim IS NULL OR {size} = 0 OR _position > _stop THEN NULL
-            WHEN _position = _stop THEN {size} - (_claimed - _claim)
-            ELSE _claim END"""
+def _adopt_stop(lines: DataFrame, stops: DataFrame, budget: Budget) -> DataFrame:
+    figures = {
+        name: F.expr(f"IF(_end IS NULL, {name}, _end.{name})")
+        for name in ("_stop", "_claimed", "_demand")
     }
-    if budget.total:
-        made[budget.total] = f"""CASE
-            WHEN {pot} IS NULL THEN NULL
-            WHEN {size} = 0 OR _stop IS NOT NULL THEN {size}
-            ELSE _demand END"""
-    still_due = f"coalesce(CAST(_due - {budget.name} AS {MONEY}), _due)"
-    return (
-        lines.selectExpr("*", *(f"CAST({value} AS {MONEY}) AS {name}" for name, value in made.items()))
-        .withColumn("_due", F.expr(still_due))
-        .drop(pot, "_claim", "_claimed", "_demand", "_stop")
+    return lines.join(stops, budget._group, "left").withColumns(figures).drop("_end")
+
+
+def _settle(lines: DataFrame, budget: Budget) -> DataFrame:
+    size = budget._size
+    taken = f"""CAST(CASE
+        WHEN {budget._pot} IS NULL OR {size} = 0 OR _position > _stop THEN NULL
+        WHEN _position = _stop THEN {size} - (_claimed - _due)
+        ELSE _due END AS {MONEY})"""
+    left = f"""CAST(CASE
+        WHEN {budget._pot} IS NULL THEN NULL
+        WHEN {size} = 0 OR _stop IS NOT NULL THEN 0
+        ELSE {size} - _demand END AS {MONEY})"""
+    return lines.selectExpr(
+        f"* EXCEPT ({budget._pot}, _due, _stop, _claimed, _demand)",
+        f"{taken} AS {budget.name}",
+        *([f"{left} AS {budget.left}"] if budget.left else []),
+        f"coalesce(CAST(_due - {taken} AS {MONEY}), _due) AS _due",
     )

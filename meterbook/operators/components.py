@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.operators.windows import group_limit
+from meterbook.operators.crowding import group_limit
 from meterbook.storage.scratch import materialize
 
 

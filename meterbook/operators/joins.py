@@ -5,6 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.operators.crowding import group_limit
+from meterbook.storage.scratch import materialize
+
+# How many of the most frequent keys are salted. Adaptive execution splits any others that need it.
+SALTED_KEYS = 100
+SALTS_PER_PARTITION = 8
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -16,18 +23,65 @@ def null_safe_join(
     return joined.drop(*renamed.values())
 
 
+def salted_join(
+    lines: DataFrame, table: DataFrame, keys: Sequence[str], line_count: int | None = None
+) -> DataFrame:
+    """Give each line the columns of its row in ``table``, however many lines share a key.
+
+    This is a left join in which null matches null. The lines of a crowded key are dealt out by
+    their ``line_id``, and its row of ``table`` is copied to meet them. Unless ``line_count`` is too
+    small for that to matter, ``lines`` is read twice, so it should be cheap to compute.
+    """
+    frequent = []
+    if not _is_small(lines, line_count):
+        frequent = _frequent_hashes(lines.groupBy(*keys).count(), keys)
+    return _join_by_value(_keyed(lines, keys), _keyed(table, keys).drop(*keys), frequent)
+
+
 def once_per_value(
-    rows: DataFrame, columns: Sequence[str], look_up: Callable[[DataFrame], DataFrame]
+    lines: DataFrame,
+    columns: Sequence[str],
+    look_up: Callable[[DataFrame], DataFrame],
+    line_count: int | None = None,
 ) -> DataFrame:
-    """The same rows as ``look_up(rows)``, working out each distinct value of ``columns`` once.
+    """The same rows as ``look_up(lines)``, working out each distinct value of ``columns`` once.
 
     ``look_up`` may read only ``columns``, may change them and add others, and must return one row
-    for each row it is given. However many joins it makes, ``rows`` is shuffled at most once, and
-    a value that fills a third of the table is a single row in all of those joins.
+    for each row it is given. A value that fills a third of the table is a single row in all of its
+    joins, and however many it makes, the lines go through just one, salted as in ``salted_join``.
     """
-    value = f"struct({', '.join(columns)})"
-    # The hash leads the join key so that sorting rarely has to compare the texts themselves.
-    key = [f"xxhash64({value}) AS _value_hash", f"{value} AS _value"]
-    answers = look_up(rows.select(*columns).distinct().selectExpr("*", *key))
-    keyed = rows.selectExpr("*", *key).drop(*columns)
-    return keyed.join(answers, ["_value_hash", "_value"], "left").drop("_value_hash", "_value")
+    values, frequent = lines.groupBy(*columns).count(), []
+    if not _is_small(lines, line_count):
+        values = materialize(values)
+        frequent = _frequent_hashes(values, columns)
+    answers = look_up(_keyed(values.drop("count"), columns))
+    return _join_by_value(_keyed(lines, columns).drop(*columns), answers, frequent)
+
+
+def _is_small(lines: DataFrame, line_count: int | None) -> bool:
+    """Whether even a key with half of all lines would not be crowded."""
+    return line_count is not None and line_count <= 2 * group_limit(lines.sparkSession)
+
+
+def _keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    value = f"struct({', '.join(keys)})"
+    return rows.selectExpr("*", f"xxhash64({value}) AS _value_hash", f"{value} AS _value")
+
+
+def _frequent_hashes(counts: DataFrame, keys: Sequence[str]) -> list[int]:
+    crowded = _keyed(counts.where(f"count > {group_limit(counts.sparkSession)}"), keys)
+    largest = crowded.orderBy(F.desc("count")).select("_value_hash").take(SALTED_KEYS)
+    return [value_hash for (value_hash,) in largest]
+
+
+def _join_by_value(lines: DataFrame, table: DataFrame, frequent: Sequence[int]) -> DataFrame:
+    # The hash leads the key so that sorting rarely has to compare the values themselves.
+    key = ["_value_hash", "_value"]
+    if frequent:
+        partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.when(F.col("_value_hash").isin(*frequent), SALTS_PER_PARTITION * partitions)
+        salts = salts.otherwise(1)
+        lines = lines.withColumn("_salt", F.pmod(F.hash("line_id"), salts))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        key.append("_salt")
+    return lines.join(table, key, "left").drop(*key)

@@ -7,25 +7,13 @@ blocks of consecutive rows that different tasks add up.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.operators.crowding import block_bits, crowded_groups, fits_one_task
 from meterbook.operators.joins import null_safe_join
 from meterbook.storage.scratch import materialize
 
-GROUP_LIMIT_SETTING = "spark.meterbook.maxGroupRows"
-DEFAULT_GROUP_LIMIT = 2**18
-
-
-def group_limit(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is given."""
-    return max(int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT))), 2)
-
-
-def fits_one_task(spark: SparkSession, most_rows: int | None) -> bool:
-    """Whether a group of at most ``most_rows`` rows is known to be within the limit."""
-    return most_rows is not None and most_rows <= group_limit(spark)
-
 
 def frames(keys: Sequence[str], order: Sequence[str]) -> tuple[str, str]:
     """``OVER`` clauses for a group's rows so far and for all of them, which share one sort."""
@@ -34,21 +22,14 @@ def frames(keys: Sequence[str], order: Sequence[str]) -> tuple[str, str]:
     return f"{start} AND CURRENT ROW)", f"{start} AND UNBOUNDED FOLLOWING)"
 
 
-def split_crowded(
-    rows: DataFrame, keys: Sequence[str], most_rows: int | None = None
+def _split_crowded(
+    rows: DataFrame, keys: Sequence[str], most_rows: int | None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and those of crowded groups or None if there are none.
-
-    Unless ``most_rows`` already rules out crowded groups, the rows are stored and counted. The
-    list of crowded keys is stored too, so that Spark broadcasts it only if its true size allows.
-    """
-    spark = rows.sparkSession
-    if fits_one_task(spark, most_rows):
+    if fits_one_task(rows.sparkSession, most_rows):
         return rows, None
     rows = materialize(rows)
-    sizes = rows.groupBy(*keys).count()
-    crowded = materialize(sizes.where(f"count > {group_limit(spark)}").select(*keys))
-    if crowded.isEmpty():
+    crowded = None if fits_one_task(rows.sparkSession, rows.count()) else crowded_groups(rows, keys)
+    if crowded is None:
         return rows, None
     return (
         null_safe_join(rows, crowded, keys, "left_anti"),
@@ -75,7 +56,7 @@ def over_groups(
         most_rows: A known bound on the size of any group.
     """
     overall = overall or {}
-    ordinary, crowded = split_crowded(rows, keys, most_rows)
+    ordinary, crowded = _split_crowded(rows, keys, most_rows)
     so_far, whole = frames(keys, order)
     result = ordinary.selectExpr(
         "*",
@@ -84,14 +65,14 @@ def over_groups(
     )
     if crowded is None:
         return result
-    summed = running_sums_in_blocks(crowded, keys, order, running)
+    summed = _running_sums_in_blocks(crowded, keys, order, running)
     if overall:
         figures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in overall.items()]
         summed = null_safe_join(summed, materialize(crowded.groupBy(*keys).agg(*figures)), keys)
     return result.unionByName(summed)
 
 
-def running_sums_in_blocks(
+def _running_sums_in_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], running: Mapping[str, str]
 ) -> DataFrame:
     """The running sums of ``over_groups`` without giving any task a whole group.
@@ -104,7 +85,7 @@ def running_sums_in_blocks(
     if finer:
         block, block_rows = leading, None
     else:
-        bits = group_limit(rows.sparkSession).bit_length() - 1
+        bits = block_bits(rows.sparkSession)
         block, block_rows, finer = f"_block_{leading}", 2**bits, [leading]
         rows = rows.selectExpr("*", f"shiftright(bigint({leading}), {bits}) AS {block}")
     block_keys = [*keys, block]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterbook.billing import credits, discounts, ledgers, prepay
 from meterbook.functions.money import MONEY, money, total
+from meterbook.operators.joins import salted_join
 from meterbook.operators.windows import over_groups
 from meterbook.plans import stages
 from meterbook.plans.billing import loaded_lines
@@ -47,6 +48,7 @@ class Backfill:
         payments = rules.tables.prepay_entries.where("kind = 'credit'")
         self.rules = rules.revised(account_ledger=no_entries, prepay_entries=payments)
         self.most_lines = rules.months.most_lines
+        self.line_count = rules.months.line_count
 
     @cached_property
     def _entitled(self) -> DataFrame:
@@ -59,23 +61,21 @@ class Backfill:
     def _first_entries(self) -> DataFrame:
         """What each account is granted and uses in its first month, which has no past to heed."""
         lines = self._entitled.where("account IS NOT NULL")
-        first_months = lines.groupBy("account").agg(F.expr("min(invoice_month) AS invoice_month"))
-        opening = lines.join(first_months, ["account", "invoice_month"], "left_semi")
-        spent = discounts.apply_account_discounts(
-            discounts.open_balances(opening),
-            self.most_lines,
-            [discounts.WAIVED_TYPES, discounts.NEW_ACCOUNT],
-        )
+        first_months = lines.groupBy("account").agg(F.expr("min(invoice_month) AS first_month"))
+        dated = salted_join(lines, first_months, ["account"], self.line_count)
+        opening = dated.where("invoice_month = first_month")
+        spent = discounts.apply_discounts(opening, discounts.CREDITS, self.most_lines)
         return materialize(ledgers.first_entries(credits.credit_by_account(spent)))
 
     @cached_property
     def _credited(self) -> DataFrame:
         """The lines after credits and subsidy."""
+        before_prepayment = [*discounts.CREDITS, discounts.SUBSIDY]
+        standings = credits.credit_standings(self._first_entries)
         lines = (
-            self._entitled.join(credits.credit_standings(self._first_entries), "account", "left")
+            salted_join(self._entitled, standings, ["account"], self.line_count)
             .transform(credits.add_credit_budget, self.rules.rates)
-            .transform(discounts.open_balances)
-            .transform(discounts.apply_account_discounts, self.most_lines)
+            .transform(discounts.apply_discounts, before_prepayment, self.most_lines)
         )
         kept = [name for name in REBILLED_COLUMNS if name in lines.columns]
         return materialize(lines.selectExpr(*kept, "IF(age = 1, new_credit, NULL) AS second_used"))
@@ -120,8 +120,9 @@ class Backfill:
         """The rebilled lines."""
         budgets = self.group_history.select(*_GROUP_MONTH, "group_budget")
         return (
-            self._credited.join(budgets, _GROUP_MONTH)
-            .transform(discounts.apply_prepayments, self.most_lines)
+            self._credited.where("group_name IS NOT NULL")
+            .transform(salted_join, budgets, _GROUP_MONTH, self.line_count)
+            .transform(discounts.apply_discounts, [discounts.PREPAYMENT], self.most_lines)
             .unionByName(self._credited.where("group_name IS NULL"), allowMissingColumns=True)
             .select(*REBILLED_COLUMNS)
         )

@@ -1,6 +1,7 @@
 """Running billing stages over usage lines."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -49,9 +50,11 @@ def run_stages(
     ``usage`` must lie within the rulebook's months.
     """
     check_order(stages, usage.columns)
+    rules.prepare("months", *{name for stage in stages for name in stage.uses})
     lines = usage
     if any(stage.look_up for stage in stages):
-        lines = once_per_value(lines, ALLOCATION_COLUMNS, lambda rows: look_up(rows, rules, stages))
+        lookups = partial(look_up, rules=rules, stages=stages)
+        lines = once_per_value(lines, ALLOCATION_COLUMNS, lookups, rules.months.line_count)
 
     # Stages that spend budgets may store their input, which hides unused columns from Catalyst.
     declared = set(usage.columns)

@@ -95,8 +95,8 @@ class MonthClose:
 
     @cached_property
     def rules(self) -> Rulebook:
-        months = Months((self.month,), most_lines=self.delivery.usage.count())
-        return Rulebook(self.tables, self.policy, months)
+        line_count = self.delivery.usage.count()
+        return Rulebook(self.tables, self.policy, Months((self.month,), line_count, line_count))
 
     @cached_property
     def billed(self) -> DataFrame:

@@ -1,6 +1,8 @@
 """Everything besides the usage itself that decides a bill."""
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,19 @@ from meterbook.storage.scratch import materialize
 _UNDATED = ("registry", "aliases", "directory")
 
 
+def _worked_out_once(method: Callable) -> property:
+    """Like ``cached_property``, but threads that ask at the same time wait for one answer."""
+    name = method.__name__
+
+    def get(rules: "Rulebook"):
+        with rules._locks.setdefault(name, Lock()):
+            if name not in rules._known:
+                rules._known[name] = method(rules)
+        return rules._known[name]
+
+    return property(get, doc=method.__doc__)
+
+
 class Rulebook:
     """The side tables, prepared for some months. Each is worked out when it is first needed.
 
@@ -27,12 +42,14 @@ class Rulebook:
         months: The months to bill; by default those of the ``usage_lines`` table.
     """
 
-    def __init__(self, tables: Tables, policy: Policy = DEFAULT_POLICY, months: Months | None = None):
+    def __init__(
+        self, tables: Tables, policy: Policy = DEFAULT_POLICY, months: Months | None = None
+    ):
         self.spark = tables.spark
         self.tables = tables
         self.policy = policy
-        if months is not None:
-            self.months = months
+        self._known = {} if months is None else {"months": months}
+        self._locks = {}
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> "Rulebook":
@@ -42,7 +59,7 @@ class Rulebook:
     def revised(self, months: Months | None = None, **tables: DataFrame) -> "Rulebook":
         """The same registry, aliases and directory, for other months or with other ledgers."""
         revised = Rulebook(self.tables.replace(**tables), self.policy, months or self.months)
-        vars(revised).update({name: vars(self)[name] for name in _UNDATED if name in vars(self)})
+        revised._known |= {name: self._known[name] for name in _UNDATED if name in self._known}
         return revised
 
     def ending_with(self, month: str | None = None, count: int = 1) -> "Rulebook":
@@ -50,45 +67,50 @@ class Rulebook:
         months = self.months.ending_with(month, count)
         return self.revised(months, usage_lines=self.tables.usage_lines.where(months.contain()))
 
+    def prepare(self, *names: str) -> None:
+        """Work out the named parts side by side, since several need a small Spark job first."""
+        unknown = [name for name in names if name not in self._known]
+        run_together(self.spark, *(partial(getattr, self, name) for name in unknown))
+
     def store_lookups(self) -> None:
-        """Work out the registry and the aliases once, for a job that bills many batches."""
-        self.registry, self.aliases, self.directory = run_together(
-            self.spark,
-            lambda: materialize(self.registry),
-            lambda: materialize(self.aliases),
-            lambda: self.directory,
+        """Compute the registry and the aliases once, for a job that bills many batches."""
+        self.prepare(*_UNDATED)
+        self._known["registry"], self._known["aliases"] = run_together(
+            self.spark, lambda: materialize(self.registry), lambda: materialize(self.aliases)
         )
 
-    @cached_property
+    @_worked_out_once
     def months(self) -> Months:
         return Months.of(self.tables.usage_lines)
 
-    @cached_property
+    @_worked_out_once
     def registry(self) -> DataFrame:
         return flatten_registry(self.tables.registry_records, self.policy)
 
-    @cached_property
+    @_worked_out_once
     def aliases(self) -> DataFrame:
         return resolve_aliases(self.tables.account_aliases)
 
-    @cached_property
+    @_worked_out_once
     def directory(self) -> Directory:
         return Directory(self.tables.institutions)
 
-    @cached_property
+    @_worked_out_once
     def rates(self) -> RateCard:
         return RateCard(self.tables.billing_rates, self.months, self.policy)
 
-    @cached_property
-    def memberships(self) -> DataFrame:
-        projects, contacts = self.tables.prepay_projects, self.tables.prepay_contacts
-        return prepay.memberships(projects, contacts, self.directory, self.months)
+    @_worked_out_once
+    def groups(self) -> DataFrame:
+        return prepay.with_institution(prepay.groups(self.tables.prepay_contacts), self.directory)
+
+    @_worked_out_once
+    def funded_groups(self) -> DataFrame:
+        return prepay.with_budgets(self.groups, self.tables.prepay_entries, self.months)
 
-    @cached_property
-    def group_budgets(self) -> DataFrame:
-        contacts, entries = self.tables.prepay_contacts, self.tables.prepay_entries
-        return prepay.group_budgets(contacts, entries, self.months)
+    @_worked_out_once
+    def payers(self) -> DataFrame:
+        return prepay.payers(self.tables.prepay_projects, self.groups, self.months)
 
-    @cached_property
-    def funded_memberships(self) -> DataFrame:
-        return self.memberships.join(self.group_budgets, ["invoice_month", "group_name"])
+    @_worked_out_once
+    def funded_payers(self) -> DataFrame:
+        return prepay.payers(self.tables.prepay_projects, self.funded_groups, self.months)

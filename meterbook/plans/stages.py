@@ -23,6 +23,7 @@ class Stage:
         name: What the stage is called in error messages.
         reads: The columns that it needs, including those that it changes.
         makes: The columns that it adds.
+        uses: The parts of the rulebook that are worth preparing for it ahead of time.
         look_up: Its joins with side tables. They run once per distinct allocation, not per line.
         apply: The rest of its work, on the lines.
     """
@@ -30,6 +31,7 @@ class Stage:
     name: str
     reads: tuple[str, ...]
     makes: tuple[str, ...] = ()
+    uses: tuple[str, ...] = ()
     look_up: Step | None = None
     apply: Step | None = None
 
@@ -63,18 +65,21 @@ REGISTRATION = Stage(
     "registration",
     reads=(*ALLOCATION_COLUMNS, "institution_code"),
     makes=("base_project", "is_course"),
+    uses=("registry",),
     look_up=lambda rows, rules: enrichment.look_up_registration(rows, rules.registry, rules.policy),
     apply=lambda lines, _: enrichment.adopt_institution_code(lines),
 )
 ALIASES = Stage(
     "aliases",
     reads=("account",),
+    uses=("aliases",),
     look_up=lambda rows, rules: enrichment.look_up_canonical_account(rows, rules.aliases),
 )
 INSTITUTIONS = Stage(
     "institutions",
     reads=("account", "institution"),
     makes=("partner_since", "include_in_total", "courses_nonbillable"),
+    uses=("directory",),
     look_up=lambda rows, rules: enrichment.look_up_institution(rows, rules.directory),
     apply=lambda lines, rules: enrichment.adopt_institution(lines, rules.directory),
 )
@@ -82,6 +87,7 @@ SURCHARGE = Stage(
     "hardware surcharge",
     reads=("invoice_month", "su_type", "su_hours"),
     makes=("su_charge", "charge"),
+    uses=("rates",),
     apply=lambda lines, rules: rates.add_surcharge(lines, rules.rates, rules.policy),
 )
 PROJECT_RULES = Stage(
@@ -106,15 +112,17 @@ GROUPS = Stage(
     "prepay groups",
     reads=("invoice_month", "base_project", "invoice_email"),
     makes=("group_name", "group_institution", "managed"),
-    look_up=lambda rows, rules: prepay.look_up_payers(rows, rules.memberships),
-    apply=lambda lines, _: prepay.tag_with_payer(lines),
+    uses=("payers",),
+    look_up=lambda rows, rules: rows.join(rules.payers, "base_project", "left"),
+    apply=lambda lines, _: prepay.tag_lines(lines),
 )
 FUNDED_GROUPS = Stage(
     "prepay groups and their budgets",
     reads=GROUPS.reads,
     makes=(*GROUPS.makes, "group_budget"),
-    look_up=lambda rows, rules: prepay.look_up_payers(rows, rules.funded_memberships),
-    apply=GROUPS.apply,
+    uses=("funded_payers",),
+    look_up=lambda rows, rules: rows.join(rules.funded_payers, "base_project", "left"),
+    apply=lambda lines, _: prepay.tag_lines_with_budget(lines),
 )
 ENTITLEMENTS = Stage(
     "entitlements",
@@ -127,33 +135,32 @@ ENTITLEMENTS = Stage(
         "subsidy_eligible",
         "subsidy_budget",
     ),
+    uses=("rates",),
     look_up=lambda rows, rules: credits.look_up_entitlements(
         rows, rules.tables.account_exclusions, rules.tables.account_ledger
     ),
     apply=_entitle,
 )
-BALANCES = Stage(
-    "opening balances",
-    reads=("cost",),
-    makes=("credit", "credit_code", "account_balance", "balance"),
-    apply=lambda lines, _: discounts.open_balances(lines),
-)
-ACCOUNT_DISCOUNTS = Stage(
-    "credits and subsidy",
-    reads=("line_id", "invoice_month", "account", *ENTITLEMENTS.makes, *BALANCES.makes),
-    makes=("waived_credit", "new_credit", "subsidy"),
-    apply=lambda lines, rules: discounts.apply_account_discounts(lines, rules.months.most_lines),
+CREDITS = Stage(
+    "credits",
+    reads=("line_id", "invoice_month", "account", "cost", *ENTITLEMENTS.makes),
+    makes=("waived_credit", "new_credit", *discounts.OPENING),
+    apply=lambda lines, rules: discounts.apply_discounts(
+        lines, discounts.CREDITS, rules.months.most_lines
+    ),
 )
-PREPAYMENTS = Stage(
-    "prepayments",
-    reads=("line_id", "invoice_month", "group_name", "group_budget", "account_balance", "balance"),
-    makes=("prepaid_used", "group_balance"),
-    apply=lambda lines, rules: discounts.apply_prepayments(lines, rules.months.most_lines),
+DISCOUNTS = Stage(
+    "credits, subsidy and prepayments",
+    reads=(*CREDITS.reads, "group_name", "group_budget"),
+    makes=(*CREDITS.makes, "subsidy", "prepaid_used", "group_balance"),
+    apply=lambda lines, rules: discounts.apply_discounts(
+        lines, discounts.ALL_DISCOUNTS, rules.months.most_lines
+    ),
 )
 
 IDENTIFIED = (REGISTRATION, ALIASES)
 ENRICHED = (*IDENTIFIED, INSTITUTIONS)
 FLAGGED = (*ENRICHED, PROJECT_RULES, BILLABILITY)
-CREDITED = (*FLAGGED, ENTITLEMENTS, BALANCES, ACCOUNT_DISCOUNTS)
-READY_TO_SPEND = (*FLAGGED, SURCHARGE, FUNDED_GROUPS, ENTITLEMENTS, BALANCES)
-BILLED = (*READY_TO_SPEND, ACCOUNT_DISCOUNTS, PREPAYMENTS)
+CREDITED = (*FLAGGED, ENTITLEMENTS, CREDITS)
+READY_TO_SPEND = (*FLAGGED, FUNDED_GROUPS, ENTITLEMENTS)
+BILLED = (*READY_TO_SPEND, DISCOUNTS, SURCHARGE)

@@ -25,7 +25,7 @@ from meterbook.streaming.job import StreamJob, has_batch, with_stored
 ALERT_THRESHOLDS = (Decimal("500.00"), Decimal("1000.00"), Decimal("5000.00"))
 
 _ACCOUNT_MONTH = ("invoice_month", "account")
-_ENRICHMENT_INPUT = ("invoice_month", *stages.ALLOCATION_COLUMNS, "institution", "institution_code")
+_ENRICHMENT_INPUT = ("line_id", "invoice_month", *stages.REGISTRATION.reads, "institution")
 
 
 class _EnrichingJob(StreamJob):
@@ -70,7 +70,7 @@ class NewAccounts(_EnrichingJob):
         wanted = ["account", "institution", "invoice_month", "delivered_at"]
         known = self.rules.tables.account_ledger.select("account")
         sightings = (
-            run_stages(batch, self.rules, stages.ENRICHED, wanted)
+            run_stages(batch, self.rules.revised(Months.of(batch)), stages.ENRICHED, wanted)
             .where("account IS NOT NULL")
             .groupBy("account", "institution", F.expr("invoice_month AS first_month"))
             .agg(F.expr("min(delivered_at) AS first_delivered"))
@@ -90,25 +90,21 @@ class IncrementalBilling(_EnrichingJob):
 
     columns = tuple(LINE_COLUMNS)
 
-    _SPENDING = (stages.BALANCES, stages.ACCOUNT_DISCOUNTS, stages.PREPAYMENTS)
     _TERMS = (*stages.ENTITLEMENTS.makes, "group_budget")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         months = Months.of(batch)
-        spent = {name for stage in self._SPENDING for name in stage.makes}
-        unspent = [name for name in (*BILLED_COLUMNS, *self._TERMS) if name not in spent]
-        arrived = run_stages(batch, self.rules.revised(months), stages.READY_TO_SPEND, unspent)
+        stored = (*BILLED_COLUMNS, *self._TERMS)
+        unspent = [name for name in stored if name not in stages.DISCOUNTS.makes]
+        through = [*stages.READY_TO_SPEND, stages.SURCHARGE]
+        arrived = run_stages(batch, self.rules.revised(months), through, unspent)
 
         most_lines = months.most_lines
         if self.table.exists():
             most_lines += Months.of(self.table.read(months.names)).most_lines
-        billed = (
-            with_stored(arrived, self.table, months)
-            .transform(discounts.open_balances)
-            .transform(discounts.apply_account_discounts, most_lines)
-            .transform(discounts.apply_prepayments, most_lines)
-        )
-        self.table.replace(billed.select(*BILLED_COLUMNS, *self._TERMS), batch_id, months.names)
+        lines = with_stored(arrived, self.table, months)
+        billed = discounts.apply_discounts(lines, discounts.ALL_DISCOUNTS, most_lines)
+        self.table.replace(billed.select(*stored), batch_id, months.names)
 
     def result(self) -> DataFrame:
         """What each account is charged in each month."""
@@ -129,14 +125,15 @@ class PrepayDrawdown(StreamJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         months, contacts = Months.of(batch), self.tables.prepay_contacts
         groups = prepay.groups(contacts).select("position", "group_name")
-        payers = prepay.paying_groups(self.tables.prepay_projects, groups, months)
+        groups = prepay.with_budgets(groups, self.tables.prepay_entries, months)
         keys = ["invoice_month", "group_name"]
         drawn = (
             batch.groupBy("invoice_month", base_project().alias("base_project"))
             .agg(F.expr("count(*) AS line_count"), total("cost").alias("demand"))
-            .join(payers, ["invoice_month", "base_project"])
-            .join(prepay.group_budgets(contacts, self.tables.prepay_entries, months), keys)
-            .selectExpr(*keys, "line_count", "group_budget AS budget", "demand")
+            .join(prepay.payers(self.tables.prepay_projects, groups, months), "base_project")
+            .transform(prepay.with_payer)
+            .where("group_name IS NOT NULL")
+            .selectExpr(*keys, "line_count", "budgets[invoice_month] AS budget", "demand")
         )
         figures = [
             F.expr("sum(line_count) AS line_count"),
