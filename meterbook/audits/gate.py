@@ -11,6 +11,7 @@ from meterbook.billing.exclusions import PROJECT_IS_CHARGED
 from meterbook.errors import FindingsError
 from meterbook.functions.money import total
 from meterbook.functions.months import Months, months_since
+from meterbook.operators.joins import absent_from
 from meterbook.plans.rulebook import Rulebook
 
 # Kinds of finding. The gate's summary counts each in a column named by its plural.
@@ -24,7 +25,7 @@ def uncovered_projects(lines: DataFrame, registry: DataFrame) -> DataFrame:
         lines.where(PROJECT_IS_CHARGED)
         .groupBy("invoice_month", "project", "cluster_name")
         .agg(F.expr("count(*) AS line_count"), total("cost").alias("cost"))
-        .join(registry.select("project", "cluster_name"), ["project", "cluster_name"], "left_anti")
+        .transform(absent_from, registry, "project", "cluster_name")
         .select("invoice_month", "project", "cluster_name", "line_count", "cost")
     )
 
@@ -46,9 +47,8 @@ def unknown_groups(
     contacts: DataFrame, projects: DataFrame, entries: DataFrame, months: Months
 ) -> DataFrame:
     """Per month, the credits, past debits and active memberships of groups without a contact."""
-    known = contacts.select("group_name")
-    money_rows = prepay.dated_entries(entries).join(known, "group_name", "left_anti")
-    member_rows = prepay.dated_memberships(projects).join(known, "group_name", "left_anti")
+    money_rows = absent_from(prepay.dated_entries(entries), contacts, "group_name")
+    member_rows = absent_from(prepay.dated_memberships(projects), contacts, "group_name")
     active = months.each("month BETWEEN start_month AND end_month")
     return (
         money_rows.select("group_name", "kind", months.each(prepay.entry_counts()))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterbook.billing.aliases import split_alias_lines
 from meterbook.operators.components import connected_components
+from meterbook.operators.joins import absent_from, lookup_join
 from meterbook.operators.near_matches import within_one_edit
 from meterbook.storage.scratch import materialize
 
@@ -19,7 +20,7 @@ def likely_typos(usage: DataFrame, aliases: DataFrame, account_ledger: DataFrame
         usage.where("account IS NOT NULL")
         .groupBy("account")
         .agg(F.expr("count(*) AS line_count"))
-        .join(known.union(aliases.select("alias")), "account", "left_anti")
+        .transform(absent_from, known.union(aliases.select("alias")), "account")
         .selectExpr("*", "lower(trim(account)) AS typed")
     )
     known = known.selectExpr("account AS known_account", "lower(trim(account)) AS meant")
@@ -66,7 +67,7 @@ def rebill_scopes(lines: DataFrame) -> DataFrame:
     # Only groups become nodes: an account ties all of its groups to the first of them.
     anchors = links.groupBy("account").agg(F.expr("min(group_name) AS node"))
     linked = anchors.where("node IS NOT NULL")
-    edges = links.where("group_name IS NOT NULL").join(linked, "account")
+    edges = lookup_join(links.where("group_name IS NOT NULL"), linked, ["account"])
     edges = materialize(edges.selectExpr("node AS a", "group_name AS b").distinct())
     groups = materialize(connected_components(edges))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterbook.billing.prepay import dated_memberships
 from meterbook.functions.months import Months, calendar_month, months_since
+from meterbook.operators.joins import absent_from, lookup_join
 from meterbook.sources.tables import Tables
 
 _LABEL = "[A-Za-z0-9](?:[A-Za-z0-9-]{0,61}[A-Za-z0-9])?"
@@ -122,7 +123,8 @@ def side_input_offenders(tables: Tables) -> DataFrame:
     firsts = copies.groupBy("source_table", "key").agg(
         F.expr("min(row) AS first"), F.expr("sum(count) AS uses")
     )
-    repeated = copies.join(firsts.where("uses > 1"), ["source_table", "key"]).selectExpr(
+    repeated = lookup_join(copies, firsts.where("uses > 1"), ["source_table", "key"], "inner")
+    repeated = repeated.selectExpr(
         "source_table",
         "'repeated_key' AS violation",
         "row.row_json",
@@ -220,7 +222,6 @@ def unused_rules(allocations: DataFrame, tables: Tables) -> DataFrame:
         .where("item IS NOT NULL")
         .groupBy("source_table", "item", "key")
         .agg(F.expr("count(*) AS entry_count"))
-        .join(used.groupBy("source_table", "key").count(), ["source_table", "key"], "left")
-        .where("count IS NULL")
+        .transform(absent_from, used, "source_table", "key")
         .select("source_table", "item", "entry_count")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.operators.chains import chain_ends
+from meterbook.operators.joins import lookup_join
 
 
 def split_alias_lines(alias_lines: DataFrame) -> DataFrame:
@@ -35,10 +36,10 @@ def resolve_aliases(alias_lines: DataFrame) -> DataFrame:
     The file is read as renamings that apply from top to bottom, so a name renamed on one line can
     be renamed again by a later line but never by an earlier one.
     """
-    renamings, mentions = _renamings(alias_lines), listed_aliases(alias_lines)
+    mentions = listed_aliases(alias_lines)
+    heads = _renamings(alias_lines).selectExpr("canonical AS alias", "position AS source")
     links = (
-        renamings.selectExpr("canonical AS alias", "position AS source")
-        .join(mentions, "alias")
+        lookup_join(mentions, heads, ["alias"], "inner")
         .where("line.position > source")
         .groupBy("source")
         .agg(F.expr("min(line) AS target"))

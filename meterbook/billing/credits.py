@@ -12,6 +12,7 @@ from meterbook.billing.rates import (
 )
 from meterbook.functions.money import money
 from meterbook.functions.months import calendar_month, months_since
+from meterbook.operators.joins import lookup_join
 from meterbook.policy import Policy
 
 # The columns of credited lines from which ``credit_by_account`` works.
@@ -59,7 +60,7 @@ def look_up_entitlements(
     """Attach ``waived_types`` and ``standing``, merged first so that the rows are joined once."""
     standings = credit_standings(ledger_entries(account_ledger))
     known = waivers(account_exclusions).join(standings, "account", "full")
-    return rows.join(known, "account", "left")
+    return lookup_join(rows, known, ["account"])
 
 
 def mark_waived(lines: DataFrame) -> DataFrame:

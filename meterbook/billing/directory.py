@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.months import calendar_month
 from meterbook.functions.names import domain_suffixes, literal_map
+from meterbook.operators.joins import lookup_join
 
 INLINE_LIMIT = 1_000
 
@@ -52,9 +53,9 @@ class Directory:
             .agg(F.expr("max_by(display_name, entry_no) AS name"))
         )
         longest = F.expr("max_by(struct(domain, name), length(domain)) AS _match")
-        matches = suffixes.join(owners, "domain").groupBy(address).agg(longest)
+        matches = lookup_join(suffixes, owners, ["domain"], "inner").groupBy(address).agg(longest)
         return (
-            rows.join(matches, address, "left")
+            lookup_join(rows, matches, [address])
             .withColumns({"domain": F.expr("_match.domain"), into: F.expr("nvl(_match.name, '')")})
             .drop("_match")
         )
@@ -70,5 +71,6 @@ class Directory:
             F.expr("bool_or(include_in_total) AS include_in_total"),
             F.expr("bool_or(courses_nonbillable) AS courses_nonbillable"),
         )
-        is_small = self._inline_owners is not None
-        return rows.join(F.broadcast(terms) if is_small else terms, "institution", "left")
+        if self._inline_owners is None:
+            return lookup_join(rows, terms, ["institution"])
+        return rows.join(F.broadcast(terms), "institution", "left")

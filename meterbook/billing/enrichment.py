@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterbook.billing.directory import Directory
 from meterbook.functions.names import base_project, current_cluster
+from meterbook.operators.joins import lookup_join
 from meterbook.policy import Policy
 
 
@@ -22,7 +23,7 @@ def look_up_registration(rows: DataFrame, registry: DataFrame, policy: Policy) -
     )
     recoded = rows.withColumn("cluster_name", current_cluster(policy.cluster_renames))
     return (
-        recoded.join(records, ["project_id", "cluster_name"], "left")
+        lookup_join(recoded, records, ["project_id", "cluster_name"])
         .withColumns(
             {
                 "project": F.expr("IF(_record IS NULL, project, _record.project)"),
@@ -44,7 +45,7 @@ def adopt_institution_code(lines: DataFrame) -> DataFrame:
 def look_up_canonical_account(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Replace an account that is an alias by its canonical name."""
     renamings = aliases.selectExpr("alias AS account", "canonical AS _canonical")
-    joined = rows.join(renamings, "account", "left")
+    joined = lookup_join(rows, renamings, ["account"])
     return joined.withColumn("account", F.expr("coalesce(_canonical, account)")).drop("_canonical")
 
 

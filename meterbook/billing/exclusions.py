@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.months import Months
+from meterbook.operators.joins import lookup_join
 from meterbook.policy import Policy
+from meterbook.storage.locations import Location
+from meterbook.storage.monthly import replace_months
 
 # Whether a line's project and cluster allow charging it, whatever its account.
 PROJECT_IS_CHARGED = "(overridden OR NOT (excluded_project OR excluded_cluster))"
@@ -43,9 +46,9 @@ def project_calendar(project_exclusions: DataFrame, months: Months) -> DataFrame
     )
 
 
-def timed_exclusions(calendar: DataFrame) -> DataFrame:
-    """The calendar rows that hold only for a period, for staff to check before they lapse."""
-    return calendar.where("timed").drop("timed")
+def list_timed_exclusions(calendar: DataFrame, out: Location, months: Months) -> None:
+    """Write out the exclusions that hold only for a period, for staff to check as they lapse."""
+    replace_months(calendar.where("timed").drop("timed"), out / "timed_exclusions", months)
 
 
 def look_up_project_rules(
@@ -59,20 +62,20 @@ def look_up_project_rules(
 
     rules = (
         _rules(project_exclusions, months)
-        .groupBy(F.expr("project AS _project"), F.expr("cluster_name AS _cluster"))
+        .groupBy(F.expr("project AS _lowered"), "cluster_name")
         .agg(
             F.expr(f"{any_of('holds')} AS _excluded_here"),
             F.expr(f"{any_of('IF(billable_override, holds, NULL)')} AS _overridden"),
         )
     )
-    everywhere = rules.where("_cluster IS NULL").selectExpr(
-        "_project AS _lowered", "_excluded_here AS _excluded_everywhere"
+    everywhere = rules.where("cluster_name IS NULL").selectExpr(
+        "_lowered", "_excluded_here AS _excluded_everywhere"
     )
     return (
         rows.selectExpr("*", "lower(project) AS _lowered")
-        .join(everywhere, "_lowered", "left")
-        .join(rules, F.expr("_lowered = _project AND cluster_name <=> _cluster"), "left")
-        .drop("_lowered", "_project", "_cluster")
+        .transform(lookup_join, everywhere, ["_lowered"])
+        .transform(lookup_join, rules, ["_lowered", "cluster_name"], match_nulls=True)
+        .drop("_lowered")
     )
 
 
@@ -98,10 +101,10 @@ def look_up_account_exclusion(rows: DataFrame, account_exclusions: DataFrame) ->
     never_billed = (
         account_exclusions.where("non_billed_su_types IS NULL")
         .groupBy("account")
-        .agg(F.expr("count(*) AS _exclusions"))
+        .agg(F.expr("count(*) AS _entries"))
     )
-    joined = rows.join(never_billed, "account", "left")
-    return joined.withColumn("excluded_account", F.expr("_exclusions IS NOT NULL")).drop("_exclusions")
+    joined = lookup_join(rows, never_billed, ["account"])
+    return joined.selectExpr("* EXCEPT (_entries)", "_entries IS NOT NULL AS excluded_account")
 
 
 def flag_billable(lines: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """The state that lasts from month to month: new-account credit, and prepaid money spent."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.money import money, total
+from meterbook.operators.joins import absent_from
 from meterbook.sources.tables import Tables
 from meterbook.storage.locations import Location, time_stamp
 from meterbook.storage.scratch import materialize
@@ -26,7 +29,7 @@ def upsert_account_entries(ledger: DataFrame, credit_use: DataFrame) -> DataFram
         money("CASE age WHEN 0 THEN 0 WHEN 1 THEN used ELSE second_used END").alias("second_used"),
     )
     last_entry = ledger.selectExpr("max(entry_no)").first()[0] or 0
-    newcomers = first_entries(changes.join(ledger, "account", "left_anti"))
+    newcomers = first_entries(absent_from(changes, ledger, "account"))
     return updated.unionByName(number_entries(newcomers, after=last_entry))
 
 
@@ -64,7 +67,7 @@ def upsert_debits(debits: DataFrame, billed: DataFrame) -> DataFrame:
         .where("spent > 0")
     )
     updated = debits.join(spending, keys, "left").selectExpr(*keys, "nvl(spent, amount) AS amount")
-    added = spending.join(debits, keys, "left_anti").withColumnRenamed("spent", "amount")
+    added = absent_from(spending, debits, *keys).withColumnRenamed("spent", "amount")
     return updated.unionByName(added)
 
 
@@ -94,6 +97,13 @@ class Ledgers:
         month = self.accounts.label()
         return month if month != self.debits.label() else None
 
+    def correct(self, tables: Mapping[str, DataFrame]) -> None:
+        """Store hand-corrected ledgers, from among the named input ``tables``, as new versions."""
+        if "account_ledger" in tables:
+            self.accounts.replace(tables["account_ledger"], self.accounts.label())
+        if "prepay_entries" in tables:
+            self.debits.replace(debit_entries(tables["prepay_entries"]), self.debits.label())
+
     def entries(self) -> DataFrame:
         """Both stored ledgers as one table, told apart by the column ``ledger``."""
         accounts = self.accounts.read().selectExpr(

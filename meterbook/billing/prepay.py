@@ -11,6 +11,7 @@ from meterbook.billing.directory import Directory
 from meterbook.functions.money import MONEY, money, total
 from meterbook.functions.months import Months, calendar_month
 from meterbook.functions.names import says_yes
+from meterbook.operators.joins import lookup_join
 
 
 def entry_counts(entry: str = "") -> str:
@@ -104,7 +105,7 @@ def _claims(projects: DataFrame, known_groups: DataFrame, months: Months) -> Dat
     details = ", ".join(name for name in known_groups.columns if name != "position")
     return (
         dated_memberships(projects.where("base_project IS NOT NULL"))
-        .join(known_groups, "group_name")
+        .transform(lookup_join, known_groups, ["group_name"], "inner")
         .selectExpr("base_project", "position", f"struct({details}) AS payer", f"{claimed} AS claimed")
     )
 

@@ -15,6 +15,7 @@ from meterbook.plans import stages
 from meterbook.plans.billing import loaded_lines
 from meterbook.plans.rulebook import Rulebook
 from meterbook.policy import DEFAULT_POLICY, Policy
+from meterbook.storage.scratch import output_folder
 
 
 def alias_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,15 +49,12 @@ def enrich_usage(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_PO
     )
 
 
-def exclusion_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The project exclusions in force in each billing month."""
+def exclusion_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The project exclusions in force in each month. The timed ones are listed in ``out_dir``."""
     rules = Rulebook.open(spark, data_dir)
-    return exclusions.project_calendar(rules.tables.project_exclusions, rules.months)
-
-
-def timed_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's project exclusions that hold only for a period."""
-    return exclusions.timed_exclusions(exclusion_calendar(spark, data_dir))
+    calendar = exclusions.project_calendar(rules.tables.project_exclusions, rules.months)
+    exclusions.list_timed_exclusions(calendar, output_folder(spark, out_dir), rules.months)
+    return calendar
 
 
 def billable_flags(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

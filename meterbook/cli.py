@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from meterbook.audits.queries import close_gate, directory_validation
+from meterbook.billing.ledgers import Ledgers
 from meterbook.errors import BillingError
 from meterbook.functions.months import Months, add_months
 from meterbook.plans.close import MonthClose
@@ -96,6 +97,17 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
         rows.write.parquet((staging.folder / name).path)
     for name in tables:
         staging.promote(name, f"{name}.parquet")
+    if args.correct:
+        imported = Tables(spark, args.data)
+        ledgers = Ledgers(Location(spark, args.correct) / "ledgers")
+        ledgers.correct({name: getattr(imported, name) for name in tables})
+
+
+def _export_ledgers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write both ledgers as CSV, in the form that the import command reads."""
+    ledgers, target = Ledgers(Location(spark, args.out) / "ledgers"), Location(spark, args.to)
+    FILE_KINDS["account_ledger"].write(ledgers.accounts.read(), target / "account_ledger")
+    FILE_KINDS["prepay_debits"].write(ledgers.debits.read(), target / "prepay_debits")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -180,6 +192,12 @@ def _parser() -> argparse.ArgumentParser:
     imports.add_argument(
         "--rename", type=_pair, action="append", default=[], metavar="OWN_HEADER=EXPECTED"
     )
+    imports.add_argument(
+        "--correct", metavar="OUT", help="let the imported ledgers replace those of earlier closes"
+    )
+
+    export = command("export-ledgers", _export_ledgers, "out")
+    export.add_argument("--to", required=True, help="a new folder for the CSV files")
 
     load = command("load", _load, "out")
     load.add_argument("folder")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meterbook.analytics.trends import ALLOCATION
 from meterbook.functions.months import Months
-from meterbook.operators.joins import null_safe_join, salted_join
+from meterbook.operators.joins import lookup_join, salted_join
 from meterbook.operators.windows import over_groups
 from meterbook.storage.scratch import materialize
 
@@ -37,7 +37,7 @@ def _learn_normal_use(lines: DataFrame) -> DataFrame:
         F.expr(f"greatest(var_pop(levels / size), {LEAST_VARIANCE}) AS between_series"),
         F.expr(f"greatest({scatter}, {LEAST_VARIANCE}) AS within_series"),
     )
-    return null_safe_join(series, types, ["su_type"])
+    return lookup_join(series, types, ["su_type"], match_nulls=True)
 
 
 def score_anomalies(usage: DataFrame, threshold: float) -> DataFrame:

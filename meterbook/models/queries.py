@@ -1,5 +1,9 @@
-"""The learned models, over a folder of tables. Each logs how well it did."""
+"""The learned models, over a folder of tables.
 
+Those that can be judged report how they did, in the log and in a JSON file under ``out_dir``.
+"""
+
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +13,22 @@ from meterbook.models import anomalies, courses, forecast, segments
 from meterbook.plans.rulebook import Rulebook
 from meterbook.policy import DEFAULT_POLICY, Policy
 from meterbook.sources.tables import Tables
+from meterbook.storage.locations import time_stamp
+from meterbook.storage.scratch import output_folder
 
 log = logging.getLogger(__name__)
 
 
-def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def _report(spark: SparkSession, out_dir: str | None, model: str, figures: dict) -> None:
+    text = json.dumps(figures, indent=1)
+    log.info("%s: %s", model, text)
+    (output_folder(spark, out_dir) / "models" / model / f"{time_stamp()}.json").write_text(text)
+
+
+def spend_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forecast each account's cost in the latest month from the earlier ones, beside the truth."""
     backtest = forecast.forecast_spend(Tables(spark, data_dir).usage_lines, hold_out_latest=True)
-    log.info("forecast error %(model)s, baseline %(baseline)s", forecast.forecast_errors(backtest))
+    _report(spark, out_dir, "forecast", {"mean_log_error": forecast.forecast_errors(backtest)})
     return backtest
 
 
@@ -26,20 +38,23 @@ def next_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def course_classifier(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """How likely each used allocation is to be a course, judging by its usage alone."""
     rules = Rulebook.open(spark, data_dir, policy)
     usage = with_current_clusters(rules.tables.usage_lines, policy)
     scores = courses.score_courses(usage, rules.registry)
-    log.info("held-out area under the ROC curve: %.3f", courses.held_out_auc(scores))
+    _report(spark, out_dir, "courses", {"held_out_auc": courses.held_out_auc(scores)})
     return scores
 
 
-def account_segments(spark: SparkSession, data_dir: str, count: int = 4) -> DataFrame:
+def account_segments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 4
+) -> DataFrame:
     """Put accounts in ``count`` segments by their shares of GPU, storage and other spending."""
     segmented = segments.segment_accounts(Tables(spark, data_dir).usage_lines, count)
-    log.info("segments: %s", sorted(segments.segment_profiles(segmented).collect()))
+    profiles = sorted(segments.segment_profiles(segmented).collect())
+    _report(spark, out_dir, "segments", {"segments": [profile.asDict() for profile in profiles]})
     return segmented
 
 

@@ -32,9 +32,12 @@ def spending_shares(usage: DataFrame) -> DataFrame:
 def segment_accounts(usage: DataFrame, segments: int) -> DataFrame:
     """Each account's shares and its ``segment``, from the best of a few k-means runs."""
     shares = materialize(spending_shares(usage))
-    if shares.isEmpty():
-        return shares.withColumn("segment", F.lit(0))
-    points = shares.withColumn("features", array_to_vector(F.array(*SHARES)))
+    point = F.array(*SHARES)
+    different = sorted(shares.select(*SHARES).distinct().take(segments + 1))
+    if len(different) <= segments:
+        known = F.array(*(F.lit(list(mix)) for mix in different)).cast("array<array<double>>")
+        return shares.withColumn("segment", F.array_position(known, point).cast("int") - 1)
+    points = shares.withColumn("features", array_to_vector(point))
     attempts = [
         partial(KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit, points)
         for seed in SEEDS

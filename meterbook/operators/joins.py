@@ -1,4 +1,4 @@
-"""Joins that Spark has no shorthand for."""
+"""Joins that stay even when one key holds much of a table."""
 
 from collections.abc import Callable, Sequence
 
@@ -13,16 +13,36 @@ SALTED_KEYS = 100
 SALTS_PER_PARTITION = 8
 
 
-def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
 ) -> DataFrame:
-    """An inner or left join on ``keys`` in which null matches null, as it does in a grouping."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
+    """An inner or left join with a ``table`` of unique keys, where one key may fill ``rows``.
+
+    Adaptive execution splits an oversized join partition only if both sides come straight out of a
+    shuffle, which a table that was just grouped by its keys does not. Joining on the keys' hash as
+    well gives it a shuffle of its own, unless it is small enough to broadcast.
+    """
+    renamed = {key: f"_table_{key}" for key in keys}
+    conditions = [f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(renamed.values())})"]
+    conditions += [f"{key} {'<=>' if match_nulls else '='} {renamed[key]}" for key in keys]
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*renamed.values())
 
 
+def listed_in(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys occur in ``other``, however often either side repeats them."""
+    return lookup_join(rows, other.select(*keys).distinct(), keys, "left_semi")
+
+
+def absent_from(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose keys do not occur in ``other``, which includes those with a null key."""
+    return lookup_join(rows, other.select(*keys).distinct(), keys, "left_anti")
+
+
 def salted_join(
     lines: DataFrame, table: DataFrame, keys: Sequence[str], line_count: int | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.operators.crowding import block_bits, crowded_groups, fits_one_task
-from meterbook.operators.joins import null_safe_join
+from meterbook.operators.joins import lookup_join
 from meterbook.storage.scratch import materialize
 
 
@@ -32,8 +32,8 @@ def _split_crowded(
     if crowded is None:
         return rows, None
     return (
-        null_safe_join(rows, crowded, keys, "left_anti"),
-        null_safe_join(rows, crowded, keys, "left_semi"),
+        lookup_join(rows, crowded, keys, "left_anti", match_nulls=True),
+        lookup_join(rows, crowded, keys, "left_semi", match_nulls=True),
     )
 
 
@@ -68,7 +68,8 @@ def over_groups(
     summed = _running_sums_in_blocks(crowded, keys, order, running)
     if overall:
         figures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in overall.items()]
-        summed = null_safe_join(summed, materialize(crowded.groupBy(*keys).agg(*figures)), keys)
+        per_group = materialize(crowded.groupBy(*keys).agg(*figures))
+        summed = lookup_join(summed, per_group, keys, match_nulls=True)
     return result.unionByName(summed)
 
 
@@ -99,7 +100,7 @@ def _running_sums_in_blocks(
     )
 
     within = over_groups(rows, block_keys, finer, running, most_rows=block_rows)
-    summed = null_safe_join(within, materialize(offsets), block_keys).withColumns(
+    summed = lookup_join(within, materialize(offsets), block_keys, match_nulls=True).withColumns(
         {name: F.expr(f"{name} + _before_{name}") for name in running}
     )
     return summed.drop(f"_block_{leading}", *(f"_before_{name}" for name in running))

@@ -1,13 +1,14 @@
 """The monthly close: from the services' files to bills, ledgers and reports."""
 
 import logging
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.audits.gate import as_findings, gate_findings, require_none
 from meterbook.billing.credits import credit_by_account
+from meterbook.billing.exclusions import list_timed_exclusions, project_calendar
 from meterbook.billing.ledgers import Ledgers, debit_entries
 from meterbook.errors import UnfinishedCloseError
 from meterbook.functions.months import Months, add_months, last_month
@@ -52,6 +53,10 @@ class MonthClose:
         service_folder: A folder of CSV files to bill instead of the month's uploads.
     """
 
+    delivery: Delivery
+    rules: Rulebook
+    billed: DataFrame
+
     def __init__(
         self,
         tables: Tables,
@@ -74,45 +79,35 @@ class MonthClose:
         """Close the month and return its billed lines.
 
         Raises:
-            FindingsError: if ``strict`` and there are findings. They are recorded, with the usage
-                and the quarantine, but bills, ledgers and reports stay as they were.
+            FindingsError: if ``strict`` and there are findings. They are recorded, with the
+                quarantine, but bills, ledgers and reports stay as they were.
         """
-        findings = self.load_and_check()
+        self.bill()
         if strict:
+            findings = self.record_findings()
             require_none(findings, f"{self.month} may not close", "finding", "subject")
-        self.write_account_ledger()
-        self.write_debit_ledger()
-        billed, _ = run_together(self.out.spark, self.write_bills, self.write_reports)
-        log.info("closed %s: %d lines", self.month, self.rules.months.most_lines)
-        return billed
-
-    @cached_property
-    def delivery(self) -> Delivery:
-        if self.service_folder:
-            return Delivery.of_folder(self.out.spark, self.service_folder, self.month)
-        in_month = F.col("file_path").startswith(upload_folder(self.month))
-        return Delivery.of_uploads(self.tables.usage_files.where(in_month), self.policy)
+            return self._settle()
+        return run_together(self.out.spark, self._settle, self.record_findings)[0]
 
-    @cached_property
-    def rules(self) -> Rulebook:
+    def bill(self) -> None:
+        """Read the month's files and bill their lines. This comes first, and changes no output."""
+        rules = Rulebook(self.tables, self.policy, Months((self.month,)))
+        self.delivery, _ = run_together(self.out.spark, self._read_files, rules.store_lookups)
         line_count = self.delivery.usage.count()
-        return Rulebook(self.tables, self.policy, Months((self.month,), line_count, line_count))
+        self.rules = rules.revised(Months((self.month,), line_count, line_count))
+        self.billed = materialize(bill(self.delivery.usage, self.rules, also=_WORKING_COLUMNS))
+        log.info("billed %d lines for %s", line_count, self.month)
 
-    @cached_property
-    def billed(self) -> DataFrame:
-        return materialize(bill(self.delivery.usage, self.rules, also=_WORKING_COLUMNS))
-
-    def load_and_check(self) -> DataFrame:
-        """Write the month's usage, quarantine and findings, and return the findings."""
+    def record_findings(self) -> DataFrame:
+        """Write the month's quarantine and findings, and return the findings."""
         delivery, months = self.delivery, self.rules.months
-        run_together(self.out.spark, lambda: delivery.load(self.out, months), lambda: self.billed)
-
+        quarantine = replace_months(delivery.quarantine, self.out / "quarantine", months)
         rejected = delivery.files.where("status = 'rejected'")
         rejected = rejected.select("invoice_month", "file_path", "missing_columns")
         found = [
             gate_findings(self.billed, self.rules),
             as_findings(rejected, "rejected_file", "file_path"),
-            as_findings(delivery.quarantine.drop("raw_line"), "quarantined_line", "file_path"),
+            as_findings(quarantine.drop("raw_line"), "quarantined_line", "file_path"),
         ]
         if not self.service_folder:
             coverage = service_coverage(delivery.files, delivery.lines, months, self.policy)
@@ -129,13 +124,26 @@ class MonthClose:
         debits = debit_entries(self.tables.prepay_entries)
         self.ledgers.update_debits(debits, self.billed, self.month)
 
-    def write_bills(self) -> DataFrame:
-        lines = self.billed.drop(*_WORKING_COLUMNS)
-        return replace_months(lines, self.out / "billed", self.rules.months, sort_by=["line_id"])
-
-    def write_reports(self) -> None:
-        publish(self.billed, self.rules, self.out)
-
     def print_statements(self) -> DataFrame:
         """Publish the month's statements as PDF files, and return a list of them."""
         return publish_pdfs(STATEMENTS.rows(self.billed, self.rules), self.out, self.rules.months)
+
+    def _read_files(self) -> Delivery:
+        if self.service_folder:
+            return Delivery.of_folder(self.out.spark, self.service_folder, self.month)
+        in_month = F.col("file_path").startswith(upload_folder(self.month))
+        return Delivery.of_uploads(self.tables.usage_files.where(in_month), self.policy)
+
+    def _settle(self) -> DataFrame:
+        """Write the ledgers, and only then the bills and reports that rest on them."""
+        self.write_account_ledger()
+        self.write_debit_ledger()
+        lines, months = self.billed.drop(*_WORKING_COLUMNS), self.rules.months
+        calendar = project_calendar(self.tables.project_exclusions, months)
+        written, *_ = run_together(
+            self.out.spark,
+            lambda: replace_months(lines, self.out / "billed", months, sort_by=["line_id"]),
+            lambda: publish(self.billed, self.rules, self.out),
+            lambda: list_timed_exclusions(calendar, self.out, months),
+        )
+        return written

@@ -97,7 +97,7 @@ def close_resume_ledgers(
         MonthClose(tables, out, month, policy).run()
 
     broken_off = MonthClose(tables, out, last, policy)
-    broken_off.load_and_check()
+    broken_off.bill()
     broken_off.write_account_ledger()
 
     MonthClose(tables, out, last, policy).run()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from meterbook.billing import credits, discounts, enrichment, exclusions, prepay, rates
 from meterbook.errors import StageOrderError
+from meterbook.operators.joins import lookup_join
 from meterbook.plans.rulebook import Rulebook
 
 Step = Callable[[DataFrame, Rulebook], DataFrame]
@@ -113,7 +114,7 @@ GROUPS = Stage(
     reads=("invoice_month", "base_project", "invoice_email"),
     makes=("group_name", "group_institution", "managed"),
     uses=("payers",),
-    look_up=lambda rows, rules: rows.join(rules.payers, "base_project", "left"),
+    look_up=lambda rows, rules: lookup_join(rows, rules.payers, ["base_project"]),
     apply=lambda lines, _: prepay.tag_lines(lines),
 )
 FUNDED_GROUPS = Stage(
@@ -121,7 +122,7 @@ FUNDED_GROUPS = Stage(
     reads=GROUPS.reads,
     makes=(*GROUPS.makes, "group_budget"),
     uses=("funded_payers",),
-    look_up=lambda rows, rules: rows.join(rules.funded_payers, "base_project", "left"),
+    look_up=lambda rows, rules: lookup_join(rows, rules.funded_payers, ["base_project"]),
     apply=lambda lines, _: prepay.tag_lines_with_budget(lines),
 )
 ENTITLEMENTS = Stage(

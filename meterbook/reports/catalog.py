@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterbook.billing.exclusions import IS_CHARGED
 from meterbook.functions.money import total, totals
+from meterbook.operators.joins import listed_in
 from meterbook.plans.rulebook import Rulebook
 from meterbook.reports import statements
 from meterbook.schemas import DISPLAY_NAMES, STATED_COLUMNS
@@ -84,7 +85,7 @@ def managed_payments(rules: Rulebook) -> DataFrame:
     return (
         rules.tables.prepay_entries.where("kind = 'credit'")
         .where(rules.months.contain("entry_month"))
-        .join(managed.select("group_name"), "group_name", "left_semi")
+        .transform(listed_in, managed, "group_name")
         .selectExpr("entry_month AS invoice_month", "group_name", "amount AS credit")
     )
 

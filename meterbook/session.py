@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     # One account can own a third of all usage: split its join partitions even where that costs
     # the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One billing plan generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression makes building plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,7 +39,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterat
             spark.conf.set(key, value)
         yield
     finally:
-        for key, value in earlier.items():
+        for key, value in reversed(earlier.items()):
             if value is None:
                 spark.conf.unset(key)
             else:

@@ -1,11 +1,12 @@
-"""Turning the files that staff keep by hand into input tables.
+"""Turning the files that staff keep by hand into input tables, and the ledgers back into files.
 
-Many rules depend on the order of a file, such as which of two entries wins, so every reader numbers
-the rows by their place. ``renames`` maps a file's own headers or keys to the ones expected here.
+Many rules depend on the order of a file, such as which of two entries wins, so the rows are
+numbered by their place. A path may also be a folder of such files, which count in name order.
 """
 
 import json
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterbook.errors import BillingError, MissingColumnsError, MissingInputError
 from meterbook.schemas import TABLES
-from meterbook.sources.delimited import field_text, header_names, number, split_fields
+from meterbook.sources.delimited import CSV_FORMAT, field_text, header_names, number, split_fields
 from meterbook.sources.text_files import numbered_lines
 from meterbook.storage.locations import Location
 
@@ -24,148 +25,203 @@ except ImportError:
 
 QUOTE = '"'
 
-# The headers of each kind of CSV file, by the column that they give.
-CSV_HEADERS = {
-    "account_ledger": {
-        "account": "PI",
-        "first_month": "First Invoice Month",
-        "initial_credit": "Initial Credits",
-        "first_used": "1st Month Used",
-        "second_used": "2nd Month Used",
-    },
-    "prepay_contacts": {
-        "group_name": "Group Name",
-        "contact_email": "Group Contact Email",
-        "managed": "Managed",
-    },
-    "prepay_projects": {
-        "group_name": "Group Name",
-        "base_project": "Project",
-        "start_month": "Start Date",
-        "end_month": "End Date",
-    },
-    "prepay_credits": {"entry_month": "Month", "group_name": "Group Name", "amount": "Credit"},
-    "prepay_debits": {"entry_month": "Month", "group_name": "Group Name", "amount": "Debit"},
-    "billing_rates": {
-        "rate_name": "Name",
-        "from_month": "From",
-        "until_month": "Until",
-        "rate_value": "Value",
-    },
-}
 
-# For each kind of list in JSON or YAML: the keys of an entry, and the columns made from them.
-LIST_FORMATS = {
-    "institutions": (
+@dataclass(frozen=True)
+class CsvFile:
+    """A kind of CSV file: its table, its ``headers`` by column, and any columns that it implies."""
+
+    table: str
+    headers: Mapping[str, str]
+    implied: Mapping[str, str] = field(default_factory=dict)
+
+    def read(self, file: Location, renames: Mapping[str, str]) -> DataFrame:
+        """Money is at stake, so a malformed line fails the job instead of being passed over."""
+        lines = numbered_lines(file.spark, file.path)
+        headers = lines.where("line_no = 1").select(header_names("raw_line")).distinct().take(2)
+        if len(headers) > 1:
+            raise BillingError(f"the files in {file} have different headers")
+        found = [name.strip(QUOTE) for (names,) in headers for name in names]
+        found = [renames.get(name, name) for name in found]
+        missing = [header for header in self.headers.values() if header not in found]
+        if missing:
+            raise MissingColumnsError(file.path, missing)
+
+        complaint = F.format_string("%s, line %d: %s", "file_path", "line_no", "raw_line")
+        fields, types = split_fields("raw_line", QUOTE), TABLES[self.table]
+        checked = F.when(F.size(fields) == len(found), fields).otherwise(F.raise_error(complaint))
+        texts = {
+            name: field_text(f"fields[{found.index(header)}]", QUOTE)
+            for name, header in self.headers.items()
+        }
+        numbers = {
+            name: F.when(F.isnotnull(name), F.nvl(number(name, types[name]), F.raise_error(complaint)))
+            for name in self.headers
+            if types[name] != "string"
+        }
+        return (
+            lines.where("line_no > 1 AND raw_line <> ''")
+            .withColumn("fields", checked)
+            .withColumns(texts)
+            .withColumns(numbers)
+            .withColumns({name: F.lit(value) for name, value in self.implied.items()})
+        )
+
+    def write(self, rows: DataFrame, folder: Location) -> None:
+        """Write rows of the table to a new folder of such files, in their order if they have one."""
+        order = ["entry_no"] if "entry_no" in rows.columns else list(self.headers)
+        fields = [f"try_cast({name} AS string) AS `{text}`" for name, text in self.headers.items()]
+        rows.orderBy(*order).selectExpr(*fields).write.options(**CSV_FORMAT).csv(folder.path)
+
+
+@dataclass(frozen=True)
+class ListFile:
+    """A kind of list in JSON, JSON Lines or YAML: its table, and its entries' ``keys`` by column.
+
+    Each key is given with its type. ``record_json`` is the entry itself.
+    """
+
+    table: str
+    keys: Mapping[str, tuple[str, str]] = field(default_factory=dict)
+
+    def read(self, file: Location, renames: Mapping[str, str]) -> DataFrame:
+        entries = _entries(file)
+        if not self.keys:
+            return entries
+        written_as = {expected: own for own, expected in renames.items()}
+        own_keys = {column: written_as.get(key, key) for column, (key, _) in self.keys.items()}
+        schema = ", ".join(f"`{own_keys[column]}` {kind}" for column, (_, kind) in self.keys.items())
+        parsed = F.from_json("record_json", schema, {"mode": "FAILFAST"})
+        others = F.array_except(F.json_object_keys("record_json"), F.lit(list(own_keys.values())))
+        return (
+            entries.withColumns({"parsed": parsed, "extra_keys": others})
+            .withColumns({column: F.col("parsed")[key] for column, key in own_keys.items()})
+            .drop("parsed")
+        )
+
+
+@dataclass(frozen=True)
+class AliasFile:
+    """The alias file, whose ragged lines are kept as text."""
+
+    table: str = "account_aliases"
+
+    def read(self, file: Location, renames: Mapping[str, str]) -> DataFrame:
+        return numbered_lines(file.spark, file.path).withColumnRenamed("raw_line", "alias_line")
+
+
+# The kinds of file, with the headers and keys that staff write in them.
+FILE_KINDS = {
+    "account_ledger": CsvFile(
+        "account_ledger",
+        {
+            "account": "PI",
+            "first_month": "First Invoice Month",
+            "initial_credit": "Initial Credits",
+            "first_used": "1st Month Used",
+            "second_used": "2nd Month Used",
+        },
+    ),
+    "prepay_contacts": CsvFile(
+        "prepay_contacts",
+        {"group_name": "Group Name", "contact_email": "Group Contact Email", "managed": "Managed"},
+    ),
+    "prepay_projects": CsvFile(
+        "prepay_projects",
         {
-            "display_name": "string",
-            "domains": "array<string>",
-            "partner_since": "string",
-            "include_in_total": "boolean",
-            "courses_nonbillable": "boolean",
+            "group_name": "Group Name",
+            "base_project": "Project",
+            "start_month": "Start Date",
+            "end_month": "End Date",
         },
-        [],
     ),
-    "account_exclusions": (
-        {"username": "string", "non_billed_su_types": "array<struct<name:string>>"},
-        ["username AS account"],
+    "prepay_credits": CsvFile(
+        "prepay_entries",
+        {"entry_month": "Month", "group_name": "Group Name", "amount": "Credit"},
+        implied={"kind": "credit"},
     ),
-    "project_exclusions": (
+    "prepay_debits": CsvFile(
+        "prepay_entries",
+        {"entry_month": "Month", "group_name": "Group Name", "amount": "Debit"},
+        implied={"kind": "debit"},
+    ),
+    "billing_rates": CsvFile(
+        "billing_rates",
+        {"rate_name": "Name", "from_month": "From", "until_month": "Until", "rate_value": "Value"},
+    ),
+    "institutions": ListFile(
+        "institutions",
+        {
+            "display_name": ("display_name", "string"),
+            "domains": ("domains", "array<string>"),
+            "partner_since": ("partner_since", "string"),
+            "include_in_total": ("include_in_total", "boolean"),
+            "courses_nonbillable": ("courses_nonbillable", "boolean"),
+        },
+    ),
+    "account_exclusions": ListFile(
+        "account_exclusions",
+        {
+            "account": ("username", "string"),
+            "non_billed_su_types": ("non_billed_su_types", "array<struct<name:string>>"),
+        },
+    ),
+    "project_exclusions": ListFile(
+        "project_exclusions",
         {
-            "name": "string",
-            "start": "string",
-            "end": "string",
-            "is_billable": "boolean",
-            "clusters": "array<struct<name:string,start:string,end:string>>",
+            "project": ("name", "string"),
+            "start_month": ("start", "string"),
+            "end_month": ("end", "string"),
+            "is_billable": ("is_billable", "boolean"),
+            "clusters": ("clusters", "array<struct<name:string,start:string,end:string>>"),
         },
-        ["name AS project", "start AS start_month", "`end` AS end_month"],
     ),
+    "registry_records": ListFile("registry_records"),
+    "account_aliases": AliasFile(),
 }
 
-_ENTRY_KINDS = {"prepay_credits": "credit", "prepay_debits": "debit"}
-FILE_KINDS = (*CSV_HEADERS, *LIST_FORMATS, "account_aliases", "registry_records")
-
 
 def read_side_files(
     spark: SparkSession, paths: Mapping[str, str], renames: Mapping[str, str] | None = None
 ) -> dict[str, DataFrame]:
-    """Input tables by name, from one file for each of some ``FILE_KINDS``.
+    """Input tables by name, from a path for each of some ``FILE_KINDS``.
 
-    The credit and debit files together make the table ``prepay_entries``.
+    The credit and debit files together make the table ``prepay_entries``. ``renames`` maps the
+    files' own headers or keys to the ones expected here.
     """
-    if len(paths.keys() & _ENTRY_KINDS.keys()) == 1:
+    if unknown := sorted(paths.keys() - FILE_KINDS.keys()):
+        raise BillingError(f"unknown kinds of file: {', '.join(unknown)}")
+    if ("prepay_credits" in paths) != ("prepay_debits" in paths):
         raise MissingInputError("prepay_credits and prepay_debits must be given together")
+
     tables: dict[str, DataFrame] = {}
-    for kind, path in paths.items():
-        name = "prepay_entries" if kind in _ENTRY_KINDS else kind
-        rows = _read(spark, kind, TABLES.get(name, {}), str(path), renames or {})
-        rows = rows.selectExpr(*(f"CAST({c} AS {t}) AS {c}" for c, t in TABLES[name].items()))
-        tables[name] = tables[name].unionByName(rows) if name in tables else rows
+    for kind_name, path in paths.items():
+        kind = FILE_KINDS[kind_name]
+        rows = kind.read(Location(spark, path), renames or {}).orderBy("file_path", "line_no")
+        columns = [
+            # The only bigint of a side table is its position.
+            f"CAST({'monotonically_increasing_id() + 1' if data_type == 'bigint' else name}"
+            f" AS {data_type}) AS {name}"
+            for name, data_type in TABLES[kind.table].items()
+        ]
+        rows = rows.selectExpr(*columns)
+        tables[kind.table] = tables[kind.table].union(rows) if kind.table in tables else rows
     return tables
 
 
-def _read(
-    spark: SparkSession, kind: str, types: Mapping[str, str], path: str, renames: Mapping[str, str]
-) -> DataFrame:
-    if kind in CSV_HEADERS:
-        rows = _read_csv(spark, path, CSV_HEADERS[kind], types, renames)
-        return rows.withColumn("kind", F.lit(_ENTRY_KINDS.get(kind)))
-    if kind in LIST_FORMATS:
-        keys, columns = LIST_FORMATS[kind]
-        return _with_keys(_read_list(spark, path), keys, renames).selectExpr("*", *columns)
-    if kind == "account_aliases":
-        return numbered_lines(spark, path).withColumnRenamed("raw_line", "alias_line")
-    if kind == "registry_records":
-        return _read_list(spark, path).toDF("record_no", "record_json")
-    raise ValueError(f"unknown kind of file: {kind}")
-
-
-def _read_csv(
-    spark: SparkSession,
-    path: str,
-    headers: Mapping[str, str],
-    types: Mapping[str, str],
-    renames: Mapping[str, str],
-) -> DataFrame:
-    """The named columns of a CSV file. Money is at stake, so a malformed line fails the job."""
-    lines = numbered_lines(spark, path)
-    first = lines.where("line_no = 1").select(header_names("raw_line")).first()
-    found = [name.strip(QUOTE) for name in first[0]] if first else []
-    found = [renames.get(name, name) for name in found]
-    missing = [header for header in headers.values() if header not in found]
-    if missing:
-        raise MissingColumnsError(path, missing)
-
-    refuse = F.raise_error(F.expr("format_string('%s, line %d: %s', file_path, line_no, raw_line)"))
-    columns = {}
-    for name, header in headers.items():
-        columns[name] = field_text(f"get(fields, {found.index(header)})", QUOTE)
-    numbers = {
-        name: F.when(F.col(name).isNotNull(), F.coalesce(number(name, types[name]), refuse))
-        for name in headers
-        if types[name] != "string"
-    }
-    fields = split_fields("raw_line", QUOTE)
-    return (
-        lines.where("line_no > 1 AND raw_line <> ''")
-        .withColumn("fields", F.when(F.size(fields) == len(found), fields).otherwise(refuse))
-        .withColumns({**columns, "entry_no": F.col("line_no")})
-        .withColumns(numbers)
-    )
+def _entries(file: Location) -> DataFrame:
+    """``file_path``, place as ``line_no`` and ``record_json`` of every entry of a list.
 
-
-def _read_list(spark: SparkSession, path: str) -> DataFrame:
-    """``entry_no`` and JSON text of the entries of a JSON or YAML list, or of a JSON Lines file.
-
-    A list has to be parsed by one task. Only JSON Lines can be split, so use it for a large dump.
+    One task has to parse a whole list, so a large dump should come in pages or as JSON Lines.
     """
-    if path.endswith(".jsonl"):
-        lines = numbered_lines(spark, path).where("raw_line <> ''")
-        return lines.selectExpr("line_no AS entry_no", "raw_line AS entry")
-    if not Location(spark, path).exists():
-        raise MissingInputError(f"{path} does not exist")
+    if not file.exists():
+        raise MissingInputError(f"{file} does not exist")
+    suffixes = {name.rpartition(".")[2] for name in file.names()}
+    if "jsonl" in suffixes:
+        lines = numbered_lines(file.spark, file.path).where("raw_line <> ''")
+        return lines.withColumnRenamed("raw_line", "record_json")
+
     text = F.col("value")
-    if path.endswith((".yaml", ".yml")):
+    if suffixes & {"yaml", "yml"}:
         if yaml is None:
             raise BillingError("reading YAML needs the PyYAML package")
 
@@ -174,19 +230,7 @@ def _read_list(spark: SparkSession, path: str) -> DataFrame:
             return texts.map(lambda text: json.dumps(yaml.safe_load(text) or [], default=str))
 
         text = as_json(text)
-    entries = F.coalesce(F.from_json(text, "array<string>"), F.raise_error(f"{path} is not a list"))
-    listed = spark.read.text(path, wholetext=True).select(F.posexplode(entries))
-    return listed.selectExpr("pos + 1L AS entry_no", "col AS entry")
-
-
-def _with_keys(entries: DataFrame, keys: Mapping[str, str], renames: Mapping[str, str]) -> DataFrame:
-    """A column for each of ``keys``, and the names of an entry's other keys as ``extra_keys``."""
-    written_as = {expected: own for own, expected in renames.items()}
-    own_keys = {key: written_as.get(key, key) for key in keys}
-    schema = ", ".join(f"`{own_keys[key]}` {data_type}" for key, data_type in keys.items())
-    extra_keys = F.array_except(F.json_object_keys("entry"), F.lit(list(own_keys.values())))
-    return entries.withColumn("parsed", F.from_json("entry", schema, {"mode": "FAILFAST"})).select(
-        "entry_no",
-        *(F.col("parsed")[own].alias(key) for key, own in own_keys.items()),
-        extra_keys.alias("extra_keys"),
+    entries = F.nvl(F.from_json(text, "array<string>"), F.raise_error(f"{file} is not a list"))
+    return file.spark.read.text(file.path, wholetext=True).select(
+        "_metadata.file_path", F.posexplode(entries).alias("line_no", "record_json")
     )

@@ -5,7 +5,7 @@ job never leaves half a month. What it replaces is kept under ``_replaced``. Rea
 whose names start with an underscore.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -36,7 +36,11 @@ def _folder_name(month: str) -> str:
 
 
 def replace_months(
-    rows: DataFrame, table: Location, months: Months, sort_by: Sequence[str] = ()
+    rows: DataFrame,
+    table: Location,
+    months: Months,
+    sort_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Replace ``months`` of ``table`` with ``rows`` and return them as read back.
 
@@ -44,7 +48,7 @@ def replace_months(
     the rows within each file, which lets later filters on those columns skip most of it.
     """
     staging = Staging(table)
-    writer = rows.sortWithinPartitions("invoice_month", *sort_by).write
+    writer = rows.sortWithinPartitions("invoice_month", *sort_by).write.options(**options or {})
     writer.partitionBy("invoice_month").parquet(staging.folder.path)
     for month in months.names:
         staging.promote(_folder_name(month), _folder_name(month))

@@ -29,14 +29,16 @@ class VersionedTable:
     def __init__(self, folder: Location, by_month: bool = False):
         self.folder = folder
         self.by_month = by_month
+        self._latest_seen = 0
 
-    def versions(self) -> list[int]:
-        """The numbers of the complete versions, ascending."""
-        names = (self.folder / "versions").names()
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+    def latest_version(self) -> int:
+        """The number of the newest complete version. They count from 1, so 0 means none."""
+        while self._version_file(self._latest_seen + 1).exists():
+            self._latest_seen += 1
+        return self._latest_seen
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return self.latest_version() > 0
 
     def label(self) -> int | str | None:
         """The label of the latest version, or None if there is no version."""
@@ -54,13 +56,13 @@ class VersionedTable:
         return spark.read.schema(schema).parquet(*paths)
 
     def replace(
-        self, rows: DataFrame, label: int | str, months: Iterable[str] | None = None
+        self, rows: DataFrame, label: int | str | None, months: Iterable[str] | None = None
     ) -> None:
         """Drop ``months``, or else everything, and add ``rows``, as one new version."""
-        versions = self.versions()
+        latest = self.latest_version()
         parts = {}
-        if versions and months is not None:
-            parts = self._describe(versions[-1])["parts"]
+        if latest and months is not None:
+            parts = self._describe(latest)["parts"]
             for month in months:
                 parts.pop(month, None)
         for part, path in self._write(rows).items():
@@ -68,7 +70,7 @@ class VersionedTable:
         described = {"label": label, "schema": rows.schema.jsonValue(), "parts": parts}
         draft = self.folder / "versions" / f"{time_stamp()}.draft"
         draft.write_text(json.dumps(described, indent=1))
-        draft.move_to(self._version_file(max(versions, default=0) + 1))
+        draft.move_to(self._version_file(latest + 1))
 
     def append(self, rows: DataFrame, label: int | str) -> None:
         """Add ``rows`` as a new version, without rewriting anything."""
@@ -89,7 +91,7 @@ class VersionedTable:
         return self.folder / "versions" / f"{version:010d}.json"
 
     def _describe(self, version: int | None = None) -> dict:
-        file = self._version_file(version or max(self.versions(), default=0))
+        file = self._version_file(version or self.latest_version())
         if not file.exists():
             raise MissingInputError(f"no such table version: {file}")
         return json.loads(file.read_text())

@@ -1,7 +1,11 @@
 """Playing a stored table into a streaming job, to build the job's state from the history."""
 
+from functools import partial
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 
+from meterbook.session import run_together
 from meterbook.storage.locations import Location, time_stamp
 from meterbook.streaming.job import StreamJob
 
@@ -10,14 +14,20 @@ BATCHES = 3
 
 def _cut_by_arrival(rows: DataFrame, arrival: str, batches: int, target: Location) -> None:
     """Write ``rows`` in ``batches`` subfolders of about equal size, earlier arrivals first."""
-    moment = f"unix_micros({arrival})"
+    spark = rows.sparkSession
     fractions = ", ".join(f"{(index + 1) / batches}D" for index in range(batches))
-    ends = rows.selectExpr(f"approx_percentile({moment}, array({fractions}), 100)").first()[0] or []
-    batch = " + ".join(["0", *(f"int({moment} > {end})" for end in ends[:-1])])
-    numbered = rows.selectExpr("*", f"lpad({batch}, 6, '0') AS batch")
-    numbered.write.partitionBy("batch").parquet(target.path)
-    if not ends:
-        rows.write.parquet((target / "batch=000000").path)
+    quantiles = f"approx_percentile(unix_micros({arrival}), array({fractions}), 100)"
+    moments, row_count = rows.selectExpr(quantiles, "count(*)").first()
+    cuts = [f"{arrival} <= timestamp_micros({moment})" for moment in sorted(set(moments or []))[:-1]]
+    # Enough files for every core to have one, so long as they are not tiny.
+    file_rows = max(row_count // (batches * spark.sparkContext.defaultParallelism), 20_000)
+
+    def write(index: int, earlier: str, until: str) -> None:
+        writer = rows.where(f"NOT ({earlier}) AND {until}").write
+        writer.option("maxRecordsPerFile", file_rows).parquet((target / f"{index:06d}").path)
+
+    spans = pairwise(["false", *cuts, "true"])
+    run_together(spark, *(partial(write, index, *span) for index, span in enumerate(spans)))
 
 
 def replay(history: DataFrame, job: StreamJob, batches: int = BATCHES) -> DataFrame:
@@ -33,9 +43,9 @@ def replay(history: DataFrame, job: StreamJob, batches: int = BATCHES) -> DataFr
         _cut_by_arrival(history.select(*columns), job.arrival, batches, draft)
         draft.move_to(waiting)
 
-    pending = [name for name in waiting.names() if name.startswith("batch=")]
+    pending = waiting.names()
     for name in pending:
-        (waiting / name).move_to(feed / name.replace("=", "-"))
+        (waiting / name).move_to(feed / name)
         job.start(feed).awaitTermination()
     if not pending:
         job.start(feed).awaitTermination()

@@ -11,6 +11,7 @@ from meterbook.billing.exclusions import IS_CHARGED
 from meterbook.functions.money import MONEY, money, total, totals
 from meterbook.functions.months import Months
 from meterbook.functions.names import base_project
+from meterbook.operators.joins import absent_from
 from meterbook.operators.windows import over_groups
 from meterbook.plans import stages
 from meterbook.plans.billing import BILLED_COLUMNS, run_stages
@@ -68,13 +69,12 @@ class NewAccounts(_EnrichingJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         wanted = ["account", "institution", "invoice_month", "delivered_at"]
-        known = self.rules.tables.account_ledger.select("account")
         sightings = (
             run_stages(batch, self.rules.revised(Months.of(batch)), stages.ENRICHED, wanted)
             .where("account IS NOT NULL")
             .groupBy("account", "institution", F.expr("invoice_month AS first_month"))
             .agg(F.expr("min(delivered_at) AS first_delivered"))
-            .join(known, "account", "left_anti")
+            .transform(absent_from, self.rules.tables.account_ledger, "account")
         )
         earliest = [F.min(name).alias(name) for name in ("first_month", "first_delivered")]
         self.accumulate(sightings, ["account", "institution"], earliest, None, batch_id)

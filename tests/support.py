@@ -66,9 +66,9 @@ def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Both have the same columns and types, and the same rows in any order."""
-    found = actual.toArrow()
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
     database = duckdb.connect()
     database.register("found", found)
     database.register("expected", expected)

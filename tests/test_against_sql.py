@@ -1,0 +1,32 @@
+"""Every query that has a plain SQL statement returns exactly what that statement does."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from meterbook.cli import named_queries
+from meterbook.plain_sql import has_plain_sql, plain_sql
+from tests.support import assert_same_rows, open_duckdb
+
+QUERIES = {name: query for name, query in named_queries().items() if has_plain_sql(name)}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, untidy_dir):
+    """Runs the selected queries a few at a time, since at this size one cannot fill the cores."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda q: q(spark, untidy_dir).toArrow(), QUERIES[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def database(untidy_dir):
+    return open_duckdb(untidy_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(name, results, database):
+    expected = database.sql(plain_sql(name)).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_same_rows(results[name].result(), expected)
