@@ -51,7 +51,7 @@ def unknown_groups(
     member_rows = absent_from(prepay.dated_memberships(projects), contacts, "group_name")
     active = months.each("month BETWEEN start_month AND end_month")
     return (
-        money_rows.select("group_name", "kind", months.each(prepay.entry_counts()))
+        money_rows.select("group_name", "kind", months.each(f"month >= {prepay.COUNTS_FROM}"))
         .unionByName(member_rows.select("group_name", F.expr("'membership' AS kind"), active))
         .groupBy("invoice_month", "group_name")
         .agg(

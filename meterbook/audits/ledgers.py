@@ -20,6 +20,36 @@ def second_month_changes(credit_use: DataFrame, account_ledger: DataFrame) -> Da
     )
 
 
+def entry_differences(stored: DataFrame, replayed: DataFrame, months: Months) -> DataFrame:
+    """The accounts on whose first month or credit two account ledgers disagree.
+
+    An account that was first billed before ``months`` is left out, as a replay cannot know that.
+    """
+
+    def summary(ledger: DataFrame, side: str) -> DataFrame:
+        return ledger_entries(ledger).select(
+            "account",
+            F.expr(f"first_month AS {side}_month"),
+            money("nvl(initial_credit, 0)").alias(f"{side}_credit"),
+            money("nvl(first_used, 0) + nvl(second_used, 0)").alias(f"{side}_used"),
+        )
+
+    status = """CASE
+        WHEN replayed_used IS NULL THEN 'only_stored'
+        WHEN stored_used IS NULL THEN 'only_replayed'
+        WHEN stored_month IS DISTINCT FROM replayed_month THEN 'other_month'
+        WHEN stored_credit <> replayed_credit OR stored_used <> replayed_used THEN 'other_amount'
+        END"""
+    predates_history = F.col("stored_month") < min(months.names, default="")
+    return (
+        summary(stored, "stored")
+        .join(summary(replayed, "replayed"), "account", "full")
+        .where(~predates_history.eqNullSafe(True))
+        .selectExpr("account", f"{status} AS status", "* EXCEPT (account)")
+        .where("status IS NOT NULL")
+    )
+
+
 def debit_differences(stored: DataFrame, replayed: DataFrame, months: Months) -> DataFrame:
     """The groups and ``months`` for which two debit ledgers disagree."""
     keys = ["entry_month AS invoice_month", "group_name"]

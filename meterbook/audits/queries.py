@@ -16,6 +16,7 @@ from meterbook.plans.backfill import Backfill
 from meterbook.plans.billing import loaded_lines, look_up
 from meterbook.plans.rulebook import Rulebook
 from meterbook.policy import DEFAULT_POLICY, Policy
+from meterbook.sources.registry import unusable_records
 from meterbook.sources.tables import Tables
 from meterbook.storage.locations import time_stamp
 from meterbook.storage.monthly import replace_months
@@ -52,6 +53,11 @@ def registry_uncovered(
     return uncovered
 
 
+def registry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry records that billing has to skip, often the cause of uncovered projects."""
+    return unusable_records(Tables(spark, data_dir).registry_records)
+
+
 def ledger_age_violations(
     spark: SparkSession, data_dir: str, strict: bool = False, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -120,6 +126,24 @@ def debit_reconciliation(
     return ledgers.debit_differences(stored, Backfill(rules).debit_ledger, rules.months)
 
 
+def account_ledger_reconciliation(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Where the stored account ledger differs from that of a full rebill of the history."""
+    rules = Rulebook.open(spark, data_dir, policy)
+    rebuilt = Backfill(rules).account_ledger
+    return ledgers.entry_differences(rules.tables.account_ledger, rebuilt, rules.months)
+
+
+def prepaid_on_unbilled_lines(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Prepaid money that went on usage which would have been free, by month and group."""
+    rules = Rulebook.open(spark, data_dir, policy)
+    columns = ["invoice_month", "group_name", "is_billable", "prepaid_used", "account_balance"]
+    return usage.misspent_prepayments(loaded_lines(rules, stages.BILLED, *columns))
+
+
 def membership_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base projects that two prepay groups claim in the same months."""
     return inputs.overlapping_memberships(Tables(spark, data_dir).prepay_projects)

@@ -60,6 +60,23 @@ def ownership_gaps(flagged: DataFrame) -> DataFrame:
     )
 
 
+def misspent_prepayments(billed: DataFrame) -> DataFrame:
+    """The groups and months in which prepaid money was ``misspent`` on lines that are not billable.
+
+    A group's money goes to all of its lines in order, so this can leave billable ones ``unpaid``.
+    """
+    return (
+        billed.where("group_name IS NOT NULL")
+        .groupBy("invoice_month", "group_name")
+        .agg(
+            F.expr("count_if(NOT is_billable AND prepaid_used <> 0) AS line_count"),
+            total("prepaid_used", where="NOT is_billable").alias("misspent"),
+            total("account_balance", where="is_billable").alias("unpaid"),
+        )
+        .where("line_count > 0")
+    )
+
+
 def monetary_unit_sample(
     usage: DataFrame, start: Decimal, interval: Decimal, most_lines: int | None = None
 ) -> DataFrame:
@@ -68,11 +85,14 @@ def monetary_unit_sample(
     A month's positive costs are laid end to end in line order. The sample is the lines that contain
     the point ``start`` or any whole number of ``interval`` after it; ``hits`` counts those points.
     """
-    if interval <= 0:
-        raise ValueError("the sampling interval must be positive")
+    if interval <= 0 or interval * 100 % 1:
+        raise ValueError("the sampling interval must be a positive number of cents")
 
     def points_up_to(amount: str) -> str:
-        return f"IF({amount} < {start:f}, 0, ({amount} - {start:f}) div {interval:f} + 1)"
+        cents, step = f"(({amount} - {start:f}) * 100)", int(interval * 100)
+        # Dividing bigints is many times faster than dividing decimals, and nearly always possible.
+        steps = f"coalesce(try_cast({cents} AS bigint) div {step}, {cents} div {step})"
+        return f"IF({amount} < {start:f}, 0, {steps} + 1)"
 
     charges = usage.where("cost > 0").select("line_id", "invoice_month", "cost")
     running = {"running_cost": "cost"}

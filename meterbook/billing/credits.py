@@ -12,6 +12,7 @@ from meterbook.billing.rates import (
 )
 from meterbook.functions.money import money
 from meterbook.functions.months import calendar_month, months_since
+from meterbook.functions.names import is_one_of
 from meterbook.operators.joins import lookup_join
 from meterbook.policy import Policy
 
@@ -71,7 +72,7 @@ def mark_waived(lines: DataFrame) -> DataFrame:
 
 def mark_credit_eligible(lines: DataFrame, rates: RateCard, policy: Policy) -> DataFrame:
     """Add ``credit_eligible``: whether the new-account credit may be spent on the line."""
-    allowed_type = ~F.col("su_type").isin(*policy.uncredited_su_types).eqNullSafe(True)
+    allowed_type = ~is_one_of("su_type", policy.uncredited_su_types)
     open_to_all = rates.amount(LIMIT_CREDIT_TO_PARTNERS) == 0
     is_partner = F.expr("(partner_since <= invoice_month) IS TRUE")
     charged = F.expr(IS_CHARGED)

@@ -61,7 +61,8 @@ def apply_discounts(
     Lines may come with the ``OPENING`` columns from earlier discounts, or without them.
     """
     before = {name: name if name in lines.columns else first for name, first in OPENING.items()}
-    spent = spend_budgets(lines, discounts, before["account_balance"], period, most_lines=most_lines)
+    due = before["account_balance"]
+    spent = spend_budgets(lines, discounts, due, period, most_lines=most_lines)
 
     def lowered(column: str, by: Sequence[Discount]) -> str:
         return " - ".join([before[column], *(f"coalesce({one.name}, 0)" for one in by)])
@@ -70,7 +71,8 @@ def apply_discounts(
     credits = [before["credit"], *(one.name for one in coded)]
     untouched = " AND ".join(f"{credit} IS NULL" for credit in credits)
     summed = " + ".join(f"coalesce({credit}, 0)" for credit in credits)
-    codes = [before["credit_code"], *(f"nvl2({one.name}, '{one.credit_code}', NULL)" for one in coded)]
+    codes = [before["credit_code"]]
+    codes += [f"IF({one.name} IS NULL, NULL, '{one.credit_code}')" for one in coded]
     booked = {
         "credit": money(f"IF({untouched}, NULL, {summed})"),
         "credit_code": F.expr(f"IF({untouched}, NULL, concat_ws(',', {', '.join(codes)}))"),

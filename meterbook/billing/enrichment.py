@@ -55,6 +55,6 @@ def look_up_institution(rows: DataFrame, directory: Directory) -> DataFrame:
 
 
 def adopt_institution(lines: DataFrame, directory: Directory) -> DataFrame:
-    """Give lines their account's institution, and its terms. Without an account they keep theirs."""
+    """Give lines their account's institution and its terms; without an account they keep theirs."""
     institution = F.expr("IF(account IS NULL, institution, _home)")
     return directory.with_terms(lines.withColumn("institution", institution).drop("_home"))

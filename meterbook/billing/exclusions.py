@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.months import Months
+from meterbook.functions.names import is_one_of
 from meterbook.operators.joins import lookup_join
 from meterbook.policy import Policy
 from meterbook.storage.locations import Location
@@ -90,7 +91,7 @@ def flag_projects(lines: DataFrame, policy: Policy) -> DataFrame:
     return lines.withColumns(
         {
             "excluded_project": F.expr(f"({excluded}) IS TRUE"),
-            "excluded_cluster": F.col("cluster_name").isin(*policy.unbilled_clusters).eqNullSafe(True),
+            "excluded_cluster": is_one_of("cluster_name", policy.unbilled_clusters),
             "overridden": F.expr("array_contains(_overridden, invoice_month) IS TRUE"),
         }
     ).drop("_excluded_here", "_excluded_everywhere", "_overridden")

@@ -13,13 +13,9 @@ from meterbook.functions.months import Months, calendar_month
 from meterbook.functions.names import says_yes
 from meterbook.operators.joins import lookup_join
 
-
-def entry_counts(entry: str = "") -> str:
-    """SQL for whether an entry bears on the money at hand in ``month``.
-
-    The month's own debit does not, so that billing it again starts from the same budget.
-    """
-    return f"IF({entry}kind = 'credit', {entry}entry_month <= month, {entry}entry_month < month)"
+# A text that sorts no later than exactly those months on whose opening balance an entry bears. A
+# month's own debit does not, so that billing it again starts from the same budget.
+COUNTS_FROM = "IF(kind = 'credit', entry_month, entry_month || ' end')"
 
 
 def groups(contacts: DataFrame) -> DataFrame:
@@ -52,50 +48,63 @@ def dated_memberships(projects: DataFrame) -> DataFrame:
     return projects.withColumns(ends).where("start_month <= end_month")
 
 
-def _with_movements(known_groups: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add each group's ``movements``: its net credit and net debit for each calendar month."""
+def _with_movements(known_groups: DataFrame, entries: DataFrame, months: Months) -> DataFrame:
+    """Add maps of what each group ``paid_in`` and ``spent``, by the first month that it bears on.
+
+    A month is given by its index in ``months``.
+    """
+    among_months = f"sort_array(array_append({months.array()}, counts_from))"
     movements = (
         dated_entries(entries)
-        .groupBy("group_name", "kind", "entry_month")
-        .agg(total("amount").alias("net"))
+        .selectExpr("*", f"{COUNTS_FROM} AS counts_from")
+        .groupBy("group_name", F.expr(f"array_position({among_months}, counts_from) - 1 AS index"))
+        .agg(
+            total("amount", where="kind = 'credit'").alias("credit"),
+            total("amount", where="kind = 'debit'").alias("debit"),
+        )
         .groupBy("group_name")
-        .agg(F.expr("collect_list(struct(kind, entry_month, net)) AS movements"))
+        .agg(F.expr("collect_list(struct(index, credit, debit)) AS moved"))
+        .selectExpr(
+            "group_name",
+            "map_from_arrays(moved.index, moved.credit) AS paid_in",
+            "map_from_arrays(moved.index, moved.debit) AS spent",
+        )
     )
     return known_groups.join(movements, "group_name", "left")
 
 
-def _summed(amount: str) -> str:
-    """SQL for the sum of an ``amount`` of each ``one`` of the movements that count in ``month``."""
-    return f"""coalesce(aggregate(
-        movements,
-        CAST(0 AS {MONEY}),
-        (sum, one) -> IF({entry_counts("one.")}, CAST(sum + {amount} AS {MONEY}), sum)), 0)"""
+def _running_totals(amount: str, months: Months) -> str:
+    """SQL for a map from each month to the sum so far of ``amount``, which depends on ``index``."""
+    sums = f"""aggregate(
+        transform({months.array()}, (month, index) -> {amount}),
+        array(CAST(0 AS {MONEY})),
+        (sums, next) -> array_append(sums, CAST(element_at(sums, -1) + next AS {MONEY})))"""
+    return f"map_from_arrays({months.array()}, slice({sums}, 2, {len(months.names)}))"
 
 
 def opening_balances(contacts: DataFrame, entries: DataFrame, months: Months) -> DataFrame:
     """Per month and group: ``credits``, ``debits``, ``opening_balance`` and ``overdrawn``."""
-    credits, debits = (_summed(f"IF(one.kind = '{kind}', one.net, 0)") for kind in ("credit", "debit"))
-    balance = f"struct(month AS invoice_month, {credits} AS credits, {debits} AS debits)"
     return (
-        _with_movements(groups(contacts), entries)
-        .selectExpr("group_name", f"inline(transform({months.array()}, month -> {balance}))")
-        .select(
-            "invoice_month",
+        _with_movements(groups(contacts), entries, months)
+        .selectExpr(
             "group_name",
-            "credits",
-            "debits",
-            money("credits - debits").alias("opening_balance"),
-            F.expr("credits < debits AS overdrawn"),
+            f"{_running_totals('nvl(paid_in[index], 0)', months)} AS paid_in",
+            f"{_running_totals('nvl(spent[index], 0)', months)} AS spent",
+        )
+        .selectExpr("*", "explode(paid_in) AS (invoice_month, credits)")
+        .selectExpr("invoice_month", "group_name", "credits", "spent[invoice_month] AS debits")
+        .withColumns(
+            {"opening_balance": money("credits - debits"), "overdrawn": F.expr("credits < debits")}
         )
     )
 
 
 def with_budgets(known_groups: DataFrame, entries: DataFrame, months: Months) -> DataFrame:
     """Add each group's ``budgets`` by month: its opening balance, or nothing if it is overdrawn."""
-    budget = f"greatest({_summed("IF(one.kind = 'credit', one.net, -one.net)")}, 0)"
-    budgets = f"map_from_arrays({months.array()}, transform({months.array()}, month -> {budget}))"
-    return _with_movements(known_groups, entries).selectExpr(
-        "* EXCEPT (movements)", f"{budgets} AS budgets"
+    balances = _running_totals("nvl(paid_in[index], 0) - nvl(spent[index], 0)", months)
+    return _with_movements(known_groups, entries, months).selectExpr(
+        "* EXCEPT (paid_in, spent)",
+        f"transform_values({balances}, (month, balance) -> greatest(balance, 0)) AS budgets",
     )
 
 
@@ -106,7 +115,9 @@ def _claims(projects: DataFrame, known_groups: DataFrame, months: Months) -> Dat
     return (
         dated_memberships(projects.where("base_project IS NOT NULL"))
         .transform(lookup_join, known_groups, ["group_name"], "inner")
-        .selectExpr("base_project", "position", f"struct({details}) AS payer", f"{claimed} AS claimed")
+        .selectExpr(
+            "base_project", "position", f"struct({details}) AS payer", f"{claimed} AS claimed"
+        )
     )
 
 
@@ -115,17 +126,17 @@ def payers(projects: DataFrame, known_groups: DataFrame, months: Months) -> Data
 
     Where several groups claim a project in a month, the one listed last among the contacts pays.
     """
-    strongest = "array_position(transform(_claims, one -> array_contains(one.claimed, month)), true)"
+    strongest = """array_max(transform(_claims, (one, n) ->
+        IF(array_contains(one.claimed, month), struct(one.position, n AS place), NULL))).place"""
     turns = f"""map_from_entries(transform(
-        array_distinct(flatten(_claims.claimed)), month -> struct(month, int({strongest}) - 1)))"""
-    last_first = "(one, other) -> int(one.position < other.position) - int(one.position > other.position)"
+        array_distinct(flatten(_claims.claimed)), month -> struct(month, {strongest})))"""
     return (
         _claims(projects, known_groups, months)
-        # Of the groups that claim the very same months only one can ever pay, which bounds the list.
+        # Of the groups that claim the very same months only one can pay, which bounds the list.
         .groupBy("base_project", "claimed")
         .agg(F.expr("max_by(struct(position, claimed, payer), position) AS claim"))
         .groupBy("base_project")
-        .agg(F.expr(f"array_sort(collect_list(claim), {last_first}) AS _claims"))
+        .agg(F.expr("collect_list(claim) AS _claims"))
         .selectExpr("base_project", "_claims.payer AS _payers", f"{turns} AS _turns")
     )
 

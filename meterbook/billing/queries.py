@@ -57,7 +57,9 @@ def exclusion_calendar(spark: SparkSession, data_dir: str, out_dir: str | None =
     return calendar
 
 
-def billable_flags(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def billable_flags(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Whether each line is charged, and which exclusions apply to it."""
     return loaded_lines(
         Rulebook.open(spark, data_dir, policy),

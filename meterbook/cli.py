@@ -131,7 +131,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     accepted = inspect.signature(query).parameters
     if args.strict and "strict" not in accepted:
         raise BillingError(f"{args.query} has no strict mode")
-    result = query(spark, args.data, **{name: offered[name] for name in offered if name in accepted})
+    options = {name: value for name, value in offered.items() if name in accepted}
+    result = query(spark, args.data, **options)
     if args.save:
         result.write.parquet(args.save)
     else:

@@ -1,7 +1,7 @@
 """Expressions on cluster, project and account names."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +31,11 @@ def domain_suffixes(address: str) -> Column:
     return F.expr(f"transform(sequence({labels}, 1), n -> substring_index({domain}, '.', -n))")
 
 
+def is_one_of(column: str, names: Sequence[str]) -> Column:
+    """Whether ``column`` is among ``names``; false rather than null if it is null."""
+    return F.col(column).isin(*names).eqNullSafe(True)
+
+
 def says_yes(text: str) -> Column:
     """Whether ``text`` is the word "yes" in any case; null if it is null."""
     return F.expr(rf"{text} RLIKE r'(?i)\Ayes\z'")

@@ -61,18 +61,18 @@ def score_anomalies(usage: DataFrame, threshold: float) -> DataFrame:
         .selectExpr(
             "*",
             "others / within_series + 1 / between_series AS certainty",
-            "greatest(other_squares - try_divide(other_levels * other_levels, others), 0) AS scatter",
+            "greatest(other_squares - try_divide(pow(other_levels, 2), others), 0) AS scatter",
+            f"greatest(others - 1, 0) + {PRIOR_LINES} AS freedom",
         )
         .selectExpr(
             *shown,
             "level",
             "(other_levels / within_series + type_level / between_series) / certainty AS expected",
-            f"""(scatter + {PRIOR_LINES} * within_series) / (greatest(others - 1, 0) + {PRIOR_LINES})
-                + 1 / certainty AS variance""",
+            f"(scatter + {PRIOR_LINES} * within_series) / freedom + 1 / certainty AS variance",
         )
         .selectExpr(
             *shown,
-            "exp(expected) AS expected_hours",
+            "round(exp(expected), 1) AS expected_hours",
             "-bigint(1e4 * nvl(abs(level - expected) / sqrt(variance), 0)) AS sort_key",
         )
     )

@@ -17,26 +17,31 @@ from meterbook.storage.scratch import materialize
 MEDIAN_SPANS = (3, 6, 12)
 FITTING_PASSES = 3
 SMALLEST_RESIDUAL = 0.05
+LARGEST_COST = 1e19
+
+
+def _median(values: str) -> str:
+    """SQL for the median of a sorted array."""
+    return f"({values}[int((size({values}) - 1) / 2)] + {values}[int(size({values}) / 2)]) / 2"
 
 
 def _examples(usage: DataFrame) -> DataFrame:
     """One row per account and month with lines: what was known then, and the next month's cost."""
     by_month = "PARTITION BY account ORDER BY month_no"
-    next_cost = f"IF(lead(month_no) OVER ({by_month}) = month_no + 1, lead(cost) OVER ({by_month}), 0)"
-    recent = [
-        f"sort_array(collect_list(level) OVER ({by_month} RANGE {span - 1} PRECEDING)) AS last_{span}"
-        for span in MEDIAN_SPANS
-    ]
-    medians = [
-        f"(last_{span}[int((size(last_{span}) - 1) / 2)] + last_{span}[int(size(last_{span}) / 2)]) / 2"
+    next_cost = f"max(cost) OVER ({by_month} RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING)"
+    recent = {
+        f"last_{span}": F.sort_array(
+            F.expr(f"collect_list(level) OVER ({by_month} RANGE {span - 1} PRECEDING)")
+        )
         for span in MEDIAN_SPANS
-    ]
-    gaps = ", ".join(f"{level} - level" for level in [*medians, f"array_max(last_{MEDIAN_SPANS[0]})"])
+    }
+    usual_levels = [*map(_median, recent), f"array_max(last_{min(MEDIAN_SPANS)})"]
+    gaps = ", ".join(f"{usual} - level" for usual in usual_levels)
     return (
         monthly_costs(usage)
         .withColumn("cost", money("greatest(cost, 0)"))
-        .selectExpr("*", "log1p(cost) AS level")
-        .selectExpr("*", f"{next_cost} AS next_cost", *recent)
+        .withColumn("level", F.log1p("cost"))
+        .withColumns({"next_cost": money(f"coalesce({next_cost}, 0)"), **recent})
         .selectExpr(
             "account",
             "month_no",
@@ -50,16 +55,17 @@ def _examples(usage: DataFrame) -> DataFrame:
 
 def _fit(training: DataFrame) -> str:
     """SQL for the predicted change, by least squares that is reweighted toward absolute error."""
-    predicted = "0D"
+    predicted, weight = "0D", "1D"
     if training.isEmpty():
         return predicted
-    regression = LinearRegression(labelCol="change", weightCol="weight", regParam=1e-3, solver="normal")
+    regression = LinearRegression(
+        labelCol="change", weightCol="weight", regParam=1e-3, solver="normal"
+    )
     training = training.withColumn("features", array_to_vector(F.col("signals")))
-    weight = "1D"
     for _ in range(FITTING_PASSES):
         model = regression.fit(training.withColumn("weight", F.expr(weight)))
         # Six decimals make the forecasts the same in whatever order the tasks' sums are added.
-        terms = [f"{slope:.6f}D * signals[{index}]" for index, slope in enumerate(model.coefficients)]
+        terms = [f"{slope:.6f}D * signals[{n}]" for n, slope in enumerate(model.coefficients)]
         predicted = " + ".join([f"{model.intercept:.6f}D", *terms])
         weight = f"1 / greatest(abs(change - ({predicted})), {SMALLEST_RESIDUAL}D)"
     return predicted
@@ -79,7 +85,7 @@ def forecast_spend(usage: DataFrame, hold_out_latest: bool = False) -> DataFrame
         "account",
         "cost AS previous_cost",
         *(["next_cost AS actual_cost"] if hold_out_latest else []),
-        f"greatest(expm1(log1p(cost) + {predicted}), 0) AS forecast",
+        f"greatest(least(expm1(log1p(cost) + {predicted}), {LARGEST_COST}), 0) AS forecast",
     )
 
 

@@ -61,6 +61,6 @@ def account_segments(
 def usage_anomaly_scores(
     spark: SparkSession, data_dir: str, threshold: float = 3.5, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Rank each month's lines by how unusual their hours are, for checking before they are billed."""
+    """Rank each month's lines by how unusual their hours are, for a check before billing."""
     usage = with_current_clusters(Tables(spark, data_dir).usage_lines, policy)
     return anomalies.score_anomalies(usage, threshold)

@@ -26,11 +26,16 @@ def spending_shares(usage: DataFrame) -> DataFrame:
         for kind in KINDS
     ]
     charges = usage.where("account IS NOT NULL AND cost > 0")
-    return charges.selectExpr("account", kind, "cost * 100 AS cents").groupBy("account").agg(*shares)
+    # Whole numbers of cents convert exactly, so equal fractions come out as equal doubles.
+    charges = charges.selectExpr("account", kind, "cost * 100 AS cents")
+    return charges.groupBy("account").agg(*shares)
 
 
 def segment_accounts(usage: DataFrame, segments: int) -> DataFrame:
-    """Each account's shares and its ``segment``, from the best of a few k-means runs."""
+    """Each account's shares and its ``segment``, from the best of a few k-means runs.
+
+    Segments are numbered by rising GPU share, so that they keep their meaning from run to run.
+    """
     shares = materialize(spending_shares(usage))
     point = F.array(*SHARES)
     different = sorted(shares.select(*SHARES).distinct().take(segments + 1))
@@ -38,13 +43,13 @@ def segment_accounts(usage: DataFrame, segments: int) -> DataFrame:
         known = F.array(*(F.lit(list(mix)) for mix in different)).cast("array<array<double>>")
         return shares.withColumn("segment", F.array_position(known, point).cast("int") - 1)
     points = shares.withColumn("features", array_to_vector(point))
-    attempts = [
-        partial(KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit, points)
-        for seed in SEEDS
-    ]
+    attempts = [partial(KMeans(k=segments, seed=seed, tol=1e-2).fit, points) for seed in SEEDS]
     models = run_together(usage.sparkSession, *attempts)
     best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
-    return best.transform(points).drop("features")
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    segment = numbers[F.col("prediction")].alias("segment")
+    return best.transform(points).select(*shares.columns, segment)
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:

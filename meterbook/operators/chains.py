@@ -19,7 +19,8 @@ def chain_ends(links: DataFrame, lowest: int, highest: int) -> DataFrame:
         lowest: No position is lower.
         highest: No position is higher.
     """
-    follow = "aggregate(block, link.target, (at, hop) -> IF(hop.source = at.position, hop.target, at))"
+    step = "(at, hop) -> IF(hop.source = at.position, hop.target, at)"
+    follow = f"aggregate(block, link.target, {step})"
     links = (
         links.groupBy(F.expr(f"shiftright(source, {BLOCK_BITS})"))
         .agg(F.expr("sort_array(collect_list(struct(source, target))) AS block"))

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 from threading import Lock
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,7 +53,7 @@ class Rulebook:
         self._locks = {}
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> "Rulebook":
+    def open(cls, spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> Self:
         """The rulebook for all loaded usage in a folder of tables."""
         return cls(Tables(spark, data_dir), policy)
 

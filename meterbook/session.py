@@ -24,7 +24,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def start_session(name: str = "meterbook", settings: Mapping[str, str] | None = None) -> SparkSession:
+def start_session(
+    name: str = "meterbook", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
     chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

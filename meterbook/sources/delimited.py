@@ -21,7 +21,7 @@ CSV_FORMAT = {
 }
 
 _INTEGER = r"[+-]?[0-9]++"
-_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
 
 def _quoted(quote: str) -> str:
@@ -73,7 +73,8 @@ def number(text: str, data_type: str) -> Column:
     # A decimal cast of something like 1e-999999999 would work through every one of those digits.
     return F.expr(
         rf"""CASE
-        WHEN NOT {text} RLIKE r'\A{_DECIMAL}\z' THEN NULL
+        WHEN {text} RLIKE r'\A{_DECIMAL}\z' THEN try_cast({text} AS {data_type})
+        WHEN NOT {text} RLIKE r'\A{_DECIMAL}[eE]{_INTEGER}\z' THEN NULL
         WHEN abs(try_cast({text} AS double)) < 1e-30 THEN CAST(0 AS {data_type})
         WHEN abs(try_cast({text} AS double)) < 1e30 THEN try_cast({text} AS {data_type}) END"""
     )

@@ -38,17 +38,13 @@ def usage_file_ingest(
     )
 
 
-def _parsed(checked: DataFrame) -> DataFrame:
-    lines = service_files.upload_lines(checked)
-    return service_files.parse_lines(service_files.in_any_order(lines))
-
-
 def usage_quarantine(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Write and return the lines that cannot be loaded, for the services to correct."""
     uploads = Tables(spark, data_dir).usage_files
-    parsed = _parsed(service_files.check_uploads(uploads, policy))
+    checked = service_files.check_uploads(uploads, policy)
+    parsed = service_files.parse_lines(service_files.upload_lines(checked))
     # The generator keeps the filter, and with it all the parsing, from moving below the shuffle.
     quarantined = parsed.selectExpr(
         "invoice_month", "file_path", "line_no", "explode(array(reason)) AS reason", "raw_line"
@@ -65,4 +61,5 @@ def service_file_coverage(
     uploads = Tables(spark, data_dir).usage_files
     checked = service_files.check_uploads(uploads, policy)
     months = service_files.pending_months(uploads, policy)
-    return service_files.service_coverage(checked, _parsed(checked), months, policy)
+    parsed = service_files.parse_lines(service_files.upload_lines(checked))
+    return service_files.service_coverage(checked, parsed, months, policy)

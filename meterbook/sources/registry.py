@@ -13,7 +13,8 @@ INSTITUTION_CODE = "Institution-Specific Code"
 IS_COURSE = "Is Course?"
 
 # Maps rather than structs, because an absent key and a key that holds null mean different things.
-_RECORD = "struct<project:map<string,string>,resource:map<string,string>,attributes:map<string,string>>"
+_RECORD = """struct<
+    project: map<string, string>, resource: map<string, string>, attributes: map<string, string>>"""
 _ENVELOPE = f"record {_RECORD}, read_to_end boolean, malformed string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -22,24 +23,34 @@ _STRICT_JSON = {
 }
 
 
+def _parse(records: DataFrame) -> DataFrame:
+    """Add each parsed ``record``, and the ``reason`` if it cannot be used."""
+    # The JSON reader ignores whatever follows a complete object. It only gets to the envelope's
+    # last field if the record is one well-formed value.
+    envelope = F.expr("""concat('{"record":', record_json, ',"read_to_end":true}')""")
+    reason = f"""CASE
+        WHEN record IS NULL OR read_to_end IS NULL OR malformed IS NOT NULL THEN 'unreadable'
+        WHEN record.attributes['{PROJECT_ID}'] IS NULL THEN 'no_project_id'
+        WHEN record.resource['name'] IS NULL THEN 'no_cluster'
+        WHEN NOT map_contains_key(record.attributes, '{PROJECT_NAME}') THEN 'no_project_name'
+        WHEN map_contains_key(record.project, 'pi') IS NOT TRUE THEN 'no_account' END"""
+    # Unpacking with a generator keeps a later filter from parsing the text once per condition.
+    contents = F.inline(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON)))
+    return records.select("*", contents).selectExpr("*", f"{reason} AS reason")
+
+
+def unusable_records(records: DataFrame) -> DataFrame:
+    """The records that ``flatten_registry`` skips, each with the first reason that applies."""
+    return _parse(records).where("reason IS NOT NULL").select("record_no", "reason", "record_json")
+
+
 def flatten_registry(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The latest usable record of every allocation, one row per (project_id, cluster_name).
 
     Records that are not JSON objects or that lack the id, name, owner or cluster are skipped.
     ``stated_course`` is null where the record does not say whether it is a course.
     """
-    # The JSON reader ignores whatever follows a complete object. It only gets to the envelope's
-    # last field if the record is one well-formed value.
-    envelope = F.expr("""concat('{"record":', record_json, ',"read_to_end":true}')""")
-    # Unpacking with a generator keeps the filter from parsing the text once per condition.
-    parsed = records.select("record_no", F.inline(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))))
-    usable = parsed.where(
-        f"""read_to_end AND malformed IS NULL
-        AND record.attributes['{PROJECT_ID}'] IS NOT NULL
-        AND record.resource['name'] IS NOT NULL
-        AND map_contains_key(record.attributes, '{PROJECT_NAME}')
-        AND map_contains_key(record.project, 'pi')"""
-    )
+    usable = _parse(records).where("reason IS NULL")
     flat = usable.selectExpr(
         "record_no",
         f"record.attributes['{PROJECT_ID}'] AS project_id",

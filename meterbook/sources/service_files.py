@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.money import total
 from meterbook.functions.months import Months
+from meterbook.operators.joins import lookup_join
+from meterbook.operators.windows import over_groups
 from meterbook.policy import DEFAULT_POLICY, Policy
 from meterbook.schemas import DISPLAY_NAMES, STATED_COLUMNS
 from meterbook.session import run_together
@@ -38,6 +40,9 @@ _LAYOUT = f"""struct(
         name -> struct(name AS name, int(array_position(header, name)) - 1 AS position)
     ) AS others) AS layout"""
 
+# A line's id rises by file and line within its month, so the lines themselves need no sorting.
+_WITH_LINE_ID = ("shiftleft(file_no, 36) + line_no AS line_id", "* EXCEPT (file_no)")
+
 
 def upload_folder(month: str) -> str:
     """Where the services put their files for ``month``."""
@@ -82,7 +87,7 @@ def check_uploads(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
         WHEN is_newest IS NULL THEN 'superseded'
         WHEN missing_columns <> '' THEN 'rejected'
         ELSE 'accepted' END"""
-    first_line = r"regexp_extract(csv_text, r'\A([^\n]*?)(?:\r?\n|\z)', 1)"
+    first_line = r"substring_index(substring_index(csv_text, '\r\n', 1), '\n', 1)"
     return (
         _with_header(identify_uploads(uploads, policy), first_line)
         .join(newest, "upload_id", "left")
@@ -92,31 +97,33 @@ def check_uploads(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
 
 
 def upload_lines(checked: DataFrame) -> DataFrame:
-    """The non-empty lines below the header of each accepted upload, not yet parsed."""
-    carried = ["upload_id", "file_path", "invoice_month", "service"]
+    """The non-empty lines below the header of each accepted upload, not yet parsed.
+
+    They are spread evenly over tasks for the parsing, whatever the sizes of their files.
+    """
     lines = r"split(replace(csv_text, '\r\n', '\n'), '\n')"
     return (
         checked.where("status = 'accepted'")
-        .selectExpr(*carried, "uploaded_at AS delivered_at", _LAYOUT, "csv_text")
-        .selectExpr("*", f"posexplode({lines}) AS (index, raw_line)")
+        .selectExpr("* EXCEPT (header, missing_columns, status)", _LAYOUT)
+        .selectExpr("* EXCEPT (csv_text)", f"posexplode({lines}) AS (index, raw_line)")
         .where("index > 0 AND raw_line <> ''")
-        .selectExpr(*carried, "delivered_at", "layout", "index + 1L AS line_no", "raw_line")
+        .selectExpr("* EXCEPT (index)", "index + 1L AS line_no")
+        .withColumnRenamed("uploaded_at", "delivered_at")
+        .repartition("upload_id", F.expr("line_no div 1024"))
     )
 
 
-def in_billing_order(lines: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Add a ``line_id`` that rises, with gaps, by service, file and line within each month.
-
-    The sort also spreads the lines of a very large file over many tasks before they are parsed.
-    """
+def number_files(files: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each ``file_path`` with its ``file_no``: its place in its month, by service and then path."""
     service_rank = F.array_position(F.lit(list(policy.services)), F.col("service"))
-    ordered = lines.orderBy("invoice_month", service_rank, "file_path", "line_no")
-    return ordered.selectExpr("monotonically_increasing_id() AS line_id", "*")
-
-
-def in_any_order(lines: DataFrame) -> DataFrame:
-    """Spread the lines evenly over tasks for parsing, whatever the sizes of their files."""
-    return lines.repartition("file_path", "line_no")
+    ordered = (
+        files.select("invoice_month", "service", "file_path")
+        .distinct()
+        .orderBy(service_rank, "file_path")
+        .selectExpr("*", "monotonically_increasing_id() AS place")
+    )
+    numbered = over_groups(ordered, ["invoice_month"], ["place"], {"file_no": "1"})
+    return numbered.select("file_path", "file_no")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -143,7 +150,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .selectExpr(*carried, *picked, "extra_columns", f"{shape_fault} AS fault")
         .withColumns({name: field_text(name, QUOTE) for name in REQUIRED_HEADERS})
         .withColumns({f"_{name}": number(name, STATED_COLUMNS[name]) for name in NUMBER_FAULTS})
-        .selectExpr(*carried, *typed, "extra_columns", f"coalesce(fault, {number_faults}) AS reason")
+        .selectExpr(
+            *carried, *typed, "extra_columns", f"coalesce(fault, {number_faults}) AS reason"
+        )
     )
 
 
@@ -153,7 +162,7 @@ class Delivery:
 
     Attributes:
         files: One row per file, with its ``status`` and ``missing_columns``.
-        lines: The lines of the accepted files, good and bad, stored so that their ids are fixed.
+        lines: The lines of the accepted files, good and bad, stored so that they are parsed once.
     """
 
     files: DataFrame
@@ -165,8 +174,12 @@ class Delivery:
     ) -> "Delivery":
         """From rows of the ``usage_files`` table; without a ``line_id`` unless ``numbered``."""
         checked = check_uploads(uploads, policy)
-        lines = upload_lines(checked)
-        lines = in_billing_order(lines, policy) if numbered else in_any_order(lines)
+        if numbered:
+            named = identify_uploads(uploads, policy).where("service IS NOT NULL")
+            lines = upload_lines(lookup_join(checked, number_files(named, policy), ["file_path"]))
+            lines = lines.selectExpr(*_WITH_LINE_ID)
+        else:
+            lines = upload_lines(checked)
         return cls(checked.drop("csv_text", "header"), _store(parse_lines(lines)))
 
     @classmethod
@@ -184,11 +197,10 @@ class Delivery:
             )
             .drop("line_no", "raw_line")
         )
-        layouts = files.where("status = 'accepted'").selectExpr(
-            "file_path", "invoice_month", "service", _LAYOUT
-        )
+        accepted = files.where("status = 'accepted'").join(number_files(files), "file_path")
+        layouts = accepted.selectExpr("file_path", "file_no", "invoice_month", "service", _LAYOUT)
         body = text.where("line_no > 1 AND raw_line <> ''").join(layouts, "file_path")
-        return cls(files.drop("header"), _store(parse_lines(in_billing_order(body))))
+        return cls(files.drop("header"), _store(parse_lines(body.selectExpr(*_WITH_LINE_ID))))
 
     @property
     def usage(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.errors import BillingError, MissingColumnsError, MissingInputError
-from meterbook.schemas import TABLES
+from meterbook.schemas import TABLES, ddl
 from meterbook.sources.delimited import CSV_FORMAT, field_text, header_names, number, split_fields
 from meterbook.sources.text_files import numbered_lines
 from meterbook.storage.locations import Location
@@ -47,14 +47,15 @@ class CsvFile:
             raise MissingColumnsError(file.path, missing)
 
         complaint = F.format_string("%s, line %d: %s", "file_path", "line_no", "raw_line")
+        refuse = F.raise_error(complaint)
         fields, types = split_fields("raw_line", QUOTE), TABLES[self.table]
-        checked = F.when(F.size(fields) == len(found), fields).otherwise(F.raise_error(complaint))
+        checked = F.when(F.size(fields) == len(found), fields).otherwise(refuse)
         texts = {
             name: field_text(f"fields[{found.index(header)}]", QUOTE)
             for name, header in self.headers.items()
         }
         numbers = {
-            name: F.when(F.isnotnull(name), F.nvl(number(name, types[name]), F.raise_error(complaint)))
+            name: F.when(F.isnotnull(name), F.coalesce(number(name, types[name]), refuse))
             for name in self.headers
             if types[name] != "string"
         }
@@ -67,7 +68,7 @@ class CsvFile:
         )
 
     def write(self, rows: DataFrame, folder: Location) -> None:
-        """Write rows of the table to a new folder of such files, in their order if they have one."""
+        """Write rows of the table to a new folder of such files, keeping any order they have."""
         order = ["entry_no"] if "entry_no" in rows.columns else list(self.headers)
         fields = [f"try_cast({name} AS string) AS `{text}`" for name, text in self.headers.items()]
         rows.orderBy(*order).selectExpr(*fields).write.options(**CSV_FORMAT).csv(folder.path)
@@ -89,7 +90,7 @@ class ListFile:
             return entries
         written_as = {expected: own for own, expected in renames.items()}
         own_keys = {column: written_as.get(key, key) for column, (key, _) in self.keys.items()}
-        schema = ", ".join(f"`{own_keys[column]}` {kind}" for column, (_, kind) in self.keys.items())
+        schema = ddl({own_keys[column]: data_type for column, (_, data_type) in self.keys.items()})
         parsed = F.from_json("record_json", schema, {"mode": "FAILFAST"})
         others = F.array_except(F.json_object_keys("record_json"), F.lit(list(own_keys.values())))
         return (

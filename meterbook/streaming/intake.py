@@ -69,7 +69,8 @@ class FileIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """The totals of each loaded file."""
-        return _usage_totals(self.usage.read(), "file_path", "upload_id", "invoice_month", "service")
+        keys = ["file_path", "upload_id", "invoice_month", "service"]
+        return _usage_totals(self.usage.read(), *keys)
 
 
 class Deduplication(StreamJob):

@@ -18,7 +18,8 @@ def _cut_by_arrival(rows: DataFrame, arrival: str, batches: int, target: Locatio
     fractions = ", ".join(f"{(index + 1) / batches}D" for index in range(batches))
     quantiles = f"approx_percentile(unix_micros({arrival}), array({fractions}), 100)"
     moments, row_count = rows.selectExpr(quantiles, "count(*)").first()
-    cuts = [f"{arrival} <= timestamp_micros({moment})" for moment in sorted(set(moments or []))[:-1]]
+    moments = sorted(set(moments or []))[:-1]
+    cuts = [f"{arrival} <= timestamp_micros({moment})" for moment in moments]
     # Enough files for every core to have one, so long as they are not tiny.
     file_rows = max(row_count // (batches * spark.sparkContext.defaultParallelism), 20_000)
 

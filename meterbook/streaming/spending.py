@@ -168,8 +168,9 @@ class SpendAlerts(StreamJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         months = Months.of(batch)
-        lines = batch.where("account IS NOT NULL").selectExpr("*", "unix_micros(delivered_at) AS moment")
-        lines = lines.withColumn("peak", money("NULL"))
+        lines = batch.where("account IS NOT NULL").withColumns(
+            {"moment": F.unix_micros("delivered_at"), "peak": money("NULL")}
+        )
         if self.table.exists():
             # A stored total has no moment, so it sorts before the lines that add to it.
             lines = lines.unionByName(self.table.read(months.names), allowMissingColumns=True)

@@ -59,6 +59,11 @@ def rebilled_history(data_dir: str) -> dict[str, pa.Table]:
             WHERE kind = 'debit' AND group_name IS NOT NULL AND amount IS NOT NULL
                 AND entry_month IN (SELECT invoice_month FROM usage_lines)
             GROUP BY ALL;
+        CREATE TABLE stored_entries AS
+            SELECT account, padded_month AS stored_month,
+                coalesce(initial_credit, 0) AS stored_credit,
+                list_sum([0, first_used, second_used])::DECIMAL(21, 2) AS stored_used
+            FROM ({plain_sql("first_ledger_entries")});
         DELETE FROM account_ledger;
         DELETE FROM prepay_entries WHERE kind = 'debit';
         """
@@ -75,12 +80,29 @@ def rebilled_history(data_dir: str) -> dict[str, pa.Table]:
         "history_backfill": f"SELECT {', '.join(REBILLED_COLUMNS)} FROM history",
         "debit_reconciliation": """
             SELECT invoice_month, group_name,
-                if(replayed IS NULL, 'only_stored', if(stored IS NULL, 'only_replayed', 'different'))
+                if(stored IS NULL, 'only_replayed', if(replayed > 0, 'different', 'only_stored'))
                     AS status,
                 stored, replayed,
                 (coalesce(replayed, 0) - coalesce(stored, 0))::DECIMAL(21, 2) AS difference
             FROM stored_debits FULL JOIN new_debits USING (invoice_month, group_name)
             WHERE stored IS DISTINCT FROM replayed""",
+        "account_ledger_reconciliation": """
+            WITH replayed_entries AS (
+                SELECT account, first_month AS replayed_month, initial_credit AS replayed_credit,
+                    (first_used + second_used)::DECIMAL(21, 2) AS replayed_used
+                FROM account_ledger
+            )
+            SELECT account,
+                CASE
+                    WHEN stored_credit IS NULL THEN 'only_replayed'
+                    WHEN replayed_credit IS NULL THEN 'only_stored'
+                    WHEN stored_month = replayed_month THEN 'other_amount'
+                    ELSE 'other_month'
+                END AS status,
+                * EXCLUDE (account)
+            FROM stored_entries FULL JOIN replayed_entries USING (account)
+            ANTI JOIN (FROM stored_entries INTERSECT FROM replayed_entries) USING (account)
+            WHERE (stored_month < (SELECT min(invoice_month) FROM history)) IS NOT TRUE""",
         "prepay_rollforward": f"""
             WITH unpaid AS (
                 SELECT invoice_month, group_name, sum(account_balance) AS left_due

@@ -14,9 +14,14 @@ QUERIES = {name: query for name, query in named_queries().items() if has_plain_s
 @pytest.fixture(scope="module")
 def results(request, spark, untidy_dir):
     """Runs the selected queries a few at a time, since at this size one cannot fill the cores."""
-    names = [item.callspec.params["name"] for item in request.session.items if item.parent is request.node]
+    selected = [item for item in request.session.items if item.parent is request.node]
+    names = [item.callspec.params["name"] for item in selected]
+
+    def run(name):
+        return QUERIES[name](spark, untidy_dir).toArrow()
+
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda q: q(spark, untidy_dir).toArrow(), QUERIES[name]) for name in names}
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

@@ -96,7 +96,8 @@ def test_the_latest_rate_in_force_wins_unless_overridden(spark):
 
     as_listed = ["1.01", "3.00", "1.01", "0.00", "0.00", "5.00"]
     assert amounts({"Fee": Decimal(0), "Tip": False, "Other": None}) == as_listed
-    assert amounts({"Tip": Decimal(7), "Unlisted": True}) == as_listed[:3] + ["7.00"] * 3 + ["1.00"] * 3
+    overridden = amounts({"Tip": Decimal(7), "Unlisted": True})
+    assert overridden == as_listed[:3] + ["7.00"] * 3 + ["1.00"] * 3
 
 
 def test_exclusions_and_their_overrides(spark, tmp_path, out):

@@ -37,18 +37,21 @@ def test_a_month_is_closed_from_plain_files(spark, tmp_path):
 
     kinds = {"registry_records": "registry.json", "account_aliases": "aliases.csv"}
     kinds["institutions"] = "directory.json"
-    assert run("import", "--data", data, *(f"{k}={tmp_path / name}" for k, name in kinds.items())) == 0
+    imports = [f"{kind}={tmp_path / name}" for kind, name in kinds.items()]
+    assert run("import", "--data", data, *imports) == 0
     assert run("check-directory", "--data", data) == 0
     assert run("load", services, "--month", "2024-6", "--out", out) == 0
     assert listed(spark.read.parquet(str(out / "usage")), "cost", by="line_id") == [30, 90]
 
     where = ["--data", data, "--out", out, "--month", "2024-6", "--service-folder", services]
     rates = ["--rate", "New Account Credit=50", "--rate", "Institution Subsidy=25"]
-    assert run("close", *where, *rates, "--policy", tmp_path / "policy.json", "--strict", "--pdf") == 0
+    policy = ["--policy", tmp_path / "policy.json"]
+    assert run("close", *where, *rates, *policy, "--strict", "--pdf") == 0
 
     (report,) = (out / "reports/2024-06/report_institution_projects").glob("*.csv")
     (row,) = csv.DictReader(report.read_text().splitlines())
-    shown = [row[name] for name in ("Manager (PI)", "Project", "Cost", "Credit", "Subsidy", "Balance")]
+    headers = ["Manager (PI)", "Project", "Cost", "Credit", "Subsidy", "Balance"]
+    shown = [row[name] for name in headers]
     assert shown == ["jo@uni.example", "genes", "120.00", "50.00", "25.00", "45.00"]
     assert len(list((out / "pdf/2024-06").glob("Uni_jo@uni.example_2024-06_*.pdf"))) == 1
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from meterbook.analytics.funds import rollforward
-from meterbook.audits.queries import debit_reconciliation
+from meterbook.audits.queries import account_ledger_reconciliation, debit_reconciliation
 from meterbook.billing.ledgers import Ledgers
 from meterbook.errors import FindingsError, UnfinishedCloseError
 from meterbook.plans.backfill import Backfill
@@ -45,7 +45,7 @@ def test_an_unfinished_month_blocks_others_and_bills_the_same_again(spark, untid
     first.write_debit_ledger()
     again = MonthClose(tables, out, "2026-01")
     again.bill()
-    assert_same_rows(again.billed.drop("line_id"), first.billed.drop("line_id").toArrow())
+    assert_same_rows(again.billed, first.billed.toArrow())
     MonthClose(tables, out, "2026-02")
 
 
@@ -80,5 +80,6 @@ def test_a_backfill_equals_billing_month_by_month(spark, untidy_dir, history, ou
     assert_same_rows(rollforward(backfill.group_history), history["prepay_rollforward"])
 
 
-def test_stored_debits_are_reconciled_with_the_rebilled_ones(spark, untidy_dir, history):
-    assert_same_rows(debit_reconciliation(spark, untidy_dir), history["debit_reconciliation"])
+@pytest.mark.parametrize("query", [debit_reconciliation, account_ledger_reconciliation])
+def test_stored_ledgers_are_reconciled_with_the_rebuilt_ones(spark, untidy_dir, history, query):
+    assert_same_rows(query(spark, untidy_dir), history[query.__name__])

@@ -25,7 +25,8 @@ def applied(spark, column, texts):
 
 def test_only_exact_spellings_are_months(spark):
     valid = {"2024-6": "2024-06", "2024-06": "2024-06", "0000-12": "0000-12"}
-    invalid = ["2024-13", "2024-0", "2024-006", " 2024-06", "2024-06\n", "24-06", "２０２４-06", "", None]
+    invalid = ["2024-13", "2024-0", "2024-006", " 2024-06", "2024-06\n", "24-06", "", None]
+    invalid.append("\N{FULLWIDTH DIGIT TWO}024-06")
     expected = {**valid, **dict.fromkeys(invalid)}
     assert applied(spark, calendar_month("text"), expected) == expected
 

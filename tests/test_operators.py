@@ -17,7 +17,8 @@ from meterbook.operators.windows import over_groups
 from meterbook.session import session_settings
 from tests.support import frame, listed
 
-LINES = "line_id bigint, invoice_month string, account string, team string, kind int, due decimal(21,2)"
+LINES = """line_id bigint, invoice_month string, account string, team string, kind int,
+    due decimal(21,2)"""
 
 
 def spend_by_hand(dues, budget):
@@ -114,8 +115,9 @@ def test_a_crowded_owner_may_have_ids_all_over_the_bigint_range(spark):
 
 def test_the_largest_amounts_stay_exact(spark):
     huge = Decimal("9999999999999999999.99")
-    lines = frame(spark, LINES, [(i, "2024-01", "a", None, 0, due) for i, due in enumerate(["0.01", huge])])
-    spent = spend_budgets(lines, [Budget("taken", "account", "true", str(huge))], "due", most_lines=2)
+    rows = [(line_id, "2024-01", "a", None, 0, due) for line_id, due in enumerate(["0.01", huge])]
+    budgets = [Budget("taken", "account", "true", str(huge))]
+    spent = spend_budgets(frame(spark, LINES, rows), budgets, "due", most_lines=2)
     assert listed(spent, "taken", by="line_id") == [Decimal("0.01"), huge - Decimal("0.01")]
 
 
@@ -132,7 +134,8 @@ def test_running_sums_match_a_loop(spark, any_group_size, order):
         for number in rng.sample(range(-2000, 2000), 400)
     ]
     table = frame(spark, "id bigint, key string, moment bigint, amount bigint", rows)
-    found = over_groups(table, ["key"], order, {"so_far": "amount", "place": "1"}, {"size": "count(*)"})
+    running = {"so_far": "amount", "place": "1"}
+    found = over_groups(table, ["key"], order, running, overall={"size": "count(*)"})
 
     expected = []
     for key in {row["key"] for row in rows}:
@@ -155,7 +158,8 @@ def test_salted_join_is_a_left_join_in_which_null_matches_null(spark, any_group_
 
 def test_a_lookup_once_per_value_equals_one_per_line(spark, any_group_size):
     pairs = [("x", None)] * 30 + [(None, "x"), ("", "x"), ("x", ""), (None, None)] * 2
-    lines = frame(spark, "line_id bigint, a string, b string", [(i, *p) for i, p in enumerate(pairs)])
+    numbered = [(line_id, *pair) for line_id, pair in enumerate(pairs)]
+    lines = frame(spark, "line_id bigint, a string, b string", numbered)
 
     def look_up(rows):
         return rows.withColumns({"a": F.upper("a"), "both": F.to_json(F.struct("a", "b"))})

@@ -53,7 +53,8 @@ def test_every_lookup_can_split_a_key_that_most_allocations_share(spark, untidy_
 
 
 def test_flagging_reads_only_the_columns_that_it_needs(spark, untidy_dir, capsys):
-    read = " ".join(re.findall("ReadSchema: .*", plan_of(billable_flags(spark, untidy_dir), capsys)))
+    plan = plan_of(billable_flags(spark, untidy_dir), capsys)
+    read = " ".join(re.findall("ReadSchema: .*", plan))
     assert "line_id" in read
     assert not re.search("invoice_address|invoice_email|cost|su_hours|institution_code", read)
 

@@ -125,7 +125,8 @@ def test_loading_a_corrected_month_empties_its_quarantine(spark, out):
 
 
 def test_a_folder_keeps_file_and_line_order_when_read_in_splits(spark, tmp_path):
-    projects = {name: [f"{name}{n}" for n in range(size)] for name, size in [("a+ %", 40), ("b", 300)]}
+    sizes = {"a+ %": 40, "b": 300}
+    projects = {name: [f"{name}{n}" for n in range(size)] for name, size in sizes.items()}
     for name, lines in projects.items():
         (tmp_path / f"{name}.csv").write_text("\r\n".join([HEADER, *map(csv_line, lines)]))
     (tmp_path / "notes.txt").write_text("nothing to bill")
@@ -133,7 +134,7 @@ def test_a_folder_keeps_file_and_line_order_when_read_in_splits(spark, tmp_path)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         delivery = Delivery.of_folder(spark, str(tmp_path), "2026-01")
     assert listed(delivery.usage, "project", "line_no", by="line_id") == [
-        (project, line_no) for lines in projects.values() for line_no, project in enumerate(lines, 2)
+        (name, line_no) for lines in projects.values() for line_no, name in enumerate(lines, 2)
     ]
     assert listed(delivery.files, "file_path", "status") == [
         (f"file:{tmp_path}/a+ %.csv", "accepted"),
@@ -145,7 +146,11 @@ def test_a_folder_keeps_file_and_line_order_when_read_in_splits(spark, tmp_path)
 def record(project_id, name="name", owner="who", cluster="SITE", **attributes):
     attributes = {"Allocated Project ID": project_id, "Allocated Project Name": name, **attributes}
     return json.dumps(
-        {"project": {"pi": owner, "tags": [{}]}, "resource": {"name": cluster}, "attributes": attributes}
+        {
+            "project": {"pi": owner, "tags": [{}]},
+            "resource": {"name": cluster},
+            "attributes": attributes,
+        }
     )
 
 
@@ -173,7 +178,8 @@ def test_the_last_usable_registry_record_wins(spark):
 
 def test_usage_is_cast_and_every_missing_column_is_named(spark):
     as_text = spark.range(1).selectExpr("id AS extra", *(f"'2' AS {name}" for name in LINE_COLUMNS))
-    assert dict(conform(as_text, LINE_COLUMNS, "usage").dtypes) == {"extra": "bigint", **LINE_COLUMNS}
+    typed = conform(as_text, LINE_COLUMNS, "usage")
+    assert dict(typed.dtypes) == {"extra": "bigint", **LINE_COLUMNS}
     with pytest.raises(MissingColumnsError, match="account, cost"):
         conform(as_text.drop("cost", "account"), LINE_COLUMNS, "usage")
 
@@ -186,23 +192,26 @@ def test_an_absent_ledger_is_an_error(spark, tmp_path):
 def side_tables(spark, folder, renames=None, **files):
     for name, text in files.values():
         (folder / name).write_text(text)
-    return read_side_files(spark, {kind: folder / name for kind, (name, _) in files.items()}, renames)
+    paths = {kind: folder / name for kind, (name, _) in files.items()}
+    return read_side_files(spark, paths, renames)
 
 
 def test_hand_kept_files_become_input_tables(spark, tmp_path):
-    ledger = "First Invoice Month,PI,Initial Credits,1st Month Used,2nd Month Used\n2024-6,a,1000,1.5,\n"
+    ledger = "First Invoice Month,PI,Initial Credits,1st Month Used,2nd Month Used\n"
+    ledger += "2024-6,a,1000,1.5,\n"
+    contacts = 'Group Name,Group Contact Email,Ours\n\n"A, ""B""",x@y,Yes'
     tables = side_tables(
         spark,
         tmp_path,
         renames={"Ours": "Managed", "since": "partner_since"},
         account_ledger=("ledger.csv", ledger),
-        prepay_contacts=("contacts.csv", 'Group Name,Group Contact Email,Ours\n\n"A, ""B""",x@y,Yes'),
+        prepay_contacts=("contacts.csv", contacts),
         prepay_credits=("credits.csv", "Month,Group Name,Credit\r\n2024-01,g,10\r\n"),
         prepay_debits=("debits.csv", "Month,Group Name,Debit\n2024-02,g,4\n"),
         billing_rates=("rates.csv", "Name,From,Until,Value\nCPU Rate,2024-01,,1e-3\n"),
         account_aliases=("aliases.csv", "a,b,c\n\nd\n"),
         registry_records=("registry.json", f"[\n{record('a')},\n{record('b')}\n]"),
-        institutions=("list.jsonl", '{"display_name": "U", "domains": [], "since": "2024-1", "x": 1}'),
+        institutions=("list.jsonl", '{"display_name":"U","domains":[],"since":"2024-1","x":1}'),
     )
     assert all(dict(rows.dtypes) == TABLES[name] for name, rows in tables.items())
     assert listed(flatten_registry(tables.pop("registry_records")), "project_id", "record_no") == [
@@ -223,7 +232,7 @@ def test_a_registry_dump_may_come_in_pages(spark, tmp_path):
     (tmp_path / "page2.json").write_text(f"[{record('a', name='newer')}]")
     (tmp_path / "page1.json").write_text(f"[{record('b')}, {record('a', name='older')}]")
     records = read_side_files(spark, {"registry_records": tmp_path})["registry_records"]
-    assert listed(flatten_registry(records), "project_id", "project") == [("a", "newer"), ("b", "name")]
+    assert listed(flatten_registry(records), "project", by="project_id") == ["newer", "name"]
 
 
 def test_exclusions_can_be_kept_in_yaml(spark, tmp_path):
@@ -235,7 +244,10 @@ def test_exclusions_can_be_kept_in_yaml(spark, tmp_path):
     """
     accounts = "- username: a\n- username: b\n  non_billed_su_types: [{name: CPU}]"
     tables = side_tables(
-        spark, tmp_path, project_exclusions=("p.yaml", projects), account_exclusions=("a.yml", accounts)
+        spark,
+        tmp_path,
+        project_exclusions=("free_projects.yaml", projects),
+        account_exclusions=("accounts.yml", accounts),
     )
     assert listed(tables["project_exclusions"]) == [
         (1, "p", "2024-01", "2024-06", True, None),

@@ -1,7 +1,6 @@
 """The streaming jobs under awkward arrival orders and restarts."""
 
 from datetime import UTC, datetime, timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +17,8 @@ START = datetime(2024, 2, 1, 13, tzinfo=UTC)
 
 def line(line_id, cost, minute=0, month="2024-01", **columns):
     arrival = {"delivered_at": START + timedelta(minutes=minute), "service": "Storage"}
-    return {"line_id": line_id, "invoice_month": month, "account": "a", "cost": cost} | arrival | columns
+    content = {"invoice_month": month, "account": "a", "cost": cost}
+    return {"line_id": line_id, **arrival, **content, **columns}
 
 
 def deliver(job, *rows):
@@ -26,7 +26,7 @@ def deliver(job, *rows):
     feed = job.folder / "feed"
     feed.make_folder()
     if rows:
-        pq.write_table(input_table(job.source, rows), Path(feed.path) / f"{len(feed.names())}.parquet")
+        pq.write_table(input_table(job.source, rows), f"{feed}/{len(feed.names())}.parquet")
     job.start(feed).awaitTermination()
 
 
