@@ -7,8 +7,6 @@ from meterbook.functions.months import Months
 from meterbook.functions.names import is_one_of
 from meterbook.operators.joins import lookup_join
 from meterbook.policy import Policy
-from meterbook.storage.locations import Location
-from meterbook.storage.monthly import replace_months
 
 # Whether a line's project and cluster allow charging it, whatever its account.
 PROJECT_IS_CHARGED = "(overridden OR NOT (excluded_project OR excluded_cluster))"
@@ -47,9 +45,9 @@ def project_calendar(project_exclusions: DataFrame, months: Months) -> DataFrame
     )
 
 
-def list_timed_exclusions(calendar: DataFrame, out: Location, months: Months) -> None:
-    """Write out the exclusions that hold only for a period, for staff to check as they lapse."""
-    replace_months(calendar.where("timed").drop("timed"), out / "timed_exclusions", months)
+def timed_only(calendar: DataFrame) -> DataFrame:
+    """The exclusions that hold only for a period, for staff to check before they lapse."""
+    return calendar.where("timed").drop("timed")
 
 
 def look_up_project_rules(

@@ -15,6 +15,7 @@ from meterbook.plans import stages
 from meterbook.plans.billing import loaded_lines
 from meterbook.plans.rulebook import Rulebook
 from meterbook.policy import DEFAULT_POLICY, Policy
+from meterbook.storage.monthly import replace_months
 from meterbook.storage.scratch import output_folder
 
 
@@ -53,7 +54,8 @@ def exclusion_calendar(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The project exclusions in force in each month. The timed ones are listed in ``out_dir``."""
     rules = Rulebook.open(spark, data_dir)
     calendar = exclusions.project_calendar(rules.tables.project_exclusions, rules.months)
-    exclusions.list_timed_exclusions(calendar, output_folder(spark, out_dir), rules.months)
+    listing = output_folder(spark, out_dir) / "timed_exclusions"
+    replace_months(exclusions.timed_only(calendar), listing, rules.months)
     return calendar
 
 

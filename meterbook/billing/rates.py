@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meterbook.functions.money import MONEY, RATE, money
 from meterbook.functions.months import Months, calendar_month
 from meterbook.functions.names import literal_map
+from meterbook.operators.crowding import broadcast_if_few
 from meterbook.policy import Policy
 
 # Names of the settings in the rate table.
@@ -57,9 +58,9 @@ def monthly_rates(
 
 
 def list_prices(rates: DataFrame, months: Months) -> DataFrame:
-    """The ``list_rate`` of each ``su_type`` in each month in which it has one."""
+    """The ``list_rate`` of each ``su_type`` in each month that has one, ready to be joined."""
     prices = rates.where(F.col("rate_name").endswith(LIST_PRICE_SUFFIX))
-    return (
+    return broadcast_if_few(
         monthly_rates(prices, months)
         .where("rate_value IS NOT NULL")
         .selectExpr(

@@ -11,17 +11,20 @@ by block, and their lines are then settled wherever they happen to be.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.money import MONEY
-from meterbook.operators.crowding import block_bits, crowded_groups, fits_one_task
+from meterbook.operators.crowding import block_bits, broadcast_if_few, crowded_groups, fits_one_task
+from meterbook.operators.joins import lookup_join
 from meterbook.operators.windows import frames, over_groups
 from meterbook.storage.scratch import materialize
 
 # Spreads lines that belong in no window, such as those without an owner, over many tasks.
 _SPREAD = "shiftright(_position, 8)"
+_FIGURES = ("_stop", "_claimed", "_demand")
 
 
 @dataclass(frozen=True)
@@ -59,8 +62,9 @@ class Budget:
         return f"_bucket_{self.owner}"
 
     @property
-    def _claim(self) -> str:
-        return f"IF({self._pot} <> 0, _due, NULL)"
+    def _end(self) -> str:
+        """The working column with the ``_FIGURES`` of a crowded group."""
+        return f"_end_{self.name}"
 
     @property
     def _size(self) -> str:
@@ -112,14 +116,15 @@ def _pack(
         f"IF({budget.eligible}, coalesce({budget.amount or 1}, 0), NULL) AS {budget._pot}"
         for budget in budgets
     ]
+    one_per_owner = {budget.owner: budget for budget in budgets}.values()
     groups = [
         f"IF({in_play(one.owner)}, struct({', '.join([*period, one.owner])}), NULL) AS {one._group}"
-        for one in _one_per_owner(budgets)
+        for one in one_per_owner
     ]
     # Sorting by a hash first also spares the sort most comparisons of text.
     buckets = [
         f"IF({one._group} IS NULL, {_SPREAD}, xxhash64({one._group})) AS {one._bucket}"
-        for one in _one_per_owner(budgets)
+        for one in one_per_owner
     ]
     return (
         lines.selectExpr("*", "struct(*) AS _line", *pots)
@@ -134,99 +139,109 @@ def _pack(
     )
 
 
-def _one_per_owner(budgets: Sequence[Budget]) -> list[Budget]:
-    """The first budget of each kind of owner."""
-    return list({budget.owner: budget for budget in reversed(budgets)}.values())
-
-
 def _spend_at_scale(stored: DataFrame, budgets: Sequence[Budget]) -> DataFrame:
-    """Shuffle a line only once it meets a budget of an owner that is not crowded."""
-    at_rest, crowded = stored, set()
-    for one in _one_per_owner(budgets):
-        keys = crowded_groups(stored.where(f"{one._group} IS NOT NULL"), [one._group])
-        if keys is not None:
-            crowded.add(one.owner)
-            at_rest = (
-                at_rest.join(keys.selectExpr("*", "true AS _is_crowded"), one._group, "left")
-                .withColumn(one._bucket, F.expr(f"IF(_is_crowded, {_SPREAD}, {one._bucket})"))
+    """Spend the budgets over stored lines, of which any owner may have very many.
+
+    A line is shuffled only once it needs a window, that is, once it meets a budget of an owner that
+    is not crowded. Until then it stays at rest, where it either takes nothing or is settled by the
+    stop that was worked out for its crowded owner.
+    """
+    shuffled, at_rest = stored.limit(0), stored
+    for (group, bucket), of_owner in groupby(budgets, lambda one: (one._group, one._bucket)):
+        of_owner = list(of_owner)
+        crowded = crowded_groups(stored.where(f"{group} IS NOT NULL"), [group])
+        if crowded is not None:
+            ends = _crowded_ends(shuffled.unionByName(at_rest), crowded, of_owner)
+            shuffled, at_rest = (
+                lines.join(ends, group, "left")
+                .withColumn(bucket, F.expr(f"IF(_is_crowded, {_SPREAD}, {bucket})"))
                 .drop("_is_crowded")
+                for lines in (shuffled, at_rest)
             )
 
-    shuffled = at_rest.limit(0)
-    for budget in budgets:
-        in_window = f"{budget._group} IS NOT NULL AND {budget._bucket} = xxhash64({budget._group})"
-        if budget in _one_per_owner(budgets):
-            shuffled = shuffled.unionByName(at_rest.where(in_window))
-            at_rest = at_rest.where(f"NOT ({in_window})")
-        parts = [
-            _find_stop(shuffled, budget),
-            at_rest.selectExpr("*", "bigint(NULL) AS _stop", "0 AS _claimed", "0 AS _demand"),
-        ]
-        if budget.owner in crowded:
-            others = shuffled.unionByName(at_rest).where(f"NOT ({in_window})")
-            if (stops := _stops_in_blocks(others, budget)) is not None:
-                parts = [_adopt_stop(part, stops, budget) for part in parts]
-        shuffled, at_rest = (_settle(part, budget) for part in parts)
+        needs_window = f"({group} IS NOT NULL AND {bucket} = xxhash64({group}))"
+        shuffled = shuffled.unionByName(at_rest.where(needs_window))
+        at_rest = at_rest.where(f"NOT {needs_window}")
+        for budget in of_owner:
+            shuffled = _settle(_find_stop(shuffled, budget), budget)
+            at_rest = _settle(_no_stop(at_rest), budget)
     return shuffled.unionByName(at_rest)
 
 
 def _find_stop(lines: DataFrame, budget: Budget) -> DataFrame:
     """Add the group's ``_demand``, the position of its ``_stop`` and the sum ``_claimed`` there."""
     so_far, whole = frames([budget._bucket, budget._group], ["_position"])
+    claim = f"IF({budget._pot} <> 0, _due, NULL)"
     reached = f"{budget._pot} <> 0 AND _claimed >= {budget._size}"
     return lines.selectExpr(
-        "*",
-        f"sum({budget._claim}) {so_far} AS _claimed",
-        f"sum({budget._claim}) {whole} AS _demand",
+        "*", f"sum({claim}) {so_far} AS _claimed", f"sum({claim}) {whole} AS _demand"
     ).selectExpr("*", f"min(IF({reached}, _position, NULL)) {whole} AS _stop")
 
 
-def _stops_in_blocks(lines: DataFrame, budget: Budget) -> DataFrame | None:
-    """The figures of ``_find_stop`` as one ``_end`` per group, with no window over a whole group.
+def _no_stop(lines: DataFrame) -> DataFrame:
+    """Stands in for ``_find_stop`` on lines that go through no window."""
+    return lines.selectExpr("*", "bigint(NULL) AS _stop", "0 AS _claimed", "0 AS _demand")
+
+
+def _crowded_ends(lines: DataFrame, crowded: DataFrame, budgets: Sequence[Budget]) -> DataFrame:
+    """One row per crowded group, with the ``_end`` of each of its owner's budgets that it needs."""
+    group, pots = budgets[0]._group, [budget._pot for budget in budgets]
+    block = f"shiftright(_position, {block_bits(lines.sparkSession)}) AS _block"
+    claims = lines.join(crowded, group, "left_semi")
+    claims = materialize(claims.selectExpr(group, block, "_position", "_due", *pots))
+    block_count, *in_use = claims.selectExpr(
+        f"count(DISTINCT {group}, _block)", *(f"bool_or({pot} <> 0)" for pot in pots)
+    ).first()
+
+    ends = crowded.selectExpr("*", "true AS _is_crowded")
+    for budget in compress(budgets, in_use):
+        found = broadcast_if_few(materialize(_end_by_blocks(claims, budget, block_count)))
+        ends = ends.join(found, group, "left")
+        claims = _settle(_no_stop(claims.join(found, group, "left")), budget)
+    return broadcast_if_few(materialize(ends))
+
+
+def _end_by_blocks(claims: DataFrame, budget: Budget, block_count: int) -> DataFrame:
+    """The figures of ``_find_stop`` as one struct per group, with no window over a whole group.
 
     Tasks total the amounts by blocks of consecutive lines. Those totals show in which few blocks
-    the budget can run out, and only these are sorted. Returns None if no line has a claim.
+    the budget can run out, and only these are sorted.
     """
     group, size = budget._group, budget._size
-    block = f"shiftright(_position, {block_bits(lines.sparkSession)}) AS _block"
-    claims = lines.where(f"{budget._pot} <> 0")
-    claims = materialize(claims.selectExpr(group, block, "_position", "_due", budget._pot))
-    if claims.isEmpty():
-        return None
-
+    claims = claims.where(f"{budget._pot} <> 0")
     totals = claims.groupBy(group, "_block", budget._pot).agg(
         F.expr("sum(_due) AS _net"), F.expr("sum(greatest(_due, 0)) AS _rise")
     )
-    blocks = over_groups(totals, [group], ["_block"], {"_after": "_net"}, {"_demand": "sum(_net)"})
+    running, overall = {"_after": "_net"}, {"_demand": "sum(_net)"}
+    blocks = materialize(over_groups(totals, [group], ["_block"], running, overall, block_count))
     groups = blocks.groupBy(group, "_demand").agg(
         F.expr(f"min(IF(_after >= {size}, _block, NULL)) AS _at_the_latest")
     )
     suspects = (
-        blocks.join(groups, [group, "_demand"])
+        lookup_join(blocks, groups.drop("_demand"), [group])
         .where(f"_after - _net + _rise >= {size} AND (_block > _at_the_latest) IS NOT TRUE")
         .selectExpr(group, "_block", "_after - _net AS _before", "_demand")
     )
     so_far, _ = frames([group, "_block"], ["_position"])
     stops = (
-        claims.join(materialize(suspects), [group, "_block"])
+        claims.join(broadcast_if_few(suspects, at_most=block_count), [group, "_block"])
         .selectExpr("*", f"_before + sum(_due) {so_far} AS _claimed")
         .where(f"_claimed >= {size}")
         .groupBy(group)
         .agg(F.expr("min(_position) AS _stop"), F.expr("min_by(_claimed, _position) AS _claimed"))
     )
-    ends = groups.join(stops, group, "left")
-    return materialize(ends.selectExpr(group, "struct(_stop, _claimed, _demand) AS _end"))
-
-
-def _adopt_stop(lines: DataFrame, stops: DataFrame, budget: Budget) -> DataFrame:
-    figures = {
-        name: F.expr(f"IF(_end IS NULL, {name}, _end.{name})")
-        for name in ("_stop", "_claimed", "_demand")
-    }
-    return lines.join(stops, budget._group, "left").withColumns(figures).drop("_end")
+    end = f"struct({', '.join(_FIGURES)}) AS {budget._end}"
+    return groups.join(stops, group, "left").selectExpr(group, end)
 
 
 def _settle(lines: DataFrame, budget: Budget) -> DataFrame:
+    """Add what each line takes, by the stop of its crowded group or else by its window's."""
+    if budget._end in lines.columns:
+        adopted = {
+            name: F.expr(f"IF({budget._end} IS NULL, {name}, {budget._end}.{name})")
+            for name in _FIGURES
+        }
+        lines = lines.withColumns(adopted).drop(budget._end)
     size = budget._size
     taken = f"""CAST(CASE
         WHEN {budget._pot} IS NULL OR {size} = 0 OR _position > _stop THEN NULL

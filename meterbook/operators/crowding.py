@@ -3,12 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterbook.storage.scratch import materialize
 
 GROUP_LIMIT_SETTING = "spark.meterbook.maxGroupRows"
 # About as many usage lines as fill a shuffle partition of the usual size.
 DEFAULT_GROUP_LIMIT = 2**18
+# Blocks well under the limit even out better when several hash to the same task.
+LARGEST_BLOCK_BITS = 15
+BROADCAST_ROWS = 50_000
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -17,8 +21,8 @@ def group_limit(spark: SparkSession) -> int:
 
 
 def block_bits(spark: SparkSession) -> int:
-    """How many low bits of a unique id a block may span without being crowded."""
-    return group_limit(spark).bit_length() - 1
+    """How many low bits of a unique id a block spans, so that no block is ever crowded."""
+    return min(group_limit(spark).bit_length() - 1, LARGEST_BLOCK_BITS)
 
 
 def fits_one_task(spark: SparkSession, most_rows: int | None) -> bool:
@@ -26,11 +30,15 @@ def fits_one_task(spark: SparkSession, most_rows: int | None) -> bool:
     return most_rows is not None and most_rows <= group_limit(spark)
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys of the crowded groups, or None if there are none.
+def broadcast_if_few(table: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Mark a narrow table for broadcast if a known bound on its rows, or else a count, is small."""
+    if at_most is None or at_most > BROADCAST_ROWS:
+        at_most = table.count()
+    return F.broadcast(table) if at_most <= BROADCAST_ROWS else table
+
 
-    They are stored, so that Spark broadcasts them in a join only if their true size allows.
-    """
+def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys of the crowded groups, ready to be joined, or None if there are none."""
     sizes = rows.groupBy(*keys).count()
     crowded = materialize(sizes.where(f"count > {group_limit(rows.sparkSession)}").drop("count"))
-    return None if crowded.isEmpty() else crowded
+    return None if crowded.isEmpty() else broadcast_if_few(crowded)

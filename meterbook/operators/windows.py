@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.operators.crowding import block_bits, crowded_groups, fits_one_task
+from meterbook.operators.crowding import block_bits, broadcast_if_few, crowded_groups, fits_one_task
 from meterbook.operators.joins import lookup_join
 from meterbook.storage.scratch import materialize
 
@@ -68,7 +68,7 @@ def over_groups(
     summed = _running_sums_in_blocks(crowded, keys, order, running)
     if overall:
         figures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in overall.items()]
-        per_group = materialize(crowded.groupBy(*keys).agg(*figures))
+        per_group = broadcast_if_few(materialize(crowded.groupBy(*keys).agg(*figures)))
         summed = lookup_join(summed, per_group, keys, match_nulls=True)
     return result.unionByName(summed)
 
@@ -100,7 +100,8 @@ def _running_sums_in_blocks(
     )
 
     within = over_groups(rows, block_keys, finer, running, most_rows=block_rows)
-    summed = lookup_join(within, materialize(offsets), block_keys, match_nulls=True).withColumns(
+    offsets = broadcast_if_few(materialize(offsets))
+    summed = lookup_join(within, offsets, block_keys, match_nulls=True).withColumns(
         {name: F.expr(f"{name} + _before_{name}") for name in running}
     )
     return summed.drop(f"_block_{leading}", *(f"_before_{name}" for name in running))

@@ -9,6 +9,7 @@ from meterbook.operators.joins import once_per_value
 from meterbook.plans.rulebook import Rulebook
 from meterbook.plans.stages import ALLOCATION_COLUMNS, BILLED, Stage, check_order
 from meterbook.schemas import LINE_COLUMNS, conform
+from meterbook.session import run_together
 
 # The columns that billing adds to a line.
 RESULT_COLUMNS = (
@@ -40,6 +41,13 @@ def look_up(rows: DataFrame, rules: Rulebook, stages: Sequence[Stage]) -> DataFr
     return rows
 
 
+def _with_lookups(usage: DataFrame, rules: Rulebook, stages: Sequence[Stage]) -> DataFrame:
+    if not any(stage.look_up for stage in stages):
+        return usage
+    lookups = partial(look_up, rules=rules, stages=stages)
+    return once_per_value(usage, ALLOCATION_COLUMNS, lookups, rules.months.line_count)
+
+
 def run_stages(
     usage: DataFrame, rules: Rulebook, stages: Sequence[Stage], columns: Sequence[str]
 ) -> DataFrame:
@@ -50,11 +58,8 @@ def run_stages(
     ``usage`` must lie within the rulebook's months.
     """
     check_order(stages, usage.columns)
-    rules.prepare("months", *{name for stage in stages for name in stage.uses})
-    lines = usage
-    if any(stage.look_up for stage in stages):
-        lookups = partial(look_up, rules=rules, stages=stages)
-        lines = once_per_value(lines, ALLOCATION_COLUMNS, lookups, rules.months.line_count)
+    prepare = partial(rules.prepare, *{name for stage in stages for name in stage.uses})
+    lines, _ = run_together(rules.spark, partial(_with_lookups, usage, rules, stages), prepare)
 
     # Stages that spend budgets may store their input, which hides unused columns from Catalyst.
     declared = set(usage.columns)

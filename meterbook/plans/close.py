@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.audits.gate import as_findings, gate_findings, require_none
+from meterbook.audits.ledgers import second_month_changes
+from meterbook.audits.usage import ownership_gaps
 from meterbook.billing.credits import credit_by_account
-from meterbook.billing.exclusions import list_timed_exclusions, project_calendar
+from meterbook.billing.exclusions import project_calendar, timed_only
 from meterbook.billing.ledgers import Ledgers, debit_entries
 from meterbook.errors import UnfinishedCloseError
 from meterbook.functions.months import Months, add_months, last_month
@@ -116,6 +118,18 @@ class MonthClose:
             found.append(as_findings(missing, "missing_service", "service"))
         return replace_months(reduce(DataFrame.unionByName, found), self.out / "findings", months)
 
+    def record_notices(self) -> None:
+        """Write what staff should know about the month, though it never stops a close."""
+        months, ledger = self.rules.months, self.tables.account_ledger
+        timed = timed_only(project_calendar(self.tables.project_exclusions, months))
+        overwritten = second_month_changes(credit_by_account(self.billed), ledger)
+        notices = [
+            as_findings(timed, "timed_exclusion", "project"),
+            as_findings(ownership_gaps(self.billed), "ownership_gap", "project"),
+            as_findings(overwritten, "overwritten_credit_use", "account"),
+        ]
+        replace_months(reduce(DataFrame.unionByName, notices), self.out / "notices", months)
+
     def write_account_ledger(self) -> None:
         credit_use = credit_by_account(self.billed)
         self.ledgers.update_accounts(self.tables.account_ledger, credit_use, self.month)
@@ -139,11 +153,10 @@ class MonthClose:
         self.write_account_ledger()
         self.write_debit_ledger()
         lines, months = self.billed.drop(*_WORKING_COLUMNS), self.rules.months
-        calendar = project_calendar(self.tables.project_exclusions, months)
         written, *_ = run_together(
             self.out.spark,
             lambda: replace_months(lines, self.out / "billed", months, sort_by=["line_id"]),
             lambda: publish(self.billed, self.rules, self.out),
-            lambda: list_timed_exclusions(calendar, self.out, months),
+            self.record_notices,
         )
         return written

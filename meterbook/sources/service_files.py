@@ -40,8 +40,12 @@ _LAYOUT = f"""struct(
         name -> struct(name AS name, int(array_position(header, name)) - 1 AS position)
     ) AS others) AS layout"""
 
-# A line's id rises by file and line within its month, so the lines themselves need no sorting.
-_WITH_LINE_ID = ("shiftleft(file_no, 36) + line_no AS line_id", "* EXCEPT (file_no)")
+# Each file has a range of line ids to itself, so the lines need no sorting to be put in order.
+_IDS_PER_FILE = 10**10
+_WITH_LINE_ID = (
+    "first_id + IF(line_no < id_count, line_no, raise_error(file_path || ' is too long')) line_id",
+    "* EXCEPT (first_id, id_count)",
+)
 
 
 def upload_folder(month: str) -> str:
@@ -114,7 +118,7 @@ def upload_lines(checked: DataFrame) -> DataFrame:
 
 
 def number_files(files: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Each ``file_path`` with its ``file_no``: its place in its month, by service and then path."""
+    """Each ``file_path`` with its range of line ids, which rise by service and path in a month."""
     service_rank = F.array_position(F.lit(list(policy.services)), F.col("service"))
     ordered = (
         files.select("invoice_month", "service", "file_path")
@@ -122,8 +126,11 @@ def number_files(files: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
         .orderBy(service_rank, "file_path")
         .selectExpr("*", "monotonically_increasing_id() AS place")
     )
-    numbered = over_groups(ordered, ["invoice_month"], ["place"], {"file_no": "1"})
-    return numbered.select("file_path", "file_no")
+    return (
+        over_groups(ordered, ["invoice_month"], ["place"], {"file_no": "1"}, {"files": "count(*)"})
+        .selectExpr("*", f"least({_IDS_PER_FILE}, {2**63 - 1} div (files + 1)) AS id_count")
+        .selectExpr("file_path", "file_no * id_count AS first_id", "id_count")
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.money import totals
 from meterbook.functions.months import Months, is_late
+from meterbook.operators.joins import absent_from
 from meterbook.policy import DEFAULT_POLICY, Policy
 from meterbook.schemas import CONTENT_COLUMNS, TABLES
 from meterbook.session import run_together
@@ -46,10 +47,12 @@ class FileIngest(StreamJob):
         return identify_uploads(rows, self.policy).where("service IS NOT NULL")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        months = Months.of(batch)
-        arrivals = batch.select("file_path", "uploaded_at", "upload_id")
+        # A batch is read whole for every use, file texts and all, so set the rest aside once.
+        arrivals = materialize(batch.drop("csv_text"))
+        months = Months.of(arrivals)
         newest = materialize(newest_uploads(with_stored(arrivals, self.table, months)))
-        current = batch.join(newest.select("upload_id"), "upload_id", "left_semi")
+        renewed = newest.join(arrivals, "upload_id", "left_semi")
+        current = batch.join(renewed, "upload_id", "left_semi")
         delivery = Delivery.of_uploads(current, self.policy, numbered=False)
 
         def replace_paths(table: VersionedTable, rows: DataFrame) -> None:
@@ -57,7 +60,7 @@ class FileIngest(StreamJob):
                 return
             if table.exists():
                 stored = table.read(months.names)
-                rows = rows.unionByName(stored.join(current, "file_path", "left_anti"))
+                rows = rows.unionByName(absent_from(stored, renewed, "file_path"))
             table.replace(rows, batch_id, months.names)
 
         run_together(

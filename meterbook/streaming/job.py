@@ -53,11 +53,14 @@ class StreamJob(ABC):
         self.folder = folder
         self.table = VersionedTable(folder / "table", self.by_month)
 
-    def start(self, feed: Location, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, feed: Location, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
         """Follow the files in and below ``feed``, resuming from the checkpoint if there is one.
 
         With an interval such as ``"5 minutes"`` the job keeps running. Without one it takes in what
-        has arrived and stops.
+        has arrived and stops. ``partitions`` replaces the session's number of shuffle partitions,
+        which a job with streaming state keeps from its first start on.
         """
         reader = self.spark.readStream.schema(ddl(TABLES[self.source]))
         rows = reader.option("recursiveFileLookup", "true").parquet(feed.path)
@@ -68,7 +71,8 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._take_batch)
         )
-        with session_settings(self.spark, self.settings):
+        sizing = {"spark.sql.shuffle.partitions": partitions} if partitions else {}
+        with session_settings(self.spark, {**self.settings, **sizing}):
             return writer.start()
 
     def prepare(self, rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
+from meterbook.operators.crowding import group_limit
 from meterbook.session import run_together
 from meterbook.storage.locations import Location, time_stamp
 from meterbook.streaming.job import StreamJob
@@ -31,6 +32,16 @@ def _cut_by_arrival(rows: DataFrame, arrival: str, batches: int, target: Locatio
     run_together(spark, *(partial(write, index, *span) for index, span in enumerate(spans)))
 
 
+def _fewer_partitions(history: DataFrame) -> int | None:
+    """How many shuffle partitions a short history needs, if that is fewer than the session has.
+
+    Adaptive execution cannot merge the partitions of streaming state, and each costs its own files.
+    """
+    spark = history.sparkSession
+    needed = max(spark.sparkContext.defaultParallelism, history.count() // group_limit(spark))
+    return needed if needed < int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def replay(history: DataFrame, job: StreamJob, batches: int = BATCHES) -> DataFrame:
     """Feed ``history`` to ``job`` in order of arrival, and return the job's result.
 
@@ -44,10 +55,11 @@ def replay(history: DataFrame, job: StreamJob, batches: int = BATCHES) -> DataFr
         _cut_by_arrival(history.select(*columns), job.arrival, batches, draft)
         draft.move_to(waiting)
 
+    partitions = _fewer_partitions(history)
     pending = waiting.names()
     for name in pending:
         (waiting / name).move_to(feed / name)
-        job.start(feed).awaitTermination()
+        job.start(feed, partitions=partitions).awaitTermination()
     if not pending:
-        job.start(feed).awaitTermination()
+        job.start(feed, partitions=partitions).awaitTermination()
     return job.result()

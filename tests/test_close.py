@@ -26,6 +26,8 @@ def test_a_broken_off_close_ends_with_the_ledgers_of_an_unbroken_one(spark, unti
     assert (ledgers.accounts.latest_version(), ledgers.debits.latest_version()) == (3, 2)
     for month in ("2026-01", "2026-02"):
         assert set((out / "reports" / month).names()) == {"archive", *(r.name for r in REPORTS)}
+    notices = spark.read.parquet((out / "notices").path)
+    assert set(listed(notices, "finding")) >= {"ownership_gap", "timed_exclusion"}
 
     def newest_copy(ledger):
         return spark.read.parquet(str(max((Path(ledgers.archive.path) / ledger).iterdir())))
