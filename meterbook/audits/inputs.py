@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterbook.billing.prepay import dated_memberships
 from meterbook.functions.months import Months, calendar_month, months_since
+from meterbook.operators.crowding import spread
 from meterbook.operators.joins import absent_from, lookup_join
 from meterbook.sources.tables import Tables
 
@@ -174,7 +175,7 @@ def overlapping_memberships(projects: DataFrame) -> DataFrame:
     periods = _merged_periods(projects).selectExpr(
         "base_project", "struct(start_month, group_name, end_month) AS period"
     )
-    covering = periods.select(
+    covering = spread(periods, "base_project", "period").select(
         "base_project",
         F.expr("period AS earlier"),
         starts.each("month BETWEEN period.start_month AND period.end_month"),

@@ -126,18 +126,24 @@ def payers(projects: DataFrame, known_groups: DataFrame, months: Months) -> Data
 
     Where several groups claim a project in a month, the one listed last among the contacts pays.
     """
-    strongest = """array_max(transform(_claims, (one, n) ->
-        IF(array_contains(one.claimed, month), struct(one.position, n AS place), NULL))).place"""
-    turns = f"""map_from_entries(transform(
-        array_distinct(flatten(_claims.claimed)), month -> struct(month, {strongest})))"""
+    strongest = """array_max(transform(claims, (one, index) ->
+        IF(array_contains(one.claimed, month), struct(one.position, index AS at), NULL))).at"""
+    turns = "transform(winners, winner -> int(array_position(paying, winner)) - 1)"
     return (
         _claims(projects, known_groups, months)
         # Of the groups that claim the very same months only one can pay, which bounds the list.
         .groupBy("base_project", "claimed")
         .agg(F.expr("max_by(struct(position, claimed, payer), position) AS claim"))
         .groupBy("base_project")
-        .agg(F.expr("collect_list(claim) AS _claims"))
-        .selectExpr("base_project", "_claims.payer AS _payers", f"{turns} AS _turns")
+        .agg(F.expr("collect_list(claim) AS claims"))
+        .selectExpr("*", "array_distinct(flatten(claims.claimed)) AS covered")
+        .selectExpr("*", f"transform(covered, month -> {strongest}) AS winners")
+        .selectExpr("*", "array_distinct(winners) AS paying")
+        .selectExpr(
+            "base_project",
+            "transform(paying, winner -> claims[winner].payer) AS _payers",
+            f"map_from_arrays(covered, {turns}) AS _turns",
+        )
     )
 
 

@@ -30,6 +30,19 @@ def fits_one_task(spark: SparkSession, most_rows: int | None) -> bool:
     return most_rows is not None and most_rows <= group_limit(spark)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal ``rows`` out over all shuffle partitions, ahead of a step that multiplies them.
+
+    Adaptive execution would go by their present size and merge them into too few tasks.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def broadcast_if_few(table: DataFrame, at_most: int | None = None) -> DataFrame:
     """Mark a narrow table for broadcast if a known bound on its rows, or else a count, is small."""
     if at_most is None or at_most > BROADCAST_ROWS:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.operators.crowding import group_limit
+from meterbook.operators.crowding import group_limit, shuffle_partitions
 from meterbook.storage.scratch import materialize
 
 # How many of the most frequent keys are salted. Adaptive execution splits any others that need it.
@@ -98,7 +98,7 @@ def _join_by_value(lines: DataFrame, table: DataFrame, frequent: Sequence[int])
     # The hash leads the key so that sorting rarely has to compare the values themselves.
     key = ["_value_hash", "_value"]
     if frequent:
-        partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(lines.sparkSession)
         salts = F.when(F.col("_value_hash").isin(*frequent), SALTS_PER_PARTITION * partitions)
         salts = salts.otherwise(1)
         lines = lines.withColumn("_salt", F.pmod(F.hash("line_id"), salts))

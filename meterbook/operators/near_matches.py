@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from meterbook.operators.crowding import spread
+
 
 def _variants(names: DataFrame, name: str) -> DataFrame:
     """Each name's hash, and the hashes of the name with any one character left out."""
@@ -9,7 +11,9 @@ def _variants(names: DataFrame, name: str) -> DataFrame:
     # Leaving out any character of a run such as "aaa" gives the same text; the last one will do.
     ends_run = f"substr({name}, place + 1, 1) <> substr({name}, place + 2, 1)"
     return (
-        names.selectExpr(name, f"explode(sequence(0, length({name}))) AS place")
+        spread(names, name)
+        .distinct()
+        .selectExpr(name, f"explode(sequence(0, length({name}))) AS place")
         .where(f"{ends_run} OR place = length({name})")
         .selectExpr(name, f"xxhash64({shortened}) AS variant")
     )
@@ -23,9 +27,9 @@ def within_one_edit(left: DataFrame, right: DataFrame) -> DataFrame:
     """
     (first,), (second,) = left.columns, right.columns
     return (
-        _variants(left.distinct(), first)
+        _variants(left, first)
         # Spark would judge a broadcast by the size of the names, not of their many variants.
-        .join(_variants(right.distinct(), second).hint("merge"), "variant")
+        .join(_variants(right, second).hint("merge"), "variant")
         .selectExpr(first, second, f"levenshtein({first}, {second}) AS distance")
         .where("distance <= 1")
         .distinct()

@@ -40,7 +40,10 @@ def _parse(records: DataFrame) -> DataFrame:
 
 
 def unusable_records(records: DataFrame) -> DataFrame:
-    """The records that ``flatten_registry`` skips, each with the first reason that applies."""
+    """The records that ``flatten_registry`` skips, each with the first reason that applies.
+
+    A record is "unreadable" if it, or its project, resource or attributes, is not a JSON object.
+    """
     return _parse(records).where("reason IS NOT NULL").select("record_no", "reason", "record_json")
 
 

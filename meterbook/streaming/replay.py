@@ -5,7 +5,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from meterbook.operators.crowding import group_limit
+from meterbook.operators.crowding import group_limit, shuffle_partitions
 from meterbook.session import run_together
 from meterbook.storage.locations import Location, time_stamp
 from meterbook.streaming.job import StreamJob
@@ -39,7 +39,7 @@ def _fewer_partitions(history: DataFrame) -> int | None:
     """
     spark = history.sparkSession
     needed = max(spark.sparkContext.defaultParallelism, history.count() // group_limit(spark))
-    return needed if needed < int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+    return needed if needed < shuffle_partitions(spark) else None
 
 
 def replay(history: DataFrame, job: StreamJob, batches: int = BATCHES) -> DataFrame:

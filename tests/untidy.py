@@ -47,6 +47,7 @@ INSERT INTO prepay_entries
 INSERT INTO prepay_projects
     SELECT 'Shared Research Pool', base_project, '2024-6', '9999-12'
     FROM prepay_projects WHERE hash(base_project) % 10 = 0;
+INSERT INTO registry_records VALUES (-1, '{"project": "just a name"}'), (-2, '[]'), (-3, '{}');
 INSERT INTO institutions VALUES
     (1001, '', ['qmu.example', NULL], '2020-01', true, NULL, [NULL, 'note']),
     (1002, 'Testing <&> Co', ['test'], '2024-7', NULL, true, NULL);
