@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterbook.operators.joins import once_per_value
 from meterbook.plans.rulebook import Rulebook
@@ -80,7 +81,11 @@ def bill(usage: DataFrame, rules: Rulebook, also: Sequence[str] = ()) -> DataFra
     """Bill every line, each month on its own against the rulebook's ledgers.
 
     Returns all columns of ``usage``, the ``RESULT_COLUMNS``, and any others of the stages' columns
-    that are named in ``also``.
+    that are named in ``also``. A line outside the rulebook's months fails the job, because it would
+    otherwise be billed as if there were no rates or exclusions.
     """
     usage = conform(usage, LINE_COLUMNS, "usage")
+    refusal = F.expr("raise_error('the rulebook was not made for month ' || invoice_month)")
+    month = F.when(rules.months.contain(), F.col("invoice_month")).otherwise(refusal)
+    usage = usage.withColumn("invoice_month", month)
     return run_stages(usage, rules, BILLED, [*usage.columns, *RESULT_COLUMNS, *also])

@@ -82,36 +82,45 @@ class Rulebook:
 
     @_worked_out_once
     def months(self) -> Months:
+        """The months that dated rules are worked out for."""
         return Months.of(self.tables.usage_lines)
 
     @_worked_out_once
     def registry(self) -> DataFrame:
+        """The current record of every allocation."""
         return flatten_registry(self.tables.registry_records, self.policy)
 
     @_worked_out_once
     def aliases(self) -> DataFrame:
+        """The canonical name of every alias."""
         return resolve_aliases(self.tables.account_aliases)
 
     @_worked_out_once
     def directory(self) -> Directory:
+        """The institutions."""
         return Directory(self.tables.institutions)
 
     @_worked_out_once
     def rates(self) -> RateCard:
+        """The settings of each month."""
         return RateCard(self.tables.billing_rates, self.months, self.policy)
 
     @_worked_out_once
     def groups(self) -> DataFrame:
+        """The prepay groups, with contact and institution."""
         return prepay.with_institution(prepay.groups(self.tables.prepay_contacts), self.directory)
 
     @_worked_out_once
     def funded_groups(self) -> DataFrame:
+        """The prepay groups, with their budgets as well."""
         return prepay.with_budgets(self.groups, self.tables.prepay_entries, self.months)
 
     @_worked_out_once
     def payers(self) -> DataFrame:
+        """The groups that pay for each base project."""
         return prepay.payers(self.tables.prepay_projects, self.groups, self.months)
 
     @_worked_out_once
     def funded_payers(self) -> DataFrame:
+        """The groups that pay for each base project, with their budgets."""
         return prepay.payers(self.tables.prepay_projects, self.funded_groups, self.months)

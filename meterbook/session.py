@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One billing plan generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Spark describes the whole plan anew after each of its many stages.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression makes building plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -205,7 +205,7 @@ class Delivery:
             .drop("line_no", "raw_line")
         )
         accepted = files.where("status = 'accepted'").join(number_files(files), "file_path")
-        layouts = accepted.selectExpr("file_path", "file_no", "invoice_month", "service", _LAYOUT)
+        layouts = accepted.selectExpr("* EXCEPT (header, missing_columns, status)", _LAYOUT)
         body = text.where("line_no > 1 AND raw_line <> ''").join(layouts, "file_path")
         return cls(files.drop("header"), _store(parse_lines(body.selectExpr(*_WITH_LINE_ID))))
 

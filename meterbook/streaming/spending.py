@@ -168,6 +168,23 @@ class SpendAlerts(StreamJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         months = Months.of(batch)
+        progress = materialize(self._progress(batch, months))
+        if not has_batch(self.alerts, batch_id):
+            raised = (
+                progress.selectExpr(*_ACCOUNT_MONTH, "earlier_peak", "inline(reached)")
+                .where("line IS NOT NULL AND (earlier_peak >= threshold) IS NOT TRUE")
+                .selectExpr(*_ACCOUNT_MONTH, "threshold", "line.*")
+                .select(*_ACCOUNT_MONTH, "threshold", "line_id", "delivered_at", "running_cost")
+            )
+            self.alerts.append(raised, batch_id)
+        self.table.replace(progress.select(*_ACCOUNT_MONTH, "cost", "peak"), batch_id, months.names)
+
+    def result(self) -> DataFrame:
+        """The alerts raised so far."""
+        return self.alerts.read()
+
+    def _progress(self, batch: DataFrame, months: Months) -> DataFrame:
+        """Each account's month after ``batch``, with the first line to reach each threshold."""
         lines = batch.where("account IS NOT NULL").withColumns(
             {"moment": F.unix_micros("delivered_at"), "peak": money("NULL")}
         )
@@ -189,24 +206,9 @@ class SpendAlerts(StreamJob):
                     FILTER (WHERE running_cost >= {threshold:f}) AS line)"""
             for threshold in self.thresholds
         )
-        progress = materialize(
-            running.groupBy(*_ACCOUNT_MONTH).agg(
-                *totals("cost"),
-                F.expr("max(peak) AS earlier_peak"),
-                F.expr("max(greatest(peak, running_cost)) AS peak"),
-                F.expr(f"array({first_to_reach}) AS reached"),
-            )
+        return running.groupBy(*_ACCOUNT_MONTH).agg(
+            *totals("cost"),
+            F.expr("max(peak) AS earlier_peak"),
+            F.expr("max(greatest(peak, running_cost)) AS peak"),
+            F.expr(f"array({first_to_reach}) AS reached"),
         )
-        if not has_batch(self.alerts, batch_id):
-            raised = (
-                progress.selectExpr(*_ACCOUNT_MONTH, "earlier_peak", "inline(reached)")
-                .where("line IS NOT NULL AND (earlier_peak >= threshold) IS NOT TRUE")
-                .selectExpr(*_ACCOUNT_MONTH, "threshold", "line.*")
-                .select(*_ACCOUNT_MONTH, "threshold", "line_id", "delivered_at", "running_cost")
-            )
-            self.alerts.append(raised, batch_id)
-        self.table.replace(progress.select(*_ACCOUNT_MONTH, "cost", "peak"), batch_id, months.names)
-
-    def result(self) -> DataFrame:
-        """The alerts raised so far."""
-        return self.alerts.read()

@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from meterbook.cli import named_queries
 from meterbook.operators.crowding import GROUP_LIMIT_SETTING
 from meterbook.session import session_settings, start_session
 from meterbook.storage.locations import Location
@@ -37,6 +39,25 @@ def untidy_dir(sample_root, tmp_path_factory) -> str:
     return write_untidy_copy(sample_root / "sf0.01", tmp_path_factory.mktemp("untidy"))
 
 
+@pytest.fixture(scope="session", autouse=True)
+def query_results(request, spark):
+    """Futures for the results, on the untidy tables, of each ``query_name`` that a test takes.
+
+    At this size one query cannot fill the cores, so they run beside the other tests, in a session
+    of their own whose settings those tests do not touch.
+    """
+    tests = [item for item in request.session.items if "query_name" in item.fixturenames]
+    data_dir = request.getfixturevalue("untidy_dir") if tests else None
+    session, queries, pool = spark.newSession(), named_queries(), ThreadPoolExecutor(2)
+
+    def run(name):
+        return queries[name](session, data_dir).toArrow()
+
+    names = [test.callspec.params["query_name"] for test in tests]
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def out(spark, tmp_path) -> Location:
     return Location(spark, tmp_path / "out")

@@ -244,6 +244,11 @@ class TestOneMonth:
     def test_other_columns_are_kept(self, billed):
         assert set(listed(billed, "`Ticket No.`")) == {"kept"}
 
+    def test_lines_of_other_months_are_refused(self, rules):
+        august = rules.tables.usage_lines.replace("2024-07", "2024-08")
+        with pytest.raises(Exception, match="not made for month 2024-08"):
+            bill(august, rules).collect()
+
     def test_the_account_ledger_keeps_its_order_and_takes_a_month_only_once(self, rules, billed):
         expected = [
             ("second", "2024-6", 1000, 500, 500),

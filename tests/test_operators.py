@@ -32,7 +32,7 @@ def spend_by_hand(dues, budget):
 def random_ids(rng, count):
     """Unique ids, some packed closely and some far apart."""
     dense = rng.sample(range(-count, count), count // 2)
-    return sorted({*dense, *rng.sample(range(2**16), count // 2)})
+    return sorted({*dense, *rng.sample(range(2**12), count // 2)})
 
 
 @pytest.mark.parametrize(

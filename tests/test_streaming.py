@@ -147,6 +147,22 @@ def test_an_alert_is_raised_once_even_if_refunds_undo_it(out, any_group_size):
     ]
 
 
+def test_a_running_job_picks_up_files_as_they_come(out):
+    job, feed = spending.SpendAlerts(out), out / "feed"
+    feed.make_folder()
+    query = job.start(feed, every="100 milliseconds")
+    try:
+        for number, expected in enumerate([[], [500], [500, 1000]]):
+            draft = out / f"{number}.parquet"
+            pq.write_table(input_table("usage_lines", [line(number, 400, number)]), draft.path)
+            draft.move_to(feed / f"{number}.parquet")
+            while job.table.label() != number:
+                query.processAllAvailable()
+            assert listed(job.result(), "threshold") == expected
+    finally:
+        query.stop()
+
+
 def test_a_replay_runs_in_batches_and_only_once(spark, out):
     history = spark.createDataFrame(input_table("usage_lines", [line(n, n, n) for n in range(20)]))
     for _ in range(2):
