@@ -1,34 +1,31 @@
 """Connected components of a graph given as a table of edges."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.operators.crowding import group_limit
+from meterbook.operators.joins import lookup_join
 from meterbook.storage.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every ``node`` of the text columns ``a`` and ``b`` with a member of its ``component``.
+    """Label every ``node`` of the columns ``a`` and ``b`` with a member of its ``component``.
 
-    In each pass every node merges into whichever of itself and its neighbours has the lowest hash,
-    which shrinks the graph by a constant factor even along long chains. Choosing it is a plain
-    aggregate, so a node with very many neighbours costs no more than any other. When the edges
-    that remain are few enough for one task, that task finishes them off.
+    In each pass every node merges into the node of lowest hash within two steps of it, which
+    shrinks the graph by a constant factor even along long chains, until no edge is left. Choosing
+    it is a plain aggregate, so a node with very many neighbours costs no more than any other.
 
     This is local contraction, from Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale
     via Local Contractions" (2018).
     """
-    limit = group_limit(edges.sparkSession)
-    merges = []
-    while True:
-        merged = materialize(_lowest_neighbours(edges, seed=len(merges)))
-        merges.append(merged)
-        edges = materialize(_contract(edges, merged))
-        if edges.count() <= limit:
-            break
-
-    labels = _label_in_one_task(edges)
+    edges, merges = materialize(edges.select("a", "b")), []
+    while (remaining := edges.count()) or not merges:
+        # The graph soon gets small, and should then not be scattered over many tiny files.
+        files = remaining // group_limit(edges.sparkSession) + 1
+        merges.append(materialize(_lowest_nearby(edges, seed=len(merges)).coalesce(files)))
+        edges = materialize(_contract(edges, merges[-1]).coalesce(files))
+
+    labels = merges.pop()
     for merged in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS final")
         labels = merged.join(later, "component", "left").selectExpr(
@@ -37,13 +34,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower = f"least(struct(xxhash64({seed}, a), a AS name), struct(xxhash64({seed}, b), b AS name))"
-    return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS lower")
-        .groupBy("node")
-        .agg(F.expr("min(lower).name AS component"))
-    )
+def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    def lowest(offers: DataFrame, offered: str) -> DataFrame:
+        offers = offers.selectExpr("explode(array(a, b)) AS node", f"{offered} AS offer")
+        return offers.groupBy("node").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer))"))
+
+    adjacent = lowest(edges, f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)")
+    ends = edges.selectExpr("a", "b", "explode(array(a, b)) AS via")
+    second_step = lookup_join(ends, adjacent.toDF("via", "beyond"), ["via"], "inner")
+    return lowest(second_step, "beyond").toDF("node", "component")
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
@@ -54,22 +53,3 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
         .selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
         .distinct()
     )
-
-
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    def union_find(batches):
-        parent = {}
-
-        def root(node):
-            while (above := parent.setdefault(node, node)) != node:
-                parent[node] = parent[above]
-                node = above
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        if parent:
-            yield pa.record_batch({"node": list(parent), "component": list(map(root, parent))})
-
-    return edges.coalesce(1).mapInArrow(union_find, "node string, component string")

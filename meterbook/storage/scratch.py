@@ -4,7 +4,6 @@ They cut lineage, survive the loss of executors, and give the optimizer true siz
 joins by. Each lives in a folder made here, and only those folders are ever removed.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -35,14 +34,15 @@ _made_in_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("scratch",
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder, or where none is set the working folder of Spark's file system."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    fallback = Location(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+    if fallback.uri.startswith("file:") and context.master.partition("[")[0] != "local":
         raise BillingError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="meterbook-"))
-    return context.getCheckpointDir()
+    return fallback.path
 
 
 def scratch_folder(spark: SparkSession) -> Location:
