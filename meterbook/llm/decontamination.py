@@ -136,7 +136,8 @@ class SuffixAutomaton:
         target = self.moves[state][word]
         if self.longest[target] == self.longest[state] + 1:
             return target
-        split = self._add_state(dict(self.moves[target]), self.link[target], self.longest[state] + 1)
+        moves = dict(self.moves[target])
+        split = self._add_state(moves, self.link[target], self.longest[state] + 1)
         self.link[target] = split
         while state >= 0 and self.moves[state].get(word) == target:
             self.moves[state][word] = split

@@ -1,36 +1,24 @@
-"""Near-duplicate embeddings, by sorting on random projections (Charikar, 2002).
-
-In each pass the signs of 64 random projections make a key. Vectors are sorted by label and key,
-which brings similar ones together, and each is compared with a window of those that follow. The
-pairs that pass the exact test are united over all passes.
+"""Groups of near-duplicate embeddings, from the links that sorted projection passes find.
 
 A window cannot show all the partners of a vector that has more than it holds. Links among such
 *dense* vectors are therefore counted again, exactly and without being listed.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.frames import stored
+from meterbook.llm.projection_passes import unit_vectors, windowed_links
 from meterbook.operators.components import connected_components
 from meterbook.operators.joins import lookup_join
 
-KEY_BITS = 64
-# Passes that share a sort. Its shuffle, of so many copies of the vectors, is freed before the next.
-PASSES_PER_SORT = 4
-ROWS_PER_TASK = 50_000
-# How many vectors are multiplied at a time in a window, and on each side when counting.
-WINDOW_BLOCK, COUNT_BLOCK = 128, 1_024
+# About how many vectors make one side of a comparison of block against block.
+COUNT_BLOCK = 1_024
 
-_ORDER = ["size", "pass_no", "label", "key", "node"]
 _USABLE = """label IS NOT NULL AND exists(vector, x -> x <> 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('infinity'))"""
 
@@ -63,7 +51,7 @@ def embedding_groups(
     )
     nodes = rows.where(_USABLE).groupBy("label", "vector")
     nodes = stored(nodes.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    links = stored(_windowed_links(nodes, min_cosine, window, recall, seed))
+    links = stored(windowed_links(nodes, min_cosine, window, recall, seed))
     components = connected_components(links)
     names = components.groupBy("component").agg(F.min("node").alias("smallest"))
     named = lookup_join(components, names, ["component"])
@@ -80,111 +68,6 @@ def embedding_groups(
     )
 
 
-def passes_needed(vectors: int, min_cosine: float, window: int, recall: float) -> int:
-    """How many passes find a pair at the threshold among so many vectors with the chance ``recall``.
-
-    A pair meets if it agrees on the leading bits that narrow the vectors down to a window. One
-    more bit allows for projections that do not halve them evenly.
-    """
-    agree = 1 - math.acos(min_cosine) / math.pi
-    meet = min(agree ** (math.log2(max(vectors / window, 1)) + 1), recall)
-    return math.ceil(math.log1p(-recall) / math.log1p(-meet))
-
-
-def _windowed_links(
-    nodes: DataFrame, min_cosine: float, window: int, recall: float, seed: int
-) -> DataFrame:
-    sizes = nodes.groupBy("label").count().selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)")
-    total, largest = sizes.first()
-    passes, found = range(passes_needed(largest, min_cosine, window, recall)), []
-    for first in passes[::PASSES_PER_SORT]:
-        seeds = [(seed, number) for number in passes[first : first + PASSES_PER_SORT]]
-        found.append(_sort_and_compare(nodes, total, seeds, min_cosine, window))
-    return reduce(DataFrame.union, found).distinct()
-
-
-def _sort_and_compare(
-    nodes: DataFrame, total: int, seeds: list[tuple], min_cosine: float, window: int
-) -> DataFrame:
-    """The pairs (a, b) of one pass for each seed. A range sort divides even a label of copies."""
-    keys = F.arrow_udf(lambda vectors: _sort_keys(vectors, seeds), "array<long>")("vector")
-    keyed = nodes.select("*", F.size("vector").alias("size"), F.posexplode(keys).alias("pass_no", "key"))
-    keyed = keyed.selectExpr(*_ORDER, "vector", "bigint(NULL) AS partner", "int(NULL) AS seam")
-    compared = stored(
-        keyed.repartitionByRange(total * len(seeds) // ROWS_PER_TASK + 1, *_ORDER)
-        .sortWithinPartitions(*_ORDER)
-        .mapInArrow(lambda batches: _compare_range(batches, min_cosine, window), _nullable(keyed))
-    )
-
-    def across_seam(rows: pa.Table) -> pa.Table:
-        return _close_pairs(rows.sort_by([(key, "ascending") for key in _ORDER]), min_cosine, window)
-
-    seams = compared.where("seam IS NOT NULL").groupBy("seam")
-    across = seams.applyInArrow(across_seam, "node long, partner long")
-    return compared.where("seam IS NULL").select("node", "partner").union(across).toDF("a", "b")
-
-
-def _nullable(rows: DataFrame) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-
-
-def _equal_lengths(vectors: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    """Each stretch of vectors of one length: where it starts, and its unit vectors in doubles."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    starts = np.flatnonzero(np.diff(lengths, prepend=-1))
-    for start, end in zip(starts, [*starts[1:], len(lengths)]):
-        values = pc.list_flatten(vectors[start:end]).to_numpy().astype(float).reshape(end - start, -1)
-        values /= np.abs(values).max(axis=1, keepdims=True)
-        yield start, values / np.linalg.norm(values, axis=1, keepdims=True)
-
-
-def _sort_keys(vectors: pa.Array, seeds: list[tuple]) -> pa.Array:
-    keys = np.zeros((len(vectors), len(seeds)), np.int64)
-    for start, units in _equal_lengths(vectors):
-        for column, seed in enumerate(seeds):
-            planes = np.random.default_rng(seed).normal(size=(units.shape[1], KEY_BITS))
-            signs = np.packbits(units @ planes > 0, axis=1)
-            keys[start : start + len(units), column] = signs.view(">i8").ravel()
-    return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, len(seeds)), keys.ravel())
-
-
-def _close_pairs(rows: pa.Table, min_cosine: float, window: int) -> pa.Table:
-    """The linked (node, partner) among sorted rows that are at most ``window`` apart."""
-    labels = rows["label"].combine_chunks().dictionary_encode().indices.to_numpy()
-    passes, found = rows["pass_no"].to_numpy(), [np.zeros((0, 2), int)]
-    for start, units in _equal_lengths(rows["vector"]):
-        for first in range(0, len(units), WINDOW_BLOCK):
-            ahead = units[first : first + WINDOW_BLOCK + window]
-            found.append(start + first + np.argwhere(ahead[:WINDOW_BLOCK] @ ahead.T >= min_cosine))
-    one, other = np.concatenate(found).T
-    near = (one < other) & (other <= one + window)
-    near &= (labels[one] == labels[other]) & (passes[one] == passes[other])
-    ends = np.sort(rows["node"].to_numpy()[[one[near], other[near]]], axis=0)
-    return pa.table({"node": ends[0], "partner": ends[1]})
-
-
-def _compare_range(batches: Iterable, min_cosine: float, window: int) -> Iterator[pa.RecordBatch]:
-    """The pairs within one range, then its first and last rows, to meet the ranges beside it."""
-    head = tail = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        head = pa.concat_tables([rows] if head is None else [head, rows])[:window]
-        rows = pa.concat_tables([rows] if tail is None else [tail, rows])
-        tail = rows[max(len(rows) - window, 0) :]
-        pairs = _close_pairs(rows, min_cosine, window)
-        yield from _like(rows, pairs).to_batches()
-    if head is not None:
-        for seam, edge in enumerate((head, tail), start=TaskContext.get().partitionId()):
-            marked = edge.drop("seam").append_column("seam", pa.array([seam] * len(edge), pa.int32()))
-            yield from _like(edge, marked).to_batches()
-
-
-def _like(model: pa.Table, rows: pa.Table) -> pa.Table:
-    """``rows`` with the columns of ``model``, null where it lacks them."""
-    blank = {field.name: pa.nulls(len(rows), field.type) for field in model.schema}
-    return pa.table(blank | dict(zip(rows.column_names, rows.columns)))
-
-
 def _count_partners(
     nodes: DataFrame, links: DataFrame, components: DataFrame, min_cosine: float, window: int
 ) -> DataFrame:
@@ -193,9 +76,13 @@ def _count_partners(
     density = ends.groupBy("node").agg((F.count("*") >= window).alias("dense"))
     linked = stored(nodes.drop("label").join(density, "node").join(components, "node"))
     others = linked.selectExpr("node AS other", "copies", "dense")
-    listed = lookup_join(ends, others, ["other"], "inner").groupBy("node")
-    listed = listed.agg(F.expr("sum(copies) AS every"), F.expr("sum(if(dense, 0, copies)) AS sparse"))
-    partners = listed.join(linked, "node").selectExpr("node", "if(dense, sparse, every) AS partners")
+    listed = (
+        lookup_join(ends, others, ["other"], "inner")
+        .groupBy("node")
+        .agg(F.expr("sum(copies) AS found"), F.expr("sum(IF(dense, 0, copies)) AS sparse"))
+        .join(linked, "node")
+    )
+    partners = listed.selectExpr("node", "IF(dense, sparse, found) AS partners")
     if not (dense := linked.where("dense")).isEmpty():
         partners = partners.union(_dense_partners(dense, min_cosine))
     return partners.groupBy("node").agg(F.sum("partners").alias("partners"))
@@ -242,7 +129,7 @@ def _dense_partners(dense: DataFrame, min_cosine: float) -> DataFrame:
 
 def _count_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     """Count the links between the two blocks of a tile, or within it if both are the same."""
-    ((_, units),) = _equal_lengths(tile["vector"])
+    ((_, units),) = unit_vectors(tile["vector"])
     block, facing, copies = (tile[name].to_numpy() for name in ("block", "facing", "copies"))
     one, other = np.flatnonzero(block <= facing), np.flatnonzero(block >= facing)
     linked = (units[one] @ units[other].T >= min_cosine) & (one[:, None] != other)

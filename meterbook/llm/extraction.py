@@ -115,7 +115,7 @@ class _Element:
 
 def main_blocks(html: str) -> list[str]:
     """The text blocks of one page's article."""
-    elements, pieces = _parse(html.removeprefix("﻿"))
+    elements, pieces = _parse(html.removeprefix("\ufeff"))
     _drop_furniture(elements)
     paragraphs = _score_paragraphs(elements, pieces)
     chosen, kept = _best_with_siblings(elements), set()
@@ -140,7 +140,7 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[int, _Element, str]]]:
 
     for markup in _MARKUP.finditer(html):
         if text := html[position : markup.start()]:
-            text = unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+            text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
             pieces.append((paragraph, current, text))
             current.all_chars += len(text.strip())
         position = markup.end()

@@ -61,7 +61,7 @@ def bring_back(result: DataFrame, original: DataFrame, *added: str) -> DataFrame
 
 
 def fields_of(struct: Column) -> Column:
-    """The fields of a costly struct as columns. Later filters cannot make Spark compute it twice."""
+    """The fields of a costly struct as columns, in a way that no later filter computes twice."""
     return F.inline(F.array(struct))
 
 

@@ -86,9 +86,10 @@ def mix_sources(
         turn=[turn for own in slots for turn in range(len(own))],
         offset=[slot for own in slots for slot in own],
     )
+    own_draws = "IF(rank < draws, sequence(rank, draws - 1, size), NULL)"
     drawn = (
         ranked.join(demands, "lane")
-        .selectExpr("*", "explode_outer(if(rank < draws, sequence(rank, draws - 1, size), NULL)) draw")
+        .selectExpr("*", f"explode_outer({own_draws}) AS draw")
         .selectExpr("*", f"draw DIV {block_documents} AS block", "block % quota AS turn")
         .join(timetable, ["lane", "turn"], "left")
         .selectExpr(

@@ -2,7 +2,7 @@
 
 Emails, IP addresses, card numbers and phone numbers that pass their checks are the seeds. The words
 around every identifier-like string are its patterns, such as "call me at _". Patterns and strings
-form a graph, which is scored in turns: a pattern is as good as the strings that it is seen with, and
+form a graph, which is scored in turns: a pattern is as good as the strings it is seen with, and
 a string as good as its best pattern. Good patterns so vouch for identifiers that no rule describes,
 and those in turn for more patterns. The scheme follows Agichtein and Gravano's Snowball (2000).
 """
@@ -101,7 +101,7 @@ def find_personal_data(
     spans = F.expr(f"struct(sort_array(concat({ruled}, nvl(discovered, array()))) AS spans)")
     result = lookup_join(rows, learned, _DOCUMENT, match_nulls=True).select("*", fields_of(spans))
     redacted = replace_spans(
-        F.col("text"), F.col("spans"), lambda span, _: F.printf(F.lit("<%s>"), F.upper(span["kind"]))
+        F.col("text"), F.col("spans"), lambda span, _: F.format_string("<%S>", span["kind"])
     )
     result = result.withColumn("redacted_text", redacted)
     return bring_back(result, documents, "spans", "redacted_text")

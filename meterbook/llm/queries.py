@@ -28,7 +28,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats ten words of a benchmark item, or all of a shorter one."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents = read_table(spark, data_dir, "documents")
+    benchmark = read_table(spark, data_dir, "benchmark")
     return decontaminate(documents, benchmark, min_words=10, item_coverage=1.0).selectExpr(
         "doc_id",
         "n_words",

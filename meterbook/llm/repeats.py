@@ -5,8 +5,7 @@ earlier. In suffix order, the best earlier match is the nearest smaller position
 (Crochemore and Ilie, 2008). It only matters here whether the factor reaches a given length, so
 suffixes are cut to *windows* of that length, and the suffix array can be built in shards:
 
-1. A window's *anchor* is the lowest hash among its short substrings, so equal windows have equal
-   anchors. Neighbouring windows mostly share theirs, and travel together as a *run*.
+1. Neighbouring windows travel together in *runs*, and equal windows have runs of one *anchor*.
 2. Runs whose anchor occurs only once are new, and their bytes stay where they are.
 3. The others are cut out as *fragments*. Equal fragments are merged, the rest sharded by anchor,
    and each shard sorts its suffixes and finds the windows that have no previous factor.
@@ -14,7 +13,7 @@ suffixes are cut to *windows* of that length, and the suffix array can be built
 Hashes only route the work; every match is one of bytes.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.frames import batched, bring_back, fields_of, stored, tuck_away, utf8
+from meterbook.llm.window_runs import flattened, window_runs
 from meterbook.operators.crowding import spread
 from meterbook.operators.joins import lookup_join
 
-# How many windows a task hashes, and sorts, at a time.
-HASH_BLOCK, SORT_BLOCK = 2**16, 2**15
-# Text that repeats itself can keep one anchor for ever. Its runs are cut at this interval.
-RUN_CUT = 128
+# About how many bytes of fragments a task sorts the suffixes of at a time.
+SORT_BLOCK = 2**17
 
 _DOCUMENT = ["doc_id", "variant"]
 _PLACE = [*_DOCUMENT, "start"]
-_BYTE_HASHES = np.random.default_rng(0).integers(2**64, size=256, dtype=np.uint64)
-_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 def remove_repeats(
@@ -85,7 +81,7 @@ def remove_repeats(
 
 
 def longest_previous_factors(windows: np.ndarray) -> np.ndarray:
-    """For suffixes cut to rows of bytes: the longest prefix that each shares with an earlier one."""
+    """For suffixes cut to rows of bytes: the longest prefix each shares with an earlier one."""
     length = windows.shape[1]
     suffix_array = np.argsort(windows.view(f"S{length}").ravel())
     factors = np.zeros(len(windows), int)
@@ -110,7 +106,7 @@ def _previous_smaller(values: np.ndarray) -> np.ndarray:
 
 def _suspect_runs(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
     """Each document's ``runs`` whose anchor occurs more than once in the corpus."""
-    runs = _runs(texts.withColumn("start", F.lit(0)), min_bytes, anchor_bytes, carry=_DOCUMENT)
+    runs = window_runs(texts.withColumn("start", F.lit(0)), min_bytes, anchor_bytes, _DOCUMENT)
     seen = runs.groupBy("anchor").agg(F.sum("sightings").alias("seen")).where("seen > 1")
     suspects = lookup_join(runs, seen.select("anchor"), ["anchor"], "left_semi").groupBy(*_DOCUMENT)
     return suspects.agg(F.expr("collect_set(struct(anchor, start, windows)) AS runs"))
@@ -121,7 +117,9 @@ def _first_copies(fragments: DataFrame) -> DataFrame:
     return stored(first.select("anchor", "content", "place.*"))
 
 
-def _split_crowded(fragments: DataFrame, min_bytes: int, lengths: list[int], most: int) -> DataFrame:
+def _split_crowded(
+    fragments: DataFrame, min_bytes: int, lengths: list[int], most: int
+) -> DataFrame:
     """Cut the fragments of crowded anchors anew. The last length makes each window its own."""
     if not lengths:
         return fragments
@@ -130,7 +128,7 @@ def _split_crowded(fragments: DataFrame, min_bytes: int, lengths: list[int], mos
         return fragments
     affected = lookup_join(fragments, crowded, ["anchor"], "left_semi")
     affected = affected.withColumn("origin", F.col("start"))
-    runs = _runs(affected, min_bytes, lengths[0], carry=[*_DOCUMENT, "origin", "content"])
+    runs = window_runs(affected, min_bytes, lengths[0], [*_DOCUMENT, "origin", "content"])
     content = f"substring(content, start - origin + 1, windows + {min_bytes - 1}) AS content"
     finer = _first_copies(runs.selectExpr("anchor", content, *_PLACE))
     others = lookup_join(fragments, crowded, ["anchor"], "left_anti")
@@ -138,9 +136,9 @@ def _split_crowded(fragments: DataFrame, min_bytes: int, lengths: list[int], mos
 
 
 def _repeated_ranges(suspects: DataFrame, new: DataFrame) -> DataFrame:
-    """Where each document's repeated windows start and stop: the suspects less the new ones.
+    """Where each document's repeated windows are: in a suspect run, but in no run of new ones.
 
-    ``bounds`` lists the positions at which the number of runs covering a window changes.
+    ``bounds`` lists by how much the number of runs of either sort changes, and at what position.
     """
 
     def changes(runs: DataFrame, suspect: int, new: int) -> DataFrame:
@@ -170,75 +168,14 @@ def _cut(text: bytes, bounds: list[list[int]], min_bytes: int) -> tuple[list, by
     return removed, b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
 
 
-def _runs(texts: DataFrame, min_bytes: int, anchor_bytes: int, carry: list[str]) -> DataFrame:
-    """The runs of each ``content``, which begins at ``start`` of its document."""
-    added = ["anchor", "start", "windows", "sightings"]
-
-    def cut_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            content, offsets = _flattened(batch["content"])
-            origins = batch["start"].to_numpy() - offsets[:-1]
-            for rows, anchors, starts, *sizes in _find_runs(content, offsets, min_bytes, anchor_bytes):
-                numbers = [values.astype(np.int32) for values in (origins[rows] + starts, *sizes)]
-                carried = batch.select(carry).take(rows).columns
-                yield pa.record_batch([*carried, anchors.view(np.int64), *numbers], carry + added)
-
-    types = dict(texts.dtypes) | dict(zip(added, ["long", "int", "int", "int"]))
-    return texts.mapInArrow(cut_batches, ", ".join(f"{name} {types[name]}" for name in carry + added))
-
-
-def _flattened(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts in a row, and where each text starts and the last one ends."""
-    texts = texts.cast(pa.large_binary())
-    _, offsets, content = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-    return np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
-    """Combine every ``width`` consecutive values, by doubling the width covered so far."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = combine(values[:-step], values[step:], covered)
-        covered += step
-    return values
-
-
-def _find_runs(
-    content: np.ndarray, offsets: np.ndarray, min_bytes: int, anchor_bytes: int
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """Blocks of runs: their text, anchor, start, windows, and 2 if the anchor recurs within."""
-    limits = np.sort(np.append(offsets, offsets - min_bytes + 1))
-    for first in range(0, len(content) - min_bytes + 1, HASH_BLOCK):
-        hashes = _slide(
-            _BYTE_HASHES.take(content[first : first + HASH_BLOCK + min_bytes - 1]),
-            anchor_bytes,
-            lambda left, right, width: left * np.uint64(pow(_MULTIPLIER, width, 2**64)) + right,
-        )
-        choices = min_bytes - anchor_bytes + 1
-        anchors = _slide(hashes, choices, lambda left, right, _: np.minimum(left, right))
-
-        begins = np.append(True, anchors[1:] != anchors[:-1])
-        begins[RUN_CUT::RUN_CUT] |= anchors[RUN_CUT::RUN_CUT] == anchors[:-RUN_CUT:RUN_CUT]
-        begins[limits[slice(*np.searchsorted(limits, [first, first + len(anchors)]))] - first] = True
-        starts = np.flatnonzero(begins)
-        # Two windows of one run can only be equal if its anchor comes into view a second time.
-        recurs = np.logical_or.reduceat((hashes[choices - 1 :] == anchors) & ~begins, starts)
-        rows = np.searchsorted(offsets, first + starts, side="right") - 1
-        whole = first + starts + min_bytes <= offsets[rows + 1]
-        found = rows, anchors[starts], first + starts, np.diff(starts, append=len(anchors)), 1 + recurs
-        yield tuple(values[whole] for values in found)
-
-
 def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Fragments that arrive sorted by anchor, in small blocks that never divide an anchor."""
     held, size, last = [], 0, None
     for batch in batches:
         anchors, taken = batch["anchor"].to_numpy(), 0
-        offsets = _flattened(batch["content"])[1]
+        offsets = flattened(batch["content"])[1]
         for at in np.flatnonzero(np.append(anchors[0] != last, anchors[1:] != anchors[:-1])):
-            if size + offsets[at] - offsets[taken] >= 4 * SORT_BLOCK:
+            if size + offsets[at] - offsets[taken] >= SORT_BLOCK:
                 yield pa.Table.from_batches([*held, batch[taken:at]])
                 held, size, taken = [], 0, at
         held.append(batch[taken:])
@@ -251,7 +188,7 @@ def _new_windows(fragments: pa.Table, min_bytes: int) -> pa.RecordBatch:
     """The runs of windows in these fragments that have no previous factor of their full length."""
     fragments = fragments.sort_by([(name, "ascending") for name in _PLACE])
     (fragments,) = fragments.combine_chunks().to_batches()
-    content, offsets = _flattened(fragments["content"])
+    content, offsets = flattened(fragments["content"])
     rows = np.repeat(np.arange(len(fragments)), np.diff(offsets) - min_bytes + 1)
     positions = np.arange(len(rows)) + rows * (min_bytes - 1)
     new = longest_previous_factors(sliding_window_view(content, min_bytes)[positions]) < min_bytes

@@ -28,7 +28,9 @@ SAMPLE_PER_SHARD, LARGEST_SAMPLE = 64, 2**21
 BLOCK = 2**17
 
 
-def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def simhash_groups(
+    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
     """For each row of (doc_id, text): ``doc_id``, its 64-bit ``fingerprint`` and ``component_id``.
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and the component's id is
@@ -39,7 +41,8 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: i
     """
     members = _grouped(documents, shingle_words, max_distance)
     names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return lookup_join(members, names, ["component"]).select("doc_id", "fingerprint", "component_id")
+    named = lookup_join(members, names, ["component"])
+    return named.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

@@ -45,7 +45,9 @@ def matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
 
 
-def replace_spans(text: Column, spans: Column, filler: Callable[[Column, Column], Column]) -> Column:
+def replace_spans(
+    text: Column, spans: Column, filler: Callable[[Column, Column], Column]
+) -> Column:
     """``text`` with ``filler(span, length)`` in place of each of the ``spans``.
 
     Spans are structs that begin with ``start`` and ``end``. Where they overlap, each replaces what

@@ -165,7 +165,7 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
-def _fit(matrix: _SparseMatrix, ranks: np.ndarray, sparsity: float) -> tuple[np.ndarray, np.ndarray]:
+def _fit(matrix: _SparseMatrix, ranks: np.ndarray, sparsity: float) -> tuple[np.ndarray, ...]:
     """The weights and thresholds of greatest penalised likelihood, by proximal AdaGrad."""
     levels, width = ranks.max() + 1, matrix.shape[1]
     parameters = np.concatenate([np.zeros(width), np.arange(1.0, levels)])

@@ -59,7 +59,8 @@ class VantageTree:
             if node.level // len(_LEVEL_BITS) > sweep:
                 # The path has been through all the bits, and must not count any of them twice.
                 bounds, sweep = np.zeros_like(bounds), node.level // len(_LEVEL_BITS)
-            beyond = _distances(queries[asking], node.vantage, node.level).view(np.int8) - node.radius
+            distances = _distances(queries[asking], node.vantage, node.level)
+            beyond = distances.view(np.int8) - node.radius
             for child, gap in ((node.inside, beyond), (node.outside, 1 - beyond)):
                 least = bounds + np.maximum(gap, 0)
                 if len(near := np.flatnonzero(least <= max_distance)):
