@@ -6,10 +6,12 @@ and so refills the budget, but spending stops for good when exactly nothing is l
 No loop is needed for this. Spending stops at the first line where the running sum of amounts due
 reaches the budget: lines before it are paid in full, it gets the rest, and later ones get nothing.
 For most owners a window finds that line. For crowded ones it is found from the amounts alone, block
-by block, and their lines are then settled wherever they happen to be.
+by block, and their lines are then spread over all tasks and settled there. Either way the whole
+lines are read once, and never stored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import compress, groupby
 
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.money import MONEY
-from meterbook.operators.crowding import block_bits, broadcast_if_few, crowded_groups, fits_one_task
+from meterbook.operators.crowding import block_bits, broadcast_if_few, fits_one_task, group_limit
 from meterbook.operators.joins import lookup_join
 from meterbook.operators.windows import frames, over_groups
 from meterbook.storage.scratch import materialize
@@ -85,6 +87,7 @@ def spend_budgets(
 
     Args:
         lines: The lines. All are returned, with all their columns, so drop those not needed.
+            Unless ``most_lines`` is small, the columns that the budgets need are computed twice.
         budgets: What to spend.
         due: The column that holds what a line owes; null counts as 0.
         period: The columns for each value of which the budgets are renewed.
@@ -92,11 +95,13 @@ def spend_budgets(
         most_lines: A known bound on the number of lines in a period.
     """
     packed = _pack(lines, budgets, due, period, order)
-    if fits_one_task(lines.sparkSession, most_lines):
-        for budget in budgets:
-            packed = _settle(_find_stop(packed, budget), budget)
-    else:
-        packed = _spend_at_scale(materialize(packed), budgets)
+    turns = [list(of_owner) for _, of_owner in groupby(budgets, lambda budget: budget.owner)]
+    all_ends = [None] * len(turns)
+    if not fits_one_task(lines.sparkSession, most_lines):
+        with _held(packed.drop("_line").where("_due IS NOT NULL")) as claims:
+            all_ends = _ends_of_turns(claims, turns)
+    for of_owner, ends in zip(turns, all_ends):
+        packed = _spend(packed, of_owner, ends)
     made = [name for budget in budgets for name in (budget.name, budget.left) if name]
     return packed.selectExpr("inline(array(_line))", *made)
 
@@ -139,33 +144,42 @@ def _pack(
     )
 
 
-def _spend_at_scale(stored: DataFrame, budgets: Sequence[Budget]) -> DataFrame:
-    """Spend the budgets over stored lines, of which any owner may have very many.
-
-    A line is shuffled only once it needs a window, that is, once it meets a budget of an owner that
-    is not crowded. Until then it stays at rest, where it either takes nothing or is settled by the
-    stop that was worked out for its crowded owner.
-    """
-    shuffled, at_rest = stored.limit(0), stored
-    for (group, bucket), of_owner in groupby(budgets, lambda one: (one._group, one._bucket)):
-        of_owner = list(of_owner)
-        crowded = crowded_groups(stored.where(f"{group} IS NOT NULL"), [group])
-        if crowded is not None:
-            ends = _crowded_ends(shuffled.unionByName(at_rest), crowded, of_owner)
-            shuffled, at_rest = (
-                lines.join(ends, group, "left")
-                .withColumn(bucket, F.expr(f"IF(_is_crowded, {_SPREAD}, {bucket})"))
-                .drop("_is_crowded")
-                for lines in (shuffled, at_rest)
-            )
-
-        needs_window = f"({group} IS NOT NULL AND {bucket} = xxhash64({group}))"
-        shuffled = shuffled.unionByName(at_rest.where(needs_window))
-        at_rest = at_rest.where(f"NOT {needs_window}")
-        for budget in of_owner:
-            shuffled = _settle(_find_stop(shuffled, budget), budget)
-            at_rest = _settle(_no_stop(at_rest), budget)
-    return shuffled.unionByName(at_rest)
+@contextmanager
+def _held(claims: DataFrame) -> Iterator[DataFrame]:
+    """Keep narrow rows on the executors for a few passes. Spark recomputes any that get lost."""
+    try:
+        yield claims.persist()
+    finally:
+        claims.unpersist()
+
+
+def _spend(lines: DataFrame, budgets: Sequence[Budget], ends: DataFrame | None) -> DataFrame:
+    """Spend one owner's budgets. The lines of groups whose ``ends`` are known are spread out."""
+    if ends is not None:
+        group, bucket = budgets[0]._group, budgets[0]._bucket
+        spread = F.expr(f"IF(_is_crowded, {_SPREAD}, {bucket})")
+        lines = lines.join(ends, group, "left").withColumn(bucket, spread).drop("_is_crowded")
+    for budget in budgets:
+        lines = _settle(_find_stop(lines, budget), budget)
+    return lines
+
+
+def _ends_of_turns(claims: DataFrame, turns: Sequence[Sequence[Budget]]) -> list[DataFrame | None]:
+    """The ``_crowded_ends`` of each owner in turn, or None for one without a crowded group."""
+    groups = list(dict.fromkeys(of_owner[0]._group for of_owner in turns))
+    sizes = claims.groupingSets([[group] for group in groups], *groups).count()
+    crowded = materialize(sizes.where(f"count > {group_limit(claims.sparkSession)}"))
+    counts = dict(zip(groups, crowded.select(*map(F.count, groups)).first()))
+
+    all_ends = []
+    for of_owner in turns:
+        group, ends = of_owner[0]._group, None
+        if counts[group]:
+            own = broadcast_if_few(crowded.select(group).dropna(), counts[group])
+            ends = broadcast_if_few(_crowded_ends(claims, own, of_owner), counts[group])
+        all_ends.append(ends)
+        claims = _spend(claims, of_owner, ends)
+    return all_ends
 
 
 def _find_stop(lines: DataFrame, budget: Budget) -> DataFrame:
@@ -187,18 +201,18 @@ def _crowded_ends(lines: DataFrame, crowded: DataFrame, budgets: Sequence[Budget
     """One row per crowded group, with the ``_end`` of each of its owner's budgets that it needs."""
     group, pots = budgets[0]._group, [budget._pot for budget in budgets]
     block = f"shiftright(_position, {block_bits(lines.sparkSession)}) AS _block"
-    claims = lines.join(crowded, group, "left_semi")
-    claims = materialize(claims.selectExpr(group, block, "_position", "_due", *pots))
-    block_count, *in_use = claims.selectExpr(
-        f"count(DISTINCT {group}, _block)", *(f"bool_or({pot} <> 0)" for pot in pots)
-    ).first()
-
-    ends = crowded.selectExpr("*", "true AS _is_crowded")
-    for budget in compress(budgets, in_use):
-        found = broadcast_if_few(materialize(_end_by_blocks(claims, budget, block_count)))
-        ends = ends.join(found, group, "left")
-        claims = _settle(_no_stop(claims.join(found, group, "left")), budget)
-    return broadcast_if_few(materialize(ends))
+    crowded_lines = lines.join(crowded, group, "left_semi")
+    with _held(crowded_lines.selectExpr(group, block, "_position", "_due", *pots)) as claims:
+        block_count, *in_use = claims.selectExpr(
+            f"count(DISTINCT {group}, _block)", *(f"bool_or({pot} <> 0)" for pot in pots)
+        ).first()
+        ends = crowded.selectExpr("*", "true AS _is_crowded")
+        for budget in compress(budgets, in_use):
+            found = materialize(_end_by_blocks(claims, budget, block_count))
+            found = broadcast_if_few(found, at_most=block_count)
+            ends = ends.join(found, group, "left")
+            claims = _settle(_no_stop(claims.join(found, group, "left")), budget)
+    return materialize(ends)
 
 
 def _end_by_blocks(claims: DataFrame, budget: Budget, block_count: int) -> DataFrame:

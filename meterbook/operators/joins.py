@@ -5,11 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.operators.crowding import group_limit, shuffle_partitions
+from meterbook.operators.crowding import broadcast_if_few, group_limit, shuffle_partitions
 from meterbook.storage.scratch import materialize
 
-# How many of the most frequent keys are salted. Adaptive execution splits any others that need it.
-SALTED_KEYS = 100
 SALTS_PER_PARTITION = 8
 
 
@@ -52,9 +50,9 @@ def salted_join(
     their ``line_id``, and its row of ``table`` is copied to meet them. Unless ``line_count`` is too
     small for that to matter, ``lines`` is read twice, so it should be cheap to compute.
     """
-    frequent = []
+    frequent = None
     if not _is_small(lines, line_count):
-        frequent = _frequent_hashes(lines.groupBy(*keys).count(), keys)
+        frequent = _frequent_hashes(_counted(lines, keys))
     return _join_by_value(_keyed(lines, keys), _keyed(table, keys).drop(*keys), frequent)
 
 
@@ -70,11 +68,11 @@ def once_per_value(
     for each row it is given. A value that fills a third of the table is a single row in all of its
     joins, and however many it makes, the lines go through just one, salted as in ``salted_join``.
     """
-    values, frequent = lines.groupBy(*columns).count(), []
+    answers, frequent = look_up(_counted(lines, columns)), None
     if not _is_small(lines, line_count):
-        values = materialize(values)
-        frequent = _frequent_hashes(values, columns)
-    answers = look_up(_keyed(values.drop("count"), columns))
+        answers = materialize(answers)
+        frequent = _frequent_hashes(answers)
+    answers = answers.drop("_lines")
     return _join_by_value(_keyed(lines, columns).drop(*columns), answers, frequent)
 
 
@@ -88,20 +86,26 @@ def _keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", f"xxhash64({value}) AS _value_hash", f"{value} AS _value")
 
 
-def _frequent_hashes(counts: DataFrame, keys: Sequence[str]) -> list[int]:
-    crowded = _keyed(counts.where(f"count > {group_limit(counts.sparkSession)}"), keys)
-    largest = crowded.orderBy(F.desc("count")).select("_value_hash").take(SALTED_KEYS)
-    return [value_hash for (value_hash,) in largest]
+def _counted(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _keyed(lines.groupBy(*keys).agg(F.expr("count(*) AS _lines")), keys)
 
 
-def _join_by_value(lines: DataFrame, table: DataFrame, frequent: Sequence[int]) -> DataFrame:
+def _frequent_hashes(counts: DataFrame) -> DataFrame | None:
+    """The hashes of all crowded values, each with its number of ``_salts``; None without any."""
+    spark = counts.sparkSession
+    crowded = counts.where(f"_lines > {group_limit(spark)}").select("_value_hash").distinct()
+    salts = F.lit(SALTS_PER_PARTITION * shuffle_partitions(spark))
+    crowded = materialize(crowded.withColumn("_salts", salts))
+    return broadcast_if_few(crowded, count) if (count := crowded.count()) else None
+
+
+def _join_by_value(lines: DataFrame, table: DataFrame, frequent: DataFrame | None) -> DataFrame:
     # The hash leads the key so that sorting rarely has to compare the values themselves.
     key = ["_value_hash", "_value"]
-    if frequent:
-        partitions = shuffle_partitions(lines.sparkSession)
-        salts = F.when(F.col("_value_hash").isin(*frequent), SALTS_PER_PARTITION * partitions)
-        salts = salts.otherwise(1)
-        lines = lines.withColumn("_salt", F.pmod(F.hash("line_id"), salts))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if frequent is not None:
+        salted = "* EXCEPT (_salts)"
+        lines, table = (side.join(frequent, "_value_hash", "left") for side in (lines, table))
+        lines = lines.selectExpr(salted, "pmod(hash(line_id), nvl(_salts, 1)) AS _salt")
+        table = table.selectExpr(salted, "explode(sequence(0, nvl(_salts, 1) - 1)) AS _salt")
         key.append("_salt")
     return lines.join(table, key, "left").drop(*key)

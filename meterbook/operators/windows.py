@@ -23,12 +23,14 @@ def frames(keys: Sequence[str], order: Sequence[str]) -> tuple[str, str]:
 
 
 def _split_crowded(
-    rows: DataFrame, keys: Sequence[str], most_rows: int | None
+    rows: DataFrame, keys: Sequence[str], most_rows: int | None, is_stored: bool
 ) -> tuple[DataFrame, DataFrame | None]:
     if fits_one_task(rows.sparkSession, most_rows):
         return rows, None
-    rows = materialize(rows)
-    crowded = None if fits_one_task(rows.sparkSession, rows.count()) else crowded_groups(rows, keys)
+    if not is_stored:
+        rows = materialize(rows)
+        most_rows = rows.count()
+    crowded = None if fits_one_task(rows.sparkSession, most_rows) else crowded_groups(rows, keys)
     if crowded is None:
         return rows, None
     return (
@@ -44,6 +46,7 @@ def over_groups(
     running: Mapping[str, str],
     overall: Mapping[str, str] | None = None,
     most_rows: int | None = None,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Add running sums and whole-group aggregates to every row.
 
@@ -54,9 +57,10 @@ def over_groups(
         running: New columns, each the sum of a non-null SQL expression up to and including the row.
         overall: New columns, each an SQL aggregate over the row's whole group.
         most_rows: A known bound on the size of any group.
+        is_stored: Whether ``rows`` are cheap to read again, so that no copy need be made of them.
     """
     overall = overall or {}
-    ordinary, crowded = _split_crowded(rows, keys, most_rows)
+    ordinary, crowded = _split_crowded(rows, keys, most_rows, is_stored)
     so_far, whole = frames(keys, order)
     result = ordinary.selectExpr(
         "*",
@@ -99,7 +103,7 @@ def _running_sums_in_blocks(
         *block_keys, *(f"_through_{name} - _own_{name} AS _before_{name}" for name in running)
     )
 
-    within = over_groups(rows, block_keys, finer, running, most_rows=block_rows)
+    within = over_groups(rows, block_keys, finer, running, most_rows=block_rows, is_stored=True)
     offsets = broadcast_if_few(materialize(offsets))
     summed = lookup_join(within, offsets, block_keys, match_nulls=True).withColumns(
         {name: F.expr(f"{name} + _before_{name}") for name in running}

@@ -156,6 +156,19 @@ def test_salted_join_is_a_left_join_in_which_null_matches_null(spark, any_group_
     assert listed(joined, "key", "value", by="line_id") == [(key, values.get(key)) for key in keys]
 
 
+def test_every_crowded_key_is_salted_however_many_there_are(spark):
+    lines = spark.range(150 * 40).selectExpr("id AS line_id", "id % 150 AS key")
+    settings = {
+        GROUP_LIMIT_SETTING: "8",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        joined = salted_join(lines, spark.range(150).selectExpr("id key", "id value"), ["key"])
+        tasks = joined.select("value", F.spark_partition_id()).distinct().groupBy("value").count()
+        assert tasks.where("count > 4").count() == 150
+
+
 def test_a_lookup_once_per_value_equals_one_per_line(spark, any_group_size):
     pairs = [("x", None)] * 30 + [(None, "x"), ("", "x"), ("x", ""), (None, None)] * 2
     numbered = [(line_id, *pair) for line_id, pair in enumerate(pairs)]
