@@ -1,6 +1,7 @@
 """Paths on any file system that Spark can reach, with Spark's own credentials."""
 
 import uuid
+from contextlib import closing
 from datetime import UTC, datetime
 from functools import cached_property
 from os import PathLike
@@ -16,22 +17,30 @@ def time_stamp() -> str:
 class Location:
     """A file or folder. Only names and small control files go through here, never table data."""
 
-    def __init__(self, spark: SparkSession, path: str | PathLike):
+    def __init__(self, spark: SparkSession, path: str | PathLike, parent: "Location | None" = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        # Each call into the JVM takes a while, so what a parent has looked up is not asked again.
+        self._root = parent._root if parent else self
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", self)
 
     def __str__(self) -> str:
         return self.path
 
+    @cached_property
+    def _path_class(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._root._path_class(self.path)
 
     @cached_property
     def _files(self):
+        if self._root is not self:
+            return self._root._files
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     @property
@@ -48,6 +57,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def file_paths(self) -> list[str]:
+        """The sorted, absolute paths of the files directly in this folder, or of this file."""
+        entries = self._files.listStatus(self._path)
+        return sorted(entry.getPath().toString() for entry in entries if entry.isFile())
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -59,17 +73,17 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def copy_to(self, target: "Location") -> None:
+        """Copy this file to ``target``, which must not exist yet."""
+        with closing(self._files.open(self._path)) as source:
+            with closing(target._files.create(target._path, False)) as copy:
+                source.transferTo(copy)
+
     def write_text(self, text: str) -> None:
         """Create a new small file."""
-        stream = self._files.create(self._path, False)
-        try:
+        with closing(self._files.create(self._path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()

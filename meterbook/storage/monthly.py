@@ -5,11 +5,12 @@ job never leaves half a month. What it replaces is kept under ``_replaced``. Rea
 whose names start with an underscore.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from meterbook.errors import MissingInputError
 from meterbook.functions.months import Months
 from meterbook.storage.locations import Location, time_stamp
 
@@ -23,15 +24,17 @@ class Staging:
         self.folder = root / "_staging" / self.stamp
 
     def promote(self, staged: str, target: str) -> None:
-        """Make the ``staged`` subfolder the root's ``target``; if nothing was staged, empty it."""
+        """Make what was ``staged`` the root's ``target``; if nothing was, an empty folder."""
         source, destination = self.folder / staged, self.root / target
-        source.make_folder()
+        if not source.exists():
+            source.make_folder()
         if destination.exists():
             destination.move_to(self.root / "_replaced" / self.stamp / target)
         source.move_to(destination)
 
 
-def _folder_name(month: str) -> str:
+def month_folder(month: str) -> str:
+    """The name of a month's folder within a table."""
     return f"invoice_month={month}"
 
 
@@ -40,25 +43,39 @@ def replace_months(
     table: Location,
     months: Months,
     sort_by: Sequence[str] = (),
-    options: Mapping[str, str] | None = None,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """Replace ``months`` of ``table`` with ``rows`` and return them as read back.
 
     A month without rows becomes empty, and all other months stay as they are. ``sort_by`` orders
-    the rows within each file, which lets later filters on those columns skip most of it.
+    the rows within each file, which lets later filters on those columns skip most of it. With
+    ``in_ranges`` it orders the files too, so that such filters skip most of them. Rows of several
+    months are regrouped, or every task would write a small file for every month.
     """
-    staging = Staging(table)
-    writer = rows.sortWithinPartitions("invoice_month", *sort_by).write.options(**options or {})
+    staging, grouped = Staging(table), rows
+    if in_ranges:
+        grouped = rows.repartitionByRange("invoice_month", *sort_by)
+    elif len(months.names) > 1:
+        grouped = rows.hint("rebalance", "invoice_month")
+    writer = grouped.sortWithinPartitions("invoice_month", *sort_by).write
     writer.partitionBy("invoice_month").parquet(staging.folder.path)
     for month in months.names:
-        staging.promote(_folder_name(month), _folder_name(month))
+        staging.promote(month_folder(month), month_folder(month))
     return read_months(table, months, rows.schema)
 
 
-def read_months(table: Location, months: Months, schema: StructType) -> DataFrame:
-    """Read only the folders of ``months``."""
+def stored_months(table: Location) -> Months:
+    """The months that ``table`` has folders for."""
+    if not table.exists():
+        raise MissingInputError(f"there is no table at {table}")
+    prefix = month_folder("")
+    return Months(tuple(name[len(prefix) :] for name in table.names() if name.startswith(prefix)))
+
+
+def read_months(table: Location, months: Months, schema: StructType | None = None) -> DataFrame:
+    """Read only the folders of ``months``, by ``schema`` or else as they were written."""
     if not months.names:
         return table.spark.createDataFrame([], schema)
-    folders = [(table / _folder_name(month)).path for month in months.names]
-    reader = table.spark.read.schema(schema).option("basePath", table.path)
-    return reader.parquet(*folders).select(*(f"`{name}`" for name in schema.names))
+    folders = [(table / month_folder(month)).path for month in months.names]
+    rows = table.spark.read.load(folders, "parquet", schema, basePath=table.path)
+    return rows.select(*(f"`{name}`" for name in (schema or rows.schema).names))

@@ -34,15 +34,14 @@ _made_in_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("scratch",
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder, or where none is set the working folder of Spark's file system."""
+    """The checkpoint folder, or for a local session without one the file system's work folder."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    fallback = Location(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
-    if fallback.uri.startswith("file:") and context.master.partition("[")[0] != "local":
+    if context.master.partition("[")[0] != "local":
         raise BillingError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return fallback.path
+    return spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
 
 
 def scratch_folder(spark: SparkSession) -> Location:
@@ -71,6 +70,11 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> Location:
     return scratch_folder(spark) if out_dir is None else Location(spark, out_dir)
 
 
+def lasting_folder(spark: SparkSession, out_dir: str | None) -> Location:
+    """``out_dir``, or without one a new shared folder that outlives the application."""
+    return Location(spark, out_dir or f"{_shared_folder(spark)}/meterbook-kept-{uuid.uuid4().hex}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table."""
     spark = rows.sparkSession

@@ -16,19 +16,31 @@ from pyspark.sql.types import StructType
 from meterbook.errors import MissingInputError
 from meterbook.storage.locations import Location, time_stamp
 
+DEFAULT_BUCKETS = 8
 _WHOLE = "all"
 
 
 class VersionedTable:
-    """A table whose changes are atomic, optionally split by ``invoice_month``.
+    """A table whose changes are atomic, optionally split into parts.
+
+    Parts go by ``invoice_month``, by a hash of the column ``bucket_by``, or by both. A part is
+    named like "2024-01", "7" or "2024-01.7", and a month's name stands for all of its buckets.
 
     Each version carries a ``label`` of its writer's choosing, such as the month closed or the
     number of the micro-batch, by which a restarted job can tell how far it got.
     """
 
-    def __init__(self, folder: Location, by_month: bool = False):
+    def __init__(
+        self,
+        folder: Location,
+        by_month: bool = False,
+        bucket_by: str | None = None,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
         self.folder = folder
-        self.by_month = by_month
+        keys = ["invoice_month"] if by_month else []
+        keys += [f"string(pmod(xxhash64({bucket_by}), {buckets}))"] if bucket_by else []
+        self._part = f"concat_ws('.', {', '.join(keys)})" if keys else None
         self._latest_seen = 0
 
     def latest_version(self) -> int:
@@ -44,48 +56,53 @@ class VersionedTable:
         """The label of the latest version, or None if there is no version."""
         return self._describe()["label"] if self.exists() else None
 
-    def read(self, months: Iterable[str] | None = None, version: int | None = None) -> DataFrame:
-        """The rows of the latest or the given version; only those of ``months``, if named."""
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that ``rows`` belong in, of which there are at most months times buckets."""
+        return [part for (part,) in rows.selectExpr(self._part).distinct().collect()]
+
+    def read(self, parts: Iterable[str] | None = None, version: int | None = None) -> DataFrame:
+        """The rows of the latest or the given version; only those of ``parts``, if named."""
         described = self._describe(version)
-        parts = described["parts"]
-        chosen = parts if months is None or not self.by_month else months
-        paths = [(self.folder / path).path for part in chosen for path in parts.get(part, [])]
+        stored, chosen = described["parts"], _named(described["parts"], parts)
+        paths = [(self.folder / path).path for part in sorted(chosen) for path in stored[part]]
         spark, schema = self.folder.spark, StructType.fromJson(described["schema"])
         if not paths:
             return spark.createDataFrame([], schema).limit(0)
         return spark.read.schema(schema).parquet(*paths)
 
     def replace(
-        self, rows: DataFrame, label: int | str | None, months: Iterable[str] | None = None
+        self, rows: DataFrame, label: int | str | None, parts: Iterable[str] | None = None
     ) -> None:
-        """Drop ``months``, or else everything, and add ``rows``, as one new version."""
-        latest = self.latest_version()
-        parts = {}
-        if latest and months is not None:
-            parts = self._describe(latest)["parts"]
-            for month in months:
-                parts.pop(month, None)
+        """Drop ``parts``, or else everything, and add ``rows``, as one new version."""
+        latest, kept = self.latest_version(), {}
+        if latest and parts is not None:
+            before = self._describe(latest)
+            if before.get("split", self._part) != self._part:
+                raise ValueError(f"{self.folder} is split by {before['split']}, not {self._part}")
+            dropped = _named(before["parts"], parts)
+            kept = {part: paths for part, paths in before["parts"].items() if part not in dropped}
         for part, path in self._write(rows).items():
-            parts.setdefault(part, []).append(path)
-        described = {"label": label, "schema": rows.schema.jsonValue(), "parts": parts}
+            kept.setdefault(part, []).append(path)
+        schema = rows.schema.jsonValue()
+        described = {"label": label, "schema": schema, "split": self._part, "parts": kept}
         draft = self.folder / "versions" / f"{time_stamp()}.draft"
         draft.write_text(json.dumps(described, indent=1))
         draft.move_to(self._version_file(latest + 1))
 
     def append(self, rows: DataFrame, label: int | str) -> None:
         """Add ``rows`` as a new version, without rewriting anything."""
-        self.replace(rows, label, months=())
+        self.replace(rows, label, parts=())
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         path = f"data/{time_stamp()}"
         target = self.folder / path
-        if not self.by_month:
+        if self._part is None:
             rows.write.parquet(target.path)
             return {_WHOLE: path}
-        split = rows.withColumn("_month", F.col("invoice_month"))
-        split.write.partitionBy("_month").parquet(target.path)
-        names = [name for name in target.names() if name.startswith("_month=")]
-        return {name.removeprefix("_month="): f"{path}/{name}" for name in names}
+        split = rows.withColumn("_part", F.expr(self._part)).hint("rebalance", "_part")
+        split.write.partitionBy("_part").parquet(target.path)
+        names = [name for name in target.names() if name.startswith("_part=")]
+        return {name.removeprefix("_part="): f"{path}/{name}" for name in names}
 
     def _version_file(self, version: int) -> Location:
         return self.folder / "versions" / f"{version:010d}.json"
@@ -95,3 +112,11 @@ class VersionedTable:
         if not file.exists():
             raise MissingInputError(f"no such table version: {file}")
         return json.loads(file.read_text())
+
+
+def _named(stored: Iterable[str], parts: Iterable[str] | None) -> set[str]:
+    """Those ``stored`` parts that are among ``parts`` themselves or by their month."""
+    if parts is None:
+        return set(stored)
+    wanted = set(parts)
+    return {part for part in stored if {part, part.partition(".")[0]} & wanted}

@@ -6,6 +6,8 @@ import pytest
 from meterbook.errors import BillingError, MissingInputError
 from meterbook.functions.months import Months
 from meterbook.session import session_settings
+from meterbook.storage.files import gather, read_pieces, write_files
+from meterbook.storage.locations import Location
 from meterbook.storage.monthly import replace_months
 from meterbook.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
 from meterbook.storage.versioned import VersionedTable
@@ -33,6 +35,27 @@ def test_a_rerun_replaces_only_its_own_months(spark, out):
     assert listed(spark.read.parquet(str(replaced)), "value") == [2, 3]
 
 
+def test_the_number_of_files_follows_the_data_and_not_the_tasks(spark, out):
+    month = "concat('2024-0', id % 2 + 1) AS invoice_month"
+    scattered = spark.range(0, 400, 1, 20).selectExpr(month, "id")
+    assert len(replace_months(scattered, out, Months(("2024-01", "2024-02"))).inputFiles()) == 2
+
+
+@pytest.mark.parametrize("scheme", ["file", "viewfs"])
+def test_whole_files_are_written_wherever_spark_can_write(spark, tmp_path, scheme):
+    mount = "fs.viewfs.mounttable.remote.link./store"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    folder = Location(spark, tmp_path if scheme == "file" else "viewfs://remote/store") / "é 100%"
+    pieces = [b"%d \xff\r\n\n" % number for number in range(500)]
+    given = [(["a/one.bin", "b/x y.bin"], *piece) for piece in enumerate(pieces)]
+    given = frame(spark, "paths array<string>, place int, content binary", given).repartition(5)
+    write_files(gather(given), folder)
+
+    for path in ("a/one.bin", "b/x y.bin"):
+        assert (tmp_path / "é 100%" / path).read_bytes() == b"".join(pieces)
+    assert listed(read_pieces(spark, [folder / "b"], "\n\n"), "content", by="place") == pieces
+
+
 def test_a_failed_write_leaves_the_months_as_they_were(spark, out):
     months = Months(("2024-01",))
     replace_months(rows(spark, ("2024-01", 1)), out, months)
@@ -46,7 +69,7 @@ def test_versions_replace_or_append_and_stay_readable(spark, out):
     assert table.label() is None
     table.replace(rows(spark, ("2024-01", 1), ("2024-02", 2)), label=0)
     table.append(rows(spark, ("2024-02", 3)), label=1)
-    table.replace(rows(spark, ("2024-01", 4)), label=2, months=["2024-01"])
+    table.replace(rows(spark, ("2024-01", 4)), label=2, parts=["2024-01"])
 
     assert table.label() == 2
     assert [listed(table.read(version=n), "value") for n in (1, 2, 3)] == [
@@ -70,6 +93,8 @@ def test_a_half_written_version_is_never_read(spark, out):
     assert (table.label(), listed(table.read(), "value")) == ("first", [1])
     table.replace(rows(spark, ("2024-01", 2)), label="second")
     assert (table.latest_version(), listed(table.read(), "value")) == (2, [2])
+    table.append(rows(spark, ("2024-01", 3)), label="third")
+    assert listed(table.read(), "value") == [2, 3]
 
 
 def test_scratch_tables_go_in_the_checkpoint_folder_and_only_they_are_removed(spark, tmp_path):
