@@ -98,6 +98,7 @@ TABLES = {
         "until_month": "string",
         "rate_value": RATE,
     },
+    "side_files": {"file_id": "bigint", "kind": "string", "file_text": "string"},
 }
 
 # Column headers of the service files and of the reports.

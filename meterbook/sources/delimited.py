@@ -5,6 +5,8 @@ quotes in silence. Billing needs the opposite on each count, so lines are read a
 with the expressions here.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,15 +36,17 @@ def header_names(line: str) -> Column:
     return F.expr(rf"split(regexp_replace({line}, r'\A{BYTE_ORDER_MARK}', ''), ',')")
 
 
-def split_fields(line: str, quote: str) -> Column:
-    """The fields of ``line``, quotes and all, or null if a quote is left open."""
+def _split(line: str, quote: str) -> str:
     field = f"(?:{_quoted(quote)}|(?![{quote}]))[^,]*+"
-    return F.expr(
-        rf"""CASE
+    return rf"""CASE
         WHEN NOT contains({line}, '{quote}') THEN split({line}, ',')
         WHEN {line} RLIKE r'\A{field}(?:,{field})*+\z'
             THEN regexp_extract_all(concat({line}, ','), r'({field}),', 1) END"""
-    )
+
+
+def split_fields(line: str, quote: str) -> Column:
+    """The fields of ``line``, quotes and all, or null if a quote is left open."""
+    return F.expr(_split(line, quote))
 
 
 def _unquoted(field: str, quote: str) -> str:
@@ -60,6 +64,11 @@ def field_text(field: str, quote: str) -> Column:
     return F.expr(_unquoted(field, quote))
 
 
+def field_texts(line: str, quote: str) -> Column:
+    """The texts of all fields of ``line``, or null if a quote is left open."""
+    return F.expr(f"transform({_split(line, quote)}, field -> {_unquoted('field', quote)})")
+
+
 def field_map(fields: str, places: str, quote: str) -> Column:
     """The text of some ``fields`` by name. ``places`` is an array of (name, position) structs."""
     text = _unquoted(f"get({fields}, place.position)", quote)
@@ -78,3 +87,15 @@ def number(text: str, data_type: str) -> Column:
         WHEN abs(try_cast({text} AS double)) < 1e-30 THEN CAST(0 AS {data_type})
         WHEN abs(try_cast({text} AS double)) < 1e30 THEN try_cast({text} AS {data_type}) END"""
     )
+
+
+def csv_line(columns: Sequence[str]) -> Column:
+    """The ``line`` of ordinary CSV that holds ``columns``, quoted only where they must be."""
+
+    def field(name: str) -> str:
+        # try_cast writes decimals in plain notation whatever the session's ANSI mode.
+        text = f"nvl(try_cast({name} AS string), '')"
+        quoted = f"""concat('"', replace({text}, '"', '""'), '"')"""
+        return rf"""IF({text} RLIKE '[,"\r\n]', {quoted}, {text})"""
+
+    return F.expr(f"concat_ws(',', {', '.join(map(field, columns))}) AS line")

@@ -1,11 +1,16 @@
 """Checking and loading the raw inputs in a folder of tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterbook.policy import DEFAULT_POLICY, Policy
 from meterbook.sources import service_files
-from meterbook.sources.registry import flatten_registry
+from meterbook.sources.registry import COMPARED_COLUMNS, flatten_registry, registry_changes
+from meterbook.sources.side_files import LOADED
+from meterbook.sources.side_import import LEDGER_KINDS, RULE_KINDS, SideImport, itemise_rules
 from meterbook.sources.tables import Tables
+from meterbook.storage.locations import Location
 from meterbook.storage.monthly import replace_months
 from meterbook.storage.scratch import output_folder
 
@@ -63,3 +68,54 @@ def service_file_coverage(
     months = service_files.pending_months(uploads, policy)
     parsed = service_files.parse_lines(service_files.upload_lines(checked))
     return service_files.service_coverage(checked, parsed, months, policy)
+
+
+def _imported(
+    tables: Tables, kinds: Sequence[str], out_dir: str | None, folder: str | None
+) -> SideImport:
+    """Import from ``folder``, or else from the ``side_files`` table, into ``<out_dir>/tables``."""
+    if folder is None:
+        imported = SideImport.of_table(tables.side_files, kinds)
+    else:
+        imported = SideImport.of_folder(Location(tables.spark, folder), kinds)
+    imported.write(output_folder(tables.spark, out_dir) / "tables")
+    return imported
+
+
+def ledger_file_import(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Import the account ledger, prepay and alias files, and tell what became of every line."""
+    entries = _imported(Tables(spark, data_dir), LEDGER_KINDS, out_dir, folder).all_entries()
+    return entries.selectExpr(
+        *("file_id", "place AS line_no", "kind", "status"),
+        *("account", "first_month", "initial_credit", "first_used", "second_used"),
+        *("group_name", "entry_month", "amount", "contact_email", "managed"),
+        *("base_project", "start_month", "end_month", "alias_line"),
+    )
+
+
+def rule_file_import(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Import the YAML lists of exclusions and institutions, and tell what became of every entry."""
+    imported = _imported(Tables(spark, data_dir), RULE_KINDS, out_dir, folder)
+    return itemise_rules(imported.all_entries())
+
+
+def registry_dump_import(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    folder: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Import a new dump of the registry, and show what it changes against the stored one."""
+    tables = Tables(spark, data_dir)
+    entries = _imported(tables, ["registry"], out_dir, folder).entries["registry"].where(LOADED)
+    dump = entries.selectExpr("struct(file_id, place AS entry_no) AS record_no", "record_json")
+    stored = flatten_registry(tables.registry_records, policy)
+    return registry_changes(stored, flatten_registry(dump, policy)).select(
+        *("project_id", "cluster_name", "change", *COMPARED_COLUMNS),
+        *("record_no.*", "old_project", "old_account"),
+    )

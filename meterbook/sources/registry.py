@@ -22,12 +22,23 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
+# The next number outside any string. Numbers are put in quotes, or the parser would respell them.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+)
+COMPARED_COLUMNS = ("project", "account", "institution_code", "is_course")
+
 
 def _parse(records: DataFrame) -> DataFrame:
     """Add each parsed ``record``, and the ``reason`` if it cannot be used."""
     # The JSON reader ignores whatever follows a complete object. It only gets to the envelope's
-    # last field if the record is one well-formed value.
-    envelope = F.expr("""concat('{"record":', record_json, ',"read_to_end":true}')""")
+    # last field if the record is well formed, and only one value is a list of one in brackets.
+    as_written = F.regexp_replace("record_json", _NEXT_NUMBER, '$1"$2"')
+    envelope = F.when(
+        F.expr("json_array_length('[' || record_json || ']') = 1"),
+        F.concat(F.lit('{"record":'), as_written, F.lit(',"read_to_end":true}')),
+    )
     reason = f"""CASE
         WHEN record IS NULL OR read_to_end IS NULL OR malformed IS NOT NULL THEN 'unreadable'
         WHEN record.attributes['{PROJECT_ID}'] IS NULL THEN 'no_project_id'
@@ -84,3 +95,23 @@ def flatten_registry(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
             "latest.stated_course",
         )
     )
+
+
+def registry_changes(stored: DataFrame, dump: DataFrame) -> DataFrame:
+    """How each allocation of two flattened registries differs, with the new and the old values."""
+    values = f"struct({', '.join(COMPARED_COLUMNS)})"
+    change = """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'absent'
+        WHEN old = new THEN 'same' ELSE 'changed' END"""
+    keys = ["project_id", "cluster_name"]
+    return (
+        dump.selectExpr(*keys, f"{values} AS new", "record_no")
+        .join(stored.selectExpr(*keys, f"{values} AS old"), keys, "full")
+        .selectExpr(
+            *keys,
+            f"{change} AS change",
+            "new.*",
+            "record_no",
+            "old.project AS old_project",
+            "old.account AS old_account",
+        )
+    )

@@ -1,20 +1,19 @@
 """The CSV files in which services deliver usage: choosing, checking, parsing and loading them."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.money import total
-from meterbook.functions.months import Months
-from meterbook.operators.joins import lookup_join
+from meterbook.functions.months import Months, month_number
 from meterbook.operators.windows import over_groups
 from meterbook.policy import DEFAULT_POLICY, Policy
 from meterbook.schemas import DISPLAY_NAMES, STATED_COLUMNS
 from meterbook.session import run_together
 from meterbook.sources.delimited import field_map, field_text, header_names, number, split_fields
-from meterbook.sources.text_files import numbered_lines
+from meterbook.sources.text_files import TextFiles
 from meterbook.storage.locations import Location
 from meterbook.storage.monthly import replace_months
 from meterbook.storage.scratch import materialize
@@ -40,12 +39,19 @@ _LAYOUT = f"""struct(
         name -> struct(name AS name, int(array_position(header, name)) - 1 AS position)
     ) AS others) AS layout"""
 
-# Each file has a range of line ids to itself, so the lines need no sorting to be put in order.
+# Each month and file has its own range of line ids, so lines need no sorting to be put in order.
+_IDS_PER_MONTH = 2**46
 _IDS_PER_FILE = 10**10
 _WITH_LINE_ID = (
     "first_id + IF(line_no < id_count, line_no, raise_error(file_path || ' is too long')) line_id",
     "* EXCEPT (first_id, id_count)",
 )
+_FIRST_LINE = r"substring_index(substring_index(csv_text, '\r\n', 1), '\n', 1)"
+_STATUS = """CASE
+    WHEN invoice_month IS NULL THEN 'ignored'
+    WHEN is_newest IS NULL THEN 'superseded'
+    WHEN missing_columns <> '' THEN 'rejected'
+    ELSE 'accepted' END AS status"""
 
 
 def upload_folder(month: str) -> str:
@@ -72,10 +78,12 @@ def newest_uploads(uploads: DataFrame) -> DataFrame:
     return uploads.groupBy("file_path").agg(newest).selectExpr("file_path", "newest.*")
 
 
-def _with_header(files: DataFrame, first_line: str) -> DataFrame:
+def _with_status(files: DataFrame, first_line: str) -> DataFrame:
     missing = f"array_join(array_except({_REQUIRED}, coalesce(header, array())), ', ')"
-    return files.withColumn("header", header_names(first_line)).selectExpr(
-        "*", f"{missing} AS missing_columns"
+    return (
+        files.withColumn("header", header_names(first_line))
+        .selectExpr("*", f"{missing} AS missing_columns", _STATUS)
+        .drop("is_newest")
     )
 
 
@@ -86,18 +94,8 @@ def check_uploads(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     instead of letting the version that it was meant to correct be billed.
     """
     newest = newest_uploads(uploads).selectExpr("upload_id", "true AS is_newest")
-    status = """CASE
-        WHEN service IS NULL THEN 'ignored'
-        WHEN is_newest IS NULL THEN 'superseded'
-        WHEN missing_columns <> '' THEN 'rejected'
-        ELSE 'accepted' END"""
-    first_line = r"substring_index(substring_index(csv_text, '\r\n', 1), '\n', 1)"
-    return (
-        _with_header(identify_uploads(uploads, policy), first_line)
-        .join(newest, "upload_id", "left")
-        .withColumn("status", F.expr(status))
-        .drop("is_newest")
-    )
+    marked = identify_uploads(uploads, policy).join(newest, "upload_id", "left")
+    return _with_status(marked, _FIRST_LINE)
 
 
 def upload_lines(checked: DataFrame) -> DataFrame:
@@ -118,18 +116,15 @@ def upload_lines(checked: DataFrame) -> DataFrame:
 
 
 def number_files(files: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Each ``file_path`` with its range of line ids, which rise by service and path in a month."""
+    """Give each file its range of line ids, which rise by month, service and ``file_path``."""
     service_rank = F.array_position(F.lit(list(policy.services)), F.col("service"))
-    ordered = (
-        files.select("invoice_month", "service", "file_path")
-        .distinct()
-        .orderBy(service_rank, "file_path")
-        .selectExpr("*", "monotonically_increasing_id() AS place")
-    )
+    ordered = files.orderBy(service_rank, "file_path")
+    ordered = ordered.withColumn("place", F.monotonically_increasing_id())
+    first_id = month_number("invoice_month") * _IDS_PER_MONTH + F.expr("file_no * id_count")
     return (
         over_groups(ordered, ["invoice_month"], ["place"], {"file_no": "1"}, {"files": "count(*)"})
-        .selectExpr("*", f"least({_IDS_PER_FILE}, {2**63 - 1} div (files + 1)) AS id_count")
-        .selectExpr("file_path", "file_no * id_count AS first_id", "id_count")
+        .selectExpr("*", f"least({_IDS_PER_FILE}, {_IDS_PER_MONTH} div (files + 1)) AS id_count")
+        .select(*files.columns, first_id.alias("first_id"), "id_count")
     )
 
 
@@ -170,44 +165,55 @@ class Delivery:
     Attributes:
         files: One row per file, with its ``status`` and ``missing_columns``.
         lines: The lines of the accepted files, good and bad, stored so that they are parsed once.
+        names_services: Whether the files' names tell which service each one is from.
     """
 
     files: DataFrame
     lines: DataFrame
+    names_services: bool = True
 
     @classmethod
     def of_uploads(
         cls, uploads: DataFrame, policy: Policy = DEFAULT_POLICY, numbered: bool = True
     ) -> "Delivery":
         """From rows of the ``usage_files`` table; without a ``line_id`` unless ``numbered``."""
-        checked = check_uploads(uploads, policy)
-        if numbered:
-            named = identify_uploads(uploads, policy).where("service IS NOT NULL")
-            lines = upload_lines(lookup_join(checked, number_files(named, policy), ["file_path"]))
-            lines = lines.selectExpr(*_WITH_LINE_ID)
-        else:
-            lines = upload_lines(checked)
-        return cls(checked.drop("csv_text", "header"), _store(parse_lines(lines)))
+        # Which uploads count, and their ids, is settled without the texts, which are joined once.
+        current = identify_uploads(newest_uploads(uploads), policy).where("service IS NOT NULL")
+        current = number_files(current, policy) if numbered else current
+        texts = uploads.select("upload_id", "csv_text")
+        chosen = texts.join(current.withColumn("is_newest", F.lit(True)), "upload_id")
+        lines = upload_lines(_with_status(chosen, _FIRST_LINE))
+        lines = lines.selectExpr(*_WITH_LINE_ID) if numbered else lines
+        files = check_uploads(uploads, policy).drop("csv_text", "header")
+        return cls(files, _store(parse_lines(lines)))
 
     @classmethod
-    def of_folder(cls, spark: SparkSession, folder: str, month: str) -> "Delivery":
+    def of_tree(cls, root: Location, month: str, policy: Policy = DEFAULT_POLICY) -> "Delivery":
+        """From the month's upload folder below ``root``, by the same rules as ``of_uploads``."""
+        text = TextFiles(root / upload_folder(month), ".csv")
+        path = F.concat(F.lit(upload_folder(month)), F.substring_index("file_path", "/", -1))
+        identified = identify_uploads(text.listing.withColumn("file_path", path), policy)
+        return cls._of_files(text, identified, policy)
+
+    @classmethod
+    def of_folder(cls, folder: Location, month: str) -> "Delivery":
         """From every file in ``folder``, whatever it is called, in the order of their names."""
-        text = numbered_lines(spark, folder)
-        files = materialize(
-            _with_header(text.where("line_no = 1"), "raw_line")
-            .withColumns(
-                {
-                    "invoice_month": F.lit(month),
-                    "service": F.expr("string(NULL)"),
-                    "status": F.expr("IF(missing_columns = '', 'accepted', 'rejected')"),
-                }
-            )
-            .drop("line_no", "raw_line")
-        )
-        accepted = files.where("status = 'accepted'").join(number_files(files), "file_path")
+        text = TextFiles(folder)
+        known = {"invoice_month": F.lit(month), "service": F.expr("string(NULL)")}
+        delivery = cls._of_files(text, text.listing.withColumns(known), DEFAULT_POLICY)
+        return replace(delivery, names_services=False)
+
+    @classmethod
+    def _of_files(cls, text: TextFiles, identified: DataFrame, policy: Policy) -> "Delivery":
+        lines = text.lines()
+        headed = identified.join(lines.where("line_no = 1"), "file_id", "left")
+        files = _with_status(headed.withColumn("is_newest", F.lit(True)), "raw_line")
+        files = materialize(files.drop("line_no", "raw_line"))
+        accepted = number_files(files.where("status = 'accepted'"), policy)
         layouts = accepted.selectExpr("* EXCEPT (header, missing_columns, status)", _LAYOUT)
-        body = text.where("line_no > 1 AND raw_line <> ''").join(layouts, "file_path")
-        return cls(files.drop("header"), _store(parse_lines(body.selectExpr(*_WITH_LINE_ID))))
+        body = lines.where("line_no > 1 AND raw_line <> ''").join(layouts, "file_id")
+        body = body.drop("file_id").selectExpr(*_WITH_LINE_ID)
+        return cls(files.drop("file_id", "header"), _store(parse_lines(body)))
 
     @property
     def usage(self) -> DataFrame:

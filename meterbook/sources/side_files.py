@@ -1,29 +1,49 @@
-"""Turning the files that staff keep by hand into input tables, and the ledgers back into files.
+"""The kinds of file that staff keep by hand, and how each is read.
 
-Many rules depend on the order of a file, such as which of two entries wins, so the rows are
-numbered by their place. A path may also be a folder of such files, which count in name order.
+Reading never fails on a fault. It gives a row for each line or entry, with its ``file_id``, its
+``place`` in the file and a ``status``: "loaded", or why it cannot be. A file that cannot be read at
+all gives one row, at place 0. Only loaded rows have values in the columns of the kind's table.
 """
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.errors import BillingError, MissingColumnsError, MissingInputError
-from meterbook.schemas import TABLES, ddl
-from meterbook.sources.delimited import CSV_FORMAT, field_text, header_names, number, split_fields
-from meterbook.sources.text_files import numbered_lines
+from meterbook.operators.joins import lookup_join
+from meterbook.schemas import TABLES
+from meterbook.sources import list_format
+from meterbook.sources.delimited import BYTE_ORDER_MARK, CSV_FORMAT, field_texts, number
+from meterbook.sources.text_files import TextFiles
 from meterbook.storage.locations import Location
 
-try:
-    import yaml
-except ImportError:
-    yaml = None
-
 QUOTE = '"'
+LOADED = "status = 'loaded'"
+
+# Tasks get this small module with their code, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(list_format)
+
+
+@dataclass(frozen=True)
+class StoredFiles:
+    """Files that are kept as rows (file_id, file_text), to be read like ``TextFiles``."""
+
+    listing: DataFrame
+
+    def texts(self) -> DataFrame:
+        return self.listing.select("file_id", "file_text")
+
+    def lines(self) -> DataFrame:
+        lines = r"split(regexp_replace(file_text, r'\r?\n\z', ''), r'\r?\n')"
+        split = self.listing.where("file_text <> ''").selectExpr("file_id", f"posexplode({lines})")
+        return split.selectExpr("file_id", "pos + 1L AS line_no", "col AS raw_line")
+
+
+Files = TextFiles | StoredFiles
 
 
 @dataclass(frozen=True)
@@ -34,37 +54,39 @@ class CsvFile:
     headers: Mapping[str, str]
     implied: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, file: Location, renames: Mapping[str, str]) -> DataFrame:
-        """Money is at stake, so a malformed line fails the job instead of being passed over."""
-        lines = numbered_lines(file.spark, file.path)
-        headers = lines.where("line_no = 1").select(header_names("raw_line")).distinct().take(2)
-        if len(headers) > 1:
-            raise BillingError(f"the files in {file} have different headers")
-        found = [name.strip(QUOTE) for (names,) in headers for name in names]
-        found = [renames.get(name, name) for name in found]
-        missing = [header for header in self.headers.values() if header not in found]
-        if missing:
-            raise MissingColumnsError(file.path, missing)
-
-        complaint = F.format_string("%s, line %d: %s", "file_path", "line_no", "raw_line")
-        refuse = F.raise_error(complaint)
-        fields, types = split_fields("raw_line", QUOTE), TABLES[self.table]
-        checked = F.when(F.size(fields) == len(found), fields).otherwise(refuse)
-        texts = {
-            name: field_text(f"fields[{found.index(header)}]", QUOTE)
-            for name, header in self.headers.items()
-        }
-        numbers = {
-            name: F.when(F.isnotnull(name), F.coalesce(number(name, types[name]), refuse))
-            for name in self.headers
-            if types[name] != "string"
-        }
+    def read(self, files: Files, renames: Mapping[str, str]) -> DataFrame:
+        unmarked = rf"regexp_replace(raw_line, r'\A{BYTE_ORDER_MARK}', '')"
+        lines = files.lines().selectExpr(
+            "file_id", "line_no AS place", f"IF(line_no = 1, {unmarked}, raw_line) AS detail"
+        )
+        lines = lines.withColumn("fields", field_texts("detail", QUOTE))
+        layouts = self._layouts(files, lines, renames)
+        bad_files = layouts.where("missing <> ''").selectExpr(
+            "file_id",
+            "0L AS place",
+            "'bad_file' AS status",
+            "'it lacks required columns: ' || missing AS detail",
+        )
+
+        types, values, faults = TABLES[self.table], {}, F.lit(False)
+        for at, name in enumerate(self.headers):
+            text = f"get(fields, positions[{at}])"
+            values[name] = F.expr(text) if types[name] == "string" else number(text, types[name])
+            faults |= F.expr(text).isNotNull() & values[name].isNull()
+        values |= {name: F.lit(value) for name, value in self.implied.items()}
+        status = (
+            F.when(F.isnull("fields"), "open_quote")
+            .when(F.size("fields") != F.col("width"), "field_count")
+            .when(faults, "bad_amount")
+            .otherwise("loaded")
+        )
         return (
-            lines.where("line_no > 1 AND raw_line <> ''")
-            .withColumn("fields", checked)
-            .withColumns(texts)
-            .withColumns(numbers)
-            .withColumns({name: F.lit(value) for name, value in self.implied.items()})
+            lookup_join(lines, layouts.where("missing = ''"), ["file_id"], "inner")
+            .where("place > 1 AND detail <> ''")
+            .withColumn("status", status)
+            .withColumns({name: F.when(F.expr(LOADED), value) for name, value in values.items()})
+            .select(*bad_files.columns, *values)
+            .unionByName(bad_files, allowMissingColumns=True)
         )
 
     def write(self, rows: DataFrame, folder: Location) -> None:
@@ -73,46 +95,75 @@ class CsvFile:
         fields = [f"try_cast({name} AS string) AS `{text}`" for name, text in self.headers.items()]
         rows.orderBy(*order).selectExpr(*fields).write.options(**CSV_FORMAT).csv(folder.path)
 
+    def _layouts(self, files: Files, lines: DataFrame, renames: Mapping[str, str]) -> DataFrame:
+        """Each file's ``width``, the ``positions`` of its columns, and its ``missing`` headers."""
+        written_as = {expected: own for own, expected in renames.items()}
+        wanted = F.lit([written_as.get(header, header) for header in self.headers.values()])
+        names = F.expr("nvl(fields, array())")
+        return files.listing.join(lines.where("place = 1"), "file_id", "left").select(
+            "file_id",
+            F.size(names).alias("width"),
+            F.transform(wanted, lambda one: F.array_position(names, one) - 1)
+            .cast("array<int>")
+            .alias("positions"),
+            F.array_join(F.array_except(wanted, names), ", ").alias("missing"),
+        )
+
 
 @dataclass(frozen=True)
-class ListFile:
-    """A kind of list in JSON, JSON Lines or YAML: its table, and its entries' ``keys`` by column.
+class AliasFile:
+    """The alias file, whose ragged lines are kept as text."""
+
+    table: str = "account_aliases"
+
+    def read(self, files: Files, renames: Mapping[str, str]) -> DataFrame:
+        return files.lines().selectExpr(
+            "file_id",
+            "line_no AS place",
+            "'loaded' AS status",
+            "raw_line AS detail",
+            "raw_line AS alias_line",
+        )
+
 
-    Each key is given with its type. ``record_json`` is the entry itself.
+@dataclass(frozen=True)
+class RuleList:
+    """A kind of list in YAML, which JSON is a form of.
+
+    Attributes:
+        table: The table that it fills.
+        shape: Its entries' keys, in the order of the table's columns, as ``yaml_entries`` has them.
+        never_null: Keys that must not be left empty, because leaving them out means something else.
     """
 
     table: str
-    keys: Mapping[str, tuple[str, str]] = field(default_factory=dict)
+    shape: Mapping
+    never_null: tuple[str, ...] = ()
 
-    def read(self, file: Location, renames: Mapping[str, str]) -> DataFrame:
-        entries = _entries(file)
-        if not self.keys:
-            return entries
-        written_as = {expected: own for own, expected in renames.items()}
-        own_keys = {column: written_as.get(key, key) for column, (key, _) in self.keys.items()}
-        schema = ddl({own_keys[column]: data_type for column, (_, data_type) in self.keys.items()})
-        parsed = F.from_json("record_json", schema, {"mode": "FAILFAST"})
-        others = F.array_except(F.json_object_keys("record_json"), F.lit(list(own_keys.values())))
-        return (
-            entries.withColumns({"parsed": parsed, "extra_keys": others})
-            .withColumns({column: F.col("parsed")[key] for column, key in own_keys.items()})
-            .drop("parsed")
-        )
+    def read(self, files: Files, renames: Mapping[str, str]) -> DataFrame:
+        rules = {"shape": self.shape, "never_null": self.never_null, "renames": renames}
+        entries = _entries(files, partial(list_format.yaml_entries, **rules))
+        shape = {**self.shape, "extra_keys": [str]}
+        types = {**TABLES[self.table], "extra_keys": "array<string>"}
+        del types["entry_no"]
+        entry = F.from_json("record_json", _sql_type(shape))
+        values = {name: entry[key].cast(kind) for key, (name, kind) in zip(shape, types.items())}
+        return entries.withColumns(values).drop("record_json")
 
 
 @dataclass(frozen=True)
-class AliasFile:
-    """The alias file, whose ragged lines are kept as text."""
+class RegistryPage:
+    """A page of the registry's dump: a JSON list, whose elements are kept as they are written."""
 
-    table: str = "account_aliases"
+    table: str = "registry_records"
 
-    def read(self, file: Location, renames: Mapping[str, str]) -> DataFrame:
-        return numbered_lines(file.spark, file.path).withColumnRenamed("raw_line", "alias_line")
+    def read(self, files: Files, renames: Mapping[str, str]) -> DataFrame:
+        return _entries(files, list_format.json_elements)
 
 
 # The kinds of file, with the headers and keys that staff write in them.
 FILE_KINDS = {
-    "account_ledger": CsvFile(
+    "ledger": CsvFile(
         "account_ledger",
         {
             "account": "PI",
@@ -122,11 +173,21 @@ FILE_KINDS = {
             "second_used": "2nd Month Used",
         },
     ),
-    "prepay_contacts": CsvFile(
+    "credits": CsvFile(
+        "prepay_entries",
+        {"entry_month": "Month", "group_name": "Group Name", "amount": "Credit"},
+        implied={"kind": "credit"},
+    ),
+    "debits": CsvFile(
+        "prepay_entries",
+        {"entry_month": "Month", "group_name": "Group Name", "amount": "Debit"},
+        implied={"kind": "debit"},
+    ),
+    "contacts": CsvFile(
         "prepay_contacts",
         {"group_name": "Group Name", "contact_email": "Group Contact Email", "managed": "Managed"},
     ),
-    "prepay_projects": CsvFile(
+    "memberships": CsvFile(
         "prepay_projects",
         {
             "group_name": "Group Name",
@@ -135,103 +196,72 @@ FILE_KINDS = {
             "end_month": "End Date",
         },
     ),
-    "prepay_credits": CsvFile(
-        "prepay_entries",
-        {"entry_month": "Month", "group_name": "Group Name", "amount": "Credit"},
-        implied={"kind": "credit"},
-    ),
-    "prepay_debits": CsvFile(
-        "prepay_entries",
-        {"entry_month": "Month", "group_name": "Group Name", "amount": "Debit"},
-        implied={"kind": "debit"},
-    ),
-    "billing_rates": CsvFile(
+    "rates": CsvFile(
         "billing_rates",
         {"rate_name": "Name", "from_month": "From", "until_month": "Until", "rate_value": "Value"},
     ),
-    "institutions": ListFile(
-        "institutions",
-        {
-            "display_name": ("display_name", "string"),
-            "domains": ("domains", "array<string>"),
-            "partner_since": ("partner_since", "string"),
-            "include_in_total": ("include_in_total", "boolean"),
-            "courses_nonbillable": ("courses_nonbillable", "boolean"),
-        },
-    ),
-    "account_exclusions": ListFile(
+    "aliases": AliasFile(),
+    "account_exclusions": RuleList(
         "account_exclusions",
+        {"username": str, "non_billed_su_types": [{"name": str}]},
+        never_null=("non_billed_su_types",),
+    ),
+    "project_exclusions": RuleList(
+        "project_exclusions",
         {
-            "account": ("username", "string"),
-            "non_billed_su_types": ("non_billed_su_types", "array<struct<name:string>>"),
+            "name": str,
+            "start": str,
+            "end": str,
+            "is_billable": bool,
+            "clusters": [{"name": str, "start": str, "end": str}],
         },
     ),
-    "project_exclusions": ListFile(
-        "project_exclusions",
+    "institutions": RuleList(
+        "institutions",
         {
-            "project": ("name", "string"),
-            "start_month": ("start", "string"),
-            "end_month": ("end", "string"),
-            "is_billable": ("is_billable", "boolean"),
-            "clusters": ("clusters", "array<struct<name:string,start:string,end:string>>"),
+            "display_name": str,
+            "domains": [str],
+            "partner_since": str,
+            "include_in_total": bool,
+            "courses_nonbillable": bool,
         },
     ),
-    "registry_records": ListFile("registry_records"),
-    "account_aliases": AliasFile(),
+    "registry": RegistryPage(),
 }
 
 
-def read_side_files(
-    spark: SparkSession, paths: Mapping[str, str], renames: Mapping[str, str] | None = None
-) -> dict[str, DataFrame]:
-    """Input tables by name, from a path for each of some ``FILE_KINDS``.
+def _sql_type(shape) -> str:
+    if isinstance(shape, Mapping):
+        return f"struct<{', '.join(f'`{key}`: {_sql_type(one)}' for key, one in shape.items())}>"
+    if isinstance(shape, list):
+        return f"array<{_sql_type(*shape)}>"
+    return "boolean" if shape is bool else "string"
 
-    The credit and debit files together make the table ``prepay_entries``. ``renames`` maps the
-    files' own headers or keys to the ones expected here.
-    """
-    if unknown := sorted(paths.keys() - FILE_KINDS.keys()):
-        raise BillingError(f"unknown kinds of file: {', '.join(unknown)}")
-    if ("prepay_credits" in paths) != ("prepay_debits" in paths):
-        raise MissingInputError("prepay_credits and prepay_debits must be given together")
-
-    tables: dict[str, DataFrame] = {}
-    for kind_name, path in paths.items():
-        kind = FILE_KINDS[kind_name]
-        rows = kind.read(Location(spark, path), renames or {}).orderBy("file_path", "line_no")
-        columns = [
-            # The only bigint of a side table is its position.
-            f"CAST({'monotonically_increasing_id() + 1' if data_type == 'bigint' else name}"
-            f" AS {data_type}) AS {name}"
-            for name, data_type in TABLES[kind.table].items()
-        ]
-        rows = rows.selectExpr(*columns)
-        tables[kind.table] = tables[kind.table].union(rows) if kind.table in tables else rows
-    return tables
-
-
-def _entries(file: Location) -> DataFrame:
-    """``file_path``, place as ``line_no`` and ``record_json`` of every entry of a list.
-
-    One task has to parse a whole list, so a large dump should come in pages or as JSON Lines.
+
+def _entries(files: Files, take_apart) -> DataFrame:
+    """The ``record_json`` of every entry of some lists.
+
+    One task has to parse a whole list, so a large one should come in pages, or as JSON Lines.
     """
-    if not file.exists():
-        raise MissingInputError(f"{file} does not exist")
-    suffixes = {name.rpartition(".")[2] for name in file.names()}
-    if "jsonl" in suffixes:
-        lines = numbered_lines(file.spark, file.path).where("raw_line <> ''")
-        return lines.withColumnRenamed("raw_line", "record_json")
-
-    text = F.col("value")
-    if suffixes & {"yaml", "yml"}:
-        if yaml is None:
-            raise BillingError("reading YAML needs the PyYAML package")
-
-        @F.pandas_udf("string")
-        def as_json(texts: pd.Series) -> pd.Series:
-            return texts.map(lambda text: json.dumps(yaml.safe_load(text) or [], default=str))
-
-        text = as_json(text)
-    entries = F.nvl(F.from_json(text, "array<string>"), F.raise_error(f"{file} is not a list"))
-    return file.spark.read.text(file.path, wholetext=True).select(
-        "_metadata.file_path", F.posexplode(entries).alias("line_no", "record_json")
+
+    @F.arrow_udf("array<string>")
+    def entries(pages: pa.Array) -> pa.Array:
+        return pa.array([take_apart(page.as_py()) for page in pages], pa.list_(pa.string()))
+
+    pages = files.texts().selectExpr("*", "1L AS first_place")
+    if isinstance(files, TextFiles) and files.are_json_lines:
+        lines = files.lines().where("raw_line <> ''")
+        as_list = "'[' || raw_line || ']' AS file_text"
+        pages = lines.selectExpr("file_id", as_list, "line_no AS first_place")
+    return (
+        pages.withColumn("entries", entries("file_text"))
+        .selectExpr("*", "posexplode(nvl(entries, array(NULL))) AS (at, record_json)")
+        .selectExpr(
+            "file_id",
+            "IF(entries IS NULL, 0, first_place + at) AS place",
+            """CASE WHEN entries IS NULL THEN 'bad_file'
+                WHEN record_json IS NULL THEN 'bad_entry' ELSE 'loaded' END AS status""",
+            "IF(entries IS NULL, 'not a list from line ' || first_place || ' on', NULL) AS detail",
+            "record_json",
+        )
     )

@@ -1,35 +1,88 @@
-"""Reading text files in parallel without losing the order of their lines."""
+"""Reading text files in parallel without losing a file, or the order of its lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.errors import MissingInputError
+from meterbook.storage.files import decoded_path
 from meterbook.storage.locations import Location
-from meterbook.storage.scratch import materialize
+from meterbook.storage.scratch import materialize, scratch_folder
+
 
+class TextFiles:
+    """One file, or all files directly in a folder. Only those that end in ``suffix`` are opened.
 
-def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path``, ``line_no`` from 1 and ``raw_line`` of a file, or of every file in a folder.
+    The marker that Spark leaves in a folder it has written does not count as a file.
 
-    A large file is read in splits by many tasks. Each counts its own lines, and the counts of the
-    splits before it give its offset.
+    Attributes:
+        listing: Every file's ``file_path``, and its ``file_id``, from 1 in the order of names.
+        are_json_lines: Whether their names say that they hold a JSON value on each line.
     """
-    if not Location(spark, path).exists():
-        raise MissingInputError(f"{path} does not exist")
-    lines = materialize(
-        spark.read.text(str(path), lineSep="\n").selectExpr(
-            "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS counter",
-            r"regexp_replace(value, r'\r\z', '') AS raw_line",
+
+    def __init__(self, location: Location, suffix: str = ""):
+        if not location.exists():
+            raise MissingInputError(f"{location} does not exist")
+        self._spark, self._suffix, self._folders = location.spark, suffix, [location.path]
+        paths = [path for path in location.file_paths() if not path.endswith("/_SUCCESS")]
+        listing = {
+            "file_id": pa.array(range(1, len(paths) + 1), pa.int64()),
+            "file_path": pa.array(paths, pa.string()),
+            "read_from": pa.array([self._readable(path) for path in paths], pa.string()),
+        }
+        self._sources = self._spark.createDataFrame(pa.table(listing))
+        self.listing = self._sources.drop("read_from")
+        self.are_json_lines = any(path.endswith(".jsonl") for path in paths)
+
+    def texts(self) -> DataFrame:
+        """The ``file_id`` and whole ``file_text`` of every file."""
+        texts = self._read(wholetext=True).selectExpr(f"{decoded_path()} AS read_from", "value")
+        known = self._sources.join(texts, "read_from", "left")
+        return known.selectExpr("file_id", "nvl(value, '') AS file_text")
+
+    def lines(self) -> DataFrame:
+        """The ``file_id``, ``line_no`` from 1 and ``raw_line`` of every line.
+
+        A large file is read in splits by many tasks. Each counts its own lines, and the counts of
+        the splits before it give its offset.
+        """
+        lines = materialize(
+            self._read(lineSep="\n").selectExpr(
+                "_metadata.file_path AS address",
+                "_metadata.file_block_start AS split_start",
+                "monotonically_increasing_id() AS counter",
+                r"regexp_replace(value, r'\r\z', '') AS raw_line",
+            )
+        )
+        split, so_far = ["address", "split_start"], "PARTITION BY address ORDER BY split_start"
+        shifts = (
+            lines.groupBy(*split)
+            .agg(F.expr("min(counter) AS first"), F.expr("count(*) AS size"))
+            .selectExpr(*split, f"sum(size) OVER ({so_far}) - size + 1 - first AS shift")
+            .withColumn("read_from", F.expr(decoded_path("address")))
+            .join(self._sources, "read_from")
         )
-    )
-    through_split = "sum(size) OVER (PARTITION BY file_path ORDER BY split_start)"
-    shifts = (
-        lines.groupBy("file_path", "split_start")
-        .agg(F.expr("min(counter) AS first"), F.expr("count(*) AS size"))
-        .selectExpr("file_path", "split_start", f"{through_split} - size + 1 - first AS shift")
-    )
-    return lines.join(shifts, ["file_path", "split_start"]).selectExpr(
-        "file_path", "counter + shift AS line_no", "raw_line"
-    )
+        numbered = lines.join(shifts, split)
+        return numbered.selectExpr("file_id", "counter + shift AS line_no", "raw_line")
+
+    def _read(self, **options) -> DataFrame:
+        names = f"*{self._suffix}"
+        reader = self._spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
+        return reader.text(self._folders, **options)
+
+    def _readable(self, path: str) -> str:
+        """Spark passes over names that start with "_" or ".", so those are read from a copy."""
+        name = path.rpartition("/")[2]
+        if not name.startswith(("_", ".")) or not name.endswith(self._suffix):
+            return path
+        copy = self._copies / f"x{name}"
+        Location(self._spark, path).copy_to(copy)
+        return copy.file_paths()[0]
+
+    @cached_property
+    def _copies(self) -> Location:
+        folder = scratch_folder(self._spark)
+        self._folders.append(folder.path)
+        return folder

@@ -15,8 +15,9 @@ from meterbook.session import session_settings
 from meterbook.sources.delimited import field_text, number, split_fields
 from meterbook.sources.registry import flatten_registry
 from meterbook.sources.service_files import REQUIRED_HEADERS, Delivery, check_uploads
-from meterbook.sources.side_files import read_side_files
+from meterbook.sources.side_import import SideImport
 from meterbook.sources.tables import Tables
+from meterbook.storage.locations import Location
 from tests.support import frame, input_table, listed
 
 HEADER = ",".join(REQUIRED_HEADERS.values())
@@ -125,24 +126,35 @@ def test_loading_a_corrected_month_empties_its_quarantine(spark, out):
 
 
 def test_a_folder_keeps_file_and_line_order_when_read_in_splits(spark, tmp_path):
-    sizes = {"a+ %": 40, "b": 300}
+    sizes = {".hidden": 1, "_c": 2, "a+ %": 40, "b": 300}
     projects = {name: [f"{name}{n}" for n in range(size)] for name, size in sizes.items()}
     for name, lines in projects.items():
         (tmp_path / f"{name}.csv").write_text("\r\n".join([HEADER, *map(csv_line, lines)]))
     (tmp_path / "notes.txt").write_text("nothing to bill")
+    (tmp_path / "void.csv").touch()
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        delivery = Delivery.of_folder(spark, str(tmp_path), "2026-01")
+        delivery = Delivery.of_folder(Location(spark, tmp_path), "2026-01")
     assert listed(delivery.usage, "project", "line_no", by="line_id") == [
         (name, line_no) for lines in projects.values() for line_no, name in enumerate(lines, 2)
     ]
     assert listed(delivery.files, "file_path", "status") == [
+        (f"file:{tmp_path}/.hidden.csv", "accepted"),
+        (f"file:{tmp_path}/_c.csv", "accepted"),
         (f"file:{tmp_path}/a+ %.csv", "accepted"),
         (f"file:{tmp_path}/b.csv", "accepted"),
         (f"file:{tmp_path}/notes.txt", "rejected"),
+        (f"file:{tmp_path}/void.csv", "rejected"),
     ]
 
 
+def test_line_ids_are_unique_across_months(spark, sample_root):
+    lines = Delivery.of_uploads(Tables(spark, str(sample_root / "sf0.001")).usage_files).lines
+    months = listed(lines, "invoice_month", by="line_id")
+    assert months == sorted(months) and len(set(months)) == 2
+    assert len(set(listed(lines, "line_id"))) == len(months)
+
+
 def record(project_id, name="name", owner="who", cluster="SITE", **attributes):
     attributes = {"Allocated Project ID": project_id, "Allocated Project Name": name, **attributes}
     return json.dumps(
@@ -160,6 +172,9 @@ def test_the_last_usable_registry_record_wins(spark):
         record("a", cluster="stack", **{"Is Course?": "YES", "Institution-Specific Code": None}),
         record("a", name="cut off")[:-1],
         record("a", name="followed by more") + " {}",
+        record("a", name="followed by a member") + ',"status":"Active"',
+        record("a", name="closed early") + ',"read_to_end":true}',
+        record("a", name="number as key").replace('"tags"', "1"),
         f"[{record('a', name='in a list')}]",
         record("a", name="single quotes").replace('"', "'"),
         record("a", name="no owner").replace('"pi"', '"lead"'),
@@ -171,11 +186,19 @@ def test_the_last_usable_registry_record_wins(spark):
     ]
     records = spark.createDataFrame(input_table("registry_records", [(text,) for text in texts]))
     assert listed(flatten_registry(records)) == [
-        ("7", "stack", "true", None, "N/A", False, 8, None),
+        ("7", "stack", "true", None, "N/A", False, 11, None),
         ("a", "stack", "name", "who", None, True, 2, True),
     ]
 
 
+def test_numbers_in_registry_records_count_as_written(spark):
+    numbers = ["-0", "1.50", "12345678.90", "1e3"]
+    texts = [record("id", name='7 "8" 9\\').replace('"id"', text) for text in [*numbers, "01"]]
+    records = spark.createDataFrame(input_table("registry_records", zip(texts)))
+    found = listed(flatten_registry(records), "project_id", "project")
+    assert found == [(text, '7 "8" 9\\') for text in numbers]
+
+
 def test_usage_is_cast_and_every_missing_column_is_named(spark):
     as_text = spark.range(1).selectExpr("id AS extra", *(f"'2' AS {name}" for name in LINE_COLUMNS))
     typed = conform(as_text, LINE_COLUMNS, "usage")
@@ -193,7 +216,7 @@ def side_tables(spark, folder, renames=None, **files):
     for name, text in files.values():
         (folder / name).write_text(text)
     paths = {kind: folder / name for kind, (name, _) in files.items()}
-    return read_side_files(spark, paths, renames)
+    return SideImport.of_paths(spark, paths, renames).tables()
 
 
 def test_hand_kept_files_become_input_tables(spark, tmp_path):
@@ -204,13 +227,13 @@ def test_hand_kept_files_become_input_tables(spark, tmp_path):
         spark,
         tmp_path,
         renames={"Ours": "Managed", "since": "partner_since"},
-        account_ledger=("ledger.csv", ledger),
-        prepay_contacts=("contacts.csv", contacts),
-        prepay_credits=("credits.csv", "Month,Group Name,Credit\r\n2024-01,g,10\r\n"),
-        prepay_debits=("debits.csv", "Month,Group Name,Debit\n2024-02,g,4\n"),
-        billing_rates=("rates.csv", "Name,From,Until,Value\nCPU Rate,2024-01,,1e-3\n"),
-        account_aliases=("aliases.csv", "a,b,c\n\nd\n"),
-        registry_records=("registry.json", f"[\n{record('a')},\n{record('b')}\n]"),
+        ledger=("ledger.csv", ledger),
+        contacts=("contacts.csv", contacts),
+        credits=("credits.csv", "Month,Group Name,Credit\r\n2024-01,g,10\r\n"),
+        debits=("debits.csv", "Month,Group Name,Debit\n2024-02,g,4\n"),
+        rates=("rates.csv", "Name,From,Until,Value\nCPU Rate,2024-01,,1e-3\n"),
+        aliases=("aliases.csv", "a,b,c\n\nd\n"),
+        registry=("registry.json", f"[\n{record('a')},\n{record('b')}\n]"),
         institutions=("list.jsonl", '{"display_name":"U","domains":[],"since":"2024-1","x":1}'),
     )
     assert all(dict(rows.dtypes) == TABLES[name] for name, rows in tables.items())
@@ -231,7 +254,7 @@ def test_hand_kept_files_become_input_tables(spark, tmp_path):
 def test_a_registry_dump_may_come_in_pages(spark, tmp_path):
     (tmp_path / "page2.json").write_text(f"[{record('a', name='newer')}]")
     (tmp_path / "page1.json").write_text(f"[{record('b')}, {record('a', name='older')}]")
-    records = read_side_files(spark, {"registry_records": tmp_path})["registry_records"]
+    records = SideImport.of_paths(spark, {"registry": tmp_path}).tables()["registry_records"]
     assert listed(flatten_registry(records), "project", by="project_id") == ["newer", "name"]
 
 
@@ -254,16 +277,3 @@ def test_exclusions_can_be_kept_in_yaml(spark, tmp_path):
         (2, "q", None, None, None, [("stack", "2024-02", "2024-03")]),
     ]
     assert listed(tables["account_exclusions"]) == [(1, "a", None), (2, "b", [("CPU",)])]
-
-
-@pytest.mark.parametrize(
-    ("text", "complaint"),
-    [
-        ("Name,From\n", "lacks required columns: Until, Value"),
-        ("Name,From,Until,Value\nx,2024-01,,ten", "line 2: x,2024-01,,ten"),
-        ("Name,From,Until,Value\nx,2024-01,1", "line 2: x,2024-01,1"),
-    ],
-)
-def test_a_faulty_hand_kept_file_is_refused(spark, tmp_path, text, complaint):
-    with pytest.raises(Exception, match=complaint):
-        side_tables(spark, tmp_path, billing_rates=("rates.csv", text))["billing_rates"].collect()

@@ -8,6 +8,7 @@ from tests.support import open_duckdb
 _NEVER_NULL = {
     "line_id",
     "upload_id",
+    "file_id",
     "record_no",
     "line_no",
     "entry_no",
