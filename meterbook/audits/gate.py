@@ -13,10 +13,14 @@ from meterbook.functions.money import total
 from meterbook.functions.months import Months, months_since
 from meterbook.operators.joins import absent_from
 from meterbook.plans.rulebook import Rulebook
+from meterbook.sources.delimited import CSV_FORMAT
+from meterbook.storage.locations import time_stamp
+from meterbook.storage.scratch import lasting_folder, materialize
 
 # Kinds of finding. The gate's summary counts each in a column named by its plural.
 FINDINGS = ("uncovered_project", "negative_age", "overdrawn_group", "unknown_group")
-NAMED_IN_ERROR = 100
+# How many offenders an error message quotes from the full list that it points to.
+QUOTED_IN_ERROR = 100
 
 
 def uncovered_projects(lines: DataFrame, registry: DataFrame) -> DataFrame:
@@ -100,11 +104,15 @@ def gate_summary(findings: DataFrame, months: Months) -> DataFrame:
     )
 
 
-def require_none(offenders: DataFrame, what: str, *naming: str) -> None:
-    """Raise ``FindingsError`` if there are offenders, listing the first in sorted order."""
-    named = offenders.select(*naming).distinct()
-    first = named.orderBy(*naming).take(NAMED_IN_ERROR + 1)
-    if first:
-        listed = ", ".join(str(tuple(row)) for row in first[:NAMED_IN_ERROR])
-        rest = f" and {named.count() - NAMED_IN_ERROR} more" if len(first) > NAMED_IN_ERROR else ""
-        raise FindingsError(f"{what}: {listed}{rest}")
+def require_none(offenders: DataFrame, what: str, *naming: str, out_dir: str | None = None) -> None:
+    """If there are offenders, write all of them to a sorted CSV list and raise ``FindingsError``.
+
+    The list goes to ``<out_dir>/offenders``, or else to a folder of its own that is not cleared.
+    """
+    named = materialize(offenders.select(*naming).distinct())
+    if count := named.count():
+        listing = lasting_folder(named.sparkSession, out_dir) / "offenders" / time_stamp()
+        named.orderBy(*naming).write.options(**CSV_FORMAT).csv(listing.path)
+        quoted = ", ".join(str(tuple(row)) for row in named.orderBy(*naming).take(QUOTED_IN_ERROR))
+        more = ", ..." * (count > QUOTED_IN_ERROR)
+        raise FindingsError(f"{what}: {quoted}{more}; all {count} are listed in {listing}")

@@ -13,6 +13,8 @@ from meterbook.operators.crowding import spread
 from meterbook.operators.joins import absent_from, lookup_join
 from meterbook.sources.tables import Tables
 
+PERIODS_PER_BLOCK = 256
+
 _LABEL = "[A-Za-z0-9](?:[A-Za-z0-9-]{0,61}[A-Za-z0-9])?"
 _DOMAIN = rf"\A{_LABEL}(?:\.{_LABEL})++\z"
 
@@ -169,22 +171,30 @@ def overlapping_memberships(projects: DataFrame) -> DataFrame:
     """The pairs of groups that claim a base project in the same months, and those months.
 
     Two periods overlap exactly if one starts inside the other. Joining on that starting month finds
-    the overlaps without ever forming a pair that does not overlap.
+    the overlaps without ever forming a pair that does not overlap. The periods of a much claimed
+    project are dealt into blocks, so that its pairs are formed by many tasks.
     """
     starts = Months.of(dated_memberships(projects).selectExpr("start_month AS invoice_month"))
     periods = _merged_periods(projects).selectExpr(
         "base_project", "struct(start_month, group_name, end_month) AS period"
     )
-    covering = spread(periods, "base_project", "period").select(
+    blocks = F.expr(f"count(*) div {PERIODS_PER_BLOCK} + 1 AS blocks")
+    periods = lookup_join(periods, periods.groupBy("base_project").agg(blocks), ["base_project"])
+    covering = periods.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
+    covering = spread(covering, "base_project", "period", "block").select(
         "base_project",
+        "block",
         F.expr("period AS earlier"),
         starts.each("month BETWEEN period.start_month AND period.end_month"),
     )
     starting = periods.selectExpr(
-        "base_project", "period AS later", "period.start_month AS invoice_month"
+        "base_project",
+        "pmod(xxhash64(period), blocks) AS block",
+        "period AS later",
+        "period.start_month AS invoice_month",
     )
     return (
-        covering.join(starting, ["base_project", "invoice_month"])
+        covering.join(starting, ["base_project", "invoice_month", "block"])
         .where("earlier < later")
         .selectExpr(
             "base_project",

@@ -11,6 +11,7 @@ from meterbook.billing.aliases import listed_aliases
 from meterbook.billing.credits import CREDIT_USE_COLUMNS, credit_by_account
 from meterbook.billing.ledgers import debit_entries
 from meterbook.billing.rates import list_prices
+from meterbook.operators.joins import lookup_join
 from meterbook.plans import stages
 from meterbook.plans.backfill import Backfill
 from meterbook.plans.billing import loaded_lines, look_up
@@ -25,11 +26,14 @@ from meterbook.storage.scratch import materialize, output_folder
 _PROJECT_COLUMNS = ("invoice_month", "project", "cluster_name", "cost", *stages.PROJECT_RULES.makes)
 
 
-def directory_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def directory_validation(
+    spark: SparkSession, data_dir: str, strict: bool = False, out_dir: str | None = None
+) -> DataFrame:
     """Every violation in the institution directory."""
     violations = inputs.directory_violations(Tables(spark, data_dir).institutions)
     if strict:
-        gate.require_none(violations, "the directory is invalid", *violations.columns)
+        complaint = "the directory is invalid"
+        gate.require_none(violations, complaint, *violations.columns, out_dir=out_dir)
     return violations
 
 
@@ -42,14 +46,19 @@ def side_input_check(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def registry_uncovered(
-    spark: SparkSession, data_dir: str, strict: bool = False, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    strict: bool = False,
+    policy: Policy = DEFAULT_POLICY,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Chargeable projects that the allocation registry does not know."""
     rules = Rulebook.open(spark, data_dir, policy)
     lines = loaded_lines(rules, [stages.REGISTRATION, stages.PROJECT_RULES], *_PROJECT_COLUMNS)
     uncovered = gate.uncovered_projects(lines, rules.registry)
     if strict:
-        gate.require_none(uncovered, "projects not in the registry", "project", "cluster_name")
+        complaint = "projects not in the registry"
+        gate.require_none(uncovered, complaint, "project", "cluster_name", out_dir=out_dir)
     return uncovered
 
 
@@ -59,7 +68,11 @@ def registry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_age_violations(
-    spark: SparkSession, data_dir: str, strict: bool = False, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    strict: bool = False,
+    policy: Policy = DEFAULT_POLICY,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Accounts with usage before the first month that the ledger records for them."""
     rules = Rulebook.open(spark, data_dir, policy)
@@ -67,11 +80,14 @@ def ledger_age_violations(
     violations = gate.age_violations(lines, rules.tables.account_ledger)
     if strict:
         naming = ["account", "invoice_month", "first_month"]
-        gate.require_none(violations, "accounts billed before their first month", *naming)
+        complaint = "accounts billed before their first month"
+        gate.require_none(violations, complaint, *naming, out_dir=out_dir)
     return violations
 
 
-def prepay_unknown_groups(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def prepay_unknown_groups(
+    spark: SparkSession, data_dir: str, strict: bool = False, out_dir: str | None = None
+) -> DataFrame:
     """Credits, past debits and active memberships that name a group without a contact."""
     rules = Rulebook.open(spark, data_dir)
     tables = rules.tables
@@ -79,7 +95,7 @@ def prepay_unknown_groups(spark: SparkSession, data_dir: str, strict: bool = Fal
         tables.prepay_contacts, tables.prepay_projects, tables.prepay_entries, rules.months
     )
     if strict:
-        gate.require_none(unknown, "prepay groups without a contact", "group_name")
+        gate.require_none(unknown, "prepay groups without a contact", "group_name", out_dir=out_dir)
     return unknown
 
 
@@ -97,7 +113,8 @@ def close_gate(
     table = output_folder(spark, out_dir) / "gate_findings"
     findings = replace_months(gate.gate_findings(lines, rules), table, rules.months)
     if strict:
-        gate.require_none(findings, "months may not close", "invoice_month", "finding", "subject")
+        naming = ["invoice_month", "finding", "subject"]
+        gate.require_none(findings, "months may not close", *naming, out_dir=out_dir)
     return gate.gate_summary(findings, rules.months)
 
 
@@ -136,10 +153,13 @@ def account_ledger_reconciliation(
 
 
 def prepaid_on_unbilled_lines(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    billed_dir: str | None = None,
 ) -> DataFrame:
     """Prepaid money that went on usage which would have been free, by month and group."""
-    rules = Rulebook.open(spark, data_dir, policy)
+    rules = Rulebook.open(spark, data_dir, policy, billed_dir)
     columns = ["invoice_month", "group_name", "is_billable", "prepaid_used", "account_balance"]
     return usage.misspent_prepayments(loaded_lines(rules, stages.BILLED, *columns))
 
@@ -205,7 +225,7 @@ def rebill_scope(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_PO
     )
     uses = (
         look_up(stated, rules, stages.IDENTIFIED)
-        .join(payers, "base_project", "left")
+        .transform(lookup_join, payers, ["base_project"])
         .selectExpr("*", "explode(used_in) AS invoice_month")
     )
     return identities.rebill_scopes(prepay.with_payer(uses))

@@ -1,10 +1,12 @@
 """The state that lasts from month to month: new-account credit, and prepaid money spent."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.errors import BillingError, UnfinishedCloseError
 from meterbook.functions.money import money, total
 from meterbook.operators.joins import absent_from
 from meterbook.sources.tables import Tables
@@ -76,12 +78,16 @@ class Ledgers:
 
     Until a ledger has been written here, the one among the input tables counts. The inputs
     themselves are never changed.
+
+    A close enters its intent in a journal before it writes anything, and a commit when it has
+    written everything. Between the two the ledgers may disagree, and no other month may use them.
     """
 
     def __init__(self, folder: Location):
         self.accounts = VersionedTable(folder / "accounts")
         self.debits = VersionedTable(folder / "debits")
         self.archive = folder / "archive"
+        self.journal = folder / "journal"
 
     def applied_to(self, tables: Tables) -> Tables:
         """``tables`` with the latest version of each ledger that has one."""
@@ -93,9 +99,43 @@ class Ledgers:
         return tables
 
     def unfinished_month(self) -> str | None:
-        """The month whose close wrote the account ledger but not yet the debits, if any."""
-        month = self.accounts.label()
-        return month if month != self.debits.label() else None
+        """The month whose close began and was not committed, or that only one ledger took in."""
+        for name in self._journal_names()[-1:]:
+            if (record := json.loads((self.journal / name).read_text()))["step"] == "intent":
+                return record["month"]
+        labels = {self.accounts.label(), self.debits.label()}
+        return max(labels - {None}) if len(labels) > 1 else None
+
+    def admit(self, month: str) -> None:
+        """Raise ``UnfinishedCloseError`` if another month has to be finished before this one."""
+        if (unfinished := self.unfinished_month()) not in (None, month):
+            raise UnfinishedCloseError(f"close {unfinished} again before closing {month}")
+
+    def begin(self, month: str) -> None:
+        """Record that the close of ``month`` is about to write."""
+        self._enter(step="intent", month=month)
+
+    def commit(self, month: str) -> None:
+        """Record that it has written everything, and which versions of the ledgers it left."""
+        accounts, debits = self.accounts.latest_version(), self.debits.latest_version()
+        self._enter(step="commit", month=month, accounts=accounts, debits=debits)
+
+    def adopt(self, rebuilt: "Ledgers") -> None:
+        """Continue from the ledgers of a backfill, unless these have taken in a later month."""
+        month = rebuilt.accounts.label()
+        if month is None or rebuilt.unfinished_month():
+            raise BillingError("the backfill has not finished")
+        if (reached := self.accounts.label() or month) > month:
+            raise BillingError(f"the live ledgers reach {reached}, the rebuilt ones only {month}")
+        self.admit(month)
+        self.store(rebuilt.accounts.read(), rebuilt.debits.read(), month)
+
+    def store(self, accounts: DataFrame, debits: DataFrame, month: str) -> None:
+        """Replace both ledgers with ones that reach ``month``."""
+        self.begin(month)
+        self.accounts.replace(accounts, label=month)
+        self.debits.replace(debits, label=month)
+        self.commit(month)
 
     def correct(self, tables: Mapping[str, DataFrame]) -> None:
         """Store hand-corrected ledgers, from among the named input ``tables``, as new versions."""
@@ -128,3 +168,11 @@ class Ledgers:
         """Archive ``debits`` as they are, then store them with the month's spending."""
         debits.write.parquet((self.archive / "debits" / time_stamp()).path)
         self.debits.replace(upsert_debits(debits, billed), label=month)
+
+    def _journal_names(self) -> list[str]:
+        return [name for name in self.journal.names() if name.endswith(".json")]
+
+    def _enter(self, **record: str | int) -> None:
+        draft = self.journal / f"{time_stamp()}.draft"
+        draft.write_text(json.dumps(record))
+        draft.move_to(self.journal / f"{len(self._journal_names()) + 1:010d}.json")

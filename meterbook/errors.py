@@ -26,4 +26,4 @@ class FindingsError(BillingError):
 
 
 class UnfinishedCloseError(BillingError):
-    """An earlier close stopped between its two ledger writes and must be run again."""
+    """An earlier close stopped before it had written everything, and must be run again."""

@@ -100,10 +100,11 @@ class Backfill:
         claims = self._credited.where("group_name IS NOT NULL")
         claims = claims.select(*_GROUP_MONTH, "line_id", "account_balance")
         running = {"claimed": "account_balance"}
-        demands = (
-            over_groups(claims, _GROUP_MONTH, ["line_id"], running, most_rows=self.most_lines)
-            .groupBy(*_GROUP_MONTH)
-            .agg(money("max(claimed)").alias("peak"), total("account_balance").alias("demand"))
+        claims = over_groups(
+            claims, _GROUP_MONTH, ["line_id"], running, most_rows=self.most_lines, is_stored=True
+        )
+        demands = claims.groupBy(*_GROUP_MONTH).agg(
+            money("max(claimed)").alias("peak"), total("account_balance").alias("demand")
         )
         tables, months = self.rules.tables, self.rules.months
         paid_in = prepay.opening_balances(tables.prepay_contacts, tables.prepay_entries, months)
@@ -128,15 +129,16 @@ class Backfill:
         )
 
     def write(self, out: Location) -> DataFrame:
-        """Replace the lines and both ledgers under ``out``, and return the lines.
+        """Replace the ``rebilled`` lines and ``rebuilt_ledgers`` in ``out``; return the lines.
 
-        Nothing that is written here is read by the backfill, so after a stop it is just run again.
+        The live ledgers are left alone until they ``adopt`` the rebuilt ones. Nothing that is
+        written here is read by the backfill, so after a stop it is just run again.
         """
-        months, store, lines = self.rules.months, ledgers.Ledgers(out / "ledgers"), self.lines
+        months, lines = self.rules.months, self.lines
 
         def write_ledgers() -> None:
-            store.accounts.replace(self.account_ledger, label=months.latest)
-            store.debits.replace(self.debit_ledger, label=months.latest)
+            rebuilt = ledgers.Ledgers(out / "rebuilt_ledgers")
+            rebuilt.store(self.account_ledger, self.debit_ledger, months.latest)
 
         written, _ = run_together(
             out.spark, lambda: replace_months(lines, out / "rebilled", months), write_ledgers

@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.operators.joins import once_per_value
 from meterbook.plans.rulebook import Rulebook
-from meterbook.plans.stages import ALLOCATION_COLUMNS, BILLED, Stage, check_order
+from meterbook.plans.stages import ALLOCATION_COLUMNS, BILLED, PROJECT_RULES, Stage, check_order
 from meterbook.schemas import LINE_COLUMNS, conform
 from meterbook.session import run_together
+from meterbook.storage.scratch import materialize
 
 # The columns that billing adds to a line.
 RESULT_COLUMNS = (
@@ -33,6 +34,27 @@ RESULT_COLUMNS = (
 )
 BILLED_COLUMNS = (*LINE_COLUMNS, *RESULT_COLUMNS)
 
+# The billed table also keeps the grounds of each bill, for the checks, ledgers and reports,
+GROUNDS_COLUMNS = (
+    *PROJECT_RULES.makes,
+    "excluded_account",
+    "include_in_total",
+    "age",
+    "credit_eligible",
+    "credit_budget",
+    "new_credit",
+)
+# and as much as is known of where each line came from.
+ORIGIN_COLUMNS = {
+    "service": "string",
+    "delivered_at": "timestamp",
+    "upload_id": "bigint",
+    "file_path": "string",
+    "line_no": "bigint",
+    "stated_month": "string",
+    "extra_columns": "map<string,string>",
+}
+
 
 def look_up(rows: DataFrame, rules: Rulebook, stages: Sequence[Stage]) -> DataFrame:
     """Make the side-table joins of ``stages``, on rows that have the ``ALLOCATION_COLUMNS``."""
@@ -72,9 +94,36 @@ def run_stages(
     return lines.selectExpr(*(f"`{name}`" for name in columns))
 
 
-def loaded_lines(rules: Rulebook, stages: Sequence[Stage], *columns: str) -> DataFrame:
-    """``run_stages`` over the rulebook's own ``usage_lines`` table."""
-    return run_stages(rules.tables.usage_lines, rules, stages, columns)
+def loaded_lines(
+    rules: Rulebook, stages: Sequence[Stage], *columns: str, among: Column | None = None
+) -> DataFrame:
+    """The rulebook's stored billed lines, or else ``run_stages`` over its ``usage_lines``.
+
+    ``among`` is a condition on the usage as delivered, which spares the stages all other lines. It
+    does not suit stages that spend budgets.
+    """
+    if rules.billed is not None:
+        return rules.billed.select(*columns)
+    usage = rules.tables.usage_lines
+    return run_stages(usage if among is None else usage.where(among), rules, stages, columns)
+
+
+def stored_bills(rules: Rulebook) -> DataFrame:
+    """The rulebook's billed table; if it has none, one is made in scratch space."""
+    if rules.billed is not None:
+        return rules.billed
+    return materialize(billed_table(rules.tables.usage_lines, rules))
+
+
+def billed_table(usage: DataFrame, rules: Rulebook) -> DataFrame:
+    """``bill`` with the columns of the billed table, followed by any others that ``usage`` has."""
+    billed = bill(usage, rules, also=GROUNDS_COLUMNS)
+    origin = {
+        name: (F.col(name) if name in usage.columns else F.lit(None)).cast(data_type)
+        for name, data_type in ORIGIN_COLUMNS.items()
+    }
+    columns = dict.fromkeys([*BILLED_COLUMNS, *GROUNDS_COLUMNS, *ORIGIN_COLUMNS, *usage.columns])
+    return billed.withColumns(origin).selectExpr(*(f"`{name}`" for name in columns))
 
 
 def bill(usage: DataFrame, rules: Rulebook, also: Sequence[str] = ()) -> DataFrame:

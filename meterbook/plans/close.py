@@ -1,6 +1,7 @@
 """The monthly close: from the services' files to bills, ledgers and reports."""
 
 import logging
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,10 +13,8 @@ from meterbook.audits.usage import ownership_gaps
 from meterbook.billing.credits import credit_by_account
 from meterbook.billing.exclusions import project_calendar, timed_only
 from meterbook.billing.ledgers import Ledgers, debit_entries
-from meterbook.errors import UnfinishedCloseError
 from meterbook.functions.months import Months, add_months, last_month
-from meterbook.plans import stages
-from meterbook.plans.billing import bill
+from meterbook.plans.billing import billed_table
 from meterbook.plans.rulebook import Rulebook
 from meterbook.policy import DEFAULT_POLICY, Policy
 from meterbook.reports.catalog import STATEMENTS
@@ -25,39 +24,32 @@ from meterbook.session import run_together
 from meterbook.sources.service_files import Delivery, service_coverage, upload_folder
 from meterbook.sources.tables import Tables
 from meterbook.storage.locations import Location
-from meterbook.storage.monthly import replace_months
+from meterbook.storage.monthly import Staging, month_folder, read_months, replace_months
 from meterbook.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# What the checks, ledgers and reports need of the billed lines beyond the billed table's columns.
-_WORKING_COLUMNS = (
-    *stages.PROJECT_RULES.makes,
-    "include_in_total",
-    "age",
-    "credit_eligible",
-    "credit_budget",
-    "new_credit",
-)
-
 
 class MonthClose:
     """The close of one month into the folder ``out``.
 
     A month's own ledger entries never change its bills, and every output is replaced rather than
-    added to. A close that stopped anywhere is therefore finished by simply running it again.
+    added to. A close that stopped anywhere is therefore finished by simply running it again, and
+    until then no other month is admitted.
 
     Args:
         tables: The inputs. Their ledgers count until ``out`` has ledgers of its own.
         out: The folder for all outputs, the same from month to month.
         month: The month to close; last month by default.
         policy: The site's billing policy, including any rate overrides.
-        service_folder: A folder of CSV files to bill instead of the month's uploads.
+        read_files: Reads the month's files from elsewhere than the table of uploads.
+        input_findings: What else was found wrong with the inputs, in the shape of findings.
     """
 
     delivery: Delivery
     rules: Rulebook
     billed: DataFrame
+    credit_use: DataFrame
 
     def __init__(
         self,
@@ -65,16 +57,17 @@ class MonthClose:
         out: Location,
         month: str | None = None,
         policy: Policy = DEFAULT_POLICY,
-        service_folder: str | None = None,
+        read_files: Callable[[str], Delivery] | None = None,
+        input_findings: DataFrame | None = None,
     ):
         self.month = add_months(month) if month else last_month()
         self.out = out
         self.policy = policy
-        self.service_folder = service_folder
+        self.read_files = read_files or self._read_uploads
+        self.input_findings = input_findings
+        self.staging = Staging(out)
         self.ledgers = Ledgers(out / "ledgers")
-        unfinished = self.ledgers.unfinished_month()
-        if unfinished not in (None, self.month):
-            raise UnfinishedCloseError(f"close {unfinished} again before closing {self.month}")
+        self.ledgers.admit(self.month)
         self.tables = self.ledgers.applied_to(tables)
 
     def run(self, strict: bool = False) -> DataFrame:
@@ -86,18 +79,28 @@ class MonthClose:
         """
         self.bill()
         if strict:
-            findings = self.record_findings()
-            require_none(findings, f"{self.month} may not close", "finding", "subject")
-            return self._settle()
-        return run_together(self.out.spark, self._settle, self.record_findings)[0]
+            findings, refusal = self.record_findings(), f"{self.month} may not close"
+            require_none(findings, refusal, "finding", "subject", out_dir=self.out.path)
+        jobs = [self._settle, self.record_notices] + [self.record_findings] * (not strict)
+        run_together(self.out.spark, *jobs)
+
+        own_month = f"billed/{month_folder(self.month)}"
+        self.staging.promote(own_month, own_month)
+        self.billed = read_months(self.out / "billed", self.rules.months, self.billed.schema)
+        self.ledgers.commit(self.month)
+        return self.billed
 
     def bill(self) -> None:
         """Read the month's files and bill their lines. This comes first, and changes no output."""
         rules = Rulebook(self.tables, self.policy, Months((self.month,)))
-        self.delivery, _ = run_together(self.out.spark, self._read_files, rules.store_lookups)
+        self.delivery, _ = run_together(
+            self.out.spark, lambda: self.read_files(self.month), rules.store_lookups
+        )
         line_count = self.delivery.usage.count()
         self.rules = rules.revised(Months((self.month,), line_count, line_count))
-        self.billed = materialize(bill(self.delivery.usage, self.rules, also=_WORKING_COLUMNS))
+        billed = billed_table(self.delivery.usage, self.rules)
+        self.billed = replace_months(billed, self.staging.folder / "billed", self.rules.months)
+        self.credit_use = materialize(credit_by_account(self.billed))
         log.info("billed %d lines for %s", line_count, self.month)
 
     def record_findings(self) -> DataFrame:
@@ -111,7 +114,9 @@ class MonthClose:
             as_findings(rejected, "rejected_file", "file_path"),
             as_findings(quarantine.drop("raw_line"), "quarantined_line", "file_path"),
         ]
-        if not self.service_folder:
+        if self.input_findings is not None:
+            found.append(self.input_findings)
+        if delivery.names_services:
             coverage = service_coverage(delivery.files, delivery.lines, months, self.policy)
             missing = coverage.where("is_missing")
             missing = missing.select("invoice_month", "service", "rejected_files")
@@ -122,7 +127,7 @@ class MonthClose:
         """Write what staff should know about the month, though it never stops a close."""
         months, ledger = self.rules.months, self.tables.account_ledger
         timed = timed_only(project_calendar(self.tables.project_exclusions, months))
-        overwritten = second_month_changes(credit_by_account(self.billed), ledger)
+        overwritten = second_month_changes(self.credit_use, ledger)
         notices = [
             as_findings(timed, "timed_exclusion", "project"),
             as_findings(ownership_gaps(self.billed), "ownership_gap", "project"),
@@ -131,8 +136,9 @@ class MonthClose:
         replace_months(reduce(DataFrame.unionByName, notices), self.out / "notices", months)
 
     def write_account_ledger(self) -> None:
-        credit_use = credit_by_account(self.billed)
-        self.ledgers.update_accounts(self.tables.account_ledger, credit_use, self.month)
+        """The first write that bears on other months, which must wait from here on."""
+        self.ledgers.begin(self.month)
+        self.ledgers.update_accounts(self.tables.account_ledger, self.credit_use, self.month)
 
     def write_debit_ledger(self) -> None:
         debits = debit_entries(self.tables.prepay_entries)
@@ -142,21 +148,12 @@ class MonthClose:
         """Publish the month's statements as PDF files, and return a list of them."""
         return publish_pdfs(STATEMENTS.rows(self.billed, self.rules), self.out, self.rules.months)
 
-    def _read_files(self) -> Delivery:
-        if self.service_folder:
-            return Delivery.of_folder(self.out.spark, self.service_folder, self.month)
-        in_month = F.col("file_path").startswith(upload_folder(self.month))
+    def _read_uploads(self, month: str) -> Delivery:
+        in_month = F.col("file_path").startswith(upload_folder(month))
         return Delivery.of_uploads(self.tables.usage_files.where(in_month), self.policy)
 
-    def _settle(self) -> DataFrame:
-        """Write the ledgers, and only then the bills and reports that rest on them."""
+    def _settle(self) -> None:
+        """Write the ledgers, and only then the reports that rest on them."""
         self.write_account_ledger()
         self.write_debit_ledger()
-        lines, months = self.billed.drop(*_WORKING_COLUMNS), self.rules.months
-        written, *_ = run_together(
-            self.out.spark,
-            lambda: replace_months(lines, self.out / "billed", months, sort_by=["line_id"]),
-            lambda: publish(self.billed, self.rules, self.out),
-            self.record_notices,
-        )
-        return written
+        publish(self.billed, self.rules, self.out)

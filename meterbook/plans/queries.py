@@ -6,7 +6,7 @@ from meterbook.billing.credits import CREDIT_USE_COLUMNS, credit_by_account
 from meterbook.billing.ledgers import Ledgers, debit_entries
 from meterbook.plans import stages
 from meterbook.plans.backfill import Backfill
-from meterbook.plans.billing import BILLED_COLUMNS, bill, loaded_lines
+from meterbook.plans.billing import BILLED_COLUMNS, billed_table, loaded_lines
 from meterbook.plans.close import MonthClose
 from meterbook.plans.rulebook import Rulebook
 from meterbook.policy import DEFAULT_POLICY, Policy
@@ -23,7 +23,7 @@ def bill_usage_lines(
 ) -> DataFrame:
     """Bill all loaded usage against the stored ledgers, replacing its months in ``billed``."""
     rules = Rulebook.open(spark, data_dir, policy)
-    billed = bill(rules.tables.usage_lines, rules)
+    billed = billed_table(rules.tables.usage_lines, rules)
     table = output_folder(spark, out_dir) / "billed"
     return replace_months(billed, table, rules.months).select(*BILLED_COLUMNS)
 

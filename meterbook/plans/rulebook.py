@@ -16,6 +16,8 @@ from meterbook.policy import DEFAULT_POLICY, Policy
 from meterbook.session import run_together
 from meterbook.sources.registry import flatten_registry
 from meterbook.sources.tables import Tables
+from meterbook.storage.locations import Location
+from meterbook.storage.monthly import read_months, stored_months
 from meterbook.storage.scratch import materialize
 
 _UNDATED = ("registry", "aliases", "directory")
@@ -41,6 +43,9 @@ class Rulebook:
         tables: The input tables.
         policy: The site's billing policy.
         months: The months to bill; by default those of the ``usage_lines`` table.
+
+    Attributes:
+        billed: The stored billed lines that stand in for billing the usage again, if any.
     """
 
     def __init__(
@@ -51,11 +56,23 @@ class Rulebook:
         self.policy = policy
         self._known = {} if months is None else {"months": months}
         self._locks = {}
+        self.billed: DataFrame | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> Self:
-        """The rulebook for all loaded usage in a folder of tables."""
-        return cls(Tables(spark, data_dir), policy)
+    def open(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        policy: Policy = DEFAULT_POLICY,
+        billed_dir: str | None = None,
+    ) -> Self:
+        """The rulebook for all loaded usage in a folder of tables, or for a stored billed table."""
+        if billed_dir is None:
+            return cls(Tables(spark, data_dir), policy)
+        table = Location(spark, billed_dir)
+        rules = cls(Tables(spark, data_dir), policy, stored_months(table))
+        rules.billed = read_months(table, rules.months)
+        return rules
 
     def revised(self, months: Months | None = None, **tables: DataFrame) -> "Rulebook":
         """The same registry, aliases and directory, for other months or with other ledgers."""
@@ -66,7 +83,11 @@ class Rulebook:
     def ending_with(self, month: str | None = None, count: int = 1) -> "Rulebook":
         """Narrowed to the usage of ``count`` calendar months up to ``month``, or to the latest."""
         months = self.months.ending_with(month, count)
-        return self.revised(months, usage_lines=self.tables.usage_lines.where(months.contain()))
+        if self.billed is None:
+            return self.revised(months, usage_lines=self.tables.usage_lines.where(months.contain()))
+        narrowed = self.revised(months)
+        narrowed.billed = self.billed.where(months.contain())
+        return narrowed
 
     def prepare(self, *names: str) -> None:
         """Work out the named parts side by side, since several need a small Spark job first."""

@@ -1,6 +1,7 @@
 """The monthly close and the backfill, against billing one month after another in plain SQL."""
 
 import json
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -8,15 +9,18 @@ import pytest
 from meterbook.analytics.funds import rollforward
 from meterbook.audits.queries import account_ledger_reconciliation, debit_reconciliation
 from meterbook.billing.ledgers import Ledgers
-from meterbook.errors import FindingsError, UnfinishedCloseError
+from meterbook.errors import BillingError, FindingsError, UnfinishedCloseError
+from meterbook.plans import close
 from meterbook.plans.backfill import Backfill
 from meterbook.plans.close import MonthClose
-from meterbook.plans.queries import close_resume_ledgers, monthly_close
+from meterbook.plans.queries import close_resume_ledgers, history_backfill, monthly_close
 from meterbook.plans.rulebook import Rulebook
 from meterbook.reports.catalog import REPORTS
+from meterbook.reports.publishing import publish
+from meterbook.sources.service_files import REQUIRED_HEADERS
 from meterbook.sources.tables import Tables
 from tests.month_by_month import closed_ledgers, rebilled_history
-from tests.support import assert_same_rows, listed
+from tests.support import assert_same_rows, listed, write_tables
 
 
 def test_a_broken_off_close_ends_with_the_ledgers_of_an_unbroken_one(spark, untidy_dir, out):
@@ -48,14 +52,62 @@ def test_an_unfinished_month_blocks_others_and_bills_the_same_again(spark, untid
     again = MonthClose(tables, out, "2026-01")
     again.bill()
     assert_same_rows(again.billed, first.billed.toArrow())
+
+
+def prepaid_tables(folder, cost):
+    """A group with 1,000 to spend, one loaded line in December and one uploaded for January."""
+    text = ",".join(REQUIRED_HEADERS.values()) + f"\n,p-1,,a,stack,,,,,1,CPU,1,{cost}"
+    path = "Invoices/2026-01/Service Invoices/Storage 2026-01 1.csv"
+    return write_tables(
+        folder,
+        usage_lines=[{"invoice_month": "2025-12", "project": "p-1", "account": "b", "cost": 5}],
+        usage_files=[(path, datetime(2026, 2, 1, tzinfo=UTC), text)],
+        prepay_contacts=[("Pool",)],
+        prepay_projects=[("Pool", "p", "2025-01", "2026-12")],
+        prepay_entries=[("Pool", "2025-01", "credit", 1000)],
+    )
+
+
+def test_no_stop_and_no_backfill_lets_money_be_spent_twice(spark, tmp_path, out, monkeypatch):
+    tables, ledgers = Tables(spark, prepaid_tables(tmp_path / "a", 100)), Ledgers(out / "ledgers")
+
+    def assert_february_must_wait():
+        with pytest.raises(UnfinishedCloseError, match="close 2026-01 again"):
+            MonthClose(tables, out, "2026-02")
+
+    def stop_before_reports(billed, rules, folder):
+        if folder is out:
+            raise OSError("stopped on purpose")
+        publish(billed, rules, folder)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped on purpose"):
+        patch.setattr(close, "publish", stop_before_reports)
+        MonthClose(tables, out, "2026-01").run()
+    assert_february_must_wait()
+    MonthClose(tables, out, "2026-01").run()
     MonthClose(tables, out, "2026-02")
 
+    history_backfill(spark, tables.data_dir, out.path)
+    rebuilt = Ledgers(out / "rebuilt_ledgers")
+    with pytest.raises(BillingError, match="the live ledgers reach 2026-01"):
+        ledgers.adopt(rebuilt)
+    assert listed(ledgers.debits.read()) == [("Pool", "2026-01", 100)]
+    fresh = Ledgers(out / "fresh")
+    fresh.adopt(rebuilt)
+    assert listed(fresh.debits.read()) == [("Pool", "2025-12", 5)]
+
+    corrected = MonthClose(Tables(spark, prepaid_tables(tmp_path / "b", 900)), out, "2026-01")
+    corrected.bill()
+    corrected.write_account_ledger()
+    assert ledgers.accounts.label() == ledgers.debits.label()
+    assert_february_must_wait()
+
 
 def test_a_strict_close_records_its_findings_and_changes_nothing_else(spark, untidy_dir, out):
     with pytest.raises(FindingsError, match="2026-02 may not close"):
         monthly_close(spark, untidy_dir, out.path, "2026-02", strict=True)
 
-    assert out.names() == ["findings", "quarantine"]
+    assert out.names() == ["_staging", "findings", "offenders", "quarantine"]
     findings = spark.read.parquet((out / "findings").path)
     assert set(listed(findings, "finding")) >= {
         "missing_service",
@@ -78,7 +130,7 @@ def test_a_backfill_equals_billing_month_by_month(spark, untidy_dir, history, ou
     backfill = Backfill(Rulebook.open(spark, untidy_dir))
     for _ in range(2):
         assert_same_rows(backfill.write(out), history["history_backfill"])
-        assert_same_rows(Ledgers(out / "ledgers").entries(), history["ledgers"])
+        assert_same_rows(Ledgers(out / "rebuilt_ledgers").entries(), history["ledgers"])
     assert_same_rows(rollforward(backfill.group_history), history["prepay_rollforward"])
 
 
