@@ -8,23 +8,29 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from decimal import Decimal, InvalidOperation
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterbook.audits.gate import require_none
 from meterbook.audits.queries import close_gate, directory_validation
 from meterbook.billing.ledgers import Ledgers
 from meterbook.errors import BillingError
 from meterbook.functions.months import Months, add_months
 from meterbook.plans.close import MonthClose
+from meterbook.plans.folder_close import close_folder, export_ledgers
 from meterbook.plans.rulebook import Rulebook
 from meterbook.policy import Policy
+from meterbook.reports.delivery import deliver
+from meterbook.reports.printing import fetch_pdfs
+from meterbook.reports.publishing import publish
 from meterbook.session import start_session
 from meterbook.sources.service_files import Delivery
-from meterbook.sources.side_files import FILE_KINDS, read_side_files
+from meterbook.sources.side_files import FILE_KINDS
+from meterbook.sources.side_import import SideImport
 from meterbook.sources.tables import Tables
-from meterbook.storage.locations import Location
-from meterbook.storage.monthly import Staging
+from meterbook.storage.locations import Location, time_stamp
 from meterbook.streaming import intake, spending
 from meterbook.streaming.job import StreamJob
 
@@ -71,12 +77,45 @@ def _policy(args: argparse.Namespace) -> Policy:
 def _close(spark: SparkSession, args: argparse.Namespace) -> None:
     """Close a month: bill its service files, update both ledgers and publish the reports."""
     tables, out = Tables(spark, args.data), Location(spark, args.out)
-    close = MonthClose(tables, out, args.month, _policy(args), args.service_folder)
+    read_files = None
+    if args.service_folder:
+        read_files = partial(Delivery.of_folder, Location(spark, args.service_folder))
+    close = MonthClose(tables, out, args.month, _policy(args), read_files)
     close.run(args.strict)
     if args.pdf:
         close.print_statements()
 
 
+def _close_folder(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Close a month from a folder tree of service uploads and hand-kept files."""
+    root, out = Location(spark, args.root), Location(spark, args.out)
+    files = close_folder(root, out, args.month, policy=_policy(args), strict=args.strict)
+    files.groupBy("service", "status").sum("line_count", "balance").orderBy("service").show(100)
+
+
+def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish a month's reports again from its stored bills, without billing anything."""
+    out = Location(spark, args.out)
+    rules = Rulebook.open(spark, args.data, _policy(args), (out / "billed").path)
+    rules = rules.ending_with(args.month)
+    if not rules.months.names:
+        raise BillingError(f"{args.month} has not been billed")
+    (deliver if args.whole_files else publish)(rules.billed, rules, out)
+
+
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy statements out of the PDF archive, as they stood at a given time."""
+    out, target = Location(spark, args.out), Location(spark, args.to)
+    fetched = fetch_pdfs(out, args.as_of or time_stamp(), target, args.month, args.account)
+    log.info("fetched %d statements", fetched.count())
+
+
+def _adopt_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make the ledgers that a backfill rebuilt the live ones, unless those are further on."""
+    out = Location(spark, args.out)
+    Ledgers(out / "ledgers").adopt(Ledgers(out / "rebuilt_ledgers"))
+
+
 def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write what would stop a strict close of each loaded month."""
     summary = close_gate(spark, args.data, args.out, args.strict, _policy(args))
@@ -91,28 +130,23 @@ def _check_directory(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn hand-kept CSV, JSON, YAML and alias files into input tables."""
-    staging = Staging(Location(spark, args.data))
-    tables = read_side_files(spark, dict(args.files), dict(args.rename))
-    for name, rows in tables.items():
-        rows.write.parquet((staging.folder / name).path)
-    for name in tables:
-        staging.promote(name, f"{name}.parquet")
+    imported = SideImport.of_paths(spark, dict(args.files), dict(args.rename))
+    if not args.set_aside:
+        rejects = imported.rejects()
+        require_none(rejects, "these cannot be read", *rejects.columns, out_dir=args.data)
+    imported.write(Location(spark, args.data))
     if args.correct:
-        imported = Tables(spark, args.data)
-        ledgers = Ledgers(Location(spark, args.correct) / "ledgers")
-        ledgers.correct({name: getattr(imported, name) for name in tables})
+        Ledgers(Location(spark, args.correct) / "ledgers").correct(imported.tables())
 
 
 def _export_ledgers(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write both ledgers as CSV, in the form that the import command reads."""
-    ledgers, target = Ledgers(Location(spark, args.out) / "ledgers"), Location(spark, args.to)
-    FILE_KINDS["account_ledger"].write(ledgers.accounts.read(), target / "account_ledger")
-    FILE_KINDS["prepay_debits"].write(ledgers.debits.read(), target / "prepay_debits")
+    export_ledgers(Ledgers(Location(spark, args.out) / "ledgers"), Location(spark, args.to))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every CSV file in a folder, in name order, as one month's usage."""
-    delivery = Delivery.of_folder(spark, args.folder, args.month)
+    delivery = Delivery.of_folder(Location(spark, args.folder), args.month)
     delivery.load(Location(spark, args.out), Months((args.month,)))
     delivery.files.groupBy("status", "missing_columns").count().show(truncate=False)
 
@@ -128,9 +162,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any query by name, and show or save its result."""
     query = named_queries()[args.query]
     offered = {"out_dir": args.out, "policy": _policy(args), "strict": args.strict}
+    offered["billed_dir"] = args.billed
     accepted = inspect.signature(query).parameters
     if args.strict and "strict" not in accepted:
         raise BillingError(f"{args.query} has no strict mode")
+    if args.billed and "billed_dir" not in accepted:
+        raise BillingError(f"{args.query} cannot read a billed table")
     options = {name: value for name, value in offered.items() if name in accepted}
     result = query(spark, args.data, **options)
     if args.save:
@@ -183,6 +220,21 @@ def _parser() -> argparse.ArgumentParser:
     close.add_argument("--service-folder", help="bill this folder's files instead of the uploads")
     close.add_argument("--pdf", action="store_true", help="also print the statements")
 
+    tree = command("close-folder", _close_folder, "out", "strict", "policy", "rate")
+    tree.add_argument("root", help='the folder that holds "Invoices" and "Side Files"')
+    tree.add_argument("--month", type=add_months, help="YYYY-MM; last month by default")
+
+    republish = command("republish", _republish, "data", "out", "policy", "rate")
+    republish.add_argument("--month", type=add_months, help="YYYY-MM; the latest by default")
+    republish.add_argument("--whole-files", action="store_true", help="one file for each report")
+
+    fetch = command("fetch-statements", _fetch, "out")
+    fetch.add_argument("--to", required=True, help="a new folder for the PDF files")
+    fetch.add_argument("--as-of", help="a time such as 20260201T000000Z; now by default")
+    fetch.add_argument("--month", type=add_months, help="only this month's")
+    fetch.add_argument("--account", help="only this account's")
+
+    command("adopt-backfill", _adopt_backfill, "out")
     command("gate", _gate, *shared)
     command("check-directory", _check_directory, "data")
 
@@ -196,9 +248,12 @@ def _parser() -> argparse.ArgumentParser:
     imports.add_argument(
         "--correct", metavar="OUT", help="let the imported ledgers replace those of earlier closes"
     )
+    imports.add_argument(
+        "--set-aside", action="store_true", help="quarantine what cannot be read instead of failing"
+    )
 
     export = command("export-ledgers", _export_ledgers, "out")
-    export.add_argument("--to", required=True, help="a new folder for the CSV files")
+    export.add_argument("--to", required=True, help="the folder for the CSV files")
 
     load = command("load", _load, "out")
     load.add_argument("folder")
@@ -212,6 +267,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "data", "strict", "policy", "rate")
     run.add_argument("query", choices=sorted(named_queries()), metavar="query", help="%(choices)s")
     run.add_argument("--out", help="keep what the query writes in this folder")
+    run.add_argument("--billed", help="read this billed table instead of billing the usage again")
     run.add_argument("--save", help="write the result as Parquet to this new folder")
     return parser
 

@@ -46,6 +46,11 @@ class Report:
     order: tuple[str, ...] = ("line_id",)
     headers: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def title(self) -> str:
+        """What its files are called, before the month."""
+        return self.name.removeprefix("report_")
+
     def header(self, column: str) -> str:
         return self.headers.get(column) or DISPLAY_NAMES[column]
 
@@ -67,6 +72,7 @@ def _institution_projects(billed: DataFrame, rules: Rulebook) -> DataFrame:
         .groupBy("invoice_month", "base_project")
         .agg(
             F.expr(f"min_by(struct({details}), line_id) AS first_line"),
+            F.expr("min(line_id) AS line_id"),
             *totals("cost", "credit", "subsidy"),
             total("account_balance").alias("balance"),
         )
@@ -140,7 +146,6 @@ INSTITUTION_PROJECTS = Report(
         "balance",
     ),
     total="balance",
-    order=("base_project",),
 )
 STATEMENTS = Report(
     "account_statements",

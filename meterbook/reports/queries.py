@@ -1,23 +1,32 @@
 """The monthly reports over all loaded usage in a folder of tables.
 
-Each function runs only the billing stages that its report needs, writes the report under
-``out_dir`` and returns its rows.
+Each function writes its report under ``out_dir`` and returns its rows. It reads the billed table in
+``billed_dir`` if that is given, and otherwise runs just the billing stages that the report needs.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meterbook.functions.months import is_late
+from meterbook.operators.crowding import fits_one_task
 from meterbook.plans import stages
-from meterbook.plans.billing import bill, loaded_lines
+from meterbook.plans.billing import loaded_lines, stored_bills
 from meterbook.plans.rulebook import Rulebook
 from meterbook.policy import DEFAULT_POLICY, Policy
-from meterbook.reports import catalog, documents, statements
+from meterbook.reports import catalog, statements
 from meterbook.reports.catalog import Report
-from meterbook.reports.printing import publish_pdfs
+from meterbook.reports.delivery import deliver
+from meterbook.reports.documents import publish_documents
+from meterbook.reports.printing import fetch_pdfs, printed_totals, publish_pdfs
 from meterbook.reports.publishing import control_totals, publish, write_report
 from meterbook.storage.scratch import materialize, output_folder
 
+# When a rehearsal of the archive publishes without and with late usage, and the time it asks for.
+REHEARSED_STAMPS = ("20260101T140000Z", "20260301T140000Z")
+REHEARSED_FETCH = "20260201T000000Z"
+
 
 def _export(rows: DataFrame, report: Report, rules: Rulebook, out_dir: str | None) -> DataFrame:
     hidden = [name for name in report.order if name not in report.columns]
@@ -32,68 +41,103 @@ def _export_lines(
     out_dir: str | None,
     through: Sequence[stages.Stage],
     chosen_by: Sequence[str] = (),
+    among: Column | None = None,
 ) -> DataFrame:
-    billed = loaded_lines(rules, through, "line_id", *report.columns, *chosen_by)
+    billed = loaded_lines(rules, through, "line_id", *report.columns, *chosen_by, among=among)
     return _export(report.rows(billed, rules), report, rules, out_dir)
 
 
 def report_billable(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    billed_dir: str | None = None,
 ) -> DataFrame:
     """Every line charged to an account, with its credits, prepayment and balance."""
-    rules = Rulebook.open(spark, data_dir, policy)
+    rules = Rulebook.open(spark, data_dir, policy, billed_dir)
     return _export_lines(catalog.BILLABLE, rules, out_dir, stages.BILLED, ["is_billable"])
 
 
 def report_nonbillable(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    billed_dir: str | None = None,
 ) -> DataFrame:
     """The usage that is not charged."""
-    rules = Rulebook.open(spark, data_dir, policy)
+    rules = Rulebook.open(spark, data_dir, policy, billed_dir)
     through = [*stages.FLAGGED, stages.GROUPS]
     return _export_lines(catalog.NONBILLABLE, rules, out_dir, through, ["is_billable"])
 
 
 def report_operator_total(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    billed_dir: str | None = None,
 ) -> DataFrame:
     """The charges that the operator collects itself: flagged institutions and managed groups."""
-    rules = Rulebook.open(spark, data_dir, policy)
+    rules = Rulebook.open(spark, data_dir, policy, billed_dir)
     chosen_by = ["is_billable", "include_in_total", "managed"]
     return _export_lines(catalog.OPERATOR_TOTAL, rules, out_dir, stages.BILLED, chosen_by)
 
 
 def report_institution_projects(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    billed_dir: str | None = None,
 ) -> DataFrame:
     """What the subsidising institution's researchers owe, by base project and month."""
-    rules = Rulebook.open(spark, data_dir, policy)
+    rules = Rulebook.open(spark, data_dir, policy, billed_dir)
     chosen_by = ["is_billable", "institution", "account_balance"]
-    return _export_lines(catalog.INSTITUTION_PROJECTS, rules, out_dir, stages.BILLED, chosen_by)
+    rows = _export_lines(catalog.INSTITUTION_PROJECTS, rules, out_dir, stages.BILLED, chosen_by)
+    return rows.drop("line_id")
 
 
 def report_hardware(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    billed_dir: str | None = None,
 ) -> DataFrame:
     """The usage of loaned hardware, with what its lender is owed."""
-    rules = Rulebook.open(spark, data_dir, policy)
-    return _export_lines(catalog.HARDWARE, rules, out_dir, [*stages.ENRICHED, stages.SURCHARGE])
+    rules = Rulebook.open(spark, data_dir, policy, billed_dir)
+    through = [*stages.ENRICHED, stages.SURCHARGE]
+    loaned = F.col("su_type").isin(*policy.loaned_su_types)
+    return _export_lines(catalog.HARDWARE, rules, out_dir, through, among=loaned)
 
 
 def report_unmanaged_prepay(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    billed_dir: str | None = None,
 ) -> DataFrame:
     """All lines of the prepay groups that the operator does not manage."""
-    rules = Rulebook.open(spark, data_dir, policy)
+    rules = Rulebook.open(spark, data_dir, policy, billed_dir)
     return _export_lines(catalog.UNMANAGED_PREPAY, rules, out_dir, stages.BILLED, ["managed"])
 
 
 def report_test_cluster(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    billed_dir: str | None = None,
 ) -> DataFrame:
     """All usage of the test cluster."""
-    rules = Rulebook.open(spark, data_dir, policy)
-    return _export_lines(catalog.TEST_CLUSTER, rules, out_dir, [*stages.ENRICHED, stages.GROUPS])
+    rules = Rulebook.open(spark, data_dir, policy, billed_dir)
+    through = [*stages.ENRICHED, stages.GROUPS]
+    former = [old for old, new in policy.cluster_renames.items() if new == policy.test_cluster]
+    on_cluster = F.col("cluster_name").isin(policy.test_cluster, *former)
+    return _export_lines(catalog.TEST_CLUSTER, rules, out_dir, through, among=on_cluster)
 
 
 def prepay_credit_snapshot(
@@ -106,43 +150,94 @@ def prepay_credit_snapshot(
 
 def _statement_rows(rules: Rulebook) -> DataFrame:
     columns = ["line_id", "is_billable", *statements.STATEMENT_KEY, *statements.LINE_CELLS]
-    return catalog.STATEMENTS.rows(loaded_lines(rules, stages.BILLED, *columns), rules)
+    billed = loaded_lines(rules, stages.BILLED, *columns)
+    if rules.billed is None and not fits_one_task(rules.spark, rules.months.most_lines):
+        billed = materialize(billed)
+    return catalog.STATEMENTS.rows(billed, rules)
 
 
 def account_statements(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    billed_dir: str | None = None,
 ) -> DataFrame:
     """Store and return every account's monthly statement: formatted lines and a total row."""
-    rules = Rulebook.open(spark, data_dir, policy)
+    rules = Rulebook.open(spark, data_dir, policy, billed_dir)
     out = output_folder(spark, out_dir)
     stored = statements.store_statements(_statement_rows(rules), out, rules.months)
     return stored.drop("statement_institution")
 
 
 def statement_documents(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    billed_dir: str | None = None,
 ) -> DataFrame:
-    """Store every statement as an HTML document, and return the table rows that were stored."""
-    rules = Rulebook.open(spark, data_dir, policy)
-    rendered = documents.render_documents(_statement_rows(rules))
-    stored = documents.store_documents(rendered, output_folder(spark, out_dir), rules.months)
-    return documents.document_rows(stored)
+    """Store every statement as one HTML document, and return the rows of their tables."""
+    rules = Rulebook.open(spark, data_dir, policy, billed_dir)
+    return publish_documents(_statement_rows(rules), output_folder(spark, out_dir), rules.months)
 
 
 def statement_pdf_export(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    billed_dir: str | None = None,
 ) -> DataFrame:
     """Publish every statement as a PDF, and return one row for each file."""
-    rules = Rulebook.open(spark, data_dir, policy)
+    rules = Rulebook.open(spark, data_dir, policy, billed_dir)
     return publish_pdfs(_statement_rows(rules), output_folder(spark, out_dir), rules.months)
 
 
+def statement_archive_fetch(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stamps: tuple[str, str] = REHEARSED_STAMPS,
+    as_of: str = REHEARSED_FETCH,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Rehearse the archive: publish the PDFs without late usage, then with it, and look back.
+
+    The statements as they stood at ``as_of`` are fetched into ``fetched``, and each row tells what
+    the pages of one of those files show.
+    """
+    rules, out = Rulebook.open(spark, data_dir, policy), output_folder(spark, out_dir)
+    rules.store_lookups()
+    on_time = rules.revised(usage_lines=rules.tables.usage_lines.where(~is_late()))
+    for billed_by, stamp in zip((on_time, rules), stamps):
+        publish_pdfs(_statement_rows(billed_by), out, rules.months, stamp)
+    fetched = fetch_pdfs(out, as_of, out / "fetched")
+    fetched = fetched.select(*statements.STATEMENT_KEY, "document_name", "archived_at", "file_name")
+    return fetched.join(printed_totals(out / "fetched"), "file_name").drop("file_name")
+
+
 def publish_reports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    billed_dir: str | None = None,
 ) -> DataFrame:
-    """Bill once, publish and archive all nine reports, and return their control totals."""
-    rules = Rulebook.open(spark, data_dir, policy)
+    """Publish and archive all nine reports from the same bills; return their control totals."""
+    rules = Rulebook.open(spark, data_dir, policy, billed_dir)
     out = output_folder(spark, out_dir)
-    billed = materialize(bill(rules.tables.usage_lines, rules, also=["include_in_total"]))
-    publish(billed, rules, out)
+    publish(stored_bills(rules), rules, out)
     return control_totals(out, rules.months)
+
+
+def report_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    billed_dir: str | None = None,
+) -> DataFrame:
+    """Hand over each month's reports as whole, named CSV files, and return their manifest."""
+    rules = Rulebook.open(spark, data_dir, policy, billed_dir)
+    return deliver(stored_bills(rules), rules, output_folder(spark, out_dir))

@@ -35,7 +35,7 @@ def test_a_month_is_closed_from_plain_files(spark, tmp_path):
     for name, text in files.items():
         (tmp_path / name).write_text(text)
 
-    kinds = {"registry_records": "registry.json", "account_aliases": "aliases.csv"}
+    kinds = {"registry": "registry.json", "aliases": "aliases.csv"}
     kinds["institutions"] = "directory.json"
     imports = [f"{kind}={tmp_path / name}" for kind, name in kinds.items()]
     assert run("import", "--data", data, *imports) == 0
@@ -55,11 +55,20 @@ def test_a_month_is_closed_from_plain_files(spark, tmp_path):
     assert shown == ["jo@uni.example", "genes", "120.00", "50.00", "25.00", "45.00"]
     assert len(list((out / "pdf/2024-06").glob("Uni_jo@uni.example_2024-06_*.pdf"))) == 1
 
+    assert run("fetch-statements", "--out", out, "--to", tmp_path / "fetched") == 0
+    (fetched,) = tmp_path.glob("fetched/2024-06/*.pdf")
+    assert fetched.read_bytes() == (out / "pdf/2024-06" / fetched.name).read_bytes()
+
+    Path(data, "usage_lines.parquet").write_text("republishing must not open this")
+    assert run("republish", "--data", data, "--out", out, *policy, "--whole-files") == 0
+    whole = out / "Invoices/2024-06/institution_projects 2024-06.csv"
+    assert whole.read_text() == report.read_text()
+
     assert run("export-ledgers", "--out", out, "--to", tmp_path / "export") == 0
-    (exported,) = tmp_path.glob("export/account_ledger/*.csv")
+    (exported,) = tmp_path.glob("export/ledger/*.csv")
     edited = tmp_path / "edited.csv"
     edited.write_text(exported.read_text().replace("2024-06,50.00", "2024-06,80.00"))
-    assert run("import", "--data", data, f"account_ledger={edited}", "--correct", out) == 0
+    assert run("import", "--data", data, f"ledger={edited}", "--correct", out) == 0
     ledgers = Ledgers(Location(spark, out) / "ledgers")
     assert listed(ledgers.entries()) == [("account", "jo@uni.example", "2024-06", 80, 50, 0)]
     assert ledgers.unfinished_month() is None
@@ -88,6 +97,31 @@ def test_a_strict_check_fails_and_names_the_offenders(tmp_path, caplog, command,
     assert complaint in caplog.text
 
 
+def test_a_strict_check_lists_every_offender(tmp_path, caplog):
+    entries = [(f"Uni {number}", [f"intranet{number}"]) for number in range(101)]
+    data = write_tables(tmp_path / "tables", institutions=entries)
+    assert run("run", "directory_validation", "--strict", "--data", data, "--out", tmp_path) == 1
+    listing = Path(caplog.text.partition("all 101 are listed in ")[2].strip())
+    parts = (part.read_text().splitlines() for part in sorted(listing.glob("*.csv")))
+    found = [row["item"] for lines in parts for row in csv.DictReader(lines)]
+    assert found == [domain for _, (domain,) in entries]
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ("Name,From\n", "lacks required columns: Until, Value"),
+        ("Name,From,Until,Value\nx,2024-01,,ten", "2, 'bad_amount', 'x,2024-01,,ten'"),
+        ("Name,From,Until,Value\nx,2024-01,1", "2, 'field_count', 'x,2024-01,1'"),
+    ],
+)
+def test_a_faulty_hand_kept_file_is_refused(tmp_path, caplog, text, complaint):
+    (tmp_path / "rates.csv").write_text(text)
+    assert run("import", "--data", tmp_path, f"rates={tmp_path / 'rates.csv'}") == 1
+    assert complaint in caplog.text
+    assert not (tmp_path / "billing_rates.parquet").exists()
+
+
 def test_a_query_result_can_be_saved(spark, tmp_path):
     data = write_tables(tmp_path / "tables", account_aliases=[("a,b",)])
     assert run("run", "alias_resolve", "--data", data, "--save", tmp_path / "result") == 0

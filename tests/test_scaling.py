@@ -7,12 +7,15 @@ import pytest
 from meterbook.analytics.queries import top_accounts_by_institution
 from meterbook.billing.queries import billable_flags
 from meterbook.cli import named_queries
+from meterbook.operators import budgets, joins
 from meterbook.operators.crowding import GROUP_LIMIT_SETTING
 from meterbook.plain_sql import plain_sql
 from meterbook.plans import stages
 from meterbook.plans.billing import bill, look_up
 from meterbook.plans.rulebook import Rulebook
+from meterbook.reports import queries as reports
 from meterbook.session import session_settings
+from meterbook.storage.scratch import materialize
 from tests.support import assert_same_rows, open_duckdb
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -39,6 +42,45 @@ def test_billing_shuffles_the_lines_three_times_and_stays_in_the_jvm(spark, unti
     assert not re.search("Cartesian|NestedLoop|Python|Arrow|SinglePartition", plan)
 
 
+def test_crowded_billing_has_the_same_shuffles_and_stores_no_lines(
+    spark, untidy_dir, capsys, monkeypatch
+):
+    written = []
+
+    def recording(rows):
+        written.extend(rows.columns)
+        return materialize(rows)
+
+    for module in (budgets, joins):
+        monkeypatch.setattr(module, "materialize", recording)
+    with session_settings(spark, {GROUP_LIMIT_SETTING: "64", **NO_BROADCAST}):
+        rules = Rulebook.open(spark, untidy_dir)
+        plan = plan_of(bill(rules.tables.usage_lines, rules), capsys)
+    assert "_is_crowded" in written and not {"_line", "line_id", "_position"} & set(written)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert len([columns for columns in shuffled if re.search(r"\b(line_id|_line)#", columns)]) == 3
+    assert len(re.findall(r"ReadSchema: .*line_id", plan)) == 1
+
+
+@pytest.mark.parametrize(
+    ("report", "pushed"),
+    [(reports.report_hardware, "In(su_type"), (reports.report_test_cluster, "To(cluster_name")],
+)
+def test_a_report_of_few_lines_filters_every_scan_of_the_usage(
+    spark, untidy_dir, capsys, monkeypatch, report, pushed
+):
+    with monkeypatch.context() as patch:
+        export = reports._export
+        patch.setattr(
+            reports,
+            "_export",
+            lambda rows, *rest: rows if rows.sparkSession is spark else export(rows, *rest),
+        )
+        plan = plan_of(report(spark, untidy_dir), capsys)
+    scans = [scan for scan in plan.split("\n\n") if re.search("ReadSchema: .*project_id", scan)]
+    assert len(scans) == 2 and all(pushed in scan for scan in scans)
+
+
 def test_every_lookup_can_split_a_key_that_most_allocations_share(spark, untidy_dir, capsys):
     eager_splitting = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
