@@ -104,11 +104,12 @@ class Deduplication(StreamJob):
 
 
 class DeliverySessions(StreamJob):
-    """Groups each service's deliveries for a month into sessions, ended by a quiet spell."""
+    """Groups each service's deliveries for a month into sessions, ended by a quiet spell.
+
+    A batch makes sessions of its own lines, and joins them with the stored ones of its months.
+    """
 
     columns = ("invoice_month", "service", "delivered_at", "cost")
-    output_mode = "complete"
-    by_month = False
     # There are few keys, so every task must merge its own lines into sessions before the shuffle.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
@@ -116,19 +117,34 @@ class DeliverySessions(StreamJob):
         super().__init__(folder)
         self.quiet_minutes = quiet_minutes
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        session = F.session_window("delivered_at", f"{self.quiet_minutes} minutes")
-        return (
-            rows.groupBy("invoice_month", "service", session)
-            .agg(
-                F.expr("min(delivered_at) AS first_delivered"),
-                F.expr("max(delivered_at) AS last_delivered"),
-                F.expr("count(*) AS line_count"),
-                F.count_if(is_late()).alias("late_lines"),
-                *totals("cost"),
-            )
-            .drop("session_window")
-        )
-
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.replace(batch, batch_id)
+        keys, quiet = ["invoice_month", "service"], f"{self.quiet_minutes} minutes"
+        figures = [
+            F.expr("min(first_delivered) AS first_delivered"),
+            F.expr("max(last_delivered) AS last_delivered"),
+            F.expr("sum(line_count) AS line_count"),
+            F.expr("sum(late_lines) AS late_lines"),
+            *totals("cost"),
+        ]
+        lines = batch.withColumns(
+            {
+                **dict.fromkeys(["first_delivered", "last_delivered"], F.col("delivered_at")),
+                "line_count": F.lit(1),
+                "late_lines": is_late().cast("int"),
+            }
+        )
+        sessions = lines.groupBy(*keys, F.session_window("delivered_at", quiet)).agg(*figures)
+        months = Months.of(batch)
+
+        # Sessions lie a quiet spell apart, so time bounds their number, whatever the usage.
+        in_order = f"PARTITION BY {', '.join(keys)} ORDER BY first_delivered"
+        earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        reach = f"max(last_delivered) OVER ({in_order} {earlier})"
+        joined = (
+            with_stored(sessions.drop("session_window"), self.table, months)
+            .selectExpr("*", f"first_delivered > {reach} + INTERVAL {quiet} AS starts_anew")
+            .selectExpr("*", f"count_if(starts_anew) OVER ({in_order}) AS session_no")
+            .groupBy(*keys, "session_no")
+            .agg(*figures)
+        )
+        self.table.replace(joined.drop("session_no"), batch_id, months.names)

@@ -2,7 +2,7 @@
 
 Usage can arrive weeks late and still belongs to its month, so no watermark could ever let Spark
 forget a month's totals. Most jobs therefore keep their state in their own result table, split by
-month, and a batch reads and rewrites only the months that it has lines for.
+month or account, and a batch rewrites only the parts that it changes.
 """
 
 from abc import ABC, abstractmethod
@@ -16,7 +16,7 @@ from meterbook.schemas import TABLES, ddl
 from meterbook.session import session_settings
 from meterbook.storage.locations import Location
 from meterbook.storage.scratch import scratch_scope
-from meterbook.storage.versioned import VersionedTable
+from meterbook.storage.versioned import DEFAULT_BUCKETS, VersionedTable
 
 
 def has_batch(table: VersionedTable, batch_id: int) -> bool:
@@ -25,11 +25,11 @@ def has_batch(table: VersionedTable, batch_id: int) -> bool:
     return written is not None and written >= batch_id
 
 
-def with_stored(rows: DataFrame, table: VersionedTable, months: Months | None) -> DataFrame:
+def with_stored(rows: DataFrame, table: VersionedTable, months: Months) -> DataFrame:
     """``rows`` together with the same columns of what ``table`` holds for ``months``."""
     if not table.exists():
         return rows
-    return rows.unionByName(table.read(months and months.names).select(*rows.columns))
+    return rows.unionByName(table.read(months.names).select(*rows.columns))
 
 
 class StreamJob(ABC):
@@ -39,19 +39,22 @@ class StreamJob(ABC):
         source: The input table whose rows the feed carries.
         arrival: That table's column for when a row came in.
         columns: The columns of the feed that the job reads.
+        by_month: Whether ``table`` is split by month.
+        bucket_by: The column by whose hash it is split into ``buckets``, if any. More buckets make
+            a small batch cheaper. Their number cannot be changed later.
     """
 
     source = "usage_lines"
     arrival = "delivered_at"
     columns: Sequence[str]
-    output_mode = "append"
     by_month = True
+    bucket_by: str | None = None
     settings: Mapping[str, str] = {}
 
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Location, buckets: int = DEFAULT_BUCKETS):
         self.spark = folder.spark
         self.folder = folder
-        self.table = VersionedTable(folder / "table", self.by_month)
+        self.table = VersionedTable(folder / "table", self.by_month, self.bucket_by, buckets)
 
     def start(
         self, feed: Location, every: str | None = None, partitions: int | None = None
@@ -66,8 +69,7 @@ class StreamJob(ABC):
         rows = reader.option("recursiveFileLookup", "true").parquet(feed.path)
         writer = (
             self.prepare(rows.select(*self.columns))
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
+            .writeStream.option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._take_batch)
         )
@@ -92,12 +94,12 @@ class StreamJob(ABC):
         rows: DataFrame,
         keys: Sequence[str],
         figures: Sequence[Column],
-        months: Months | None,
+        months: Months,
         batch_id: int,
     ) -> None:
         """Upsert ``rows`` into the table, combining those of the same key by ``figures``."""
         merged = with_stored(rows, self.table, months).groupBy(*keys).agg(*figures)
-        self.table.replace(merged, batch_id, months and months.names)
+        self.table.replace(merged, batch_id, months.names)
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self.table, batch_id):

@@ -24,10 +24,15 @@ def stream_file_ingest(
     return replay(Tables(spark, data_dir).usage_files, job)
 
 
-def stream_dedup_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Pass each usage line on once, and total what was passed on by month and service."""
+def stream_dedup_lines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, partitions: int | None = None
+) -> DataFrame:
+    """Pass each usage line on once, and total what was passed on by month and service.
+
+    The job's state keeps for good the ``partitions`` of its first start, by default the session's.
+    """
     job = intake.Deduplication(output_folder(spark, out_dir) / "distinct_lines")
-    return replay(Tables(spark, data_dir).usage_lines, job)
+    return replay(Tables(spark, data_dir).usage_lines, job, partitions=partitions)
 
 
 def stream_delivery_sessions(

@@ -5,9 +5,10 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from meterbook.operators.crowding import group_limit, shuffle_partitions
+from meterbook.schemas import TABLES
 from meterbook.session import run_together
 from meterbook.storage.locations import Location, time_stamp
+from meterbook.storage.scratch import materialize
 from meterbook.streaming.job import StreamJob
 
 BATCHES = 3
@@ -15,7 +16,7 @@ BATCHES = 3
 
 def _cut_by_arrival(rows: DataFrame, arrival: str, batches: int, target: Location) -> None:
     """Write ``rows`` in ``batches`` subfolders of about equal size, earlier arrivals first."""
-    spark = rows.sparkSession
+    spark, stamp = rows.sparkSession, time_stamp()
     fractions = ", ".join(f"{(index + 1) / batches}D" for index in range(batches))
     quantiles = f"approx_percentile(unix_micros({arrival}), array({fractions}), 100)"
     moments, row_count = rows.selectExpr(quantiles, "count(*)").first()
@@ -26,40 +27,39 @@ def _cut_by_arrival(rows: DataFrame, arrival: str, batches: int, target: Locatio
 
     def write(index: int, earlier: str, until: str) -> None:
         writer = rows.where(f"NOT ({earlier}) AND {until}").write
-        writer.option("maxRecordsPerFile", file_rows).parquet((target / f"{index:06d}").path)
+        writer.option("maxRecordsPerFile", file_rows).parquet(f"{target}/{stamp}-{index:06d}")
 
     spans = pairwise(["false", *cuts, "true"])
     run_together(spark, *(partial(write, index, *span) for index, span in enumerate(spans)))
 
 
-def _fewer_partitions(history: DataFrame) -> int | None:
-    """How many shuffle partitions a short history needs, if that is fewer than the session has.
-
-    Adaptive execution cannot merge the partitions of streaming state, and each costs its own files.
-    """
-    spark = history.sparkSession
-    needed = max(spark.sparkContext.defaultParallelism, history.count() // group_limit(spark))
-    return needed if needed < shuffle_partitions(spark) else None
-
-
-def replay(history: DataFrame, job: StreamJob, batches: int = BATCHES) -> DataFrame:
-    """Feed ``history`` to ``job`` in order of arrival, and return the job's result.
+def replay(
+    history: DataFrame, job: StreamJob, batches: int = BATCHES, partitions: int | None = None
+) -> DataFrame:
+    """Feed ``job`` the rows of ``history`` that it has not had, by arrival; return its result.
 
     The job stops after each batch and resumes from its checkpoint for the next. A replay that is
-    itself stopped goes on where it was when it is run again.
+    itself stopped goes on where it was when it is run again. ``partitions`` is as in ``job.start``.
     """
     waiting, feed = job.folder / "waiting", job.folder / "feed"
-    if not waiting.exists():
-        draft = job.folder / f"cutting-{time_stamp()}"
-        columns = dict.fromkeys([*job.columns, job.arrival])
-        _cut_by_arrival(history.select(*columns), job.arrival, batches, draft)
-        draft.move_to(waiting)
 
-    partitions = _fewer_partitions(history)
-    pending = waiting.names()
-    for name in pending:
-        (waiting / name).move_to(feed / name)
-        job.start(feed, partitions=partitions).awaitTermination()
-    if not pending:
+    def catch_up() -> None:
+        for cut in waiting.names():
+            for name in (waiting / cut).names():
+                (waiting / cut / name).move_to(feed / name)
+                job.start(feed, partitions=partitions).awaitTermination()
+
+    row_id = next(iter(TABLES[job.source]))
+    unfed = history.select(*dict.fromkeys([*job.columns, job.arrival, row_id]))
+    if feed.exists():
         job.start(feed, partitions=partitions).awaitTermination()
+    catch_up()
+    if feed.exists():
+        fed = job.spark.read.schema(unfed.schema).parquet(feed.path, recursiveFileLookup=True)
+        unfed = materialize(unfed.join(fed, row_id, "left_anti"))
+    if not feed.exists() or not unfed.isEmpty():
+        stamp = time_stamp()
+        _cut_by_arrival(unfed, job.arrival, batches, job.folder / f"cutting-{stamp}")
+        (job.folder / f"cutting-{stamp}").move_to(waiting / stamp)
+        catch_up()
     return job.result()

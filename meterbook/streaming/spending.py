@@ -11,7 +11,7 @@ from meterbook.billing.exclusions import IS_CHARGED
 from meterbook.functions.money import MONEY, money, total, totals
 from meterbook.functions.months import Months
 from meterbook.functions.names import base_project
-from meterbook.operators.joins import absent_from
+from meterbook.operators.joins import absent_from, listed_in
 from meterbook.operators.windows import over_groups
 from meterbook.plans import stages
 from meterbook.plans.billing import BILLED_COLUMNS, run_stages
@@ -20,20 +20,21 @@ from meterbook.schemas import LINE_COLUMNS
 from meterbook.sources.tables import Tables
 from meterbook.storage.locations import Location
 from meterbook.storage.scratch import materialize
-from meterbook.storage.versioned import VersionedTable
-from meterbook.streaming.job import StreamJob, has_batch, with_stored
+from meterbook.storage.versioned import DEFAULT_BUCKETS, VersionedTable
+from meterbook.streaming.job import StreamJob, has_batch
 
 ALERT_THRESHOLDS = (Decimal("500.00"), Decimal("1000.00"), Decimal("5000.00"))
 
 _ACCOUNT_MONTH = ("invoice_month", "account")
+_GROUP_MONTH = ("invoice_month", "group_name")
 _ENRICHMENT_INPUT = ("line_id", "invoice_month", *stages.REGISTRATION.reads, "institution")
 
 
 class _EnrichingJob(StreamJob):
     """A job that looks its lines up in side tables, which stand still while it runs."""
 
-    def __init__(self, folder: Location, rules: Rulebook):
-        super().__init__(folder)
+    def __init__(self, folder: Location, rules: Rulebook, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(folder, buckets)
         self.rules = rules
         rules.store_lookups()
 
@@ -66,6 +67,7 @@ class NewAccounts(_EnrichingJob):
 
     columns = (*_ENRICHMENT_INPUT, "delivered_at")
     by_month = False
+    bucket_by = "account"
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         wanted = ["account", "institution", "invoice_month", "delivered_at"]
@@ -77,7 +79,16 @@ class NewAccounts(_EnrichingJob):
             .transform(absent_from, self.rules.tables.account_ledger, "account")
         )
         earliest = [F.min(name).alias(name) for name in ("first_month", "first_delivered")]
-        self.accumulate(sightings, ["account", "institution"], earliest, None, batch_id)
+        sightings = materialize(sightings.groupBy("account", "institution").agg(*earliest))
+        parts = self.table.parts_of(sightings)
+        if self.table.exists():
+            known = self.table.read(parts).toDF("account", "_", "known_month", "known_delivery")
+            is_known = "known_month <= first_month AND known_delivery <= first_delivered"
+            news = sightings.join(known, "account", "left").where(f"({is_known}) IS NOT TRUE")
+            parts = self.table.parts_of(news)
+            both = news.select(*sightings.columns).union(self.table.read(parts))
+            sightings = both.groupBy("account", "institution").agg(*earliest)
+        self.table.replace(sightings, batch_id, parts)
 
 
 class IncrementalBilling(_EnrichingJob):
@@ -85,10 +96,11 @@ class IncrementalBilling(_EnrichingJob):
 
     Budgets follow line order, not arrival, so a late line can take money from lines already billed.
     Each line is enriched once and stored with its entitlements. A batch then only has to spend the
-    budgets again, and only in the months that it has lines for.
+    month's budgets of its own accounts again, and those of the prepay groups that they draw on.
     """
 
     columns = tuple(LINE_COLUMNS)
+    bucket_by = "account"
 
     _TERMS = (*stages.ENTITLEMENTS.makes, "group_budget")
 
@@ -99,12 +111,29 @@ class IncrementalBilling(_EnrichingJob):
         through = [*stages.READY_TO_SPEND, stages.SURCHARGE]
         arrived = run_stages(batch, self.rules.revised(months), through, unspent)
 
-        most_lines = months.most_lines
-        if self.table.exists():
-            most_lines += Months.of(self.table.read(months.names)).most_lines
-        lines = with_stored(arrived, self.table, months)
-        billed = discounts.apply_discounts(lines, discounts.ALL_DISCOUNTS, most_lines)
-        self.table.replace(billed.select(*stored), batch_id, months.names)
+        if not self.table.exists() or (earlier := self.table.read(months.names)).isEmpty():
+            billed = discounts.apply_discounts(arrived, discounts.ALL_DISCOUNTS, months.most_lines)
+            self.table.append(billed.select(*stored), batch_id)
+            return
+
+        arrived = materialize(arrived)
+        most_lines = months.most_lines + Months.of(earlier).most_lines
+        own = arrived.union(listed_in(earlier, arrived, *_ACCOUNT_MONTH).select(*unspent))
+        own = discounts.apply_discounts(own, [*discounts.CREDITS, discounts.SUBSIDY], most_lines)
+        own = materialize(own.select(*(name for name in stored if name in own.columns)))
+
+        refunded = {
+            name: money(f"{name} + nvl(prepaid_used, 0)") for name in ("account_balance", "balance")
+        }
+        sharing = listed_in(absent_from(earlier, arrived, *_ACCOUNT_MONTH), own, *_GROUP_MONTH)
+        affected = own.union(sharing.withColumns(refunded).select(*own.columns))
+        revised = discounts.apply_discounts(affected, [discounts.PREPAYMENT], most_lines)
+        revised = materialize(revised)
+
+        parts = self.table.parts_of(revised)
+        unaffected = absent_from(self.table.read(parts), arrived, *_ACCOUNT_MONTH)
+        unaffected = absent_from(unaffected, own, *_GROUP_MONTH)
+        self.table.replace(unaffected.unionByName(revised), batch_id, parts)
 
     def result(self) -> DataFrame:
         """What each account is charged in each month."""

@@ -120,6 +120,18 @@ def test_a_late_line_takes_credit_from_lines_already_billed(rules, out):
     assert job.table.read(["2024-02"]).inputFiles() == february
 
 
+def test_a_late_line_rewrites_only_the_buckets_of_its_account_and_group(rules, out):
+    job = spending.IncrementalBilling(out, rules, buckets=32)
+    others = [line(100 + number, 1, account=f"other{number}") for number in range(60)]
+    deliver(job, line(5, 40, account="known", project="p-1"), line(6, 1, account=None), *others)
+    before = set(job.table.read().inputFiles())
+    deliver(job, line(1, 130, project="p-2"))
+
+    assert len(before) > 20 and len(before - set(job.table.read().inputFiles())) <= 2
+    billed = listed(job.table.read(), "line_id", "prepaid_used", "balance")
+    assert len(billed) == 63 and billed[:3] == [(1, 30, 0), (5, 20, 20), (6, None, 1)]
+
+
 def test_a_late_line_moves_a_newcomers_first_month_back(rules, out):
     job = spending.NewAccounts(out, rules)
     deliver(job, line(1, 1, month="2024-03"), line(2, 1, account="known"), line(3, 1, account=None))
@@ -127,6 +139,10 @@ def test_a_late_line_moves_a_newcomers_first_month_back(rules, out):
     found = job.result().selectExpr("account", "first_month", "unix_seconds(first_delivered) AS at")
     assert listed(found) == [("a", "2024-01", START.timestamp())]
 
+    files = job.table.read().inputFiles()
+    deliver(job, line(5, 1, minute=9))
+    assert job.table.read().inputFiles() == files
+
 
 def test_drawdown_follows_refunds(rules, out):
     job = spending.PrepayDrawdown(out, rules.tables)
@@ -163,9 +179,12 @@ def test_a_running_job_picks_up_files_as_they_come(out):
         query.stop()
 
 
-def test_a_replay_runs_in_batches_and_only_once(spark, out):
+def test_a_replay_runs_in_batches_and_feeds_each_line_once(spark, out):
     history = spark.createDataFrame(input_table("usage_lines", [line(n, n, n) for n in range(20)]))
     for _ in range(2):
         job = intake.Deduplication(out)
         assert listed(replay(history, job, batches=4), "line_count", "cost") == [(20, 190)]
         assert job.table.latest_version() == 4
+
+    longer = history.union(spark.createDataFrame(input_table("usage_lines", [line(20, 99, 3)])))
+    assert listed(replay(longer, intake.Deduplication(out)), "line_count", "cost") == [(21, 289)]
