@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterbook.analytics.trends import monthly_costs
 from meterbook.functions.months import month_number
+from meterbook.storage.scratch import materialize
 
 SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
@@ -45,22 +46,22 @@ def active_counts(usage: DataFrame) -> DataFrame:
 
 
 def spend_quantiles(usage: DataFrame) -> DataFrame:
-    """Percentiles of the accounts' monthly costs, for each month and for all months together."""
+    """Percentiles of the accounts' monthly costs, for each month and for all months together.
+
+    The sketch works in floating point, so each estimate is traced back to the exact cost behind it.
+    """
     fractions = ", ".join(f"{percent / 100}D" for percent in PERCENTILES)
-    return (
-        monthly_costs(usage)
-        .selectExpr("explode(array(invoice_month, 'all')) AS invoice_month", "cost")
-        .groupBy("invoice_month")
-        .agg(
-            F.expr("count(*) AS value_count"),
-            F.expr(f"approx_percentile(cost, array({fractions}), {QUANTILE_ACCURACY}) AS found"),
-        )
-        .selectExpr(
-            "invoice_month",
-            "value_count",
-            *(f"found[{index}] AS p{percent}" for index, percent in enumerate(PERCENTILES)),
-        )
-    )
+    costs = materialize(monthly_costs(usage).select("invoice_month", "cost"))
+    costs = costs.selectExpr("explode(array(invoice_month, 'all')) AS invoice_month", "cost")
+    sketched = f"approx_percentile(double(cost), array({fractions}), {QUANTILE_ACCURACY}) AS found"
+    estimates = costs.groupBy("invoice_month").agg(F.expr(sketched))
+    exact = [
+        F.expr(f"min(IF(double(cost) = found[{index}], cost, NULL)) AS p{percent}")
+        for index, percent in enumerate(PERCENTILES)
+    ]
+    # One row per month, however many lines there are.
+    traced = costs.join(F.broadcast(estimates), "invoice_month").groupBy("invoice_month")
+    return traced.agg(F.expr("count(*) AS value_count"), *exact)
 
 
 def heavy_accounts(usage: DataFrame, share: float) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The analyses, over a folder of tables."""
+"""The analyses, over a folder of tables.
+
+Those that take a ``billed_dir`` read that stored billed table instead of billing the usage again.
+"""
 
 from decimal import Decimal
 
@@ -19,19 +22,25 @@ _OWNER_COLUMNS = ("invoice_month", "institution", "account", "is_billable")
 
 
 def revenue_waterfall(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    billed_dir: str | None = None,
 ) -> DataFrame:
     """From gross cost to what accounts owe, by institution, by month and overall."""
-    rules = Rulebook.open(spark, data_dir, policy)
+    rules = Rulebook.open(spark, data_dir, policy, billed_dir)
     amounts = ["cost", "credit", "subsidy", "prepaid_used", "account_balance"]
     return revenue.waterfall(loaded_lines(rules, stages.BILLED, *_OWNER_COLUMNS, *amounts))
 
 
 def forgone_revenue(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    billed_dir: str | None = None,
 ) -> DataFrame:
     """Unbilled cost, by the kind of exclusion that caused it."""
-    rules = Rulebook.open(spark, data_dir, policy)
+    rules = Rulebook.open(spark, data_dir, policy, billed_dir)
     flags = ["excluded_account", *stages.PROJECT_RULES.makes]
     return revenue.forgone(loaded_lines(rules, stages.FLAGGED, *_OWNER_COLUMNS, *flags, "cost"))
 
@@ -55,10 +64,14 @@ def rate_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_accounts_by_institution(
-    spark: SparkSession, data_dir: str, places: int = 5, policy: Policy = DEFAULT_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    places: int = 5,
+    policy: Policy = DEFAULT_POLICY,
+    billed_dir: str | None = None,
 ) -> DataFrame:
     """The ``places`` accounts with the largest balance in each institution and month."""
-    rules = Rulebook.open(spark, data_dir, policy)
+    rules = Rulebook.open(spark, data_dir, policy, billed_dir)
     billed = loaded_lines(rules, stages.BILLED, *_OWNER_COLUMNS, "balance")
     return revenue.top_accounts(billed, places)
 
@@ -75,9 +88,15 @@ def prepay_credit_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return funds.credit_aging(Tables(spark, data_dir).prepay_entries)
 
 
-def prepay_runway(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def prepay_runway(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    billed_dir: str | None = None,
+) -> DataFrame:
     """How many months each prepay group's money will last, and whether it needs topping up."""
-    rules = Rulebook.open(spark, data_dir, policy).ending_with(count=funds.RUNWAY_WINDOW)
+    rules = Rulebook.open(spark, data_dir, policy, billed_dir)
+    rules = rules.ending_with(count=funds.RUNWAY_WINDOW)
     columns = ["invoice_month", "group_name", "prepaid_used", "account_balance"]
     recent = loaded_lines(rules, stages.BILLED, *columns)
     return funds.runway(recent, rules.funded_groups, rules.months.latest)

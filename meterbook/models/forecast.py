@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterbook.analytics.trends import monthly_costs
 from meterbook.functions.money import money
+from meterbook.functions.months import month_number
 from meterbook.storage.scratch import materialize
 
 MEDIAN_SPANS = (3, 6, 12)
@@ -78,7 +79,7 @@ def forecast_spend(usage: DataFrame, hold_out_latest: bool = False) -> DataFrame
     and its ``actual_cost`` is given for comparison.
     """
     examples = materialize(_examples(usage))
-    latest = examples.selectExpr("max(month_no)").first()[0] or 0
+    latest = usage.select(month_number("max(invoice_month)")).first()[0] or 0
     last_known = latest - 1 if hold_out_latest else latest
     predicted = _fit(examples.where(f"month_no < {last_known}"))
     return examples.where(f"month_no = {last_known}").selectExpr(
