@@ -12,7 +12,7 @@ from meterbook.plans.rulebook import Rulebook
 from meterbook.policy import DEFAULT_POLICY, Policy
 from meterbook.sources.tables import Tables
 from meterbook.storage.monthly import replace_months
-from meterbook.storage.scratch import output_folder
+from meterbook.storage.scratch import output_folder, scratch_scope
 
 # The months that a rehearsal closes unless it is given others.
 REHEARSED_MONTHS = ("2026-01", "2026-02")
@@ -23,16 +23,19 @@ def bill_usage_lines(
 ) -> DataFrame:
     """Bill all loaded usage against the stored ledgers, replacing its months in ``billed``."""
     rules = Rulebook.open(spark, data_dir, policy)
-    billed = billed_table(rules.tables.usage_lines, rules)
     table = output_folder(spark, out_dir) / "billed"
-    return replace_months(billed, table, rules.months).select(*BILLED_COLUMNS)
+    with scratch_scope():
+        billed = billed_table(rules.tables.usage_lines, rules)
+        return replace_months(billed, table, rules.months).select(*BILLED_COLUMNS)
 
 
 def history_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Rebill all loaded usage from empty ledgers, and write the lines and the rebuilt ledgers."""
-    return Backfill(Rulebook.open(spark, data_dir, policy)).write(output_folder(spark, out_dir))
+    out = output_folder(spark, out_dir)
+    with scratch_scope():
+        return Backfill(Rulebook.open(spark, data_dir, policy)).write(out)
 
 
 def account_ledger_upsert(
@@ -76,7 +79,8 @@ def monthly_close(
     """Close ``month``, or last month if it is None, and return its billed lines."""
     close = MonthClose(Tables(spark, data_dir), output_folder(spark, out_dir), month, policy)
     columns = [name for name in BILLED_COLUMNS if name != "line_id"]
-    return close.run(strict).select("file_path", "line_no", *columns)
+    with scratch_scope():
+        return close.run(strict).select("file_path", "line_no", *columns)
 
 
 def close_resume_ledgers(

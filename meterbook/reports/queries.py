@@ -21,7 +21,7 @@ from meterbook.reports.delivery import deliver
 from meterbook.reports.documents import publish_documents
 from meterbook.reports.printing import fetch_pdfs, printed_totals, publish_pdfs
 from meterbook.reports.publishing import control_totals, publish, write_report
-from meterbook.storage.scratch import materialize, output_folder
+from meterbook.storage.scratch import materialize, output_folder, scratch_scope
 
 # When a rehearsal of the archive publishes without and with late usage, and the time it asks for.
 REHEARSED_STAMPS = ("20260101T140000Z", "20260301T140000Z")
@@ -166,7 +166,8 @@ def account_statements(
     """Store and return every account's monthly statement: formatted lines and a total row."""
     rules = Rulebook.open(spark, data_dir, policy, billed_dir)
     out = output_folder(spark, out_dir)
-    stored = statements.store_statements(_statement_rows(rules), out, rules.months)
+    with scratch_scope():
+        stored = statements.store_statements(_statement_rows(rules), out, rules.months)
     return stored.drop("statement_institution")
 
 
@@ -211,7 +212,8 @@ def statement_archive_fetch(
     rules.store_lookups()
     on_time = rules.revised(usage_lines=rules.tables.usage_lines.where(~is_late()))
     for billed_by, stamp in zip((on_time, rules), stamps):
-        publish_pdfs(_statement_rows(billed_by), out, rules.months, stamp)
+        with scratch_scope():
+            publish_pdfs(_statement_rows(billed_by), out, rules.months, stamp)
     fetched = fetch_pdfs(out, as_of, out / "fetched")
     fetched = fetched.select(*statements.STATEMENT_KEY, "document_name", "archived_at", "file_name")
     return fetched.join(printed_totals(out / "fetched"), "file_name").drop("file_name")
@@ -227,7 +229,8 @@ def publish_reports(
     """Publish and archive all nine reports from the same bills; return their control totals."""
     rules = Rulebook.open(spark, data_dir, policy, billed_dir)
     out = output_folder(spark, out_dir)
-    publish(stored_bills(rules), rules, out)
+    with scratch_scope():
+        publish(stored_bills(rules), rules, out)
     return control_totals(out, rules.months)
 
 

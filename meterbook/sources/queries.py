@@ -12,7 +12,7 @@ from meterbook.sources.side_import import LEDGER_KINDS, RULE_KINDS, SideImport,
 from meterbook.sources.tables import Tables
 from meterbook.storage.locations import Location
 from meterbook.storage.monthly import replace_months
-from meterbook.storage.scratch import output_folder
+from meterbook.storage.scratch import output_folder, scratch_scope
 
 
 def registry_flatten(
@@ -37,8 +37,10 @@ def usage_file_ingest(
     """Load the accepted uploads into ``usage`` and ``quarantine`` tables; return the usage."""
     uploads = Tables(spark, data_dir).usage_files
     months = service_files.pending_months(uploads, policy)
-    delivery = service_files.Delivery.of_uploads(uploads, policy)
-    return delivery.load(output_folder(spark, out_dir), months).select(
+    out = output_folder(spark, out_dir)
+    with scratch_scope():
+        usage = service_files.Delivery.of_uploads(uploads, policy).load(out, months)
+    return usage.select(
         "file_path", "line_no", "invoice_month", "service", *service_files.REQUIRED_HEADERS
     )
 

@@ -75,9 +75,12 @@ def lasting_folder(spark: SparkSession, out_dir: str | None) -> Location:
     return Location(spark, out_dir or f"{_shared_folder(spark)}/meterbook-kept-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table."""
+def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return that table.
+
+    A result outlives the ``scratch_scope`` that it is made in if its ``folder`` was made before.
+    """
     spark = rows.sparkSession
-    table = scratch_folder(spark) / "rows"
+    table = (folder or scratch_folder(spark)) / "rows"
     rows.write.parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)
