@@ -52,6 +52,7 @@ ARTICLE_WORDS = frozenset("article content entry main post story".split())
 FULL_PARAGRAPH_CHARS = 25
 # What a paragraph's container and the ancestors above it get of its points.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+MARKED_POINTS = 25
 SIBLING_SHARE = 0.2
 SIBLING_POINTS = 10
 
@@ -88,7 +89,7 @@ class _Element:
         self.tag, self.parent = tag, parent
         self.block = self if parent is None or tag in BLOCK_TAGS else parent.block
         self.words, self.dropped, self.in_link = frozenset(), tag in UNSEEN_TAGS, False
-        self.in_article = tag == "article"
+        self.in_article, self.has_title = tag == "article", False
         self.landmarks = {tag} & {"h1", "main", "article"}
         self.all_chars = self.chars = self.link_chars = self.points = self.points_within = 0
         if attributes:
@@ -107,10 +108,20 @@ class _Element:
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
+    @property
+    def directness(self) -> float:
+        """1 if its paragraphs are its own children, and less the deeper they lie."""
+        return self.points / (self.points_within or 1)
+
     @property
     def score(self) -> float:
-        marked = self.tag in ("article", "main") or self.words & ARTICLE_WORDS
-        return (2 * self.points + 10 if marked else self.points) * (1 - self.link_density)
+        points = self.points
+        if self.tag in ("article", "main") or self.words & ARTICLE_WORDS:
+            # Not so much that a wrapper, with half the points of its child, would beat the child.
+            points = 1.5 * points + MARKED_POINTS * (self.in_article or self.directness > 0.75)
+        elif self.has_title:
+            points *= 1.5
+        return points * (1 - self.link_density)
 
 
 def main_blocks(html: str) -> list[str]:
@@ -196,6 +207,7 @@ def _score_paragraphs(elements: list[_Element], pieces: list) -> list[tuple[_Ele
         block.link_chars += min(linked, len(text))
         block.points_within += points
         holder = block.parent.block if block.tag in PARAGRAPH_TAGS else block
+        holder.has_title |= block.tag == "h1" and not linked
         for share in ANCESTOR_SHARES:
             holder.points += share * points
             if holder.parent is None:
@@ -223,6 +235,8 @@ def _best_with_siblings(elements: list[_Element]) -> set[_Element]:
 
     def continues(sibling: _Element) -> bool:
         strong = sibling.points_within * (1 - sibling.link_density) >= enough
+        # Comments and teasers come in boxes of their own, and so lie deeper than the article does.
+        strong &= sibling.directness >= 0.75 * best.directness
         alike = (sibling.tag, sibling.words) == (best.tag, best.words)
         if is_article:
             return sibling.tag == "h1" and not sibling.link_chars or alike and strong

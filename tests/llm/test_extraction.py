@@ -31,6 +31,8 @@ LINKS = "<ul>" + "<li><a href='/x'>A link to some other page, far away</a></li>"
         f"<div class=part><div><p>{ONE}</div></div>{LINKS}<div class=part><div><p>{TWO}</div>",
         f"<script>a='<p>{NOISE}'</script><!-- <p>{NOISE} --><p hidden>{NOISE}</p>{STORY}<style>p{{",
         f"<div role=dialog>{NOISE}</div><div title='a > b'>{STORY}<p style='display: none'>{NOISE}",
+        f"<div id=content><div>{STORY}</div><div>About the author</div></div>",
+        f"<div class=entry>{STORY}</div><div>{f'<div><b>Jo</b><p>{NOISE}</div>' * 8}</div>",
         "<div>" * 20_000 + STORY + "</span></b>" * 20_000 + "<a " * 20_000,
     ],
     ids=lambda page: page[:30],

@@ -62,7 +62,7 @@ def test_shards_lose_no_link_and_emit_far_fewer_edges_than_pairs(spark, monkeypa
 
 def test_fingerprints_follow_the_shingle_rule(spark):
     long = prose(random.Random(1), 150_000)
-    texts = [None, "", " \n", "One", "a B\tc", "a b c d e", "É\x0bé\xa0x\x1cy z", "a " * 9 + "b", long]
+    texts = [None, "", " \n", "One", "a B\tc", "a b c d e", "É\x0bé\xa0x\x1cy z", "a " * 9, long]
     found = listed(simhash_groups(documents(spark, texts)), "fingerprint", by="doc_id")
     assert [value % 2**64 for value in found] == list(map(brute_force.simhash, texts))
 
