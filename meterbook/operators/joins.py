@@ -50,10 +50,19 @@ def salted_join(
     their ``line_id``, and its row of ``table`` is copied to meet them. Unless ``line_count`` is too
     small for that to matter, ``lines`` is read twice, so it should be cheap to compute.
     """
-    frequent = None
-    if not _is_small(lines, line_count):
-        frequent = _frequent_hashes(_counted(lines, keys))
-    return _join_by_value(_keyed(lines, keys), _keyed(table, keys).drop(*keys), frequent)
+    return salted_joiner(lines, keys, line_count)(lines, table)
+
+
+def salted_joiner(
+    lines: DataFrame, keys: Sequence[str], line_count: int | None = None
+) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Find the crowded keys once, for any number of ``salted_join``s of some of these lines."""
+    frequent = None if _is_small(lines, line_count) else _frequent_hashes(_counted(lines, keys))
+
+    def join(some_lines: DataFrame, table: DataFrame) -> DataFrame:
+        return _join_by_value(_keyed(some_lines, keys), _keyed(table, keys).drop(*keys), frequent)
+
+    return join
 
 
 def once_per_value(

@@ -5,6 +5,7 @@ billed in turn. Both ledgers can be worked out first, from far less data, and th
 billed against them at once. The number of passes over the usage does not grow with the history.
 """
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterbook.billing import credits, discounts, ledgers, prepay
 from meterbook.functions.money import MONEY, money, total
-from meterbook.operators.joins import salted_join
+from meterbook.operators.joins import salted_join, salted_joiner
 from meterbook.operators.windows import over_groups
 from meterbook.plans import stages
 from meterbook.plans.billing import loaded_lines
@@ -57,13 +58,16 @@ class Backfill:
         columns = ["line_id", "invoice_month", "account", "is_billable", "group_name", "cost"]
         return materialize(loaded_lines(self.rules, through, *columns, *stages.ENTITLEMENTS.makes))
 
+    @cached_property
+    def _by_account(self) -> Callable[[DataFrame, DataFrame], DataFrame]:
+        return salted_joiner(self._entitled, ["account"], self.line_count)
+
     @cached_property
     def _first_entries(self) -> DataFrame:
         """What each account is granted and uses in its first month, which has no past to heed."""
         lines = self._entitled.where("account IS NOT NULL")
         first_months = lines.groupBy("account").agg(F.expr("min(invoice_month) AS first_month"))
-        dated = salted_join(lines, first_months, ["account"], self.line_count)
-        opening = dated.where("invoice_month = first_month")
+        opening = self._by_account(lines, first_months).where("invoice_month = first_month")
         spent = discounts.apply_discounts(opening, discounts.CREDITS, self.most_lines)
         return materialize(ledgers.first_entries(credits.credit_by_account(spent)))
 
@@ -73,7 +77,7 @@ class Backfill:
         before_prepayment = [*discounts.CREDITS, discounts.SUBSIDY]
         standings = credits.credit_standings(self._first_entries)
         lines = (
-            salted_join(self._entitled, standings, ["account"], self.line_count)
+            self._by_account(self._entitled, standings)
             .transform(credits.add_credit_budget, self.rules.rates)
             .transform(discounts.apply_discounts, before_prepayment, self.most_lines)
         )
