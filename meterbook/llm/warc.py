@@ -74,8 +74,7 @@ def write_warc(records: DataFrame, folder: Location) -> None:
     """Write records as ``.warc.gz`` files, one for each task, into a folder that must be new."""
     lines = records.select(F.concat("head", "payload").cast("string"))
     with session_settings(folder.spark, RELEASE_SHUFFLES):
-        writer = lines.write.option("zlib.compress.level", "BEST_SPEED")
-        writer.text(folder.path, compression="gzip", lineSep=BLANK_LINE)
+        lines.write.text(folder.path, compression="gzip", lineSep=BLANK_LINE)
     for name in folder.names():
         if name.endswith(".txt.gz"):
             (folder / name).move_to(folder / name.replace(".txt.gz", ".warc.gz"))
