@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from meterbook.session import session_settings
+from meterbook.storage.locations import Location
 from meterbook.storage.scratch import materialize
 
 # Frees a job's shuffle files as soon as it has written its table, not at some later collection.
@@ -21,10 +22,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared scratch folder, and release the shuffles behind it."""
     with session_settings(rows.sparkSession, RELEASE_SHUFFLES):
-        return materialize(rows)
+        return materialize(rows, folder)
 
 
 def utf8(column: str) -> Column:

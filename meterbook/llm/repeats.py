@@ -25,6 +25,7 @@ from meterbook.llm.frames import batched, bring_back, fields_of, stored, tuck_aw
 from meterbook.llm.window_runs import flattened, window_runs
 from meterbook.operators.crowding import spread
 from meterbook.operators.joins import lookup_join
+from meterbook.storage.scratch import scratch_folder, scratch_scope
 
 # About how many bytes of fragments a task sorts the suffixes of at a time.
 SORT_BLOCK = 2**17
@@ -54,28 +55,14 @@ def remove_repeats(
     rows = tuck_away(documents, "doc_id", "text").withColumn("variant", F.hash("text"))
     texts = rows.select(F.col("doc_id").cast("long"), "variant", utf8("text").alias("content"))
     texts = texts.where(F.col("doc_id").isNotNull() & (F.length("content") >= min_bytes))
-    shortest, *longer = sorted({-(-min_bytes * thirds // 3) for thirds in (1, 2, 3)})
-
-    suspects = stored(_suspect_runs(texts, min_bytes, shortest))
-    content = f"substring(content, start + 1, windows + {min_bytes - 1}) AS content"
-    fragments = texts.join(suspects, _DOCUMENT).selectExpr(*_DOCUMENT, "content", "inline(runs)")
-    fragments = _first_copies(fragments.selectExpr("anchor", content, *_PLACE))
-    fragments = _split_crowded(fragments, min_bytes, longer, anchor_fragments)
-    new = (
-        spread(fragments, "anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(
-            lambda batches: (_new_windows(block, min_bytes) for block in _whole_anchors(batches)),
-            "doc_id long, variant int, start int, windows int",
-        )
-    )
-
-    bounds = _repeated_ranges(suspects.selectExpr(*_DOCUMENT, "inline(runs)"), new)
+    outliving = scratch_folder(documents.sparkSession)
+    with scratch_scope():
+        bounds = stored(_find_repeats(texts, min_bytes, anchor_fragments), outliving)
     cut = batched(
         lambda text, bounds: _cut(text, bounds or [], min_bytes),
         "removed array<struct<start: int, end: int>>, kept binary",
     )
-    result = lookup_join(rows, stored(bounds), _DOCUMENT)
+    result = lookup_join(rows, bounds, _DOCUMENT)
     result = result.select("*", fields_of(cut(utf8("text"), "bounds")))
     return bring_back(result, documents, "removed", "kept")
 
@@ -104,6 +91,26 @@ def _previous_smaller(values: np.ndarray) -> np.ndarray:
     return nearest
 
 
+def _find_repeats(texts: DataFrame, min_bytes: int, anchor_fragments: int) -> DataFrame:
+    shortest, *longer = sorted({-(-min_bytes * thirds // 3) for thirds in (1, 2, 3)})
+    suspects = stored(_suspect_runs(texts, min_bytes, shortest))
+    # Stored, so that the shuffle of all texts is gone before that of the fragments begins.
+    suspects = stored(texts.join(suspects, _DOCUMENT))
+    fragments = suspects.selectExpr(*_DOCUMENT, "content", "inline(runs)")
+    content = f"substring(content, start + 1, windows + {min_bytes - 1}) AS content"
+    fragments = _first_copies(fragments.selectExpr("anchor", content, *_PLACE))
+    fragments = _split_crowded(fragments, min_bytes, longer, anchor_fragments)
+    new = (
+        spread(fragments, "anchor")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(
+            lambda batches: (_new_windows(block, min_bytes) for block in _whole_anchors(batches)),
+            "doc_id long, variant int, start int, windows int",
+        )
+    )
+    return _repeated_ranges(suspects.selectExpr(*_DOCUMENT, "inline(runs)"), new)
+
+
 def _suspect_runs(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
     """Each document's ``runs`` whose anchor occurs more than once in the corpus."""
     runs = window_runs(texts.withColumn("start", F.lit(0)), min_bytes, anchor_bytes, _DOCUMENT)
