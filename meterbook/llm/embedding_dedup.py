@@ -73,7 +73,8 @@ def _count_partners(
 ) -> DataFrame:
     """For each linked ``node``, the number of vectors in the other nodes that it links with."""
     ends = links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-    density = ends.groupBy("node").agg((F.count("*") >= window).alias("dense"))
+    is_dense = F.expr(f"bool_or(node = other) OR count(*) >= {window} AS dense")
+    density = ends.groupBy("node").agg(is_dense)
     linked = stored(nodes.drop("label").join(density, "node").join(components, "node"))
     others = linked.selectExpr("node AS other", "copies", "dense")
     listed = (

@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.llm.forests import spanning_forest
 from meterbook.llm.frames import stored
 
 KEY_BITS = 64
@@ -33,7 +34,9 @@ def windowed_links(
 ) -> DataFrame:
     """The distinct pairs a < b of nodes (node, label, vector) that are found to be linked.
 
-    The vectors must be finite and not zero.
+    A node that meets ``window`` partners in one pass is *dense*, which a pair with itself marks.
+    Links between dense nodes are not listed; a few pairs that connect the same nodes stand in for
+    them. The vectors must be finite and not zero.
     """
     sizes = nodes.groupBy("label").count().selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)")
     total, largest = sizes.first()
@@ -113,8 +116,13 @@ def _close_pairs(rows: pa.Table, min_cosine: float, window: int) -> pa.Table:
     one, other = np.concatenate(found).T
     near = (one < other) & (other <= one + window)
     near &= (labels[one] == labels[other]) & (passes[one] == passes[other])
-    ends = np.sort(rows["node"].to_numpy()[[one[near], other[near]]], axis=0)
-    return pa.table({"node": ends[0], "partner": ends[1]})
+    pairs, nodes = np.column_stack([one[near], other[near]]), rows["node"].to_numpy()
+
+    dense = np.bincount(pairs.ravel(), minlength=len(nodes)) >= window
+    inner = dense[pairs].all(axis=1)
+    marks = np.column_stack([nodes[dense]] * 2)
+    ends = np.concatenate([nodes[pairs[~inner]], spanning_forest(nodes[pairs[inner]]), marks])
+    return pa.table({"node": ends.min(axis=1), "partner": ends.max(axis=1)})
 
 
 def _compare_range(batches: Iterable, min_cosine: float, window: int) -> Iterator[pa.RecordBatch]:

@@ -37,13 +37,24 @@ def test_groups_far_larger_than_the_window_are_counted_exactly(spark, monkeypatc
     assert listed(found) == cosine_groups(rows)
 
 
-def test_windows_reach_across_batches_and_ranges(spark, monkeypatch):
-    nodes = frame(spark, VECTORS, clouds([40] * 10, 0.2))
+def links_found(spark, rows, window):
+    nodes = frame(spark, VECTORS, rows)
     nodes = nodes.selectExpr("vec_id AS node", "embedding AS vector", "string(label)")
-    whole = listed(projection_passes.windowed_links(nodes, 0.93, 4, recall=0.8, seed=0))
-    monkeypatch.setattr(projection_passes, "ROWS_PER_TASK", 150)
+    return listed(projection_passes.windowed_links(nodes, 0.93, window, recall=0.8, seed=0))
+
+
+def test_windows_reach_across_batches_and_ranges(spark, monkeypatch):
+    rows = clouds([4] * 100, spread=0.2)
+    whole = links_found(spark, rows, window=4)
+    monkeypatch.setattr(projection_passes, "ROWS_PER_TASK", 50)
     with session_settings(spark, TINY_BATCHES):
-        assert listed(projection_passes.windowed_links(nodes, 0.93, 4, recall=0.8, seed=0)) == whole
+        assert links_found(spark, rows, window=4) == whole
+
+
+def test_a_large_group_is_not_expanded_into_pairs(spark):
+    a_mark_and_an_edge_per_pass = 1 + projection_passes.passes_needed(3_000, 0.93, 64, recall=0.8)
+    found = links_found(spark, clouds([3_000], spread=0.02), window=64)
+    assert len(found) <= 3_000 * a_mark_and_an_edge_per_pass
 
 
 def test_odd_rows(spark):
