@@ -78,10 +78,12 @@ class MonthClose:
                 quarantine, but bills, ledgers and reports stay as they were.
         """
         self.bill()
+        jobs = [self._settle, self.record_notices]
         if strict:
             findings, refusal = self.record_findings(), f"{self.month} may not close"
             require_none(findings, refusal, "finding", "subject", out_dir=self.out.path)
-        jobs = [self._settle, self.record_notices] + [self.record_findings] * (not strict)
+        else:
+            jobs.append(self.record_findings)
         run_together(self.out.spark, *jobs)
 
         own_month = f"billed/{month_folder(self.month)}"
@@ -94,7 +96,7 @@ class MonthClose:
         """Read the month's files and bill their lines. This comes first, and changes no output."""
         rules = Rulebook(self.tables, self.policy, Months((self.month,)))
         self.delivery, _ = run_together(
-            self.out.spark, lambda: self.read_files(self.month), rules.store_lookups
+            self.out.spark, lambda: self.read_files(self.month).stored(), rules.store_lookups
         )
         line_count = self.delivery.usage.count()
         self.rules = rules.revised(Months((self.month,), line_count, line_count))

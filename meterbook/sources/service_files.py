@@ -11,11 +11,10 @@ from meterbook.functions.months import Months, month_number
 from meterbook.operators.windows import over_groups
 from meterbook.policy import DEFAULT_POLICY, Policy
 from meterbook.schemas import DISPLAY_NAMES, STATED_COLUMNS
-from meterbook.session import run_together
 from meterbook.sources.delimited import field_map, field_text, header_names, number, split_fields
 from meterbook.sources.text_files import TextFiles
 from meterbook.storage.locations import Location
-from meterbook.storage.monthly import replace_months
+from meterbook.storage.monthly import Staging, month_folder, read_months, replace_months
 from meterbook.storage.scratch import materialize
 
 QUOTE = "|"
@@ -164,7 +163,7 @@ class Delivery:
 
     Attributes:
         files: One row per file, with its ``status`` and ``missing_columns``.
-        lines: The lines of the accepted files, good and bad, stored so that they are parsed once.
+        lines: The lines of the accepted files, good and bad.
         names_services: Whether the files' names tell which service each one is from.
     """
 
@@ -185,7 +184,7 @@ class Delivery:
         lines = upload_lines(_with_status(chosen, _FIRST_LINE))
         lines = lines.selectExpr(*_WITH_LINE_ID) if numbered else lines
         files = check_uploads(uploads, policy).drop("csv_text", "header")
-        return cls(files, _store(parse_lines(lines)))
+        return cls(files, parse_lines(lines))
 
     @classmethod
     def of_tree(cls, root: Location, month: str, policy: Policy = DEFAULT_POLICY) -> "Delivery":
@@ -213,7 +212,12 @@ class Delivery:
         layouts = accepted.selectExpr("* EXCEPT (header, missing_columns, status)", _LAYOUT)
         body = lines.where("line_no > 1 AND raw_line <> ''").join(layouts, "file_id")
         body = body.drop("file_id").selectExpr(*_WITH_LINE_ID)
-        return cls(files.drop("file_id", "header"), _store(parse_lines(body)))
+        return cls(files.drop("file_id", "header"), parse_lines(body))
+
+    def stored(self) -> "Delivery":
+        """The same delivery, parsed once for all further uses."""
+        lines = self.lines.withColumn("raw_line", F.expr("IF(reason IS NULL, NULL, raw_line)"))
+        return replace(self, lines=materialize(lines))
 
     @property
     def usage(self) -> DataFrame:
@@ -227,17 +231,25 @@ class Delivery:
         return bad.select("invoice_month", "file_path", "line_no", "reason", "raw_line")
 
     def load(self, out: Location, months: Months) -> DataFrame:
-        """Replace ``months`` in the usage table and the quarantine; return the usage written."""
-        usage, _ = run_together(
-            out.spark,
-            lambda: replace_months(self.usage, out / "usage", months, sort_by=["line_id"]),
-            lambda: replace_months(self.quarantine, out / "quarantine", months),
-        )
-        return usage
-
-
-def _store(parsed: DataFrame) -> DataFrame:
-    return materialize(parsed.withColumn("raw_line", F.expr("IF(reason IS NULL, NULL, raw_line)")))
+        """Replace ``months`` in the usage table and the quarantine; return the usage written.
+
+        The lines are parsed and written once, split into good and bad. So that the good ones have
+        just the usage table's columns, a bad one carries its fault in place of its extra columns.
+        """
+        staging, split = Staging(out / "usage"), ["loads", "invoice_month"]
+        carried = "IF(reason IS NULL, extra_columns, map(reason, raw_line))"
+        marks = {"loads": F.isnull("reason"), "extra_columns": F.expr(carried)}
+        lines = self.lines.withColumns(marks).drop("reason", "raw_line")
+        writer = lines.sortWithinPartitions(*split, "line_id").write
+        writer.partitionBy(*split).parquet(staging.folder.path)
+
+        bad = out.spark.read.schema(lines.schema).parquet(staging.folder.path).where("NOT loads")
+        fault = "explode(extra_columns) AS (reason, raw_line)"
+        quarantine = bad.selectExpr("invoice_month", "file_path", "line_no", fault)
+        replace_months(quarantine, out / "quarantine", months)
+        for folder in map(month_folder, months.names):
+            staging.promote(f"loads=true/{folder}", folder)
+        return read_months(out / "usage", months, lines.drop("loads").schema)
 
 
 def pending_months(uploads: DataFrame, policy: Policy = DEFAULT_POLICY) -> Months:

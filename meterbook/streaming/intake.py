@@ -53,7 +53,7 @@ class FileIngest(StreamJob):
         newest = materialize(newest_uploads(with_stored(arrivals, self.table, months)))
         renewed = newest.join(arrivals, "upload_id", "left_semi")
         current = batch.join(renewed, "upload_id", "left_semi")
-        delivery = Delivery.of_uploads(current, self.policy, numbered=False)
+        delivery = Delivery.of_uploads(current, self.policy, numbered=False).stored()
 
         def replace_paths(table: VersionedTable, rows: DataFrame) -> None:
             if has_batch(table, batch_id):

@@ -121,6 +121,9 @@ def test_loading_a_corrected_month_empties_its_quarantine(spark, out):
         text = f"{HEADER}\n{csv_line()}\n{csv_line(hours=hours)}"
         delivery = Delivery.of_uploads(uploads(spark, ("Storage 2026-01 1.csv", 1, text)))
         delivery.load(out, Months(("2026-01",)))
+        if hours == "many":
+            quarantine = spark.read.parquet((out / "quarantine").path)
+            assert listed(quarantine, "reason", "raw_line") == [("bad_hours", csv_line("p", hours))]
     assert listed(spark.read.parquet((out / "usage").path), "su_hours") == [1, 3]
     assert (out / "quarantine" / "invoice_month=2026-01").names() == []
 
