@@ -73,7 +73,7 @@ def with_fields(rows: DataFrame, reads: str, struct: Column) -> DataFrame:
 
 
 def balanced_sample(rows: DataFrame, label: str, size: int) -> DataFrame:
-    """At most ``size`` rows, drawn by their hash, with an equal allowance for each ``label``."""
+    """At most ``size`` distinct rows, drawn by hash, with an equal allowance for each ``label``."""
     counts = rows.groupBy(label).count().take(MOST_CLASSES + 1)
     if len(counts) > MOST_CLASSES:
         raise ValueError(f"{label} has more than {MOST_CLASSES} values, too many for a classifier")
@@ -84,4 +84,4 @@ def balanced_sample(rows: DataFrame, label: str, size: int) -> DataFrame:
         F.lit([size / len(counts) / count for _, count in counts]),
     )
     draw = F.pmod(F.xxhash64(*rows.columns), 2**52) / 2**52 / rates[F.col(label)]
-    return rows.where(draw < 1).orderBy(draw).limit(size)
+    return rows.where(draw < 1).distinct().orderBy(draw).limit(size)

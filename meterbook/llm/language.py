@@ -86,7 +86,7 @@ def fit_language_model(
     """Train on ``text`` and ``lang``, using one excerpt each of at most ``sample_size`` rows.
 
     The sample is shared evenly between the languages and depends on nothing but those two
-    columns. Rows without a language or a letter are ignored; if that leaves none, so is the model.
+    columns. Rows without a language or a letter are ignored; if all are, there is no model.
     """
     spare = F.greatest(F.octet_length("text") - EXCERPT_BYTES, F.lit(0))
     start = (F.pmod(F.xxhash64("text"), spare + 1) + 1).cast("int")

@@ -106,7 +106,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Archive every page, export the archive as WARC files, and list what those files hold."""
+    """Archive every page, export the archive as WARC files, and list what those files hold.
+
+    Both are kept in ``out_dir``, which must be new, if that is given.
+    """
     folder = output_folder(spark, out_dir)
     archive = Archive(folder / "archive")
     archive.add_pages(read_table(spark, data_dir, "pages"), min_revisit_bytes=100)

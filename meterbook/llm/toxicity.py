@@ -8,13 +8,16 @@ in order. The model is that of McCullagh, "Regression Models for Ordinal Data" (
 import re
 from collections import Counter
 from dataclasses import dataclass
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.frames import balanced_sample, batched, fields_of, stored, utf8, with_fields
+from meterbook.operators.joins import lookup_join
 
 STEM_LENGTHS = (4, 6)
 # Added to a text's length when its counts are normalised, so that one word cannot say too much.
@@ -22,6 +25,8 @@ LENGTH_PRIOR = 50
 # How far, in standard errors, a term's mean grade must be from the overall mean to be a feature.
 LEAST_ASSOCIATION = 2.0
 FIT_STEPS = 400
+# Training texts count as near copies if they share one of so many lowest hashes of their shingles.
+SKETCH_SIZE, SHINGLE_WORDS = 3, 5
 
 _WORD = re.compile(r"\w+")
 
@@ -56,12 +61,14 @@ def fit_severity_model(
     """Learn from the documents (doc_id, text) that have a label (doc_id, grade; 0 is harmless).
 
     The model is fitted on at most ``sample_size`` labels, shared evenly between the grades. Its
-    features are the ``max_terms`` words and word stems that go most with the grade, and
-    ``sparsity`` is the L1 penalty on their weights. Labels that only flag abuse do not say how bad
-    it is: ``split_top_grade`` divides the top grade into so many, by the amount of abusive terms.
+    features are the ``max_terms`` words and word stems that go most with the grade. ``sparsity``
+    is the L1 penalty on their weights, which is the heavier the weaker that association is. Labels
+    that only flag abuse do not say how bad it is: ``split_top_grade`` divides the top grade into so
+    many of equal size, by the amount of abuse that a first fit finds.
 
     Labels with a null, and those without a document or a text, are ignored. A document or text
-    with several labels counts once, with the highest. With no labels, everything gets grade 0.
+    with several labels counts once, with the highest, and so do near copies of one grade. With no
+    labels, everything gets grade 0.
     """
     graded = labels.select("doc_id", F.col("grade").cast("int")).dropna()
     graded = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
@@ -71,11 +78,13 @@ def fit_severity_model(
         .join(F.broadcast(balanced_sample(graded, "grade", sample_size)), "doc_id")
         .groupBy("text")
         .agg(F.max("grade").alias("grade"))
+        .withColumn("id", F.xxhash64("text"))
     )
+    examples = examples.join(F.broadcast(stored(_near_copies(examples))), "id", "left_anti")
     associations = _telling_terms(examples, max_terms)
     terms = {term: column for column, term in enumerate(associations)}
     features = batched(lambda text: _features(terms, text), "at array<int>, value array<float>")
-    vectors = examples.select("grade", fields_of(features("text")), F.xxhash64("text").alias("id"))
+    vectors = examples.select("grade", "id", fields_of(features("text")))
     sample = vectors.orderBy("id").limit(sample_size).toArrow()
     if not len(sample):
         return SeverityModel({}, np.zeros(0), np.zeros(0), np.zeros(1, int))
@@ -86,14 +95,17 @@ def fit_severity_model(
         pc.list_flatten(sample["value"]).to_numpy(),
         (len(sample), len(terms)),
     )
-    given = sample["grade"].to_numpy().copy()
+    strengths = np.abs(list(associations.values()))
+    scales, given = 2 * strengths / strengths.max(initial=1), sample["grade"].to_numpy().copy()
+    weights, thresholds = _fit(matrix.scaled(scales), given, sparsity)
     if split_top_grade > 1 and given.max() > 0:
         top = given == given.max()
-        abuse = matrix.times(np.maximum(list(associations.values()), 0))[top]
+        abuse = matrix.times(weights * scales)[top]
         cuts = np.quantile(abuse, np.arange(1, split_top_grade) / split_top_grade)
         given[top] += np.searchsorted(cuts, abuse).astype(given.dtype)
-    grades, ranks = np.unique(given, return_inverse=True)
-    return SeverityModel(terms, *_fit(matrix, ranks, sparsity), grades)
+        scales *= weights != 0
+        weights, thresholds = _fit(matrix.scaled(scales), given, sparsity)
+    return SeverityModel(terms, weights * scales, thresholds, np.unique(given))
 
 
 def score_toxicity(documents: DataFrame, model: SeverityModel) -> DataFrame:
@@ -127,6 +139,21 @@ def _features(terms: dict[str, int], text: bytes) -> tuple[list[int], list[float
     return list(counts), [count * scale for count in counts.values()]
 
 
+def _near_copies(examples: DataFrame) -> DataFrame:
+    """The ids of the surplus examples, whose words would otherwise crowd out the telling ones."""
+
+    def sketch(text: bytes) -> list[int]:
+        words = _words(text)
+        shingles = zip(*(words[skip:] for skip in range(SHINGLE_WORDS)))
+        hashes = {xxhash.xxh64_intdigest(" ".join(shingle).encode()) >> 1 for shingle in shingles}
+        return nsmallest(SKETCH_SIZE, hashes)
+
+    mark = F.explode(batched(sketch, "array<long>")("text")).alias("mark")
+    marks = stored(examples.select("id", "grade", mark))
+    firsts = marks.groupBy("mark", "grade").agg(F.min("id").alias("first"))
+    return lookup_join(marks, firsts, ["mark", "grade"]).where("id <> first").select("id")
+
+
 def _telling_terms(examples: DataFrame, most: int) -> dict[str, float]:
     """The terms whose documents differ most from the mean grade, by how many standard errors."""
     mean, spread = examples.agg(F.avg("grade"), F.stddev_pop("grade")).first()
@@ -157,6 +184,11 @@ class _SparseMatrix:
     def times(self, vector: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
 
+    def scaled(self, factors: np.ndarray) -> "_SparseMatrix":
+        values = self.values * factors[self.columns]
+        used = values != 0
+        return _SparseMatrix(self.rows[used], self.columns[used], values[used], self.shape)
+
     def transposed(self) -> "_SparseMatrix":
         return _SparseMatrix(self.columns, self.rows, self.values, self.shape[::-1])
 
@@ -165,13 +197,14 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
-def _fit(matrix: _SparseMatrix, ranks: np.ndarray, sparsity: float) -> tuple[np.ndarray, ...]:
-    """The weights and thresholds of greatest penalised likelihood, by proximal AdaGrad."""
+def _fit(matrix: _SparseMatrix, grades: np.ndarray, sparsity: float) -> tuple[np.ndarray, ...]:
+    """The weights and thresholds of greatest penalised likelihood, by proximal Adam."""
+    ranks = np.unique(grades, return_inverse=True)[1]
     levels, width = ranks.max() + 1, matrix.shape[1]
     parameters = np.concatenate([np.zeros(width), np.arange(1.0, levels)])
     weights, thresholds = parameters[:width], parameters[width:]
-    squares = np.ones_like(parameters)
-    for _ in range(FIT_STEPS):
+    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
+    for step in range(FIT_STEPS):
         scores, bounds = matrix.times(weights), np.array([-np.inf, *thresholds, np.inf])
         reached, passed = _sigmoid(scores - bounds[ranks]), _sigmoid(scores - bounds[ranks + 1])
         # The derivatives of -log(reached - passed), in a form that cannot divide by zero.
@@ -179,9 +212,10 @@ def _fit(matrix: _SparseMatrix, ranks: np.ndarray, sparsity: float) -> tuple[np.
         by_bound = np.bincount(ranks, 1 - reached + narrowness, levels + 1)
         by_bound -= np.bincount(ranks + 1, passed + narrowness, levels + 1)
         gradient = np.append(matrix.transposed().times(reached + passed - 1), by_bound[1:-1])
-        squares += gradient**2
-        rates = 1 / np.sqrt(squares)
-        parameters -= rates * gradient
+        mean += 0.1 * (gradient - mean)
+        square += 0.05 * (gradient**2 - square)
+        rates = 0.2 * (1 - step / FIT_STEPS) / (np.sqrt(square) + 0.1)
+        parameters -= rates * mean
         weights -= np.clip(weights, -sparsity * rates[:width], sparsity * rates[:width])
         least_gaps = 1e-3 * np.arange(levels - 1)
         thresholds[:] = np.maximum.accumulate(thresholds - least_gaps) + least_gaps

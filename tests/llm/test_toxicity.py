@@ -43,6 +43,17 @@ def test_four_ordered_grades_are_told_apart_on_unseen_text(corpus, model):
         assert row.severity == pytest.approx(np.dot(row.grade_chances, range(4)))
 
 
+def test_near_copies_of_one_text_do_not_crowd_out_the_telling_terms(spark):
+    rng = random.Random(2)
+    copied = prose(rng, 300)
+    texts = [prose(rng, 40) for _ in range(200)] + [prose(rng, 40) + " zorx" for _ in range(30)]
+    texts += [f"{copied} wyzzt {number}" for number in range(300)]
+    labels = frame(spark, LABELS, [(at, int(at >= 200)) for at in range(len(texts))])
+    model = fit_severity_model(documents(spark, texts), labels, max_terms=50)
+    unseen = documents(spark, [prose(rng, 40), prose(rng, 40) + " zorx"])
+    assert listed(score_toxicity(unseen, model), "toxic", by="doc_id") == [False, True]
+
+
 def test_odd_rows(spark, model):
     abuse_at_the_end = "fine " * 200_000 + "zorx " * 2_000
     rows = [(None, "fine"), (1, None), (2, ""), *[(3, "zorx " * 9)] * 2, (4, abuse_at_the_end)]
@@ -66,6 +77,8 @@ def test_the_training_sample_is_bounded_and_keeps_rare_grades(spark):
     labels = spark.range(20_000).selectExpr("id", "int(id < 30) AS grade")
     sizes = dict(balanced_sample(labels, "grade", 400).groupBy("grade").count().collect())
     assert sizes[1] == 30 and 150 < sizes[0] < 250
+    copies = labels.selectExpr("least(id, 99) AS id", "grade")
+    assert balanced_sample(copies, "grade", 40_000).count() == 100
 
 
 def test_held_out_sample_documents_are_flagged_as_labelled(spark, sample_root):
