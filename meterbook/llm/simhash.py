@@ -14,9 +14,11 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterbook.llm.forests import spanning_forest
 from meterbook.llm.frames import batched, bring_back, stored, tuck_away, utf8
 from meterbook.llm.vantage_tree import VantageTree
 from meterbook.operators.components import connected_components
+from meterbook.operators.crowding import shuffle_partitions
 from meterbook.operators.joins import lookup_join
 
 HASH_SEED = 42
@@ -79,8 +81,9 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Edges (a, b) that connect the same values of ``fingerprint`` as all close pairs would."""
     distinct = stored(fingerprints.select("fingerprint").distinct())
-    count, cores = distinct.count(), distinct.sparkSession.sparkContext.defaultParallelism
-    shards = max(min(2 * cores, count // SMALLEST_SHARD), count // LARGEST_SHARD)
+    count = distinct.count()
+    tasks = min(shuffle_partitions(distinct.sparkSession), LARGEST_SAMPLE // SAMPLE_PER_SHARD)
+    shards = max(min(tasks, count // SMALLEST_SHARD), count // LARGEST_SHARD)
     sampled = F.pmod(F.xxhash64("fingerprint"), max(count, 1)) < shards * SAMPLE_PER_SHARD
     sample = _unsigned(distinct.where(sampled).limit(LARGEST_SAMPLE).toArrow()["fingerprint"])
     top = VantageTree(sample, leaf_size=3 * len(sample) // max(2 * shards, 1) + 1)
@@ -149,17 +152,5 @@ def _search_shards(batches: Iterable, max_distance: int) -> Iterator[pa.RecordBa
         for block in queries:
             forest = np.zeros((0, 2), np.uint64)
             for pairs in _in_blocks(tree.close_pairs(block, max_distance)):
-                forest = _spanning_forest(np.concatenate([forest, pairs]))
+                forest = spanning_forest(np.concatenate([forest, pairs]))
             yield pa.record_batch(list(forest.view(np.int64).T.copy()), ["a", "b"])
-
-
-def _spanning_forest(pairs: np.ndarray) -> np.ndarray:
-    """One pair for each value, to the smallest value that ``pairs`` connect it with."""
-    values, ends = np.unique(pairs, return_inverse=True)
-    ends, roots = ends.reshape(-1, 2), np.arange(len(values))
-    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-        np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
-        while ((above := roots[roots]) != roots).any():
-            roots = above
-        ends = roots[ends]
-    return np.column_stack([values, values[roots]])[roots != np.arange(len(values))]
