@@ -88,7 +88,7 @@ class _Element:
     def __init__(self, tag: str, attributes: str, parent: "_Element | None"):
         self.tag, self.parent = tag, parent
         self.block = self if parent is None or tag in BLOCK_TAGS else parent.block
-        self.words, self.dropped, self.in_link = frozenset(), tag in UNSEEN_TAGS, False
+        self.words, self.unseen, self.in_link = frozenset(), tag in UNSEEN_TAGS, False
         self.in_article, self.has_title = tag == "article", False
         self.landmarks = {tag} & {"h1", "main", "article"}
         self.all_chars = self.chars = self.link_chars = self.points = self.points_within = 0
@@ -98,11 +98,13 @@ class _Element:
             keys = ("class", "role") if tag in HEADING_TAGS else ("class", "role", "id")
             names = _PAGE_STATE.sub("", " ".join(given.get(key, "") for key in keys))
             self.words = frozenset(word.lower() for word in _NAME_WORD.findall(names))
-            self.dropped |= "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
+            self.unseen |= "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
             self.in_link = tag == "a" and "href" in given
         if parent:
             self.in_link |= parent.in_link
             self.in_article |= parent.in_article
+        self.is_marked = tag in ("article", "main") or bool(self.words & ARTICLE_WORDS)
+        self.holds_marked = self.dropped = False
 
     @property
     def link_density(self) -> float:
@@ -116,7 +118,7 @@ class _Element:
     @property
     def score(self) -> float:
         points = self.points
-        if self.tag in ("article", "main") or self.words & ARTICLE_WORDS:
+        if self.is_marked:
             # Not so much that a wrapper, with half the points of its child, would beat the child.
             points = 1.5 * points + MARKED_POINTS * (self.in_article or self.directness > 0.75)
         elif self.has_title:
@@ -173,23 +175,36 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[int, _Element, str]]]:
 
 
 def _drop_furniture(elements: list[_Element]) -> None:
-    for element in reversed(elements[1:]):
+    """Mark what is not shown or is furniture.
+
+    Some sites wrap most of the page in a form, or in a division named after its sidebar. That is
+    spared if it has every kind of landmark that the page has, or if no other article is marked.
+    """
+    root, *others = elements
+    for element in reversed(others):
         element.parent.all_chars += element.all_chars
         element.parent.landmarks |= element.landmarks
-    for element in elements[1:]:
-        marks = element.words & FURNITURE_WORDS | {element.tag} & FURNITURE_TAGS
-        if element.in_article:
-            marks -= {"header"}
-        # Some sites wrap the whole page in a form, or in a division named after its sidebar.
-        signs = element.landmarks - {"article"} if marks & COMMENT_WORDS else element.landmarks
-        wrapper = (
-            element.tag in ("form", "div", "section", "article")
-            and signs
-            and 2 * element.all_chars > elements[0].all_chars
-            and element.landmarks == elements[0].landmarks
-        )
-        furniture = marks and not wrapper and element.tag not in ("html", "body", "main")
-        element.dropped |= element.parent.dropped or bool(furniture)
+        is_content = element.is_marked and not element.words & FURNITURE_WORDS
+        element.parent.holds_marked |= element.holds_marked or is_content
+
+    def wraps_page(element: _Element, last_resort: bool) -> bool:
+        if element.tag in FURNITURE_TAGS - {"form"} or 2 * element.all_chars <= root.all_chars:
+            return False
+        shared = element.landmarks if element.landmarks == root.landmarks else set()
+        if element.words & COMMENT_WORDS:
+            return bool(shared - {"article"})
+        return bool(shared) or last_resort and element.holds_marked
+
+    for last_resort in (False, True):
+        for element in others:
+            signs = element.words & FURNITURE_WORDS | {element.tag} & FURNITURE_TAGS
+            if element.in_article:
+                signs -= {"header"}
+            furniture = bool(signs) and element.tag not in ("html", "body", "main")
+            element.dropped = element.unseen or element.parent.dropped
+            element.dropped |= furniture and not wraps_page(element, last_resort)
+        if any(element.is_marked and not element.dropped for element in others):
+            break
 
 
 def _score_paragraphs(elements: list[_Element], pieces: list) -> list[tuple[_Element, str]]:

@@ -27,6 +27,7 @@ LINKS = "<ul>" + "<li><a href='/x'>A link to some other page, far away</a></li>"
         f"<article><p>{ONE}<div class='ad-slot'>{NOISE}</div><aside>{NOISE}</aside><p>{TWO}",
         f"<article>{STORY}{LINKS}<form><p>{NOISE}<button>Send</button></form></article><p>{NOISE}",
         f"<form><div class=menu>{LINKS}</div><article>{STORY}</article></form>",
+        f"<header><h1>Site</h1></header><div class=sidebar-right><div class=entry>{STORY}</div>",
         f"<table><tr><td>{LINKS}<td>{ONE}<br><br>{TWO}<tr><td>Imprint</table>",
         f"<div class=part><div><p>{ONE}</div></div>{LINKS}<div class=part><div><p>{TWO}</div>",
         f"<script>a='<p>{NOISE}'</script><!-- <p>{NOISE} --><p hidden>{NOISE}</p>{STORY}<style>p{{",
