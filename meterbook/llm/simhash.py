@@ -29,6 +29,8 @@ SAMPLE_PER_SHARD, LARGEST_SAMPLE = 64, 2**21
 # How many hashes, queries or pairs a task works on at a time.
 BLOCK = 2**17
 
+_KEY = "concat_ws(':', doc_id, text_hash)"
+
 
 def simhash_groups(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4
@@ -54,12 +56,12 @@ def drop_near_duplicates(
 
     That is the row with the smallest id, null coming last. Ties go by a hash of the rows.
     """
-    first = F.expr("min(struct(doc_id IS NULL, struct(doc_id, text_hash) AS key)).key AS key")
+    first = F.expr(f"min(struct(doc_id IS NULL, doc_id, {_KEY} AS key)).key AS key")
     keepers = _grouped(documents, shingle_words, max_distance).groupBy("component").agg(first)
     rows = tuck_away(documents, "doc_id", "text")
     content = F.xxhash64(*(F.col(name).cast("string") for name in rows.columns))
     once = (
-        rows.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+        rows.selectExpr("*", "xxhash64(text) AS text_hash", f"{_KEY} AS key")
         .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(content)))
         .where("copy = 1")
     )
