@@ -9,6 +9,8 @@ from collections.abc import Mapping
 
 _NULL, _BOOLEAN = "tag:yaml.org,2002:null", "tag:yaml.org,2002:bool"
 _BETWEEN_ELEMENTS = re.compile(r"\s*[\[,]\s*")
+_STRING_OR_MARK = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{},]', re.DOTALL)
+_DEEPENING = {"[": 1, "{": 1, "]": -1, "}": -1}
 
 
 def json_elements(page: str | None) -> list[str] | None:
@@ -29,6 +31,15 @@ def json_elements(page: str | None) -> list[str] | None:
     return elements
 
 
+def first_list_comma(chunk: str, in_string: bool, depth: int) -> int | None:
+    """Where a chunk of a JSON list first has a comma between two elements, given how it begins."""
+    for token in _STRING_OR_MARK.finditer('"' * in_string + chunk):
+        if token[0] == "," and depth == 1:
+            return token.start() - in_string
+        depth += _DEEPENING.get(token[0], 0)
+    return None
+
+
 def yaml_entries(
     page: str | None, shape: Mapping, never_null: tuple[str, ...], renames: Mapping[str, str]
 ) -> list[str | None] | None:

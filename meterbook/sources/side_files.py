@@ -18,6 +18,7 @@ from meterbook.operators.joins import lookup_join
 from meterbook.schemas import TABLES
 from meterbook.sources import list_format
 from meterbook.sources.delimited import BYTE_ORDER_MARK, CSV_FORMAT, field_texts, number
+from meterbook.sources.json_lists import read_json_lists
 from meterbook.sources.text_files import TextFiles
 from meterbook.storage.locations import Location
 
@@ -142,7 +143,7 @@ class RuleList:
 
     def read(self, files: Files, renames: Mapping[str, str]) -> DataFrame:
         rules = {"shape": self.shape, "never_null": self.never_null, "renames": renames}
-        entries = _entries(files, partial(list_format.yaml_entries, **rules))
+        entries = _entries(_parsed_pages(files, partial(list_format.yaml_entries, **rules)))
         shape = {**self.shape, "extra_keys": [str]}
         types = {**TABLES[self.table], "extra_keys": "array<string>"}
         del types["entry_no"]
@@ -153,12 +154,17 @@ class RuleList:
 
 @dataclass(frozen=True)
 class RegistryPage:
-    """A page of the registry's dump: a JSON list, whose elements are kept as they are written."""
+    """A page of the registry's dump: a JSON list, whose elements are kept as they are written.
+
+    The dump grows with the site, so a file of it may have any size and is never held by one task.
+    """
 
     table: str = "registry_records"
 
     def read(self, files: Files, renames: Mapping[str, str]) -> DataFrame:
-        return _entries(files, list_format.json_elements)
+        if isinstance(files, TextFiles) and not files.are_json_lines:
+            return _entries(read_json_lists(files))
+        return _entries(_parsed_pages(files, list_format.json_elements))
 
 
 # The kinds of file, with the headers and keys that staff write in them.
@@ -238,11 +244,8 @@ def _sql_type(shape) -> str:
     return "boolean" if shape is bool else "string"
 
 
-def _entries(files: Files, take_apart) -> DataFrame:
-    """The ``record_json`` of every entry of some lists.
-
-    One task has to parse a whole list, so a large one should come in pages, or as JSON Lines.
-    """
+def _parsed_pages(files: Files, take_apart) -> DataFrame:
+    """The ``entries`` of each whole file, or each line of JSON Lines, from ``first_place`` on."""
 
     @F.arrow_udf("array<string>")
     def entries(pages: pa.Array) -> pa.Array:
@@ -253,8 +256,13 @@ def _entries(files: Files, take_apart) -> DataFrame:
         lines = files.lines().where("raw_line <> ''")
         as_list = "'[' || raw_line || ']' AS file_text"
         pages = lines.selectExpr("file_id", as_list, "line_no AS first_place")
+    return pages.withColumn("entries", entries("file_text"))
+
+
+def _entries(pages: DataFrame) -> DataFrame:
+    """The ``record_json`` of every entry of some parsed pages, and a row for each bad page."""
     return (
-        pages.withColumn("entries", entries("file_text"))
+        pages.fillna({"first_place": 1})
         .selectExpr("*", "posexplode(nvl(entries, array(NULL))) AS (at, record_json)")
         .selectExpr(
             "file_id",

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.errors import MissingInputError
+from meterbook.operators.joins import lookup_join
 from meterbook.storage.files import decoded_path
 from meterbook.storage.locations import Location
 from meterbook.storage.scratch import materialize, scratch_folder
 
+# How many of the pieces between separators make a chunk: some hundred kilobytes of usual JSON.
+CHUNK_PIECES = 2**14
+
 
 class TextFiles:
     """One file, or all files directly in a folder. Only those that end in ``suffix`` are opened.
@@ -67,6 +71,29 @@ class TextFiles:
         numbered = lines.join(shifts, split)
         return numbered.selectExpr("file_id", "counter + shift AS line_no", "raw_line")
 
+    def chunks(self, separator: str) -> DataFrame:
+        """Each ``file_id`` cut at some of its separators, as ``text`` in the order of ``chunk_id``.
+
+        A large file is read by many tasks, even if it is all one line. The separators at the cuts
+        are left out, as is one that ends the file; ``file_size`` counts all its bytes.
+        """
+        pieces = self._read(lineSep=separator).selectExpr(
+            "_metadata.file_path AS address",
+            "_metadata.file_size",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS counter",
+            "value",
+        )
+        chunk_id = F.expr(f"struct(split_start, counter DIV {CHUNK_PIECES} AS block) AS chunk_id")
+        in_order = F.expr("sort_array(collect_list(struct(counter, value))).value")
+        chunks = (
+            pieces.groupBy("address", "file_size", chunk_id)
+            .agg(F.array_join(in_order, separator).alias("text"))
+            .withColumn("read_from", F.expr(decoded_path("address")))
+        )
+        known = lookup_join(chunks, self._sources, ["read_from"], "inner")
+        return materialize(known.select("file_id", "chunk_id", "file_size", "text"))
+
     def _read(self, **options) -> DataFrame:
         names = f"*{self._suffix}"
         reader = self._spark.read.options(recursiveFileLookup=True, pathGlobFilter=names)
