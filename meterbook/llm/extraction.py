@@ -6,48 +6,24 @@ its siblings that look like more of the same article.
 """
 
 import re
-from collections import Counter
-from html import unescape
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.frames import batched, utf8, with_fields
-
-# HTML elements by the part they play.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PARAGRAPH_TAGS = HEADING_TAGS | set("p pre li dt dd td th caption figcaption summary".split())
-PROSE_TAGS = HEADING_TAGS | set("p pre blockquote ul ol dl table figure".split())
-FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
-UNSEEN_TAGS = frozenset("template select button svg canvas object audio video".split())
-BLOCK_TAGS = (
-    PARAGRAPH_TAGS
-    | PROSE_TAGS
-    | FURNITURE_TAGS
-    | set("html body main article section div center address details fieldset hgroup".split())
-    | set("thead tbody tfoot tr hr".split())
-)
-# The open elements that a start tag ends, besides a paragraph.
-IMPLIED_ENDS = {
-    "li": ("li",),
-    "dt": ("dt", "dd"),
-    "dd": ("dt", "dd"),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
-}
-# Words in a class, id or role that mark reader comments, other page furniture, and the article.
-COMMENT_WORDS = frozenset("comment comments commentlist reply replies respond disqus".split())
-FURNITURE_WORDS = COMMENT_WORDS | set(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb
-    breadcrumbs complementary consent contentinfo cookie cookies copyright dialog footer gdpr
-    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo recommended related share sharing side sidebar signup skip social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
+from meterbook.llm.page_tree import (
+    ARTICLE_WORDS,
+    COMMENT_WORDS,
+    FURNITURE_TAGS,
+    FURNITURE_WORDS,
+    HEADING_TAGS,
+    PARAGRAPH_TAGS,
+    PROSE_TAGS,
+    Element,
+    parse_page,
 )
-ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 FULL_PARAGRAPH_CHARS = 25
 # What a paragraph's container and the ancestors above it get of its points.
@@ -56,20 +32,17 @@ MARKED_POINTS = 25
 SIBLING_SHARE = 0.2
 SIBLING_POINTS = 10
 
-_MARKUP = re.compile(
-    r"""<!--(?:-?>|.*?(?:-->|\Z))
-    | <(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
-    | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
-    | <[!?/][^>]*+(?:>|\Z)
-    | \Z""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
+# Elements that head a section or a table, not the page, when they are called a header.
+_INNER_HEADS = HEADING_TAGS - {"h1"} | {"thead", "tr", "th"}
+_COMMENTS_HEADING = re.compile(
+    r"(?:(?:\d+ |readers?'? |user )?comments?|\d+ (?:repl(?:y|ies)|responses?)"
+    r"|(?:add|leave|post) a (?:comment|reply))(?: ?\(\d+\))?:?",
+    re.IGNORECASE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Classes such as "has-sidebar" and "tag-social" describe the page, not the element.
-_PAGE_STATE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+_TITLE_SEPARATOR = re.compile(" [|·»–—-] ")
+
+# A paragraph's block, its text, and how much of that lies in links.
+_Paragraph = tuple[Element, str, int]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -84,110 +57,86 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     return with_fields(pages, "html", F.struct(blocks(utf8("html")).alias("blocks")))
 
 
-class _Element:
-    def __init__(self, tag: str, attributes: str, parent: "_Element | None"):
-        self.tag, self.parent = tag, parent
-        self.block = self if parent is None or tag in BLOCK_TAGS else parent.block
-        self.words, self.unseen, self.in_link = frozenset(), tag in UNSEEN_TAGS, False
-        self.in_article, self.has_title = tag == "article", False
-        self.landmarks = {tag} & {"h1", "main", "article"}
-        self.all_chars = self.chars = self.link_chars = self.points = self.points_within = 0
-        if attributes:
-            given = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
-            # The id of a heading is an anchor made from its words, and says nothing of its role.
-            keys = ("class", "role") if tag in HEADING_TAGS else ("class", "role", "id")
-            names = _PAGE_STATE.sub("", " ".join(given.get(key, "") for key in keys))
-            self.words = frozenset(word.lower() for word in _NAME_WORD.findall(names))
-            self.unseen |= "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
-            self.in_link = tag == "a" and "href" in given
-        if parent:
-            self.in_link |= parent.in_link
-            self.in_article |= parent.in_article
-        self.is_marked = tag in ("article", "main") or bool(self.words & ARTICLE_WORDS)
-        self.holds_marked = self.dropped = False
-
-    @property
-    def link_density(self) -> float:
-        return self.link_chars / max(self.chars, 1)
-
-    @property
-    def directness(self) -> float:
-        """1 if its paragraphs are its own children, and less the deeper they lie."""
-        return self.points / (self.points_within or 1)
-
-    @property
-    def score(self) -> float:
-        points = self.points
-        if self.is_marked:
-            # Not so much that a wrapper, with half the points of its child, would beat the child.
-            points = 1.5 * points + MARKED_POINTS * (self.in_article or self.directness > 0.75)
-        elif self.has_title:
-            points *= 1.5
-        return points * (1 - self.link_density)
-
-
 def main_blocks(html: str) -> list[str]:
     """The text blocks of one page's article."""
-    elements, pieces = _parse(html.removeprefix("\ufeff"))
+    page = parse_page(html.removeprefix("\ufeff"))
+    elements = page.elements
+    headings = list(_paragraphs(one for one in page.pieces if one[1].block.tag in HEADING_TAGS))
+    _sum_up(elements)
+    _name_comments(elements, headings)
     _drop_furniture(elements)
-    paragraphs = _score_paragraphs(elements, pieces)
+    paragraphs = list(_paragraphs(one for one in page.pieces if not one[1].dropped))
+    _pass_points_up(elements, paragraphs)
+
     chosen, kept = _best_with_siblings(elements), set()
     for element in elements:
-        link_list = element.tag in ("div", "section", "ul", "ol") and element.link_density > 0.75
+        link_list = element.tag in ("div", "section", "ul", "ol") and _link_density(element) > 0.75
         if element in chosen or element.parent in kept and not link_list:
             kept.add(element)
-    return [text for block, text in paragraphs if block in kept]
-
-
-def _parse(html: str) -> tuple[list[_Element], list[tuple[int, _Element, str]]]:
-    """The elements, parents first, and each piece of text with its paragraph number and element."""
-    current = _Element("", "", None)
-    elements, pieces, open_tags, paragraph, position = [current], [], Counter(), 0, 0
-
-    def close(tag: str) -> None:
-        nonlocal current
-        ended = None
-        while ended != tag:
-            ended, current = current.tag, current.parent
-            open_tags[ended] -= 1
-
-    for markup in _MARKUP.finditer(html):
-        if text := html[position : markup.start()]:
-            text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
-            pieces.append((paragraph, current, text))
-            current.all_chars += len(text.strip())
-        position = markup.end()
-        _, closing, tag, attributes = markup.groups()
-        if tag is None:
-            continue
-        tag = tag.lower()
-        paragraph += tag in BLOCK_TAGS or tag == "br"
-        if closing:
-            if open_tags[tag] and tag not in ("body", "html"):
-                close(tag)
-        elif tag not in VOID_TAGS and (tag in BLOCK_TAGS or tag == "a" or attributes[-1:] != "/"):
-            while tag in BLOCK_TAGS and current.block.tag in ("p", *IMPLIED_ENDS.get(tag, ())):
-                close(current.block.tag)
-            current = _Element(tag, attributes, current)
-            elements.append(current)
-            open_tags[tag] += 1
-    return elements, pieces
-
-
-def _drop_furniture(elements: list[_Element]) -> None:
+    article = [paragraph for paragraph in paragraphs if paragraph[0] in kept]
+    return _outlying_headline(page.title, headings, article) + [text for _, text, _ in article]
+
+
+def _paragraphs(pieces: Iterable[tuple[int, Element, str]]) -> Iterator[_Paragraph]:
+    for (_, block), parts in groupby(pieces, lambda piece: (piece[0], piece[1].block)):
+        parts = list(parts)
+        if text := " ".join("".join(part for _, _, part in parts).split()):
+            linked = sum(len(part.strip()) for _, element, part in parts if element.in_link)
+            yield block, text, min(linked, len(text))
+
+
+def _sum_up(elements: list[Element]) -> None:
+    """Let every element know of the text, the landmarks and any marked content inside it."""
+    for element in reversed(elements[1:]):
+        element.parent.all_chars += element.all_chars
+        element.parent.landmarks |= element.landmarks
+        is_content = element.is_marked and not element.words & FURNITURE_WORDS
+        element.parent.holds_marked |= element.holds_marked or is_content
+
+
+def _name_comments(elements: list[Element], headings: list[_Paragraph]) -> None:
+    """Find reader comments that no name gives away.
+
+    They are boxes that begin with a heading such as "3 Comments" or follow one directly, and
+    articles inside an article that already has a paragraph of its own.
+    """
+    bare_headings = set()
+    for box, text, _ in headings:
+        if box.tag != "h1" and _COMMENTS_HEADING.fullmatch(text):
+            while box.offset and box.parent.offset == box.offset and box.parent.tag != "main":
+                box = box.parent
+            if "h1" not in box.landmarks:
+                box.words |= {"comments"}
+            if box.tag in HEADING_TAGS:
+                bare_headings.add(box)
+
+    told, discussing = set(), set()
+    for element in elements[1:]:
+        if element in bare_headings:
+            discussing.add(element.parent)
+        elif element.tag in PARAGRAPH_TAGS:
+            discussing.discard(element.parent)
+            if element.tag == "p" and element.article and element.all_chars >= FULL_PARAGRAPH_CHARS:
+                told.add(element.article)
+        elif not element.words & ARTICLE_WORDS and "h1" not in element.landmarks:
+            is_nested = element.tag == "article" and element.parent.article in told
+            if is_nested or element.parent in discussing and element.block is element:
+                element.words |= {"comment"}
+
+
+def _drop_furniture(elements: list[Element]) -> None:
     """Mark what is not shown or is furniture.
 
     Some sites wrap most of the page in a form, or in a division named after its sidebar. That is
     spared if it has every kind of landmark that the page has, or if no other article is marked.
+    So is anything around ``main``, and a menu that was left open around the only article.
     """
     root, *others = elements
-    for element in reversed(others):
-        element.parent.all_chars += element.all_chars
-        element.parent.landmarks |= element.landmarks
-        is_content = element.is_marked and not element.words & FURNITURE_WORDS
-        element.parent.holds_marked |= element.holds_marked or is_content
 
-    def wraps_page(element: _Element, last_resort: bool) -> bool:
+    def wraps_page(element: Element, last_resort: bool) -> bool:
+        holds_story = element.landmarks >= {"article", "h1"} and element.tag != "aside"
+        if "main" in element.landmarks or last_resort and holds_story:
+            return True
         if element.tag in FURNITURE_TAGS - {"form"} or 2 * element.all_chars <= root.all_chars:
             return False
         shared = element.landmarks if element.landmarks == root.landmarks else set()
@@ -198,29 +147,23 @@ def _drop_furniture(elements: list[_Element]) -> None:
     for last_resort in (False, True):
         for element in others:
             signs = element.words & FURNITURE_WORDS | {element.tag} & FURNITURE_TAGS
-            if element.in_article:
+            if element.article or element.tag in _INNER_HEADS:
                 signs -= {"header"}
-            furniture = bool(signs) and element.tag not in ("html", "body", "main")
+            furniture = bool(signs) and element.tag not in ("html", "body")
             element.dropped = element.unseen or element.parent.dropped
             element.dropped |= furniture and not wraps_page(element, last_resort)
         if any(element.is_marked and not element.dropped for element in others):
             break
 
 
-def _score_paragraphs(elements: list[_Element], pieces: list) -> list[tuple[_Element, str]]:
-    paragraphs = []
-    shown = (piece for piece in pieces if not piece[1].dropped)
-    for (_, block), parts in groupby(shown, lambda piece: (piece[0], piece[1].block)):
-        parts = list(parts)
-        if not (text := " ".join("".join(part for _, _, part in parts).split())):
-            continue
-        paragraphs.append((block, text))
-        linked = sum(len(part.strip()) for _, element, part in parts if element.in_link)
+def _pass_points_up(elements: list[Element], paragraphs: list[_Paragraph]) -> None:
+    for block, text, linked in paragraphs:
         commas = text.count(",") + text.count("，") + text.count("、")
         points = min(len(text) / FULL_PARAGRAPH_CHARS, 1) * (1 + commas + min(len(text) // 100, 3))
         block.chars += len(text)
-        block.link_chars += min(linked, len(text))
+        block.link_chars += linked
         block.points_within += points
+        block.full_paragraphs += len(text) >= FULL_PARAGRAPH_CHARS and block.tag not in HEADING_TAGS
         holder = block.parent.block if block.tag in PARAGRAPH_TAGS else block
         holder.has_title |= block.tag == "h1" and not linked
         for share in ANCESTOR_SHARES:
@@ -232,31 +175,80 @@ def _score_paragraphs(elements: list[_Element], pieces: list) -> list[tuple[_Ele
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
         element.parent.points_within += element.points_within
-    return paragraphs
+        element.parent.full_paragraphs += element.full_paragraphs
+
+
+def _link_density(element: Element) -> float:
+    return element.link_chars / max(element.chars, 1)
 
 
-def _best_with_siblings(elements: list[_Element]) -> set[_Element]:
-    scored = [element for element in elements if element.points and element.link_density <= 0.75]
+def _directness(element: Element) -> float:
+    """1 if its paragraphs are its own children, and less the deeper they lie."""
+    return element.points / (element.points_within or 1)
+
+
+def _is_titled_story(element: Element) -> bool:
+    """A single paragraph beside the headline may be a summary, with the story still to come."""
+    is_box = element.tag not in ("", "body") and _directness(element) >= 0.5
+    return is_box and element.has_title and element.full_paragraphs > 1
+
+
+def _score(element: Element) -> float:
+    points = element.points
+    if element.is_marked:
+        # Not so much that a wrapper, with half the points of its child, would beat the child.
+        points = 1.5 * points + MARKED_POINTS * bool(element.article or _directness(element) > 0.75)
+    elif element.has_title:
+        points = 1.5 * points + MARKED_POINTS * _is_titled_story(element)
+    return points * (1 - _link_density(element))
+
+
+def _best_with_siblings(elements: list[Element]) -> set[Element]:
+    scored = [element for element in elements if element.points and _link_density(element) <= 0.75]
     if not scored:
         return set()
-    best = max(scored, key=lambda element: element.score)
-    is_article = best.in_article
+    best = max(scored, key=_score)
+    is_article = best.article is not None
     # A list or a section stands for the whole of its article, and an only child for its wrapper.
     while best.parent and (
-        best.parent.in_article or best.tag in PROSE_TAGS or best.parent.chars == best.chars
+        best.parent.article or best.tag in PROSE_TAGS or best.parent.chars == best.chars
     ):
         best = best.parent
-    enough = max(SIBLING_POINTS, SIBLING_SHARE * best.points_within * (1 - best.link_density))
-
-    def continues(sibling: _Element) -> bool:
-        strong = sibling.points_within * (1 - sibling.link_density) >= enough
+    enough = max(SIBLING_POINTS, SIBLING_SHARE * best.points_within * (1 - _link_density(best)))
+    siblings = [element for element in elements if element.parent is best.parent]
+    titled = (one.offset for one in siblings if one.has_title and one.offset <= best.offset)
+    opening = max(titled, default=0)
+
+    def continues(sibling: Element) -> bool:
+        named_alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
+        named_alike &= bool(best.classes) or best.tag == "section"
+        if not named_alike and sibling.offset < opening:
+            return False
+        strong = sibling.points_within * (1 - _link_density(sibling)) >= enough
         # Comments and teasers come in boxes of their own, and so lie deeper than the article does.
-        strong &= sibling.directness >= 0.75 * best.directness
+        strong &= _directness(sibling) >= 0.75 * _directness(best)
         alike = (sibling.tag, sibling.words) == (best.tag, best.words)
         if is_article:
             return sibling.tag == "h1" and not sibling.link_chars or alike and strong
-        named_alike = alike and (best.words or best.tag == "section")
         prose = sibling.tag in PROSE_TAGS or named_alike or sibling.words & ARTICLE_WORDS
-        return strong or bool(prose) and sibling.link_density < 0.25
-
-    return {best} | {one for one in elements if one.parent is best.parent and continues(one)}
+        prose = prose or sibling.has_title and sibling.full_paragraphs and sibling.offset == opening
+        return strong or bool(prose) and _link_density(sibling) < 0.25
+
+    return {best} | set(filter(continues, siblings))
+
+
+def _outlying_headline(
+    title: str, headings: list[_Paragraph], article: list[_Paragraph]
+) -> list[str]:
+    """For an article without a headline, the earlier heading that the page's title repeats."""
+    headline = max(_TITLE_SEPARATOR.split(title), key=len)
+    if not article or any(block.tag == "h1" or text == headline for block, text, _ in article):
+        return []
+    first = article[0][0]
+    for block, text, linked in headings:
+        if text == headline and block.offset < first.offset and not (linked or block.unseen):
+            around = block.parent.parent
+            in_own_header = around and around is first.parent and around.tag not in ("", "body")
+            if in_own_header or not block.dropped:
+                return [text]
+    return []

@@ -1,12 +1,14 @@
 """Main text of web pages. All pages written out here are made up."""
 
 import html
+import random
 import re
 
 import pytest
 
 from meterbook.llm.extraction import extract_main_text, main_blocks
 from meterbook.llm.queries import page_main_text
+from tests.llm.layouts import random_page
 from tests.llm.support import assert_extras_survive, sample_rows, with_clashing_columns
 from tests.support import frame, listed
 
@@ -42,6 +44,74 @@ def test_only_the_story_is_kept(page):
     assert main_blocks(page) == [ONE, TWO]
 
 
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        f"<div class=cookiebar><p>{NOISE}</div>",
+        f"<div id=leftsidebar><p>{NOISE}</div>",
+        f"<div class=commentbox><p>{NOISE}</div>",
+        f"<div class=adslot><p>{NOISE}</div>",
+        f"<p class=disclaimer>{NOISE}</p>",
+        f"<section id=discussion><p>{NOISE}</section>",
+        f"<section aria-label='Reader comments'><p>{NOISE}</section>",
+        f"<div itemprop=comment><p>{NOISE}</div>",
+        f"<section><h2>12 Comments</h2>{f'<p>{NOISE}' * 12}</section>",
+        f"<div><div><h3>Leave a reply</h3></div><p>{NOISE}</div>",
+        f"<section>{f'<article><p>{NOISE}</article>' * 9}</section>",
+    ],
+    ids=lambda furniture: furniture[:30],
+)
+def test_furniture_goes_inside_the_article_and_beside_it(furniture):
+    inside = f"<article><h1>Title</h1>{STORY}{furniture}</article>"
+    beside = f"<div><h1>Title</h1>{STORY}</div>{furniture.replace('article', 'div')}"
+    assert main_blocks(inside) == main_blocks(beside) == ["Title", ONE, TWO]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=content-sidebar-wrap><main><h1>Title</h1>{STORY}</main></div>",
+        f"<article class='post comments-open'><h1>Title</h1>{STORY}</article>",
+        f"<nav><a href=/>Home</a><article><h1>Title</h1>{STORY}</article>",
+        f"<article><article><h1>Title</h1>{STORY}</article></article>",
+        f"<article><h1>Title</h1><article>{STORY}</article></article>",
+        f"<div class=commentary><h1>Title</h1>{STORY}</div>",
+        f"<title>Title | Site</title><div><h1>Title</h1></div><div>{STORY}</div>",
+        f"<title>Title</title><div><header><h1>Title</h1><p>By Jo</header>{STORY}</div>",
+        f"<title>Title - Site</title><header><h1>Site</h1></header><div><h2>Title</h2>{STORY}",
+    ],
+    ids=lambda page: page[:30],
+)
+def test_a_short_article_keeps_its_headline_whatever_wraps_it(page):
+    assert main_blocks(f"{page}<footer>{NOISE * 9}</footer>") == ["Title", ONE, TWO]
+
+
+@pytest.mark.parametrize("naming", ["tags", "classes"])
+def test_random_layouts_give_exactly_their_articles(naming):
+    rng = random.Random(1)
+    for page, blocks in (random_page(rng, naming) for _ in range(300)):
+        assert main_blocks(page) == blocks
+
+
+def test_scores_alone_rarely_lose_any_of_the_article():
+    rng = random.Random(1)
+    pages = [random_page(rng, "nothing") for _ in range(500)]
+    assert sum(set(blocks) <= set(main_blocks(page)) for page, blocks in pages) >= 495
+    assert sum(blocks == main_blocks(page) for page, blocks in pages) >= 250
+
+
+def test_the_name_of_the_site_is_no_headline():
+    page = f"<title>Site</title><body><header><h1>Site</h1></header><div>{STORY}</div>"
+    assert main_blocks(page) == [ONE, TWO]
+
+
+def test_names_inside_code_and_tables_do_not_mark_furniture():
+    page = f"""<article>{STORY}<pre>x = 1 <span class=comment># one</span></pre>
+        <h2 class=section-header>Sizes</h2><table><tr class=header><th>Size</table></article>"""
+    assert main_blocks(page) == [ONE, TWO, "x = 1 # one", "Sizes", "Size"]
+    assert main_blocks(page.replace("article", "div")) == main_blocks(page)
+
+
 def test_nothing_of_the_article_is_lost():
     page = f"""<article><header><h1 id=related>A &amp; B</h1></header>
         <section><p>Sh<b>or</b>t.<p>{ONE}<ul><li>x &lt; y<li><a href=/a>Linked</a> item</ul>
