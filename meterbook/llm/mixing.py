@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.llm.frames import bring_back, stored, tuck_away
-from meterbook.operators.crowding import shuffle_partitions
+from meterbook.operators.crowding import block_bits, group_limit, shuffle_partitions
+from meterbook.operators.joins import lookup_join
 
 # Weights are exact if they are multiples of one part in at most so many, and else rounded to that.
 RESOLUTION = 20_000
 BUCKET_ROWS = 20_000
+_BUCKET = ["lane", "bucket"]
 _ADDED = ("position", "epoch", "block", "release", "deadline", "slot", "target_weight")
 
 
@@ -129,13 +131,32 @@ def _quotas(weights: Sequence[float]) -> list[int]:
 
 
 def _shuffled_ranks(rows: DataFrame, count: int, seed: int) -> tuple[DataFrame, dict[int, int]]:
-    """Number each lane's rows from 0 in hash order, in buckets, so no task gets a whole lane."""
-    buckets = max(count // BUCKET_ROWS, 4 * shuffle_partitions(rows.sparkSession))
+    """Number each lane's rows from 0 in hash order, in buckets, so no task gets a whole lane.
+
+    Rows with one id, or with none, have one hash. A bucket that they crowd is divided by hash and
+    then into arbitrary parts, which are stored so that a retried task finds the same ones.
+    """
+    spark = rows.sparkSession
+    buckets = max(count // BUCKET_ROWS, 4 * shuffle_partitions(spark))
+    leading = f"shiftright(shuffled, {64 - buckets.bit_length()})"
     rows = rows.withColumn("shuffled", F.xxhash64(F.lit(seed), "doc_id"))
-    rows = rows.withColumn("bucket", F.shiftright("shuffled", 64 - buckets.bit_length()))
-    before = F.sum("count").over(Window.partitionBy("lane").orderBy("bucket")) - F.col("count")
-    offsets = stored(rows.groupBy("lane", "bucket").count().withColumn("before", before))
-    in_bucket = Window.partitionBy("lane", "bucket").orderBy("shuffled", "doc_id", "source")
-    ranked = rows.join(offsets.drop("count"), ["lane", "bucket"])
+    rows = rows.withColumn("bucket", F.expr(f"array({leading})"))
+    offsets = _bucket_offsets(rows)
+
+    crowded = offsets.where(F.col("count") > group_limit(spark)).select(*_BUCKET, "count")
+    if not crowded.isEmpty():
+        part = f"shiftright(monotonically_increasing_id(), {block_bits(spark)})"
+        finer = F.expr(f"IF(count IS NULL, bucket, array({leading}, shuffled, {part}))")
+        rows = stored(lookup_join(rows, crowded, _BUCKET).withColumn("bucket", finer).drop("count"))
+        offsets = _bucket_offsets(rows)
+
+    in_bucket = Window.partitionBy(*_BUCKET).orderBy("shuffled", "doc_id", "source")
+    ranked = rows.join(offsets.drop("count"), _BUCKET)
     ranked = ranked.withColumn("rank", F.col("before") + F.row_number().over(in_bucket) - 1)
     return ranked, dict(offsets.groupBy("lane").sum("count").collect())
+
+
+def _bucket_offsets(rows: DataFrame) -> DataFrame:
+    """Each bucket's ``count`` of rows, and how many of its lane come ``before`` it."""
+    before = F.sum("count").over(Window.partitionBy("lane").orderBy("bucket")) - F.col("count")
+    return stored(rows.groupBy(*_BUCKET).count().withColumn("before", before))

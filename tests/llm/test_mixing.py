@@ -3,9 +3,11 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterbook.llm.mixing import mix_sources, pfair_period, tempered_weights
 from meterbook.llm.queries import source_mix
+from meterbook.operators.crowding import GROUP_LIMIT_SETTING
 from meterbook.session import session_settings
 from tests.llm.support import assert_extras_survive, with_clashing_columns
 from tests.support import frame, listed
@@ -62,6 +64,17 @@ def test_the_order_depends_on_the_seed_and_not_on_the_partitions(spark):
     assert order(rows, seed=0) == in_one != order(rows, seed=1)
 
 
+@pytest.mark.parametrize("crowded_id", ["NULL", "7"])
+def test_rows_with_one_id_are_spread_over_tasks_in_the_same_order(spark, crowded_id):
+    rows = spark.range(3_000).selectExpr(f"IF(id % 2 = 0, {crowded_id}, id) doc_id", "'a' source")
+    expected = listed(mix_sources(rows, {"a": 1}), "position", "doc_id")
+    settings = {GROUP_LIMIT_SETTING: "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        mixed = mix_sources(rows, {"a": 1}).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.position, row.doc_id) for row in mixed) == expected
+    assert max(Counter(row.task for row in mixed).values()) < 900
+
+
 def test_tiny_sources_share_one_weight(spark):
     assert tempered_weights(corpus(spark, a=9, b=1)) == {"a": 0.75, "b": 0.25}
     rows = spark.range(60_000).selectExpr("IF(id < 30000, 'big', string(id)) AS source")
