@@ -41,9 +41,10 @@ def remove_repeats(
 
     Earlier means in a document with a smaller integer id, or further up in the same one. Matches
     may overlap, never cross documents, and are judged on the input. Adds ``removed``, the maximal
-    (start, end) byte ranges that go, and ``kept``, the remaining UTF-8 bytes, which may have been
-    cut inside a character. An anchor with more than ``anchor_fragments`` different fragments is
-    split by longer anchors; that bounds a task's memory and does not change the result.
+    (start, end) byte ranges that go, ``kept``, the remaining UTF-8 bytes, and ``kept_text``, the
+    same without any character that a cut went through. An anchor with more than
+    ``anchor_fragments`` different fragments is split by longer anchors; that bounds a task's memory
+    and does not change the result.
 
     A null text is empty. A row without an id has no place in the order, so it is neither cut nor
     a first copy. Repeated rows are one document and get the same result, while different texts
@@ -64,7 +65,8 @@ def remove_repeats(
     )
     result = lookup_join(rows, bounds, _DOCUMENT)
     result = result.select("*", fields_of(cut(utf8("text"), "bounds")))
-    return bring_back(result, documents, "removed", "kept")
+    result = result.withColumn("kept_text", batched(_kept_text, "string")(utf8("text"), "removed"))
+    return bring_back(result, documents, "removed", "kept", "kept_text")
 
 
 def longest_previous_factors(windows: np.ndarray) -> np.ndarray:
@@ -171,8 +173,18 @@ def _cut(text: bytes, bounds: list[list[int]], min_bytes: int) -> tuple[list, by
             if removed and start <= removed[-1][1]:
                 start = removed.pop()[0]
             removed.append((start, stop + min_bytes - 1))
-    edges = [0, *(edge for span in removed for edge in span), len(text)]
-    return removed, b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+    return removed, b"".join(_between(text, removed))
+
+
+def _kept_text(text: bytes, removed: list[dict]) -> str:
+    """Pieces are decoded apart, as the halves of two cut characters could make up a third."""
+    pieces = _between(text, [(span["start"], span["end"]) for span in removed])
+    return "".join(piece.decode(errors="ignore") for piece in pieces)
+
+
+def _between(text: bytes, spans: list[tuple[int, int]]) -> Iterator[bytes]:
+    edges = [0, *(edge for span in spans for edge in span), len(text)]
+    return (text[start:end] for start, end in zip(edges[::2], edges[1::2]))
 
 
 def _whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -66,6 +66,18 @@ def test_matches_do_not_cross_documents_and_may_overlap(spark):
     assert listed(found, "kept", by="doc_id") == [b"abc", b"def", b"abcdef", b"x", b"__"]
 
 
+def test_the_kept_text_has_no_cut_or_invented_character(spark):
+    texts = ["ä shared é", "a ö shared ĩ b", None]
+    found = remove_repeats(documents(spark, texts), min_bytes=8)
+    assert bytes(listed(found, "kept", by="doc_id")[1]) == "a öĩ b".encode()
+    assert listed(found, "kept_text", by="doc_id") == ["ä shared é", "a öĩ b", ""]
+
+    # These two share the last byte of one character and the first byte of another.
+    found = remove_repeats(documents(spark, ["ĩ shared ä", "a é shared ö b"]), min_bytes=8)
+    assert bytes(listed(found, "kept", by="doc_id")[1]) == "a ö b".encode()
+    assert listed(found, "kept_text", by="doc_id") == ["ĩ shared ä", "a  b"]
+
+
 def test_odd_rows(spark):
     text, long = prose(random.Random(3), 40), prose(random.Random(4), 100_000)
     rows = [(None, text), (1, None), (2, ""), *[(3, text)] * 2, *[(4, text + "!")] * 2]
