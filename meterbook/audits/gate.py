@@ -81,7 +81,7 @@ def gate_findings(lines: DataFrame, rules: Rulebook) -> DataFrame:
     """All four kinds of finding, for stored lines that have been through the project rules."""
     tables, months = rules.tables, rules.months
     contacts, entries = tables.prepay_contacts, tables.prepay_entries
-    overdrawn = prepay.opening_balances(contacts, entries, months).where("overdrawn")
+    overdrawn = prepay.balances_from(rules.movements, months).where("overdrawn")
     unknown = unknown_groups(contacts, tables.prepay_projects, entries, months)
     return reduce(
         DataFrame.unionByName,

@@ -48,7 +48,7 @@ def dated_memberships(projects: DataFrame) -> DataFrame:
     return projects.withColumns(ends).where("start_month <= end_month")
 
 
-def _with_movements(known_groups: DataFrame, entries: DataFrame, months: Months) -> DataFrame:
+def with_movements(known_groups: DataFrame, entries: DataFrame, months: Months) -> DataFrame:
     """Add maps of what each group ``paid_in`` and ``spent``, by the first month that it bears on.
 
     A month is given by its index in ``months``.
@@ -84,9 +84,13 @@ def _running_totals(amount: str, months: Months) -> str:
 
 def opening_balances(contacts: DataFrame, entries: DataFrame, months: Months) -> DataFrame:
     """Per month and group: ``credits``, ``debits``, ``opening_balance`` and ``overdrawn``."""
+    return balances_from(with_movements(groups(contacts), entries, months), months)
+
+
+def balances_from(movements: DataFrame, months: Months) -> DataFrame:
+    """The ``opening_balances`` of groups that come ``with_movements``."""
     return (
-        _with_movements(groups(contacts), entries, months)
-        .selectExpr(
+        movements.selectExpr(
             "group_name",
             f"{_running_totals('nvl(paid_in[index], 0)', months)} AS paid_in",
             f"{_running_totals('nvl(spent[index], 0)', months)} AS spent",
@@ -101,8 +105,13 @@ def opening_balances(contacts: DataFrame, entries: DataFrame, months: Months) ->
 
 def with_budgets(known_groups: DataFrame, entries: DataFrame, months: Months) -> DataFrame:
     """Add each group's ``budgets`` by month: its opening balance, or nothing if it is overdrawn."""
+    return budgets_from(with_movements(known_groups, entries, months), months)
+
+
+def budgets_from(movements: DataFrame, months: Months) -> DataFrame:
+    """``with_budgets`` for groups that come ``with_movements``."""
     balances = _running_totals("nvl(paid_in[index], 0) - nvl(spent[index], 0)", months)
-    return _with_movements(known_groups, entries, months).selectExpr(
+    return movements.selectExpr(
         "* EXCEPT (paid_in, spent)",
         f"transform_values({balances}, (month, balance) -> greatest(balance, 0)) AS budgets",
     )

@@ -100,6 +100,7 @@ class MonthClose:
         )
         line_count = self.delivery.usage.count()
         self.rules = rules.revised(Months((self.month,), line_count, line_count))
+        self.rules.store_movements()
         billed = billed_table(self.delivery.usage, self.rules)
         self.billed = replace_months(billed, self.staging.folder / "billed", self.rules.months)
         self.credit_use = materialize(credit_by_account(self.billed))

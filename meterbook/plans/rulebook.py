@@ -101,6 +101,10 @@ class Rulebook:
             self.spark, lambda: materialize(self.registry), lambda: materialize(self.aliases)
         )
 
+    def store_movements(self) -> None:
+        """Sum up the prepay entries once, for a job that both spends and checks the balances."""
+        self._known["movements"] = materialize(self.movements)
+
     @_worked_out_once
     def months(self) -> Months:
         """The months that dated rules are worked out for."""
@@ -131,10 +135,15 @@ class Rulebook:
         """The prepay groups, with contact and institution."""
         return prepay.with_institution(prepay.groups(self.tables.prepay_contacts), self.directory)
 
+    @_worked_out_once
+    def movements(self) -> DataFrame:
+        """The prepay groups, with what each has paid in and spent by month."""
+        return prepay.with_movements(self.groups, self.tables.prepay_entries, self.months)
+
     @_worked_out_once
     def funded_groups(self) -> DataFrame:
         """The prepay groups, with their budgets as well."""
-        return prepay.with_budgets(self.groups, self.tables.prepay_entries, self.months)
+        return prepay.budgets_from(self.movements, self.months)
 
     @_worked_out_once
     def payers(self) -> DataFrame:
