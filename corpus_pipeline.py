@@ -15,8 +15,8 @@ from meterbook.llm.mixing import mix_sources, tempered_weights
 from meterbook.llm.personal_data import find_personal_data
 from meterbook.llm.simhash import drop_near_duplicates
 
-# Low enough to keep a document that is half in one language and half in another.
-MIN_LANGUAGE_SCORE = 0.4
+# Text in no known language scores near 0, and a document that is evenly in four languages 0.25.
+MIN_LANGUAGE_SCORE = 0.2
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

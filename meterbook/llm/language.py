@@ -3,8 +3,12 @@
 Bytes are embedded, filters of several widths slide over a window of them, each filter keeps its
 strongest response, and a softmax turns those into chances. A text is cut into overlapping windows
 of one length, and its language is the likeliest on average over all of them.
+
+A softmax over the languages alone would name one with confidence for any bytes at all. It therefore
+has one more class, for none of them, which is taught with the training text in made-up alphabets.
 """
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,10 +26,16 @@ EMBEDDING_SIZE = 8
 # How much of a sampled document is kept for training windows to be drawn from.
 EXCERPT_BYTES = 1024
 BATCH_WINDOWS = 64
+# Windows in no language that join each training batch. None is short, so that a word or two is
+# never too little to pass for a language.
+NOISE_WINDOWS, SHORTEST_NOISE = 12, 32
 
 _WIDEST = max(FILTER_WIDTHS)
 # Windows overlap by just enough for every run of bytes to meet every filter once.
 _STRIDE = WINDOW_BYTES - _WIDEST + 1
+_ASCII_ALPHABETS = (string.ascii_lowercase, string.ascii_letters + string.digits, string.hexdigits)
+# The code points of the scripts other than Latin that take two and three bytes.
+_SCRIPT_RANGES = ((0x370, 0x7C0), (0x900, 0xD780))
 
 
 @dataclass(frozen=True)
@@ -47,7 +57,7 @@ class ByteNetwork:
         return seen.reshape(shape), (seen @ self.filters).reshape(shape)
 
     def classify(self, responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each window's pooled responses, and its chance of being in each language."""
+        """Each window's pooled responses, and its chance of being in each language or in none."""
         pooled = np.maximum(responses.max(axis=0) + self.filter_bias, 0)
         logits = pooled @ self.output + self.output_bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -66,13 +76,13 @@ class ByteNetwork:
         content = np.frombuffer(b"".join([*padded, _padded(b"")]), np.uint8)
         windows = sliding_window_view(content, WINDOW_BYTES)
 
-        totals = np.zeros((len(padded), len(self.languages)))
+        totals = np.zeros((len(padded), len(self.output_bias)))
         for first in range(0, len(starts), BATCH_WINDOWS):
             batch = slice(first, first + BATCH_WINDOWS)
             _, chances = self.classify(self.convolve(windows[starts[batch]])[1])
             np.add.at(totals, owners[batch], chances * filled[batch, None])
-        best = pa.array(self.languages).take(totals.argmax(axis=1))
-        scores = pa.array(totals.max(axis=1) / totals.sum(axis=1))
+        best = pa.array(self.languages).take(totals[:, :-1].argmax(axis=1))
+        scores = pa.array(totals[:, :-1].max(axis=1) / totals.sum(axis=1))
         return pa.StructArray.from_arrays([best, scores], ["lang_pred", "score"])
 
 
@@ -104,6 +114,7 @@ def fit_language_model(
 def identify_language(documents: DataFrame, model: ByteNetwork | None) -> DataFrame:
     """Add ``lang_pred`` and its mean chance ``score``, from all windows of ``text`` alone.
 
+    Text in an unknown script, encoded data and the like get the nearest language and a low score.
     A text that is null or has no letter is ``und`` with score 0, as is every text when there is
     no model. Of languages that tie, the first in the alphabet wins. Each row is handled by itself,
     repeated or not; other columns pass through unless they have the name of an added one.
@@ -123,9 +134,22 @@ def _padded(text: bytes) -> bytes:
     return b" " + text.lower() + b" " * WINDOW_BYTES
 
 
-def _training_windows(texts: list[bytes], random: np.random.Generator) -> np.ndarray:
+def _enciphered(text: bytes, random: np.random.Generator) -> bytes:
+    """The text in a random alphabet, which leaves no language but mostly the shape of its words."""
+    scripts = [random.integers(*bounds) + np.arange(32) for bounds in _SCRIPT_RANGES]
+    alphabets = [*(list(letters.encode()) for letters in _ASCII_ALPHABETS), *scripts]
+    cipher = random.choice(alphabets[random.integers(len(alphabets))], 256).astype("<u4")
+    if random.random() < 0.75:
+        cipher[ord(" ")] = ord(" ")
+    points = np.frombuffer(text.decode(errors="ignore").encode("utf-32-le"), "<u4")
+    return np.resize(cipher[points % 256], 2 * WINDOW_BYTES).tobytes().decode("utf-32-le").encode()
+
+
+def _training_windows(
+    texts: list[bytes], random: np.random.Generator, shortest: int = 8
+) -> np.ndarray:
     """A window from anywhere in each text. Many are cut short, to teach short texts too."""
-    lengths = np.minimum(random.integers(8, 2 * WINDOW_BYTES, len(texts)), WINDOW_BYTES)
+    lengths = np.minimum(random.integers(shortest, 2 * WINDOW_BYTES, len(texts)), WINDOW_BYTES)
     starts = random.integers(np.maximum([len(text) for text in texts] - lengths, 0) + 1)
     pieces = (text[start : start + length] for text, start, length in zip(texts, starts, lengths))
     content = b"".join(_padded(piece)[:WINDOW_BYTES] for piece in pieces)
@@ -148,16 +172,19 @@ def _train(
         random.normal(0, 0.3, (256, EMBEDDING_SIZE)),
         random.normal(0, 0.2, in_width.shape) * in_width,
         np.zeros(len(widths)),
-        random.normal(0, 0.1, (len(widths), len(languages))),
-        np.zeros(len(languages)),
+        random.normal(0, 0.1, (len(widths), len(languages) + 1)),
+        np.zeros(len(languages) + 1),
     ]
     parameters = [values.astype(np.float32) for values in starting_values]
     network = ByteNetwork(languages, *parameters)
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
     for step in range(1, steps + 1):
         drawn = random.integers(len(texts), size=BATCH_WINDOWS)
-        windows = _training_windows([texts[at] for at in drawn], random)
-        gradients = _gradients(network, windows, targets[drawn])
+        real = _training_windows([texts[at] for at in drawn], random)
+        noise = [_enciphered(texts[at], random) for at in drawn[:NOISE_WINDOWS]]
+        windows = np.concatenate([real, _training_windows(noise, random, SHORTEST_NOISE)])
+        classes = np.append(targets[drawn], [len(languages)] * NOISE_WINDOWS)
+        gradients = _gradients(network, windows, classes)
         gradients[1] *= in_width
         rate = 0.02 * (1 - step / (steps + 1)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         for values, gradient, (mean, square) in zip(parameters, gradients, moments):

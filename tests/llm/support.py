@@ -1,5 +1,6 @@
 """Small corpora for the tests. All text in them is made up."""
 
+import base64
 import random
 
 import pyarrow.parquet as pq
@@ -24,6 +25,14 @@ def prose(rng: random.Random, words: int, letters: str = "abcdefghijklmnop") ->
     return " ".join("".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(words))
 
 
+def texts_in_no_sample_language() -> list[str]:
+    """Other scripts, encoded data and random letters."""
+    rng = random.Random(1)
+    scripts = ["Это совсем другой язык. ", "هذه لغة أخرى تماما ", "यह एक अलग भाषा है। ", "这是另一种语言。"]
+    encoded = [base64.b64encode(rng.randbytes(600)).decode(), rng.randbytes(300).hex()]
+    return [*(text * 9 for text in scripts), *encoded, prose(rng, 90, "abcdefghijklmnopqrstuvwxyz")]
+
+
 def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
     return frame(spark, TEXTS, enumerate(texts))
 

@@ -13,6 +13,7 @@ from tests.llm.support import (
     assert_extras_survive,
     documents,
     sample_rows,
+    texts_in_no_sample_language,
     with_clashing_columns,
 )
 from tests.support import frame, listed
@@ -62,6 +63,12 @@ def test_odd_rows(spark, model):
     assert set(listed(identify_language(rows, untaught), "lang_pred")) == {"und"}
 
 
+def test_text_in_none_of_the_languages_scores_low(spark, data_dir):
+    model = fit_language_model(read_table(spark, data_dir, "documents"))
+    found = identify_language(documents(spark, texts_in_no_sample_language()), model).collect()
+    assert all(row.lang_pred in model.languages and row.score < 0.1 for row in found)
+
+
 def test_held_out_documents_are_identified_without_their_labels(spark, data_dir, tmp_path):
     truth = dict(sample_rows(data_dir, "documents", "doc_id", "lang"))
     held_out = {doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 4 == 2}
