@@ -12,7 +12,7 @@ from fractions import Fraction
 from heapq import heappop, heappush
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.llm.frames import bring_back, stored, tuck_away
@@ -24,16 +24,20 @@ RESOLUTION = 20_000
 BUCKET_ROWS = 20_000
 _BUCKET = ["lane", "bucket"]
 _ADDED = ("position", "epoch", "block", "release", "deadline", "slot", "target_weight")
+_PIECE = ("piece_start", "piece_end")
 
 
-def tempered_weights(documents: DataFrame, exponent: float = 0.5) -> dict[str | None, float]:
-    """Weights in proportion to each ``source``'s number of rows to the power of ``exponent``.
+def tempered_weights(
+    documents: DataFrame, exponent: float = 0.5, measure: str | None = None
+) -> dict[str | None, float]:
+    """Weights in proportion to each ``source``'s size to the power of ``exponent``.
 
+    The size is its number of rows, or its sum of the column ``measure`` as in ``mix_sources``.
     The null source and those too small to be told apart at ``RESOLUTION`` share the key None, so
     the result has at most that many entries however many sources there are.
     """
-    sizes = documents.groupBy(F.col("source").cast("string").alias("source")).count()
-    sizes = stored(sizes.select("source", F.pow("count", exponent).alias("weight")))
+    rows = documents.select(F.col("source").cast("string"), _units(measure)).where("units > 0")
+    sizes = stored(rows.groupBy("source").agg(F.pow(F.sum("units"), exponent).alias("weight")))
     total = sizes.agg(F.sum("weight")).first()[0] or 1.0
     named = F.when(F.col("weight") * RESOLUTION >= total, F.col("source"))
     return dict(sizes.groupBy(named).agg(F.round(F.sum("weight") / total, 12)).collect())
@@ -43,8 +47,9 @@ def mix_sources(
     documents: DataFrame,
     weights: Mapping[str | None, float],
     length: int | None = None,
-    block_documents: int = 1,
+    block_size: int = 1,
     seed: int = 0,
+    measure: str | None = None,
 ) -> DataFrame:
     """Give documents (doc_id, source) their ``position`` in a mix that follows ``weights``.
 
@@ -55,12 +60,17 @@ def mix_sources(
     ``deadline`` and ``slot``, and the source's ``target_weight``. A document that is not drawn
     has one row, with a null position.
 
+    With ``measure``, a column such as a count of tokens, the weights, blocks, positions and length
+    are all in its units. A source's documents are then packed end to end, and a draw has a row for
+    each block that it reaches into, with its units from ``piece_start`` to before ``piece_end``.
+    A document whose measure is null or not positive is never drawn.
+
     The weight of a source without rows is shared among the others. Repeated rows are separate
     documents, and ids may be null; rows with one id follow each other. Blocks that are due together
     go by source name. Other columns pass through unless they have the name of an added one.
     """
-    if block_documents < 1 or any(not 0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("block_documents must be positive, and weights finite and not negative")
+    if block_size < 1 or any(not 0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("block_size must be positive, and weights finite and not negative")
     spark, count = documents.sparkSession, documents.count()
     names = [None, *sorted(weights.keys() - {None})]
 
@@ -69,30 +79,34 @@ def mix_sources(
         return F.broadcast(spark.createDataFrame(pa.table(columns, pa.schema(types))))
 
     lanes = small_table(name=names, lane=range(len(names)))
-    rows = tuck_away(documents, "doc_id", "source")
+    tucked = tuck_away(documents, "doc_id", "source").columns
+    rows = documents.select("*", _units(measure)).toDF(*tucked, "units")
     rows = rows.join(lanes, F.expr("string(source) = name"), "left").fillna({"lane": 0})
     ranked, sizes = _shuffled_ranks(rows, count, seed)
 
     quotas = _quotas([weights.get(name, 0) * (lane in sizes) for lane, name in enumerate(names)])
     slots, period = pfair_period(quotas), max(sum(quotas), 1)
-    periods, rest = divmod(-(-(count if length is None else length) // block_documents), period)
+    length = sum(sizes.values()) if length is None else length
+    periods, rest = divmod(-(-length // block_size), period)
     blocks = [periods * len(own) + sum(slot < rest for slot in own) for own in slots]
     demands = small_table(
         lane=range(len(names)),
         quota=quotas,
         size=[sizes.get(lane, 0) for lane in range(len(names))],
-        draws=[number * block_documents for number in blocks],
+        draws=[number * block_size for number in blocks],
     )
     timetable = small_table(
         lane=[lane for lane, own in enumerate(slots) for _ in own],
         turn=[turn for own in slots for turn in range(len(own))],
         offset=[slot for own in slots for slot in own],
     )
-    own_draws = "IF(rank < draws, sequence(rank, draws - 1, size), NULL)"
+    own_draws = "IF(rank < draws AND units > 0, sequence(rank, draws - 1, size), NULL)"
+    last_block = f"(IF(draw + units > draws, draws, draw + units) - 1) DIV {block_size}"
     drawn = (
         ranked.join(demands, "lane")
         .selectExpr("*", f"explode_outer({own_draws}) AS draw")
-        .selectExpr("*", f"draw DIV {block_documents} AS block", "block % quota AS turn")
+        .selectExpr("*", f"explode_outer(sequence(draw DIV {block_size}, {last_block})) AS block")
+        .selectExpr("*", "block % quota AS turn")
         .join(timetable, ["lane", "turn"], "left")
         .selectExpr(
             "*",
@@ -100,11 +114,13 @@ def mix_sources(
             f"block * {period} DIV quota AS release",
             f"((block + 1) * {period} + quota - 1) DIV quota AS deadline",
             f"block DIV quota * {period} + offset AS slot",
-            f"slot * {block_documents} + draw % {block_documents} AS position",
+            f"greatest(draw, block * {block_size}) - draw AS piece_start",
+            f"least(draw + units, (block + 1) * {block_size}) - draw AS piece_end",
+            f"slot * {block_size} + (draw + piece_start) % {block_size} AS position",
             f"quota / {period} AS target_weight",
         )
     )
-    return bring_back(drawn, documents, *_ADDED)
+    return bring_back(drawn, documents, *_ADDED, *(_PIECE if measure else ()))
 
 
 def pfair_period(quotas: Sequence[int]) -> list[list[int]]:
@@ -121,6 +137,12 @@ def pfair_period(quotas: Sequence[int]) -> list[list[int]]:
     return slots
 
 
+def _units(measure: str | None) -> Column:
+    """How much a document counts for."""
+    units = F.greatest(F.col(measure), F.lit(0)) if measure else F.lit(1)
+    return units.cast("long").alias("units")
+
+
 def _quotas(weights: Sequence[float]) -> list[int]:
     """Whole numbers in the proportions of ``weights``. No positive weight becomes zero."""
     exact = [Fraction(str(weight)) for weight in weights]
@@ -131,7 +153,7 @@ def _quotas(weights: Sequence[float]) -> list[int]:
 
 
 def _shuffled_ranks(rows: DataFrame, count: int, seed: int) -> tuple[DataFrame, dict[int, int]]:
-    """Number each lane's rows from 0 in hash order, in buckets, so no task gets a whole lane.
+    """Rank each lane's rows by the units before them in hash order; no task gets a whole lane.
 
     Rows with one id, or with none, have one hash. A bucket that they crowd is divided by hash and
     then into arbitrary parts, which are stored so that a retried task finds the same ones.
@@ -150,13 +172,15 @@ def _shuffled_ranks(rows: DataFrame, count: int, seed: int) -> tuple[DataFrame,
         rows = stored(lookup_join(rows, crowded, _BUCKET).withColumn("bucket", finer).drop("count"))
         offsets = _bucket_offsets(rows)
 
-    in_bucket = Window.partitionBy(*_BUCKET).orderBy("shuffled", "doc_id", "source")
-    ranked = rows.join(offsets.drop("count"), _BUCKET)
-    ranked = ranked.withColumn("rank", F.col("before") + F.row_number().over(in_bucket) - 1)
-    return ranked, dict(offsets.groupBy("lane").sum("count").collect())
+    in_bucket = Window.partitionBy(*_BUCKET).orderBy("shuffled", "doc_id", "source", "units")
+    through = F.sum("units").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
+    ranked = rows.join(offsets.select(*_BUCKET, "before"), _BUCKET)
+    ranked = ranked.withColumn("rank", F.col("before") + through - F.col("units"))
+    return ranked, dict(offsets.where("total > 0").groupBy("lane").sum("total").collect())
 
 
 def _bucket_offsets(rows: DataFrame) -> DataFrame:
-    """Each bucket's ``count`` of rows, and how many of its lane come ``before`` it."""
-    before = F.sum("count").over(Window.partitionBy("lane").orderBy("bucket")) - F.col("count")
-    return stored(rows.groupBy(*_BUCKET).count().withColumn("before", before))
+    """Each bucket's ``count`` of rows, its ``total`` of units, and its lane's ``before`` it."""
+    buckets = rows.groupBy(*_BUCKET).agg(F.count("*").alias("count"), F.sum("units").alias("total"))
+    before = F.sum("total").over(Window.partitionBy("lane").orderBy("bucket")) - F.col("total")
+    return stored(buckets.withColumn("before", before))

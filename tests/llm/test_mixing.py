@@ -40,7 +40,7 @@ def test_no_source_is_ever_a_whole_block_from_its_share():
 def test_the_mix_follows_the_weights_and_repeats_only_sources_that_run_out(spark, block):
     weights = {"web": 0.5, "books": 0.3, "code": 0.2}
     rows = corpus(spark, web=700, books=250, code=30, spam=20)
-    mixed = mix_sources(rows, weights, length=800, block_documents=block)
+    mixed = mix_sources(rows, weights, length=800, block_size=block)
     drawn = mixed.where("position IS NOT NULL").orderBy("position").collect()
 
     assert [row.position for row in drawn] == list(range(800))
@@ -53,6 +53,36 @@ def test_the_mix_follows_the_weights_and_repeats_only_sources_that_run_out(spark
     assert set(listed(mixed, "doc_id")) == set(range(1_000))
 
 
+def test_a_mix_by_tokens_packs_documents_into_full_blocks(spark):
+    rng = random.Random(2)
+    rows = [(doc_id, "books", rng.randint(200, 900)) for doc_id in range(20)]
+    rows += [(doc_id, "chat", rng.randint(1, 9)) for doc_id in range(20, 220)]
+    rows += [(220, "chat", None), (221, "chat", -3), (222, "blank", 0)]
+    sized = frame(spark, f"{SOURCED}, size int", rows)
+    weights = {"books": 3, "chat": 1, "blank": 4}
+    mixed = mix_sources(sized, weights, length=6_400, block_size=64, measure="size")
+    pieces = mixed.where("position IS NOT NULL").orderBy("position").collect()
+
+    stream = []
+    for piece in pieces:
+        assert piece.position == len(stream) and piece.release <= piece.slot < piece.deadline
+        stream += [(piece, at) for at in range(piece.piece_start, piece.piece_end)]
+    assert Counter(piece.source for piece, _ in stream) == {"books": 4_800, "chat": 1_600}
+    order = [piece.source for piece, _ in stream[::64]]
+    assert largest_lag(order, {"books": 0.75, "chat": 0.25}) < 1
+    for source in ("books", "chat"):
+        own = [(piece, at) for piece, at in stream if piece.source == source]
+        begun = [piece for piece, at in own if at == 0]
+        whole = [(piece.doc_id, at) for piece in begun for at in range(piece.size)]
+        assert [(piece.doc_id, at) for piece, at in own] == whole[: len(own)]
+    assert {piece.source for piece in pieces if piece.epoch} == {"chat"}
+    assert listed(mixed.where("doc_id >= 220"), "position", "piece_start") == [(None, None)] * 3
+
+    books = sum(size for _, _, size in rows[:20]) / sum(size for _, _, size in rows[:220])
+    natural = tempered_weights(sized, exponent=1, measure="size")
+    assert natural == pytest.approx({"books": books, "chat": 1 - books})
+
+
 def test_the_order_depends_on_the_seed_and_not_on_the_partitions(spark):
     rows, weights = corpus(spark, a=200, b=100), {"a": 2, "b": 1}
 
