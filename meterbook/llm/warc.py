@@ -4,6 +4,7 @@ A record is a row of ``head`` and ``payload``, both binary. The head is everythi
 payload exactly as written: the WARC fields and, in an HTTP message, its status line and fields.
 """
 
+import gzip
 import re
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.frames import RELEASE_SHUFFLES, stored, utf8
+from meterbook.llm.frames import RELEASE_SHUFFLES, batched, stored, utf8
 from meterbook.operators.joins import lookup_join
 from meterbook.session import session_settings
 from meterbook.storage.locations import Location
@@ -71,13 +72,16 @@ def page_heads(
 
 
 def write_warc(records: DataFrame, folder: Location) -> None:
-    """Write records as ``.warc.gz`` files, one for each task, into a folder that must be new."""
-    lines = records.select(F.concat("head", "payload").cast("string"))
+    """Write records as ``.warc.gz`` files, one for each task, into a folder that must be new.
+
+    Each record is zipped by itself, as the standard advises, so that a reader can seek to it.
+    """
+    members = records.select(batched(_zipped, "binary")("head", "payload").cast("string"))
     with session_settings(folder.spark, RELEASE_SHUFFLES):
-        lines.write.text(folder.path, compression="gzip", lineSep=BLANK_LINE)
+        members.write.text(folder.path, compression="none", lineSep="\0")
     for name in folder.names():
-        if name.endswith(".txt.gz"):
-            (folder / name).move_to(folder / name.replace(".txt.gz", ".warc.gz"))
+        if name.endswith(".txt"):
+            (folder / name).move_to(folder / name.replace(".txt", ".warc.gz"))
 
 
 def read_warc(folder: Location) -> DataFrame:
@@ -141,6 +145,16 @@ def _escaped(url: str) -> Column:
     return address
 
 
+def _zipped(head: bytes | None, payload: bytes | None) -> bytes:
+    """A record as a gzip member, less the final zero byte that the text writer adds as a line end.
+
+    That is the top byte of the record's length, so an empty member follows one of 16 MiB or more.
+    """
+    record = b"".join([head or b"", payload or b"", BLANK_LINE.encode()])
+    member = gzip.compress(record, compresslevel=6, mtime=0)
+    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+
+
 def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the lines of whole files together again, and divide them by each record's length."""
     blank, unread = BLANK_LINE.encode(), bytearray()

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import zlib
 from pathlib import Path
 
 import pyarrow as pa
@@ -70,6 +71,22 @@ def test_foreign_records_are_rebuilt_byte_for_byte_from_payloads_stored_once(spa
     assert archive.table("payloads").count() == len({payload for _, payload in records})
 
 
+def test_every_record_is_zipped_by_itself(spark, out):
+    payloads = [b"", b"\0\0", bytes(range(256)), b"long\n" * 2**22, b"last"]
+    records = [foreign_record(number, payload) for number, payload in enumerate(payloads)]
+    write_warc(frame(spark, RECORDS, records).coalesce(1), out)
+
+    (file,) = Path(out.path).glob("*.warc.gz")
+    unread, members = file.read_bytes(), []
+    while unread:
+        unzip = zlib.decompressobj(wbits=31)
+        members.append(unzip.decompress(unread))
+        assert unzip.eof
+        unread = unzip.unused_data
+    assert [*filter(None, members)] == [head + payload + b"\r\n\r\n" for head, payload in records]
+    assert listed(read_warc(out)) == records
+
+
 def test_a_damaged_payload_is_noticed(spark, out):
     archive = Archive(out)
     archive.add_records(frame(spark, RECORDS, [foreign_record(1, b"true")]))
