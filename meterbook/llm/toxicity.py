@@ -80,7 +80,7 @@ def fit_severity_model(
         .agg(F.max("grade").alias("grade"))
         .withColumn("id", F.xxhash64("text"))
     )
-    examples = examples.join(F.broadcast(stored(_near_copies(examples))), "id", "left_anti")
+    examples = examples.join(stored(_near_copies(examples)), "id", "left_anti")
     associations = _telling_terms(examples, max_terms)
     terms = {term: column for column, term in enumerate(associations)}
     features = batched(lambda text: _features(terms, text), "at array<int>, value array<float>")
