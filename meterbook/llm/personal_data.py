@@ -76,7 +76,9 @@ def find_personal_data(
     unless one of the ``SEED_RULES`` found it. Those may overlap each other; learned spans overlap
     nothing. ``seeds`` (kind, value) adds known identifiers, of any kind. Patterns and strings are
     believed from ``min_confidence`` on, and scored ``iterations`` times, which bounds how far the
-    meaning can drift from the seeds. Redaction puts the kind in their place, as in ``<EMAIL>``.
+    meaning can drift from the seeds. A number that the rules missed because it runs into its
+    neighbour is learned if it passes them by itself. Redaction puts the kind in place of each span,
+    as in ``<EMAIL>``.
 
     Null and empty texts have no spans and stay as they are. Evidence is counted by distinct string,
     so repeated rows and copies add none, and ids may be null or repeated. Of kinds that tie, the
@@ -86,7 +88,8 @@ def find_personal_data(
     rows = rows.select("*", fields_of(F.struct(_seed_mentions(F.col("text")).alias("seeded"))))
     mentions = stored(_mentions(rows))
 
-    certain = mentions.where("kind IS NOT NULL").select("value", "kind")
+    kind = F.coalesce("kind", _ruled_kind(F.col("value"))).alias("kind")
+    certain = mentions.select("value", kind).dropna()
     if seeds is not None:
         certain = certain.union(seeds.select("value", "kind").dropna())
     known = _bootstrap(mentions, certain, min_confidence, iterations)
@@ -115,6 +118,15 @@ def _of_kind(found: Column, kind: str | None) -> Column:
     return F.transform(found, lambda match: match.withField("kind", F.lit(kind).cast("string")))
 
 
+def _ruled_kind(value: Column) -> Column:
+    """The kind of the rule that accepts the whole of ``value``, if any does."""
+    accepted = [
+        F.when(value.rlike(rf"\A(?:{pattern})\z") & passes(value), kind)
+        for kind, (pattern, passes) in SEED_RULES.items()
+    ]
+    return F.coalesce(*accepted)
+
+
 def _seed_mentions(text: Column) -> Column:
     def checked(kind: str) -> Column:
         pattern, passes = SEED_RULES[kind]

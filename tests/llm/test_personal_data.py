@@ -62,6 +62,19 @@ def test_redaction_keeps_all_other_text_and_merges_overlaps(spark):
     assert found == ["😀 <EMAIL>\n<IP>", "é <IP><EMAIL> é", "<CARD>, 999.1.1.1"]
 
 
+def test_numbers_that_run_into_their_neighbours_are_still_redacted(spark):
+    bare = CARD.replace(" ", "")
+    expected = {
+        "+1 (202) 555-0172 198.51.100.7": "<PHONE> <IP>",
+        f"{CARD} 192.0.2.1": "<CARD> <IP>",
+        f"1234567890123456 {bare}": "1234567890123456 <CARD>",
+    }
+    assert {kind for text in expected for kind, _, _ in ruled_spans(text)} == {"ip"}
+    found = find_personal_data(documents(spark, list(expected)))
+    assert dict(listed(found, "text", "redacted_text")) == expected
+    assert all(span.learned == (span.kind != "ip") for row in found.collect() for span in row.spans)
+
+
 def test_odd_rows(spark):
     runs = "a" * 300_000 + " @ " + "1 " * 100_000 + "b " + "1" * 100_000
     many = "é x@y.example " * 20_000
