@@ -3,28 +3,33 @@
 Block k (from 0) of a source of weight w is released at slot floor(k / w) and due before slot
 ceil((k + 1) / w). Every slot goes to the released block that is due first, which keeps each source
 less than one block from its share at every point (Baruah, Cohen, Plaxton and Varvel, 1996). The
-schedule repeats, so one period of it places the blocks of any amount of data by arithmetic.
+state of the schedule at any slot follows from the weights, so tasks work out ranges of slots side
+by side, in whole numbers and without rounding a weight.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 from heapq import heappop, heappush
+from itertools import batched, islice
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterbook.llm.frames import bring_back, stored, tuck_away
 from meterbook.operators.crowding import block_bits, group_limit, shuffle_partitions
 from meterbook.operators.joins import lookup_join
 
-# Weights are exact if they are multiples of one part in at most so many, and else rounded to that.
-RESOLUTION = 20_000
+RANGE_SLOTS = 50_000
+# Ranges are made so long that none looks back over more than so many others to find its state.
+LOOK_BACK_RANGES = 64
 BUCKET_ROWS = 20_000
 _BUCKET = ["lane", "bucket"]
 _ADDED = ("position", "epoch", "block", "release", "deadline", "slot", "target_weight")
 _PIECE = ("piece_start", "piece_end")
+_TIMETABLE = ("slot", "lane", "turn", "release", "deadline")
 
 
 def tempered_weights(
@@ -33,14 +38,12 @@ def tempered_weights(
     """Weights in proportion to each ``source``'s size to the power of ``exponent``.
 
     The size is its number of rows, or its sum of the column ``measure`` as in ``mix_sources``.
-    The null source and those too small to be told apart at ``RESOLUTION`` share the key None, so
-    the result has at most that many entries however many sources there are.
+    Every source has its own entry, however small it is. That of the null source has the key None.
     """
     rows = documents.select(F.col("source").cast("string"), _units(measure)).where("units > 0")
-    sizes = stored(rows.groupBy("source").agg(F.pow(F.sum("units"), exponent).alias("weight")))
-    total = sizes.agg(F.sum("weight")).first()[0] or 1.0
-    named = F.when(F.col("weight") * RESOLUTION >= total, F.col("source"))
-    return dict(sizes.groupBy(named).agg(F.round(F.sum("weight") / total, 12)).collect())
+    sizes = rows.groupBy("source").agg(F.pow(F.sum("units"), exponent)).collect()
+    total = math.fsum(weight for _, weight in sizes) or 1.0
+    return {source: weight / total for source, weight in sizes}
 
 
 def mix_sources(
@@ -75,7 +78,8 @@ def mix_sources(
     names = [None, *sorted(weights.keys() - {None})]
 
     def small_table(**columns: Sequence) -> DataFrame:
-        types = {name: pa.string() if name == "name" else pa.int64() for name in columns}
+        special = {"name": pa.string(), "target_weight": pa.float64()}
+        types = {name: special.get(name, pa.int64()) for name in columns}
         return F.broadcast(spark.createDataFrame(pa.table(columns, pa.schema(types))))
 
     lanes = small_table(name=names, lane=range(len(names)))
@@ -85,39 +89,32 @@ def mix_sources(
     ranked, sizes = _shuffled_ranks(rows, count, seed)
 
     quotas = _quotas([weights.get(name, 0) * (lane in sizes) for lane, name in enumerate(names)])
-    slots, period = pfair_period(quotas), max(sum(quotas), 1)
+    period = max(sum(quotas), 1)
     length = sum(sizes.values()) if length is None else length
-    periods, rest = divmod(-(-length // block_size), period)
-    blocks = [periods * len(own) + sum(slot < rest for slot in own) for own in slots]
+    timetable = _timetable(spark, quotas, _ceil_div(length, block_size) if any(quotas) else 0)
+    blocks = dict(timetable.groupBy("lane").count().collect())
     demands = small_table(
         lane=range(len(names)),
-        quota=quotas,
+        target_weight=[quota / period for quota in quotas],
         size=[sizes.get(lane, 0) for lane in range(len(names))],
-        draws=[number * block_size for number in blocks],
-    )
-    timetable = small_table(
-        lane=[lane for lane, own in enumerate(slots) for _ in own],
-        turn=[turn for own in slots for turn in range(len(own))],
-        offset=[slot for own in slots for slot in own],
+        draws=[blocks.get(lane, 0) * block_size for lane in range(len(names))],
     )
+    # Rows that are not drawn get scattered turns that match nothing, or one task would get all.
+    no_turn = "-1 - shiftrightunsigned(xxhash64(rank, shuffled, bucket), 1)"
     own_draws = "IF(rank < draws AND units > 0, sequence(rank, draws - 1, size), NULL)"
     last_block = f"(IF(draw + units > draws, draws, draw + units) - 1) DIV {block_size}"
     drawn = (
         ranked.join(demands, "lane")
         .selectExpr("*", f"explode_outer({own_draws}) AS draw")
         .selectExpr("*", f"explode_outer(sequence(draw DIV {block_size}, {last_block})) AS block")
-        .selectExpr("*", "block % quota AS turn")
+        .selectExpr("*", f"nvl(block, {no_turn}) AS turn")
         .join(timetable, ["lane", "turn"], "left")
         .selectExpr(
             "*",
             "draw DIV size AS epoch",
-            f"block * {period} DIV quota AS release",
-            f"((block + 1) * {period} + quota - 1) DIV quota AS deadline",
-            f"block DIV quota * {period} + offset AS slot",
             f"greatest(draw, block * {block_size}) - draw AS piece_start",
             f"least(draw + units, (block + 1) * {block_size}) - draw AS piece_end",
             f"slot * {block_size} + (draw + piece_start) % {block_size} AS position",
-            f"quota / {period} AS target_weight",
         )
     )
     return bring_back(drawn, documents, *_ADDED, *(_PIECE if measure else ()))
@@ -125,18 +122,92 @@ def mix_sources(
 
 def pfair_period(quotas: Sequence[int]) -> list[list[int]]:
     """The slots that each source gets in one period, in which it has its quota of blocks."""
-    period, slots = sum(quotas), [[] for _ in quotas]
-    unreleased, released = [(0, source) for source, quota in enumerate(quotas) if quota], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, source = heappop(unreleased)
-            heappush(released, (-(-(len(slots[source]) + 1) * period // quotas[source]), source))
-        _, source = heappop(released)
+    slots = [[] for _ in quotas]
+    for slot, source, *_ in pfair_slots(quotas, 0, sum(quotas)):
         slots[source].append(slot)
-        heappush(unreleased, (len(slots[source]) * period // quotas[source], source))
     return slots
 
 
+def pfair_slots(quotas: Sequence[int], start: int, stop: int) -> Iterator[tuple[int, ...]]:
+    """The (slot, source, block, release, deadline) of each slot from ``start`` to before ``stop``.
+
+    They are the same as if the schedule had been run from slot 0.
+    """
+    if not (period := sum(quotas)):
+        return
+    given, released = _blocks_before(quotas, start), []
+    unreleased = sorted(
+        (given[source] * period // quota, source) for source, quota in enumerate(quotas) if quota
+    )
+    for slot in range(start, stop):
+        while unreleased and unreleased[0][0] <= slot:
+            release, source = heappop(unreleased)
+            deadline = _ceil_div((given[source] + 1) * period, quotas[source])
+            heappush(released, (deadline, source, release))
+        deadline, source, release = heappop(released)
+        yield slot, source, given[source], release, deadline
+        given[source] += 1
+        heappush(unreleased, (given[source] * period // quotas[source], source))
+
+
+def _blocks_before(quotas: Sequence[int], slot: int) -> list[int]:
+    """How many blocks each source has been given before ``slot``.
+
+    It has had all that were due, and perhaps one that is released but not yet due. Those early
+    blocks give way to all others, so one is served only when the backlog gets too short to hold it.
+    """
+    period = sum(quotas)
+    given = [slot * quota // period for quota in quotas]
+    early = sorted(
+        (block * period // quota, _ceil_div((block + 1) * period, quota), source)
+        for source, (quota, block) in enumerate(zip(quotas, given))
+        if slot * quota % period
+    )
+    times = [*(release for release, _, _ in early), slot]
+    backlogs, waiting = _backlogs(quotas, times[0], slot), []
+    for (release, deadline, source), until in zip(early, times[1:]):
+        heappush(waiting, (deadline, source))
+        room = min(islice(backlogs, until - release), default=len(waiting))
+        while len(waiting) > room:
+            given[heappop(waiting)[1]] += 1
+    return given
+
+
+def _backlogs(quotas: Sequence[int], start: int, stop: int) -> Iterator[int]:
+    """How many released blocks still wait after each slot from ``start`` to before ``stop``."""
+    period, step = sum(quotas), max(RANGE_SLOTS, len(quotas))
+    for first in range(start, stop, step):
+        end = min(first + step, stop)
+        earlier = [_ceil_div(first * quota, period) for quota in quotas]
+        releases = (
+            block * period // quota - first
+            for quota, count in zip(quotas, earlier)
+            for block in range(count, _ceil_div(end * quota, period))
+        )
+        arrivals = np.bincount(np.fromiter(releases, np.int64), minlength=end - first)
+        yield from (sum(earlier) - first + np.cumsum(arrivals - 1)).tolist()
+
+
+def _timetable(spark: SparkSession, quotas: Sequence[int], slots: int) -> DataFrame:
+    """A row for each of so many slots, with the ``lane`` that gets it and that lane's ``turn``."""
+    longest_wait = min(sum(quotas) // min(filter(None, quotas), default=1), slots)
+    span = max(RANGE_SLOTS, len(quotas), longest_wait // LOOK_BACK_RANGES)
+
+    def schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start in (start for batch in batches for start in batch["id"].to_pylist()):
+            for some in batched(pfair_slots(quotas, start, min(start + span, slots)), RANGE_SLOTS):
+                yield pa.record_batch(list(np.array(some, np.int64).T), _TIMETABLE)
+
+    tasks = max(min(_ceil_div(slots, span), shuffle_partitions(spark)), 1)
+    columns = ", ".join(f"{name} long" for name in _TIMETABLE)
+    # Unless stored, the table would be taken for as small as its list of ranges, and be broadcast.
+    return stored(spark.range(0, slots, span, tasks).mapInArrow(schedule, columns))
+
+
+def _ceil_div(number: int, divisor: int) -> int:
+    return -(-number // divisor)
+
+
 def _units(measure: str | None) -> Column:
     """How much a document counts for."""
     units = F.greatest(F.col(measure), F.lit(0)) if measure else F.lit(1)
@@ -144,12 +215,10 @@ def _units(measure: str | None) -> Column:
 
 
 def _quotas(weights: Sequence[float]) -> list[int]:
-    """Whole numbers in the proportions of ``weights``. No positive weight becomes zero."""
+    """Whole numbers, of any size, in exactly the proportions of ``weights``."""
     exact = [Fraction(str(weight)) for weight in weights]
-    total = sum(exact) or 1
-    shares = [weight / total for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), RESOLUTION)
-    return [max(round(share * period), 1) if share else 0 for share in shares]
+    scale = math.lcm(*(weight.denominator for weight in exact))
+    return [int(weight * scale) for weight in exact]
 
 
 def _shuffled_ranks(rows: DataFrame, count: int, seed: int) -> tuple[DataFrame, dict[int, int]]:

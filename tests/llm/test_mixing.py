@@ -2,9 +2,11 @@ import random
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from meterbook.llm import mixing
 from meterbook.llm.mixing import mix_sources, pfair_period, tempered_weights
 from meterbook.llm.queries import source_mix
 from meterbook.operators.crowding import GROUP_LIMIT_SETTING
@@ -36,6 +38,37 @@ def test_no_source_is_ever_a_whole_block_from_its_share():
         assert largest_lag([owners[slot] for slot in range(sum(quotas))] * 2, shares) < 1
 
 
+def test_a_range_of_slots_is_the_same_as_in_a_schedule_run_from_the_start(monkeypatch):
+    monkeypatch.setattr(mixing, "RANGE_SLOTS", 16)
+    rng = random.Random(3)
+    for _ in range(150):
+        quotas = [1, *(rng.randrange(rng.choice([3, 30, 900])) for _ in range(rng.randrange(14)))]
+        period, given, expected = sum(quotas), [0] * len(quotas), []
+        for slot in range(400):
+            deadline, source, release = min(
+                (-(-(block + 1) * period // quota), source, block * period // quota)
+                for source, (quota, block) in enumerate(zip(quotas, given))
+                if quota and block * period // quota <= slot
+            )
+            expected.append((slot, source, given[source], release, deadline))
+            given[source] += 1
+        for start in rng.sample(range(380), 20):
+            assert list(mixing.pfair_slots(quotas, start, start + 20)) == expected[start:][:20]
+
+
+def test_a_long_skewed_mix_stays_within_a_block_of_the_unrounded_weights(spark):
+    source = "string(IF(id % 3 = 0, 19, id % 19)) AS source"
+    rows = spark.range(210_000).selectExpr("id AS doc_id", source)
+    mixed = mix_sources(rows, tempered_weights(rows)).where("position IS NOT NULL")
+    drawn = mixed.selectExpr("position", "int(source) AS source").toArrow().sort_by("position")
+    ids = np.arange(210_000)
+    roots = np.sqrt(np.bincount(np.where(ids % 3 == 0, 19, ids % 19)))
+    given = np.cumsum(drawn["source"].to_numpy()[:, None] == np.arange(20), axis=0)
+    assert np.array_equal(drawn["position"], ids)
+    lag = np.abs(given - np.outer(ids + 1, roots / roots.sum())).max()
+    assert lag < 1
+
+
 @pytest.mark.parametrize("block", [1, 4])
 def test_the_mix_follows_the_weights_and_repeats_only_sources_that_run_out(spark, block):
     weights = {"web": 0.5, "books": 0.3, "code": 0.2}
@@ -105,10 +138,15 @@ def test_rows_with_one_id_are_spread_over_tasks_in_the_same_order(spark, crowded
     assert max(Counter(row.task for row in mixed).values()) < 900
 
 
-def test_tiny_sources_share_one_weight(spark):
+def test_tiny_sources_keep_their_own_weights(spark):
     assert tempered_weights(corpus(spark, a=9, b=1)) == {"a": 0.75, "b": 0.25}
     rows = spark.range(60_000).selectExpr("IF(id < 30000, 'big', string(id)) AS source")
-    assert tempered_weights(rows, exponent=1) == {"big": 0.5, None: 0.5}
+    weights, tiny = tempered_weights(rows, exponent=1), list(map(str, range(30_000, 60_000)))
+    assert len(weights) == 30_001
+    assert weights == {"big": 0.5} | dict.fromkeys(tiny, 1 / 60_000)
+    mixed = mix_sources(rows.withColumn("doc_id", F.monotonically_increasing_id()), weights)
+    draws = Counter(listed(mixed.where("position IS NOT NULL"), "source"))
+    assert draws == {"big": 30_000} | dict.fromkeys(tiny, 1)
 
 
 def test_odd_rows(spark):
