@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.frames import stored
-from meterbook.llm.projection_passes import unit_vectors, windowed_links
+from meterbook.llm.projection_passes import node_density, unit_vectors, windowed_links
 from meterbook.operators.components import connected_components
 from meterbook.operators.joins import lookup_join
 
@@ -33,8 +33,8 @@ def embedding_groups(
     """Group vectors (vec_id, embedding, label) of one label whose cosine reaches ``min_cosine``.
 
     Returns for each integer ``vec_id`` its ``n_links`` to other vectors, the smallest id within
-    reach as ``component_id``, and whether it is that one, ``kept``. No link is false. There are as
-    many passes as it takes to find a pair right at the threshold with the chance ``recall``.
+    reach as ``component_id``, and whether it is that one, ``kept``. No link is false. Each label gets
+    as many passes as it takes to find the share ``recall`` of the true links of a sample of it.
 
     A vector that is null, empty or zero, has a null or non-finite component or has no label links
     with nothing, and neither do vectors of different lengths. Equal vectors are searched for once
@@ -51,7 +51,7 @@ def embedding_groups(
     )
     nodes = rows.where(_USABLE).groupBy("label", "vector")
     nodes = stored(nodes.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    links = stored(windowed_links(nodes, min_cosine, window, recall, seed))
+    links = windowed_links(nodes, min_cosine, window, recall, seed)
     components = connected_components(links)
     names = components.groupBy("component").agg(F.min("node").alias("smallest"))
     named = lookup_join(components, names, ["component"])
@@ -73,8 +73,7 @@ def _count_partners(
 ) -> DataFrame:
     """For each linked ``node``, the number of vectors in the other nodes that it links with."""
     ends = links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-    is_dense = F.expr(f"bool_or(node = other) OR count(*) >= {window} AS dense")
-    density = ends.groupBy("node").agg(is_dense)
+    density = node_density(links, window)
     linked = stored(nodes.drop("label").join(density, "node").join(components, "node"))
     others = linked.selectExpr("node AS other", "copies", "dense")
     listed = (

@@ -3,11 +3,17 @@
 In each pass the signs of 64 random projections make a key. Vectors are sorted by label and key,
 which brings similar ones together, and each is compared with a window of those that follow. The
 pairs that pass the exact test are united over all passes.
+
+Projections are taken from the centre of each label, since a direction that its vectors share would
+give them all much the same signs. How many passes a label needs still depends on its shape, so the
+links of some *probes* are found by comparing them with the whole label, and passes are added until
+they have found enough of those.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +24,8 @@ from pyspark.sql import functions as F
 
 from meterbook.llm.forests import spanning_forest
 from meterbook.llm.frames import stored
+from meterbook.operators.crowding import spread
+from meterbook.operators.joins import absent_from, listed_in, lookup_join
 
 KEY_BITS = 64
 # Passes that share a sort. Its shuffle, of so many copies of the vectors, is freed before the next.
@@ -25,7 +33,13 @@ PASSES_PER_SORT = 4
 ROWS_PER_TASK = 50_000
 # How many vectors are multiplied with their windows at a time.
 BLOCK = 128
+# One vector in so many is a probe, but a label has about LEAST_PROBES if it is large enough.
+PROBE_EVERY = 100
+LEAST_PROBES = 4_000
+# About how many vectors make one side of a comparison of all with all.
+TILE_SIDE = 8_192
 
+_LABEL = ["size", "label"]
 _ORDER = ["size", "pass_no", "label", "key", "node"]
 
 
@@ -37,21 +51,57 @@ def windowed_links(
     A node that meets ``window`` partners in one pass is *dense*, which a pair with itself marks.
     Links between dense nodes are not listed; a few pairs that connect the same nodes stand in for
     them. The vectors must be finite and not zero.
+
+    A label's passes are doubled until its probes that are not dense have the share ``recall`` of
+    their links. If a doubling brings them nothing, its vectors that are not dense are compared with
+    the whole label instead.
     """
-    sizes = nodes.groupBy("label").count().selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)")
-    total, largest = sizes.first()
-    passes, found = range(passes_needed(largest, min_cosine, window, recall)), []
-    for first in passes[::PASSES_PER_SORT]:
-        seeds = [(seed, number) for number in passes[first : first + PASSES_PER_SORT]]
-        found.append(_sort_and_compare(nodes, total, seeds, min_cosine, window))
-    return reduce(DataFrame.union, found).distinct()
+
+    def search(some: DataFrame, passes: range) -> Iterator[DataFrame]:
+        if total := some.count():
+            for numbers in batched(passes, PASSES_PER_SORT):
+                seeds = [(seed, number) for number in numbers]
+                yield _sort_and_compare(some, total, seeds, min_cosine, window)
+
+    def united(*found: DataFrame) -> DataFrame:
+        return stored(reduce(DataFrame.union, found).distinct())
+
+    def not_dense(rows: DataFrame, links: DataFrame) -> DataFrame:
+        return absent_from(rows, node_density(links, window).where("dense"), "node")
+
+    nodes = stored(_with_centres(nodes))
+    if not (largest := nodes.agg(F.max("peers")).first()[0]):
+        return nodes.selectExpr("node AS a", "node AS b")
+    passes = passes_needed(largest, min_cosine, window, recall)
+    links = united(*search(nodes, range(passes)))
+
+    is_probe = f"pmod(xxhash64(node), peers) < greatest(peers / {PROBE_EVERY}, {LEAST_PROBES})"
+    nodes = nodes.where(f"peers > {window}")
+    wanted = _exact_links(not_dense(nodes.where(is_probe), links), nodes, min_cosine)
+    short = _short_labels(not_dense(wanted, links), links, recall)
+    while not short.isEmpty():
+        nodes, earlier = stored(listed_in(nodes, short, *_LABEL)), short
+        links, passes = united(links, *search(nodes, range(passes, 2 * passes))), 2 * passes
+        short = _short_labels(not_dense(listed_in(wanted, earlier, *_LABEL), links), links, recall)
+        if not (stalled := short.intersect(earlier)).isEmpty():
+            rest = not_dense(listed_in(nodes, stalled, *_LABEL), links)
+            links = united(links, _exact_links(rest, nodes, min_cosine).select("a", "b"))
+            short = stored(short.subtract(stalled))
+    return links
+
+
+def node_density(links: DataFrame, window: int) -> DataFrame:
+    """Whether each linked ``node`` is ``dense``: marked as such, or with ``window`` links."""
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    is_dense = F.expr(f"bool_or(node = other) OR count(*) >= {window} AS dense")
+    return ends.groupBy("node").agg(is_dense)
 
 
 def passes_needed(vectors: int, min_cosine: float, window: int, recall: float) -> int:
     """How many passes find a pair at the threshold, among so many vectors, with chance ``recall``.
 
     A pair meets if it agrees on the leading bits that narrow the vectors down to a window. One
-    more bit allows for projections that do not halve them evenly.
+    more bit allows for projections that do not halve them evenly. Vectors that bunch need more.
     """
     agree = 1 - math.acos(min_cosine) / math.pi
     meet = min(agree ** (math.log2(max(vectors / window, 1)) + 1), recall)
@@ -68,16 +118,71 @@ def unit_vectors(vectors: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         yield start, values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
+def _with_centres(nodes: DataFrame) -> DataFrame:
+    """Add each vector's ``size``, the number of ``peers`` of its label and size, and their mean."""
+    nodes = nodes.selectExpr("node", "label", "vector", "size(vector) AS size")
+    norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
+    centres = (
+        nodes.withColumn("norm", F.expr(norm))
+        .selectExpr(*_LABEL, "norm", "posexplode(vector)")
+        .groupBy(*_LABEL, "pos")
+        .agg(F.expr("float(nvl(avg(try_divide(col, norm)), 0)) AS mean"), F.expr("count(*) AS n"))
+        .groupBy(*_LABEL)
+        .agg(
+            F.expr("max(n) AS peers"),
+            F.expr("sort_array(collect_list(struct(pos, mean))).mean AS centre"),
+        )
+    )
+    return lookup_join(nodes, centres, _LABEL)
+
+
+def _exact_links(probes: DataFrame, nodes: DataFrame, min_cosine: float) -> DataFrame:
+    """All links (a, b) of each ``node`` of ``probes``, by comparing it with its whole label."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        ((_, units),) = unit_vectors(tile["vector"])
+        asks, ids = tile["asks"].to_numpy(), tile["node"].to_numpy()
+        asking, others, found = units[asks], units[~asks].T, [np.zeros((0, 2), int)]
+        for first in range(0, len(asking), BLOCK):
+            close = asking[first : first + BLOCK] @ others >= min_cosine
+            found.append(np.argwhere(close) + [first, 0])
+        one, other = np.concatenate(found).T
+        pairs = tile.select([*_LABEL, "node"]).take(np.flatnonzero(asks)[one])
+        return pairs.append_column("partner", pa.array(ids[~asks][other]))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return lookup_join(rows, counts, _LABEL, "inner").selectExpr(
+            *_LABEL,
+            "node",
+            "vector",
+            f"{own == 'probes'} AS asks",
+            f"pmod(hash(node), ceil({own} / {TILE_SIDE})) AS {own}_block",
+            f"explode(sequence(0, ceil({other} / {TILE_SIDE}) - 1)) AS {other}_block",
+        )
+
+    counts = probes.groupBy(*_LABEL).agg(F.expr("count(*) AS probes"))
+    tiles = dealt(probes, "probes", "peers").unionByName(dealt(nodes, "peers", "probes"))
+    keys = [*_LABEL, "probes_block", "peers_block"]
+    columns = nodes.selectExpr(*_LABEL, "node", "node AS partner").schema.toNullable()
+    pairs = spread(tiles, *keys).groupBy(*keys).applyInArrow(compare, columns)
+    ends = "least(node, partner) AS a", "greatest(node, partner) AS b"
+    return stored(pairs.where("node <> partner").selectExpr(*_LABEL, "node", *ends))
+
+
+def _short_labels(wanted: DataFrame, links: DataFrame, recall: float) -> DataFrame:
+    """The labels with under ``recall`` of their ``wanted`` links, and how many are ``missed``."""
+    checked = wanted.join(links.withColumn("found", F.lit(True)), ["a", "b"], "left")
+    counts = checked.groupBy(*_LABEL).agg(F.expr("count(*) AS n"), F.expr("count(found) AS found"))
+    return stored(counts.where(f"found < n * {recall}D").selectExpr(*_LABEL, "n - found AS missed"))
+
+
 def _sort_and_compare(
     nodes: DataFrame, total: int, seeds: list[tuple], min_cosine: float, window: int
 ) -> DataFrame:
     """The pairs (a, b) of one pass for each seed. A range sort divides even a label of copies."""
-    keys = F.arrow_udf(lambda vectors: _sort_keys(vectors, seeds), "array<long>")("vector")
-    keyed = (
-        nodes.withColumn("size", F.size("vector"))
-        .select("*", F.posexplode(keys).alias("pass_no", "key"))
-        .selectExpr(*_ORDER, "vector", "bigint(NULL) AS partner", "bigint(NULL) AS seam")
-    )
+    keys = F.arrow_udf(lambda vectors, centres: _sort_keys(vectors, centres, seeds), "array<long>")
+    keyed = nodes.select("*", F.posexplode(keys("vector", "centre")).alias("pass_no", "key"))
+    keyed = keyed.selectExpr(*_ORDER, "vector", "bigint(NULL) AS partner", "bigint(NULL) AS seam")
     compared = stored(
         keyed.repartitionByRange(total * len(seeds) // ROWS_PER_TASK + 1, *_ORDER)
         .sortWithinPartitions(*_ORDER)
@@ -95,12 +200,14 @@ def _sort_and_compare(
     return compared.where("seam IS NULL").select("node", "partner").union(across).toDF("a", "b")
 
 
-def _sort_keys(vectors: pa.Array, seeds: list[tuple]) -> pa.Array:
+def _sort_keys(vectors: pa.Array, centres: pa.Array, seeds: list[tuple]) -> pa.Array:
     keys = np.zeros((len(vectors), len(seeds)), np.int64)
     for start, units in unit_vectors(vectors):
+        means = pc.list_flatten(centres[start : start + len(units)]).to_numpy()
+        offsets = units - means.reshape(units.shape)
         for column, seed in enumerate(seeds):
             planes = np.random.default_rng(seed).normal(size=(units.shape[1], KEY_BITS))
-            signs = np.packbits(units @ planes > 0, axis=1)
+            signs = np.packbits(offsets @ planes > 0, axis=1)
             keys[start : start + len(units), column] = signs.view(">i8").ravel()
     return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, len(seeds)), keys.ravel())
 

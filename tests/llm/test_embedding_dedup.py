@@ -29,6 +29,32 @@ def test_pairs_near_the_threshold_are_found_and_none_is_false(spark):
     assert (found <= expected).all() and found.sum() >= 0.99 * expected.sum()
 
 
+def topic_pairs(pairs):
+    """Unit vectors at a cosine of about 0.8 to each other, each with a partner at 0.935."""
+    rng = np.random.default_rng(4)
+    axes = np.linalg.qr(rng.normal(size=(pairs, 63, 2)))[0]
+    own = np.concatenate([axes[:, :, 0], axes @ [0.675, np.sqrt(1 - 0.675**2)]])
+    return np.column_stack([np.full(len(own), np.sqrt(0.8)), np.sqrt(0.2) * own])
+
+
+def test_pairs_are_found_in_a_large_label_whose_vectors_share_a_direction(spark):
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(topic_pairs(3_000).tolist())]
+    found = np.array(listed(embedding_groups(frame(spark, VECTORS, rows)), "n_links", by="vec_id"))
+    expected = np.array([links for _, links, _, _ in cosine_groups(rows)])
+    recall = found.sum() / expected.sum()
+    assert expected.sum() >= 6_000 and (found <= expected).all()
+    assert recall >= 0.999
+
+
+def test_a_label_that_more_passes_do_not_help_is_compared_in_full(spark, monkeypatch):
+    nothing = frame(spark, "a long, b long", [])
+    monkeypatch.setattr(projection_passes, "_sort_and_compare", lambda *_: nothing)
+    monkeypatch.setattr(projection_passes, "LEAST_PROBES", 30)
+    monkeypatch.setattr(projection_passes, "TILE_SIDE", 50)
+    rows = clouds([3] * 100, spread=0.25)
+    assert listed(embedding_groups(frame(spark, VECTORS, rows))) == cosine_groups(rows)
+
+
 def test_groups_far_larger_than_the_window_are_counted_exactly(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "COUNT_BLOCK", 50)
     rows = clouds([400, 200, 5, 1, 1], spread=0.19)
