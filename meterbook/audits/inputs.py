@@ -179,7 +179,9 @@ def overlapping_memberships(projects: DataFrame) -> DataFrame:
         "base_project", "struct(start_month, group_name, end_month) AS period"
     )
     blocks = F.expr(f"count(*) div {PERIODS_PER_BLOCK} + 1 AS blocks")
-    periods = lookup_join(periods, periods.groupBy("base_project").agg(blocks), ["base_project"])
+    # Spark sizes both joins by the compressed input, and would broadcast far larger sides.
+    block_counts = periods.groupBy("base_project").agg(blocks).hint("merge")
+    periods = lookup_join(periods, block_counts, ["base_project"])
     covering = periods.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
     covering = spread(covering, "base_project", "period", "block").select(
         "base_project",
@@ -194,7 +196,7 @@ def overlapping_memberships(projects: DataFrame) -> DataFrame:
         "period.start_month AS invoice_month",
     )
     return (
-        covering.join(starting, ["base_project", "invoice_month", "block"])
+        covering.join(starting.hint("merge"), ["base_project", "invoice_month", "block"])
         .where("earlier < later")
         .selectExpr(
             "base_project",
