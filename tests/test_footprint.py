@@ -66,6 +66,21 @@ def test_overlaps_are_found_without_broadcasting_the_months_of_all_periods(spark
     assert "Broadcast" not in plan_of(overlaps, capsys)
 
 
+def test_storing_a_table_frees_the_shuffle_files_that_made_it(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    (folder,) = (Path(str(folder)) for folder in blocks.localDirs())
+
+    def large_files():
+        paths = folder.glob("*/shuffle_*.data")
+        return {path for path in paths if path.exists() and path.stat().st_size > 15e6}
+
+    before = large_files()
+    rows = spark.range(0, 150_000, 1, 1).selectExpr("sha2(string(id), 512) AS text")
+    stored = materialize(rows.repartition(2, "text"))
+    assert large_files() <= before
+    assert stored.count() == 150_000
+
+
 @pytest.fixture
 def spent_on(spark, tmp_path, patch_here):
     """Tells the account of each line that a query spends budgets over. Only "b" has a budget."""
