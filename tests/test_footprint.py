@@ -81,6 +81,14 @@ def test_storing_a_table_frees_the_shuffle_files_that_made_it(spark):
     assert stored.count() == 150_000
 
 
+def test_the_copies_of_a_file_share_its_bytes_and_cannot_be_edited(spark, out):
+    pieces = [(["now/a.csv", "kept/a.csv"], 0, b"1,2\n")]
+    write_files(gather(frame(spark, "paths array<string>, place int, content binary", pieces)), out)
+    current, kept = (Path(out.path, path) for path in pieces[0][0])
+    assert current.samefile(kept) and kept.read_bytes() == b"1,2\n"
+    assert not current.stat().st_mode & 0o222
+
+
 @pytest.fixture
 def spent_on(spark, tmp_path, patch_here):
     """Tells the account of each line that a query spends budgets over. Only "b" has a budget."""
