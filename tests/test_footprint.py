@@ -89,6 +89,16 @@ def test_the_copies_of_a_file_share_its_bytes_and_cannot_be_edited(spark, out):
     assert not current.stat().st_mode & 0o222
 
 
+def test_a_report_is_stored_once_and_its_archive_outlasts_the_next(charged, out):
+    write_report(charged, catalog.BILLABLE, out, MONTHS, archive=True)
+    month = Path(out.path, "reports/2024-01")
+    (archived,) = month.glob("archive/report_billable/*/*.csv")
+    current = month / "report_billable" / archived.name
+    assert current.samefile(archived)
+    write_report(charged.where("line_id = 0"), catalog.BILLABLE, out, MONTHS, archive=True)
+    assert [len(file.read_text().splitlines()) for file in (archived, current)] == [4, 2]
+
+
 @pytest.fixture
 def spent_on(spark, tmp_path, patch_here):
     """Tells the account of each line that a query spends budgets over. Only "b" has a budget."""
