@@ -99,6 +99,14 @@ def test_a_report_is_stored_once_and_its_archive_outlasts_the_next(charged, out)
     assert [len(file.read_text().splitlines()) for file in (archived, current)] == [4, 2]
 
 
+def test_documents_get_their_paths_and_styling_after_the_shuffle(charged, out, capsys, patch_here):
+    found = []
+    patch_here(documents, "write_files", lambda pieces, _: found.append(pieces))
+    documents.publish_documents(statements.statement_rows(charged, 3), out, MONTHS)
+    (columns,) = shuffled(*found, capsys)
+    assert not re.search("paths|content", columns)
+
+
 @pytest.fixture
 def spent_on(spark, tmp_path, patch_here):
     """Tells the account of each line that a query spends budgets over. Only "b" has a budget."""
