@@ -107,6 +107,12 @@ def test_documents_get_their_paths_and_styling_after_the_shuffle(charged, out, c
     assert not re.search("paths|content", columns)
 
 
+def test_a_pdf_is_stored_once(charged, out):
+    printing.publish_pdfs(statements.statement_rows(charged, 3), out, MONTHS)
+    current, archived = Path(out.path).rglob("*.pdf")
+    assert current.samefile(archived)
+
+
 @pytest.fixture
 def spent_on(spark, tmp_path, patch_here):
     """Tells the account of each line that a query spends budgets over. Only "b" has a budget."""
