@@ -113,6 +113,16 @@ def test_a_pdf_is_stored_once(charged, out):
     assert current.samefile(archived)
 
 
+def test_statements_are_fetched_and_read_by_name(charged, out, patch_here):
+    patch_here(printing, "read_pieces", lambda *_: pytest.fail("a folder was listed"))
+    printing.publish_pdfs(statements.statement_rows(charged, 3), out, MONTHS, "20240201T000000Z")
+    files = printing.fetch_pdfs(out, "20240201T000000Z", out / "fetched")
+    assert listed(printing.printed_totals(out / "fetched", files), "line_count", "cost") == [(3, 6)]
+    (fetched,) = Path(out.path).glob("fetched/2024-01/*")
+    (archived,) = Path(out.path).glob("pdf/archive/*/2024-01/*")
+    assert fetched.read_bytes() == archived.read_bytes() and not fetched.samefile(archived)
+
+
 @pytest.fixture
 def spent_on(spark, tmp_path, patch_here):
     """Tells the account of each line that a query spends budgets over. Only "b" has a budget."""
