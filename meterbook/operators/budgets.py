@@ -8,6 +8,10 @@ reaches the budget: lines before it are paid in full, it gets the rest, and late
 For most owners a window finds that line. For crowded ones it is found from the amounts alone, block
 by block, and their lines are then spread over all tasks and settled there. Either way the whole
 lines are read once, and never stored.
+
+An owner's lines repeat most of their text, and shuffle files are compressed block by block. In a
+large job all periods of an owner therefore travel side by side, unless the owner is *busy*, with
+more lines in all than one task should get.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,7 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.money import MONEY
-from meterbook.operators.crowding import block_bits, broadcast_if_few, fits_one_task, group_limit
+from meterbook.operators.crowding import (
+    block_bits,
+    broadcast_if_few,
+    crowded_groups,
+    fits_one_task,
+    group_limit,
+)
 from meterbook.operators.joins import lookup_join
 from meterbook.operators.windows import frames, over_groups
 from meterbook.storage.scratch import materialize
@@ -59,9 +69,9 @@ class Budget:
         return f"_group_{self.owner}"
 
     @property
-    def _bucket(self) -> str:
-        """The working column that sends a line to a task: its group's hash, or else a spread."""
-        return f"_bucket_{self.owner}"
+    def _home(self) -> str:
+        """The working column with the owner's hash, null if a line may stay with its neighbours."""
+        return f"_home_{self.owner}"
 
     @property
     def _end(self) -> str:
@@ -73,6 +83,21 @@ class Budget:
         return "_demand" if self.amount is None else self._pot
 
 
+@dataclass(frozen=True)
+class _Crowds:
+    """What a pass over the claims has found out about one kind of owner.
+
+    Attributes:
+        line_count: The number of all lines, or None if there are none.
+        busy: The ``_home`` of each busy owner, if there are any.
+        ends: The ``_crowded_ends``, if any group is crowded.
+    """
+
+    line_count: int | None
+    busy: DataFrame | None
+    ends: DataFrame | None
+
+
 def spend_budgets(
     lines: DataFrame,
     budgets: Sequence[Budget],
@@ -96,12 +121,12 @@ def spend_budgets(
     """
     packed = _pack(lines, budgets, due, period, order)
     turns = [list(of_owner) for _, of_owner in groupby(budgets, lambda budget: budget.owner)]
-    all_ends = [None] * len(turns)
+    all_crowds = [None] * len(turns)
     if not fits_one_task(lines.sparkSession, most_lines):
-        with _held(packed.drop("_line").where("_due IS NOT NULL")) as claims:
-            all_ends = _ends_of_turns(claims, turns)
-    for of_owner, ends in zip(turns, all_ends):
-        packed = _spend(packed, of_owner, ends)
+        with _held(packed.drop("_line")) as claims:
+            all_crowds = _crowds_of_turns(claims, turns)
+    for of_owner, crowds in zip(turns, all_crowds):
+        packed = _spend(packed, of_owner, crowds)
     made = [name for budget in budgets for name in (budget.name, budget.left) if name]
     return packed.selectExpr("inline(array(_line))", *made)
 
@@ -126,21 +151,18 @@ def _pack(
         f"IF({in_play(one.owner)}, struct({', '.join([*period, one.owner])}), NULL) AS {one._group}"
         for one in one_per_owner
     ]
-    # Sorting by a hash first also spares the sort most comparisons of text.
-    buckets = [
-        f"IF({one._group} IS NULL, {_SPREAD}, xxhash64({one._group})) AS {one._bucket}"
-        for one in one_per_owner
+    first, *later = one_per_owner
+    homes = [f"xxhash64({first.owner}) AS {first._home}"]
+    homes += [
+        f"IF({in_play(one.owner)}, xxhash64({one.owner}), NULL) AS {one._home}" for one in later
     ]
-    return (
-        lines.selectExpr("*", "struct(*) AS _line", *pots)
-        .selectExpr(
-            *groups,
-            f"{order} AS _position",
-            f"IF({in_play()}, CAST(coalesce({due}, 0) AS {MONEY}), NULL) AS _due",
-            *(budget._pot for budget in budgets),
-            "_line",
-        )
-        .selectExpr("*", *buckets)
+    return lines.selectExpr("*", "struct(*) AS _line", *pots).selectExpr(
+        *groups,
+        *homes,
+        f"{order} AS _position",
+        f"IF({in_play()}, CAST(coalesce({due}, 0) AS {MONEY}), NULL) AS _due",
+        *(budget._pot for budget in budgets),
+        "_line",
     )
 
 
@@ -153,38 +175,58 @@ def _held(claims: DataFrame) -> Iterator[DataFrame]:
         claims.unpersist()
 
 
-def _spend(lines: DataFrame, budgets: Sequence[Budget], ends: DataFrame | None) -> DataFrame:
-    """Spend one owner's budgets. The lines of groups whose ``ends`` are known are spread out."""
-    if ends is not None:
-        group, bucket = budgets[0]._group, budgets[0]._bucket
-        spread = F.expr(f"IF(_is_crowded, {_SPREAD}, {bucket})")
-        lines = lines.join(ends, group, "left").withColumn(bucket, spread).drop("_is_crowded")
+def _spend(lines: DataFrame, budgets: Sequence[Budget], crowds: _Crowds | None) -> DataFrame:
+    """Spend one owner's budgets."""
+    lines = _into_buckets(lines, budgets[0], crowds)
     for budget in budgets:
         lines = _settle(_find_stop(lines, budget), budget)
     return lines
 
 
-def _ends_of_turns(claims: DataFrame, turns: Sequence[Sequence[Budget]]) -> list[DataFrame | None]:
-    """The ``_crowded_ends`` of each owner in turn, or None for one without a crowded group."""
-    groups = list(dict.fromkeys(of_owner[0]._group for of_owner in turns))
-    sizes = claims.groupingSets([[group] for group in groups], *groups).count()
-    crowded = materialize(sizes.where(f"count > {group_limit(claims.sparkSession)}"))
-    counts = dict(zip(groups, crowded.select(*map(F.count, groups)).first()))
+def _into_buckets(lines: DataFrame, budget: Budget, crowds: _Crowds | None) -> DataFrame:
+    """Add the ``_bucket`` that sends a line to a task. Only crowded groups are split over several.
 
-    all_ends = []
+    Sorting by this hash first also spares the sort most comparisons of text.
+    """
+    by_group = f"IF({budget._group} IS NULL, {_SPREAD}, xxhash64({budget._group}))"
+    if crowds is None:
+        return lines.withColumn("_bucket", F.expr(by_group))
+    bucket = f"coalesce({budget._home}, _bucket)" if "_bucket" in lines.columns else budget._home
+    if crowds.busy is not None:
+        lines = lines.join(crowds.busy, budget._home, "left")
+        bucket = f"IF(_is_busy, {by_group}, {bucket})"
+    if crowds.ends is not None:
+        lines = lines.join(crowds.ends, budget._group, "left")
+        bucket = f"IF(_is_crowded, {_SPREAD}, {bucket})"
+    lines = lines.withColumn("_bucket", F.expr(bucket)).drop("_is_busy", "_is_crowded")
+    return lines.repartition("_bucket")
+
+
+def _crowds_of_turns(lines: DataFrame, turns: Sequence[Sequence[Budget]]) -> list[_Crowds]:
+    """The ``_Crowds`` of each owner in turn. Only a busy owner can have a crowded group."""
+    homes = list(dict.fromkeys(of_owner[0]._home for of_owner in turns))
+    sizes = lines.groupingSets([[], *([home] for home in homes)], *homes).count()
+    of_nobody = f"coalesce({', '.join(homes)}) IS NULL"
+    large = materialize(sizes.where(f"{of_nobody} OR count > {group_limit(lines.sparkSession)}"))
+    line_count, *counts = large.select(F.max("count"), *map(F.count, homes)).first()
+
+    all_crowds, claims = [], lines.where("_due IS NOT NULL")
     for of_owner in turns:
-        group, ends = of_owner[0]._group, None
-        if counts[group]:
-            own = broadcast_if_few(crowded.select(group).dropna(), counts[group])
-            ends = broadcast_if_few(_crowded_ends(claims, own, of_owner), counts[group])
-        all_ends.append(ends)
-        claims = _spend(claims, of_owner, ends)
-    return all_ends
+        home, group, busy, ends = of_owner[0]._home, of_owner[0]._group, None, None
+        if count := counts[homes.index(home)]:
+            busy = broadcast_if_few(large.selectExpr(home, "true AS _is_busy").dropna(), count)
+            own = lines.where(f"{group} IS NOT NULL").join(busy, home, "left_semi")
+            if (crowded := crowded_groups(own, [group])) is not None:
+                at_most = line_count // group_limit(lines.sparkSession)
+                ends = broadcast_if_few(_crowded_ends(claims, crowded, of_owner), at_most)
+        all_crowds.append(_Crowds(line_count, busy, ends))
+        claims = _spend(claims, of_owner, all_crowds[-1])
+    return all_crowds
 
 
 def _find_stop(lines: DataFrame, budget: Budget) -> DataFrame:
     """Add the group's ``_demand``, the position of its ``_stop`` and the sum ``_claimed`` there."""
-    so_far, whole = frames([budget._bucket, budget._group], ["_position"])
+    so_far, whole = frames(["_bucket", budget._group], ["_position"])
     claim = f"IF({budget._pot} <> 0, _due, NULL)"
     reached = f"{budget._pot} <> 0 AND _claimed >= {budget._size}"
     return lines.selectExpr(

@@ -123,6 +123,28 @@ def test_statements_are_fetched_and_read_by_name(charged, out, patch_here):
     assert fetched.read_bytes() == archived.read_bytes() and not fetched.samefile(archived)
 
 
+def test_lines_meet_their_lookups_without_carrying_the_values(spark, lines, capsys):
+    with session_settings(spark, NO_BROADCAST):
+        found = joins.once_per_value(lines, ["account"], lambda rows: rows)
+        (columns,) = (one for one in shuffled(found, capsys) if "line_id" in one)
+    assert not re.search("account|_value#", columns)
+
+
+def test_values_that_share_a_hash_keep_their_own_lookups(lines, patch_here):
+    keyed, weak = joins._keyed, F.expr("_value_hash % 3")
+    patch_here(joins, "_keyed", lambda *args: keyed(*args).withColumn("_value_hash", weak))
+    found = joins.once_per_value(lines, ["account"], lambda rows: rows)
+    assert listed(found, *lines.columns) == listed(lines)
+
+
+def test_all_months_of_an_account_travel_together(spark, lines):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        spent = spend_budgets(lines, [FLAT], "cost")
+        found = spent.select("account", F.spark_partition_id(), "taken").collect()
+    assert len({row[:2] for row in found}) == 100
+    assert sum(row.taken for row in found) == 4_000
+
+
 @pytest.fixture
 def spent_on(spark, tmp_path, patch_here):
     """Tells the account of each line that a query spends budgets over. Only "b" has a budget."""
