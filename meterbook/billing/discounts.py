@@ -41,6 +41,11 @@ PREPAYMENT = Discount(
 CREDITS = (WAIVED_TYPES, NEW_ACCOUNT)
 ALL_DISCOUNTS = (*CREDITS, SUBSIDY, PREPAYMENT)
 
+# Whether a line can take money from any budget. No other line bears on another's bill.
+MAY_BE_DISCOUNTED = " OR ".join(
+    f"({one.eligible} AND {one.amount or 1} <> 0) IS TRUE" for one in ALL_DISCOUNTS
+)
+
 # What the booked columns are on a line that has met no discount yet.
 OPENING = {
     "credit": "NULL",

@@ -82,7 +82,8 @@ def report_operator_total(
     """The charges that the operator collects itself: flagged institutions and managed groups."""
     rules = Rulebook.open(spark, data_dir, policy, billed_dir)
     chosen_by = ["is_billable", "include_in_total", "managed"]
-    return _export_lines(catalog.OPERATOR_TOTAL, rules, out_dir, stages.BILLED, chosen_by)
+    through = stages.billed_for(F.expr("is_billable AND (include_in_total OR managed)"), *chosen_by)
+    return _export_lines(catalog.OPERATOR_TOTAL, rules, out_dir, through, chosen_by)
 
 
 def report_institution_projects(

@@ -165,3 +165,7 @@ def spent_on(spark, tmp_path, patch_here):
 
     patch_here(discounts, "spend_budgets", stop)
     return accounts
+
+
+def test_the_operator_total_spends_only_over_lines_that_bear_on_it(spent_on):
+    assert spent_on("report_operator_total") == ["b"]
