@@ -123,7 +123,8 @@ def report_unmanaged_prepay(
 ) -> DataFrame:
     """All lines of the prepay groups that the operator does not manage."""
     rules = Rulebook.open(spark, data_dir, policy, billed_dir)
-    return _export_lines(catalog.UNMANAGED_PREPAY, rules, out_dir, stages.BILLED, ["managed"])
+    through = stages.billed_for(~F.col("managed"), "managed")
+    return _export_lines(catalog.UNMANAGED_PREPAY, rules, out_dir, through, ["managed"])
 
 
 def report_test_cluster(

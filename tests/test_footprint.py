@@ -169,3 +169,7 @@ def spent_on(spark, tmp_path, patch_here):
 
 def test_the_operator_total_spends_only_over_lines_that_bear_on_it(spent_on):
     assert spent_on("report_operator_total") == ["b"]
+
+
+def test_the_unmanaged_report_spends_only_over_lines_that_bear_on_it(spent_on):
+    assert spent_on("report_unmanaged_prepay") == ["b"]
