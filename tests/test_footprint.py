@@ -145,6 +145,17 @@ def test_all_months_of_an_account_travel_together(spark, lines):
     assert sum(row.taken for row in found) == 4_000
 
 
+def test_subtotals_do_not_shuffle_a_project_for_each_grouping(spark, capsys, any_group_size):
+    uses = [("big", "x")] * 9 + [("big", None), ("small", "x"), (None, "y")]
+    rows = [{"invoice_month": "2024-01", "project_id": one, "su_type": kind} for one, kind in uses]
+    found = subtotals(spark.createDataFrame(input_table("usage_lines", rows)))
+    for columns in shuffled(found, capsys):
+        assert not ("project_id" in columns and re.search("grouping_id|rolled_up", columns))
+    figures = ["rolled_up", "su_type", "line_count", "project_count"]
+    expected = [(6, None, 1, 1), (6, "x", 10, 2), (6, "y", 1, 0), (7, None, 12, 2)]
+    assert listed(found.where("rolled_up >= 6"), *figures) == expected
+
+
 @pytest.fixture
 def spent_on(spark, tmp_path, patch_here):
     """Tells the account of each line that a query spends budgets over. Only "b" has a budget."""
