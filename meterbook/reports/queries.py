@@ -96,7 +96,9 @@ def report_institution_projects(
     """What the subsidising institution's researchers owe, by base project and month."""
     rules = Rulebook.open(spark, data_dir, policy, billed_dir)
     chosen_by = ["is_billable", "institution", "account_balance"]
-    rows = _export_lines(catalog.INSTITUTION_PROJECTS, rules, out_dir, stages.BILLED, chosen_by)
+    subsidised = F.col("institution") == policy.subsidising_institution
+    through = stages.billed_for(subsidised, "institution")
+    rows = _export_lines(catalog.INSTITUTION_PROJECTS, rules, out_dir, through, chosen_by)
     return rows.drop("line_id")
 
 

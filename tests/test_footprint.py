@@ -184,3 +184,7 @@ def test_the_operator_total_spends_only_over_lines_that_bear_on_it(spent_on):
 
 def test_the_unmanaged_report_spends_only_over_lines_that_bear_on_it(spent_on):
     assert spent_on("report_unmanaged_prepay") == ["b"]
+
+
+def test_the_institution_report_spends_only_over_lines_that_bear_on_it(spent_on):
+    assert spent_on("report_institution_projects") == ["b"]
