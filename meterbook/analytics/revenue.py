@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.billing.discounts import ALL_DISCOUNTS, apply_discounts
+from meterbook.billing.discounts import ALL_DISCOUNTS, MAY_BE_DISCOUNTED, apply_discounts
 from meterbook.billing.exclusions import IS_CHARGED
 from meterbook.functions.money import money, priced, total, totals
 from meterbook.functions.months import is_late
@@ -53,21 +53,26 @@ def late_adjustments(unspent: DataFrame, most_lines: int | None = None) -> DataF
     """What each account owes more or less because lines arrived after their month had closed.
 
     ``unspent`` is the lines with their budgets, before any is spent. They are enriched once and
-    then billed side by side as two scenarios, with and without the late ones.
+    then billed side by side as two scenarios, with and without the late ones. A punctual line that
+    no budget can touch is the same in both, and goes through once, with a null ``with_late``.
     """
+    scenarios = f"""CASE
+        WHEN is_late THEN array(true)
+        WHEN {MAY_BE_DISCOUNTED} THEN array(true, false)
+        ELSE array(boolean(NULL)) END"""
     period = ["invoice_month", "with_late"]
     return (
         unspent.where(f"{IS_CHARGED} OR is_waived OR group_name IS NOT NULL")
         .withColumn("is_late", is_late())
         .drop("delivered_at")
-        .selectExpr("*", "explode(IF(is_late, array(true), array(true, false))) AS with_late")
+        .selectExpr("*", f"explode({scenarios}) AS with_late")
         .transform(apply_discounts, ALL_DISCOUNTS, most_lines, period)
         .where(IS_CHARGED)
         .groupBy("invoice_month", "account")
         .agg(
             F.expr("count_if(is_late) AS late_lines"),
-            total("account_balance", where="NOT with_late").alias("closed_due"),
-            total("account_balance", where="with_late").alias("rebilled_due"),
+            total("account_balance", where="with_late IS NOT TRUE").alias("closed_due"),
+            total("account_balance", where="with_late IS NOT FALSE").alias("rebilled_due"),
         )
         .withColumn("adjustment", money("rebilled_due - closed_due"))
         .where("adjustment <> 0")
