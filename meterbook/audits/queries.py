@@ -161,7 +161,8 @@ def prepaid_on_unbilled_lines(
     """Prepaid money that went on usage which would have been free, by month and group."""
     rules = Rulebook.open(spark, data_dir, policy, billed_dir)
     columns = ["invoice_month", "group_name", "is_billable", "prepaid_used", "account_balance"]
-    return usage.misspent_prepayments(loaded_lines(rules, stages.BILLED, *columns))
+    through = stages.billed_for(F.expr("group_name IS NOT NULL"), "group_name")
+    return usage.misspent_prepayments(loaded_lines(rules, through, *columns))
 
 
 def membership_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

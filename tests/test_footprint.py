@@ -192,3 +192,7 @@ def test_the_institution_report_spends_only_over_lines_that_bear_on_it(spent_on)
 
 def test_only_lines_with_a_budget_are_billed_with_and_without_late_usage(spent_on):
     assert spent_on("late_usage_adjustments") == ["a", "b", "b"]
+
+
+def test_the_prepayment_audit_spends_only_over_lines_that_bear_on_it(spent_on):
+    assert spent_on("prepaid_on_unbilled_lines") == ["b"]
