@@ -27,6 +27,7 @@ from meterbook.operators.crowding import (
     block_bits,
     broadcast_if_few,
     crowded_groups,
+    deal,
     fits_one_task,
     group_limit,
 )
@@ -199,7 +200,7 @@ def _into_buckets(lines: DataFrame, budget: Budget, crowds: _Crowds | None) -> D
         lines = lines.join(crowds.ends, budget._group, "left")
         bucket = f"IF(_is_crowded, {_SPREAD}, {bucket})"
     lines = lines.withColumn("_bucket", F.expr(bucket)).drop("_is_busy", "_is_crowded")
-    return lines.repartition("_bucket")
+    return deal(lines, crowds.line_count, "_bucket")
 
 
 def _crowds_of_turns(lines: DataFrame, turns: Sequence[Sequence[Budget]]) -> list[_Crowds]:

@@ -145,6 +145,11 @@ def test_all_months_of_an_account_travel_together(spark, lines):
     assert sum(row.taken for row in found) == 4_000
 
 
+def test_more_lines_are_spent_by_more_tasks(spark, lines):
+    with session_settings(spark, {"spark.meterbook.taskRows": "25"}):
+        assert spend_budgets(lines, [FLAT], "cost").rdd.getNumPartitions() == 80
+
+
 def test_subtotals_do_not_shuffle_a_project_for_each_grouping(spark, capsys, any_group_size):
     uses = [("big", "x")] * 9 + [("big", None), ("small", "x"), (None, "y")]
     rows = [{"invoice_month": "2024-01", "project_id": one, "su_type": kind} for one, kind in uses]
