@@ -130,7 +130,10 @@ def ledger_overwrite_audit(
 ) -> DataFrame:
     """Where billing a month again would change the recorded second-month use of credit."""
     rules = Rulebook.open(spark, data_dir, policy)
-    credit_use = credit_by_account(loaded_lines(rules, stages.CREDITED, *CREDIT_USE_COLUMNS))
+    # Credits are spent by month and account, so no other lines bear on an account's second month.
+    second_months = stages.only(F.expr("age = 1"), "age")
+    through = [*stages.FLAGGED, stages.ENTITLEMENTS, second_months, stages.CREDITS]
+    credit_use = credit_by_account(loaded_lines(rules, through, *CREDIT_USE_COLUMNS))
     return ledgers.second_month_changes(credit_use, rules.tables.account_ledger)
 
 

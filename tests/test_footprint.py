@@ -201,3 +201,7 @@ def test_only_lines_with_a_budget_are_billed_with_and_without_late_usage(spent_o
 
 def test_the_prepayment_audit_spends_only_over_lines_that_bear_on_it(spent_on):
     assert spent_on("prepaid_on_unbilled_lines") == ["b"]
+
+
+def test_the_overwrite_audit_spends_only_over_second_months(spent_on):
+    assert spent_on("ledger_overwrite_audit") == ["b"]
