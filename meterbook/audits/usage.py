@@ -6,19 +6,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.money import money, priced, total
+from meterbook.operators.crowding import crowded_groups, deal
 from meterbook.operators.windows import over_groups
 from meterbook.schemas import CONTENT_COLUMNS
 
+CROWDED_PARTS = 4096
+
 
 def duplicates(usage: DataFrame) -> DataFrame:
-    """One row per set of lines with the same content, with the ``excess_cost`` of the copies."""
+    """One row per set of lines with the same content, with the ``excess_cost`` of the copies.
+
+    Nearly all lines differ, so they are dealt out by their hash before any task groups them. The
+    copies of a crowded line are counted by many tasks.
+    """
+    lines, is_crowded = usage.withColumn("_hash", F.xxhash64(*CONTENT_COLUMNS)), "false"
+    if (crowded := crowded_groups(lines, ["_hash"])) is not None:
+        lines = lines.join(crowded.selectExpr("*", "true AS _is_crowded"), "_hash", "left")
+        is_crowded = "_is_crowded"
+    # The parts of crowded lines are the negative buckets.
+    bucket = f"IF({is_crowded}, ~pmod(hash(line_id), {CROWDED_PARTS}), _hash >>> 1)"
     return (
-        usage.groupBy(*CONTENT_COLUMNS)
+        deal(lines.withColumn("_bucket", F.expr(bucket)), usage.count(), "_bucket")
+        .groupBy("_bucket", *CONTENT_COLUMNS)
         .agg(
             F.expr("min(line_id) AS first_line_id"),
             F.expr("max(line_id) AS last_line_id"),
             F.expr("count(*) AS copies"),
         )
+        .where("copies > 1 OR _bucket < 0")
+        .groupBy(*CONTENT_COLUMNS)
+        .agg(
+            F.expr("min(first_line_id) AS first_line_id"),
+            F.expr("max(last_line_id) AS last_line_id"),
+            F.expr("sum(copies) AS copies"),
+        )
         .where("copies > 1")
         .select(
             "first_line_id",

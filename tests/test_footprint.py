@@ -161,6 +161,16 @@ def test_subtotals_do_not_shuffle_a_project_for_each_grouping(spark, capsys, any
     assert listed(found.where("rolled_up >= 6"), *figures) == expected
 
 
+def test_lines_are_dealt_out_before_their_copies_are_counted(spark, capsys, any_group_size):
+    pairs = [("x", None)] * 20 + [(None, "x")] + [("y", "y")] * 2 + [("z", "z")] * 57
+    rows = [{"project": one, "project_id": other, "cost": 1} for one, other in pairs]
+    with session_settings(spark, {"spark.meterbook.taskRows": "1"}):
+        found = duplicates(spark.createDataFrame(input_table("usage_lines", rows)))
+    assert ", 80), REPARTITION_BY_NUM" in plan_of(found, capsys)
+    figures = listed(found, "first_line_id", "last_line_id", "copies", "excess_cost")
+    assert figures == [(1, 20, 20, 19), (22, 23, 2, 1), (24, 80, 57, 56)]
+
+
 @pytest.fixture
 def spent_on(spark, tmp_path, patch_here):
     """Tells the account of each line that a query spends budgets over. Only "b" has a budget."""
