@@ -113,6 +113,20 @@ def test_a_pdf_is_stored_once(charged, out):
     assert current.samefile(archived)
 
 
+def test_only_the_pages_of_longer_statements_are_gathered(spark, out, patch_here):
+    line, moved = {"invoice_month": "2024-01", "cost": 1}, []
+    rows = [line | {"line_id": at, "account": "long" if at else "short"} for at in range(101)]
+
+    def recording(pages):
+        moved.extend(listed(pages, "account"))
+        return gather(pages)
+
+    patch_here(printing, "gather", recording)
+    printing.publish_pdfs(statements.statement_rows(frame(spark, CHARGED, rows), 101), out, MONTHS)
+    assert moved == ["long", "long"]
+    assert listed(printing.printed_totals(out / "pdf" / "2024-01"), "cost") == [1, 100]
+
+
 def test_statements_are_fetched_and_read_by_name(charged, out, patch_here):
     patch_here(printing, "read_pieces", lambda *_: pytest.fail("a folder was listed"))
     printing.publish_pdfs(statements.statement_rows(charged, 3), out, MONTHS, "20240201T000000Z")
