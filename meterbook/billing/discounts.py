@@ -6,12 +6,16 @@ owed. They differ by what a third party pays.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.money import money
-from meterbook.operators.budgets import Budget, spend_budgets
+from meterbook.functions.months import Months
+from meterbook.operators.budgets import Budget, may_take, passed_over, spend_budgets
+from meterbook.operators.crowding import is_large
+from meterbook.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -42,9 +46,7 @@ CREDITS = (WAIVED_TYPES, NEW_ACCOUNT)
 ALL_DISCOUNTS = (*CREDITS, SUBSIDY, PREPAYMENT)
 
 # Whether a line can take money from any budget. No other line bears on another's bill.
-MAY_BE_DISCOUNTED = " OR ".join(
-    f"({one.eligible} AND {one.amount or 1} <> 0) IS TRUE" for one in ALL_DISCOUNTS
-)
+MAY_BE_DISCOUNTED = may_take(ALL_DISCOUNTS)
 
 # What the booked columns are on a line that has met no discount yet.
 OPENING = {
@@ -65,9 +67,37 @@ def apply_discounts(
 
     Lines may come with the ``OPENING`` columns from earlier discounts, or without them.
     """
-    before = {name: name if name in lines.columns else first for name, first in OPENING.items()}
-    due = before["account_balance"]
-    spent = spend_budgets(lines, discounts, due, period, most_lines=most_lines)
+    due = _booked_so_far(lines)["account_balance"]
+    return _book(spend_budgets(lines, discounts, due, period, most_lines=most_lines), discounts)
+
+
+def apply_to_stored(
+    lines: DataFrame, discounts: Sequence[Discount], most_lines: int | None = None
+) -> DataFrame:
+    """``apply_discounts`` for lines that are cheap to read again, as the result is too.
+
+    For each kind of owner, just the lines that can take its money are shuffled and stored anew.
+    """
+    for _, of_owner in groupby(discounts, lambda discount: discount.owner):
+        own = list(of_owner)
+        spent = materialize(apply_discounts(lines.where(may_take(own)), own, most_lines))
+        lines = spent.unionByName(_book(passed_over(lines, own), own))
+    return lines
+
+
+def apply_to_months(lines: DataFrame, discounts: Sequence[Discount], months: Months) -> DataFrame:
+    """``apply_discounts`` for the lines of ``months``. A large job stores them first."""
+    if is_large(lines.sparkSession, months.line_count):
+        return apply_to_stored(materialize(lines), discounts, months.most_lines)
+    return apply_discounts(lines, discounts, months.most_lines)
+
+
+def _booked_so_far(lines: DataFrame) -> dict[str, str]:
+    return {name: name if name in lines.columns else first for name, first in OPENING.items()}
+
+
+def _book(spent: DataFrame, discounts: Sequence[Discount]) -> DataFrame:
+    before = _booked_so_far(spent)
 
     def lowered(column: str, by: Sequence[Discount]) -> str:
         return " - ".join([before[column], *(f"coalesce({one.name}, 0)" for one in by)])

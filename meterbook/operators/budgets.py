@@ -132,6 +132,20 @@ def spend_budgets(
     return packed.selectExpr("inline(array(_line))", *made)
 
 
+def may_take(budgets: Sequence[Budget]) -> str:
+    """SQL for whether a line can take money from any of ``budgets``; never null."""
+    return " OR ".join(f"(({one.eligible}) AND {one.amount or 1} <> 0) IS TRUE" for one in budgets)
+
+
+def passed_over(lines: DataFrame, budgets: Sequence[Budget]) -> DataFrame:
+    """The lines that cannot take from ``budgets``, as ``spend_budgets`` would return them."""
+    made = {budget.name: "NULL" for budget in budgets}
+    made |= {budget.left: f"IF({budget.eligible}, 0, NULL)" for budget in budgets if budget.left}
+    return lines.where(f"NOT ({may_take(budgets)})").selectExpr(
+        "*", *(f"CAST({amount} AS {MONEY}) AS {name}" for name, amount in made.items())
+    )
+
+
 def _pack(
     lines: DataFrame, budgets: Sequence[Budget], due: str, period: Sequence[str], order: str
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from meterbook.errors import MissingInputError
 from meterbook.storage.locations import Location, time_stamp
+from meterbook.storage.scratch import sortable_splits
 
 DEFAULT_BUCKETS = 8
 _WHOLE = "all"
@@ -60,6 +61,10 @@ class VersionedTable:
         """The parts that ``rows`` belong in, of which there are at most months times buckets."""
         return [part for (part,) in rows.selectExpr(self._part).distinct().collect()]
 
+    def within(self, rows: DataFrame, parts: Iterable[str]) -> DataFrame:
+        """Those of ``rows`` that belong in ``parts``, as ``parts_of`` names them."""
+        return rows.where(F.expr(self._part).isin(*parts))
+
     def read(self, parts: Iterable[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows of the latest or the given version; only those of ``parts``, if named."""
         described = self._describe(version)
@@ -71,9 +76,16 @@ class VersionedTable:
         return spark.read.schema(schema).parquet(*paths)
 
     def replace(
-        self, rows: DataFrame, label: int | str | None, parts: Iterable[str] | None = None
+        self,
+        rows: DataFrame,
+        label: int | str | None,
+        parts: Iterable[str] | None = None,
+        regroup: bool = True,
     ) -> None:
-        """Drop ``parts``, or else everything, and add ``rows``, as one new version."""
+        """Drop ``parts``, or else everything, and add ``rows``, as one new version.
+
+        Without ``regroup`` nothing is shuffled, and each task writes a file for each of its parts.
+        """
         latest, kept = self.latest_version(), {}
         if latest and parts is not None:
             before = self._describe(latest)
@@ -81,7 +93,7 @@ class VersionedTable:
                 raise ValueError(f"{self.folder} is split by {before['split']}, not {self._part}")
             dropped = _named(before["parts"], parts)
             kept = {part: paths for part, paths in before["parts"].items() if part not in dropped}
-        for part, path in self._write(rows).items():
+        for part, path in self._write(rows, regroup).items():
             kept.setdefault(part, []).append(path)
         schema = rows.schema.jsonValue()
         described = {"label": label, "schema": schema, "split": self._part, "parts": kept}
@@ -89,18 +101,20 @@ class VersionedTable:
         draft.write_text(json.dumps(described, indent=1))
         draft.move_to(self._version_file(latest + 1))
 
-    def append(self, rows: DataFrame, label: int | str) -> None:
+    def append(self, rows: DataFrame, label: int | str, regroup: bool = True) -> None:
         """Add ``rows`` as a new version, without rewriting anything."""
-        self.replace(rows, label, parts=())
+        self.replace(rows, label, parts=(), regroup=regroup)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, regroup: bool) -> dict[str, str]:
         path = f"data/{time_stamp()}"
         target = self.folder / path
         if self._part is None:
             rows.write.parquet(target.path)
             return {_WHOLE: path}
-        split = rows.withColumn("_part", F.expr(self._part)).hint("rebalance", "_part")
-        split.write.partitionBy("_part").parquet(target.path)
+        split = rows.withColumn("_part", F.expr(self._part))
+        writer = (split.hint("rebalance", "_part") if regroup else split).write
+        with sortable_splits(rows.sparkSession, not regroup):
+            writer.partitionBy("_part").parquet(target.path, compression="zstd")
         names = [name for name in target.names() if name.startswith("_part=")]
         return {name.removeprefix("_part="): f"{path}/{name}" for name in names}
 

@@ -26,7 +26,7 @@ def _cut_by_arrival(rows: DataFrame, arrival: str, batches: int, target: Locatio
     file_rows = max(row_count // (batches * spark.sparkContext.defaultParallelism), 20_000)
 
     def write(index: int, earlier: str, until: str) -> None:
-        writer = rows.where(f"NOT ({earlier}) AND {until}").write
+        writer = rows.where(f"NOT ({earlier}) AND {until}").write.option("compression", "zstd")
         writer.option("maxRecordsPerFile", file_rows).parquet(f"{target}/{stamp}-{index:06d}")
 
     spans = pairwise(["false", *cuts, "true"])

@@ -11,7 +11,8 @@ from meterbook.billing.exclusions import IS_CHARGED
 from meterbook.functions.money import MONEY, money, total, totals
 from meterbook.functions.months import Months
 from meterbook.functions.names import base_project
-from meterbook.operators.joins import absent_from, listed_in
+from meterbook.operators.crowding import is_large
+from meterbook.operators.joins import absent_from, split_by
 from meterbook.operators.windows import over_groups
 from meterbook.plans import stages
 from meterbook.plans.billing import BILLED_COLUMNS, run_stages
@@ -110,30 +111,32 @@ class IncrementalBilling(_EnrichingJob):
         unspent = [name for name in stored if name not in stages.DISCOUNTS.makes]
         through = [*stages.READY_TO_SPEND, stages.SURCHARGE]
         arrived = run_stages(batch, self.rules.revised(months), through, unspent)
+        regroup = not is_large(self.spark, months.line_count)
 
         if not self.table.exists() or (earlier := self.table.read(months.names)).isEmpty():
-            billed = discounts.apply_discounts(arrived, discounts.ALL_DISCOUNTS, months.most_lines)
-            self.table.append(billed.select(*stored), batch_id)
+            billed = discounts.apply_to_months(arrived, discounts.ALL_DISCOUNTS, months)
+            self.table.append(billed.select(*stored), batch_id, regroup)
             return
 
-        arrived = materialize(arrived)
-        most_lines = months.most_lines + Months.of(earlier).most_lines
-        own = arrived.union(listed_in(earlier, arrived, *_ACCOUNT_MONTH).select(*unspent))
-        own = discounts.apply_discounts(own, [*discounts.CREDITS, discounts.SUBSIDY], most_lines)
-        own = materialize(own.select(*(name for name in stored if name in own.columns)))
+        arrived, reopened = materialize(arrived), Months.of(earlier)
+        most_lines = months.most_lines + reopened.most_lines
+        again, others = split_by(earlier, arrived.where(reopened.contain()), *_ACCOUNT_MONTH)
+        own = arrived.union(again.select(*unspent))
+        own = discounts.apply_to_stored(own, [*discounts.CREDITS, discounts.SUBSIDY], most_lines)
+        own = own.select(*(name for name in stored if name in own.columns))
 
         refunded = {
             name: money(f"{name} + nvl(prepaid_used, 0)") for name in ("account_balance", "balance")
         }
-        sharing = listed_in(absent_from(earlier, arrived, *_ACCOUNT_MONTH), own, *_GROUP_MONTH)
+        in_groups = others.where("group_name IS NOT NULL")
+        sharing, apart = split_by(in_groups, own.where(reopened.contain()), *_GROUP_MONTH)
         affected = own.union(sharing.withColumns(refunded).select(*own.columns))
-        revised = discounts.apply_discounts(affected, [discounts.PREPAYMENT], most_lines)
-        revised = materialize(revised)
+        revised = discounts.apply_to_stored(affected, [discounts.PREPAYMENT], most_lines)
 
         parts = self.table.parts_of(revised)
-        unaffected = absent_from(self.table.read(parts), arrived, *_ACCOUNT_MONTH)
-        unaffected = absent_from(unaffected, own, *_GROUP_MONTH)
-        self.table.replace(unaffected.unionByName(revised), batch_id, parts)
+        unaffected = self.table.within(apart.union(others.where("group_name IS NULL")), parts)
+        billed = revised.select(*stored).unionByName(unaffected)
+        self.table.replace(billed, batch_id, parts, regroup)
 
     def result(self) -> DataFrame:
         """What each account is charged in each month."""
