@@ -5,6 +5,7 @@ from threading import get_ident
 import pytest
 
 from meterbook.billing import discounts
+from meterbook.cli import named_queries
 from meterbook.operators.crowding import TASK_ROWS_SETTING
 from meterbook.plans.rulebook import Rulebook
 from meterbook.storage.locations import Location
@@ -90,3 +91,12 @@ def test_a_large_batch_spends_only_over_lines_with_a_budget(large, data_dir, tmp
 
     job.merge(usage.withColumn("line_id", usage.line_id - 10), 1)
     assert listed(job.table.read(), "balance", by="line_id") == [0, 20, 0, 7, 5, 0, 90, 30, 7, 5]
+
+
+def test_many_statements_are_numbered_and_filed_by_one_shuffle(large, data_dir, record):
+    spent = record(discounts, "spend_budgets")
+    ranged = record(type(large.range(0)), "repartitionByRange")
+    rows = named_queries()["account_statements"](large, data_dir)
+    march = rows.where("invoice_month = '2024-03'")
+    assert listed(march, "row_no", "balance") == [(1, "$0.00"), (2, "$7.00"), (3, "$7.00")]
+    assert len(spent) == 2 and ["line_id" in lines.columns for lines in ranged] == [True]
