@@ -19,6 +19,7 @@ from meterbook.storage.monthly import replace_months
 from meterbook.storage.scratch import output_folder
 
 _OWNER_COLUMNS = ("invoice_month", "institution", "account", "is_billable")
+_BILLED_AMOUNTS = (*stages.SURCHARGED, stages.DISCOUNTS)
 
 
 def revenue_waterfall(
@@ -72,7 +73,7 @@ def top_accounts_by_institution(
 ) -> DataFrame:
     """The ``places`` accounts with the largest balance in each institution and month."""
     rules = Rulebook.open(spark, data_dir, policy, billed_dir)
-    billed = loaded_lines(rules, stages.BILLED, *_OWNER_COLUMNS, "balance")
+    billed = loaded_lines(rules, _BILLED_AMOUNTS, *_OWNER_COLUMNS, "balance")
     return revenue.top_accounts(billed, places)
 
 

@@ -164,6 +164,8 @@ FLAGGED = (*ENRICHED, PROJECT_RULES, BILLABILITY)
 CREDITED = (*FLAGGED, ENTITLEMENTS, CREDITS)
 READY_TO_SPEND = (*FLAGGED, FUNDED_GROUPS, ENTITLEMENTS)
 BILLED = (*READY_TO_SPEND, DISCOUNTS, SURCHARGE)
+# All but the spending, for jobs that need not carry hours and SU types through it.
+SURCHARGED = (*READY_TO_SPEND, SURCHARGE)
 
 
 def only(wanted: Column, *reads: str) -> Stage:

@@ -100,3 +100,10 @@ def test_many_statements_are_numbered_and_filed_by_one_shuffle(large, data_dir,
     march = rows.where("invoice_month = '2024-03'")
     assert listed(march, "row_no", "balance") == [(1, "$0.00"), (2, "$7.00"), (3, "$7.00")]
     assert len(spent) == 2 and ["line_id" in lines.columns for lines in ranged] == [True]
+
+
+def test_top_accounts_spend_over_few_and_narrow_lines(large, data_dir, record):
+    spent = record(discounts, "spend_budgets")
+    leaders = named_queries()["top_accounts_by_institution"](large, data_dir)
+    assert listed(leaders, "balance", by="invoice_month") == [0, 20, 7]
+    assert line_ids(spent) == [[1, 2], [3]] and "su_hours" not in spent[0].columns
