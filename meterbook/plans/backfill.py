@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from meterbook.billing import credits, discounts, ledgers, prepay
 from meterbook.functions.money import MONEY, money, total
-from meterbook.operators.joins import salted_join, salted_joiner
+from meterbook.operators.crowding import is_large
+from meterbook.operators.joins import lookup_join, salted_join, salted_joiner
 from meterbook.operators.windows import over_groups
 from meterbook.plans import stages
 from meterbook.plans.billing import loaded_lines
@@ -41,6 +42,29 @@ REBILLED_COLUMNS = (
 _GROUP_MONTH = ["invoice_month", "group_name"]
 
 
+def _look_up_first_month(allocations: DataFrame, _: Rulebook) -> DataFrame:
+    allocations = materialize(allocations)
+    first_month = F.expr("left(string(min(_since)), 7) AS first_month")
+    first_months = allocations.groupBy("account").agg(first_month)
+    return lookup_join(allocations.drop("_since"), first_months, ["account"])
+
+
+def _date_accounts(lines: DataFrame, _: Rulebook) -> DataFrame:
+    standing = F.struct("first_month", money("0").alias("unspent"))
+    known = F.when(F.isnotnull("account"), standing)
+    return lines.withColumn("standing", known).drop("first_month")
+
+
+_FIRST_MONTHS = stages.Stage(
+    "first months",
+    reads=("invoice_month", "account"),
+    look_up=_look_up_first_month,
+    apply=_date_accounts,
+    # The least date is found by hashing, whereas the least text would have all lines sorted.
+    figures=("min(to_date(invoice_month)) AS _since",),
+)
+
+
 class Backfill:
     """The rebilled history of a rulebook's usage. The stored ledgers play no part in it."""
 
@@ -53,8 +77,9 @@ class Backfill:
 
     @cached_property
     def _entitled(self) -> DataFrame:
-        """The lines before any discount, with every account taken to be new."""
+        """The lines before any discount, with their account's age but no credit carried over."""
         through = [*stages.FLAGGED, stages.GROUPS, stages.ENTITLEMENTS]
+        through.insert(len(stages.IDENTIFIED), _FIRST_MONTHS)
         columns = ["line_id", "invoice_month", "account", "is_billable", "group_name", "cost"]
         return materialize(loaded_lines(self.rules, through, *columns, *stages.ENTITLEMENTS.makes))
 
@@ -65,9 +90,7 @@ class Backfill:
     @cached_property
     def _first_entries(self) -> DataFrame:
         """What each account is granted and uses in its first month, which has no past to heed."""
-        lines = self._entitled.where("account IS NOT NULL")
-        first_months = lines.groupBy("account").agg(F.expr("min(invoice_month) AS first_month"))
-        opening = self._by_account(lines, first_months).where("invoice_month = first_month")
+        opening = self._entitled.where("account IS NOT NULL AND age = 0")
         spent = discounts.apply_discounts(opening, discounts.CREDITS, self.most_lines)
         return materialize(ledgers.first_entries(credits.credit_by_account(spent)))
 
@@ -127,7 +150,7 @@ class Backfill:
         return (
             self._credited.where("group_name IS NOT NULL")
             .transform(salted_join, budgets, _GROUP_MONTH, self.line_count)
-            .transform(discounts.apply_discounts, [discounts.PREPAYMENT], self.most_lines)
+            .transform(discounts.apply_to_months, [discounts.PREPAYMENT], self.rules.months)
             .unionByName(self._credited.where("group_name IS NULL"), allowMissingColumns=True)
             .select(*REBILLED_COLUMNS)
         )
@@ -144,9 +167,11 @@ class Backfill:
             rebuilt = ledgers.Ledgers(out / "rebuilt_ledgers")
             rebuilt.store(self.account_ledger, self.debit_ledger, months.latest)
 
-        written, _ = run_together(
-            out.spark, lambda: replace_months(lines, out / "rebilled", months), write_ledgers
-        )
+        def write_lines() -> DataFrame:
+            regroup = not is_large(out.spark, self.line_count)
+            return replace_months(lines, out / "rebilled", months, regroup=regroup)
+
+        written, _ = run_together(out.spark, write_lines, write_ledgers)
         return written
 
 

@@ -68,7 +68,8 @@ def _with_lookups(usage: DataFrame, rules: Rulebook, stages: Sequence[Stage]) ->
     if not any(stage.look_up for stage in stages):
         return usage
     lookups = partial(look_up, rules=rules, stages=stages)
-    return once_per_value(usage, ALLOCATION_COLUMNS, lookups, rules.months.line_count)
+    figures = [figure for stage in stages for figure in stage.figures]
+    return once_per_value(usage, ALLOCATION_COLUMNS, lookups, rules.months.line_count, figures)
 
 
 def run_stages(

@@ -28,6 +28,7 @@ class Stage:
         uses: The parts of the rulebook that are worth preparing for it ahead of time.
         look_up: Its joins with side tables. They run once per distinct allocation, not per line.
         apply: The rest of its work, on the lines.
+        figures: Named SQL aggregates over each allocation's lines, which ``look_up`` may read.
     """
 
     name: str
@@ -36,6 +37,7 @@ class Stage:
     uses: tuple[str, ...] = ()
     look_up: Step | None = None
     apply: Step | None = None
+    figures: tuple[str, ...] = ()
 
 
 def check_order(stages: Sequence[Stage], given: Iterable[str]) -> None:

@@ -1,12 +1,15 @@
 """Large jobs give the same bills as small ones, and shuffle only the lines that they must."""
 
+from functools import partial
 from threading import get_ident
 
 import pytest
 
 from meterbook.billing import discounts
 from meterbook.cli import named_queries
+from meterbook.operators import joins
 from meterbook.operators.crowding import TASK_ROWS_SETTING
+from meterbook.plans.backfill import Backfill
 from meterbook.plans.rulebook import Rulebook
 from meterbook.storage.locations import Location
 from meterbook.streaming.spending import IncrementalBilling
@@ -42,22 +45,22 @@ def data_dir(tmp_path_factory):
     )
 
 
-@pytest.fixture
-def record(monkeypatch):
+def calls_to(monkeypatch, owner, name):
     """Lists the first argument of each call that this thread makes to a function."""
+    original, own, seen = getattr(owner, name), get_ident(), []
 
-    def calls_to(owner, name):
-        original, own, seen = getattr(owner, name), get_ident(), []
+    def call(rows, *args, **options):
+        if get_ident() == own:
+            seen.append(rows)
+        return original(rows, *args, **options)
 
-        def call(rows, *args, **options):
-            if get_ident() == own:
-                seen.append(rows)
-            return original(rows, *args, **options)
+    monkeypatch.setattr(owner, name, call)
+    return seen
 
-        monkeypatch.setattr(owner, name, call)
-        return seen
 
-    return calls_to
+@pytest.fixture
+def record(monkeypatch):
+    return partial(calls_to, monkeypatch)
 
 
 def line_ids(tables):
@@ -107,3 +110,21 @@ def test_top_accounts_spend_over_few_and_narrow_lines(large, data_dir, record):
     leaders = named_queries()["top_accounts_by_institution"](large, data_dir)
     assert listed(leaders, "balance", by="invoice_month") == [0, 20, 7]
     assert line_ids(spent) == [[1, 2], [3]] and "su_hours" not in spent[0].columns
+
+
+@pytest.fixture(scope="module")
+def history(large, data_dir):
+    """A backfill, and the lines that it sent into each of its joins and each of its spendings."""
+    with pytest.MonkeyPatch.context() as patch:
+        joined = calls_to(patch, joins, "_join_by_value")
+        spent = calls_to(patch, discounts, "spend_budgets")
+        backfill = Backfill(Rulebook.open(large, data_dir))
+        assert backfill.lines.count() == 5
+    return backfill, line_ids(joined), line_ids(spent)
+
+
+def test_a_backfill_finds_first_months_without_joining_lines(large, history, tmp_path):
+    backfill, joined, _ = history
+    written = backfill.write(Location(large, tmp_path))
+    assert listed(written, "balance", by="line_id") == [0, 20, 0, 7, 5]
+    assert len(joined) == 2
