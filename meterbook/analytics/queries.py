@@ -31,7 +31,7 @@ def revenue_waterfall(
     """From gross cost to what accounts owe, by institution, by month and overall."""
     rules = Rulebook.open(spark, data_dir, policy, billed_dir)
     amounts = ["cost", "credit", "subsidy", "prepaid_used", "account_balance"]
-    return revenue.waterfall(loaded_lines(rules, stages.BILLED, *_OWNER_COLUMNS, *amounts))
+    return revenue.waterfall(loaded_lines(rules, _BILLED_AMOUNTS, *_OWNER_COLUMNS, *amounts))
 
 
 def forgone_revenue(

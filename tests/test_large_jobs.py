@@ -128,3 +128,10 @@ def test_a_backfill_finds_first_months_without_joining_lines(large, history, tmp
     written = backfill.write(Location(large, tmp_path))
     assert listed(written, "balance", by="line_id") == [0, 20, 0, 7, 5]
     assert len(joined) == 2
+
+
+def test_the_waterfall_spends_over_few_and_narrow_lines(large, data_dir, record):
+    spent = record(discounts, "spend_budgets")
+    overall = named_queries()["revenue_waterfall"](large, data_dir).where("grain = 'all'")
+    assert listed(overall) == [("all", None, None, 172, 5, 0, 100, 0, 40, 27)]
+    assert line_ids(spent) == [[1, 2], [3]] and "su_hours" not in spent[0].columns
