@@ -7,10 +7,13 @@ import pytest
 
 from meterbook.billing import discounts
 from meterbook.cli import named_queries
+from meterbook.functions.months import Months
 from meterbook.operators import joins
 from meterbook.operators.crowding import TASK_ROWS_SETTING
 from meterbook.plans.backfill import Backfill
 from meterbook.plans.rulebook import Rulebook
+from meterbook.reports.catalog import CREDIT_SNAPSHOT
+from meterbook.reports.publishing import write_report
 from meterbook.storage.locations import Location
 from meterbook.streaming.spending import IncrementalBilling
 from tests.support import frame, listed, write_tables
@@ -135,3 +138,12 @@ def test_the_waterfall_spends_over_few_and_narrow_lines(large, data_dir, record)
     overall = named_queries()["revenue_waterfall"](large, data_dir).where("grain = 'all'")
     assert listed(overall) == [("all", None, None, 172, 5, 0, 100, 0, 40, 27)]
     assert line_ids(spent) == [[1, 2], [3]] and "su_hours" not in spent[0].columns
+
+
+def test_a_longer_report_is_sorted_by_more_tasks(large, tmp_path):
+    count = 2 * max(large.sparkContext.defaultParallelism, 8)
+    columns = ["'2024-01' AS invoice_month", "string(id) AS group_name", "1 AS credit"]
+    rows, months = large.range(count).selectExpr(*columns), Months(("2024-01",), count, count)
+    write_report(rows, CREDIT_SNAPSHOT, Location(large, tmp_path), months)
+    parts = [part.read_text().splitlines()[1:] for part in tmp_path.glob("reports/2024-01/*/*.csv")]
+    assert sum(map(len, parts)) == count and max(map(len, parts)) == 1
