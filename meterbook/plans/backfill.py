@@ -99,13 +99,11 @@ class Backfill:
         """The lines after credits and subsidy."""
         before_prepayment = [*discounts.CREDITS, discounts.SUBSIDY]
         standings = credits.credit_standings(self._first_entries)
-        lines = (
-            self._by_account(self._entitled, standings)
-            .transform(credits.add_credit_budget, self.rules.rates)
-            .transform(discounts.apply_discounts, before_prepayment, self.most_lines)
-        )
+        lines = self._by_account(self._entitled, standings)
+        lines = materialize(credits.add_credit_budget(lines, self.rules.rates))
+        lines = discounts.apply_to_stored(lines, before_prepayment, self.most_lines)
         kept = [name for name in REBILLED_COLUMNS if name in lines.columns]
-        return materialize(lines.selectExpr(*kept, "IF(age = 1, new_credit, NULL) AS second_used"))
+        return lines.selectExpr(*kept, "IF(age = 1, new_credit, NULL) AS second_used")
 
     @cached_property
     def account_ledger(self) -> DataFrame:

@@ -147,3 +147,9 @@ def test_a_longer_report_is_sorted_by_more_tasks(large, tmp_path):
     write_report(rows, CREDIT_SNAPSHOT, Location(large, tmp_path), months)
     parts = [part.read_text().splitlines()[1:] for part in tmp_path.glob("reports/2024-01/*/*.csv")]
     assert sum(map(len, parts)) == count and max(map(len, parts)) == 1
+
+
+def test_debits_are_replayed_by_spending_only_over_lines_with_a_budget(history):
+    backfill, _, spent = history
+    assert listed(backfill.debit_ledger) == [("Pool", "2024-03", 40)]
+    assert spent == [[1], [1, 2], [3]]
