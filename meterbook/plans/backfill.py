@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterbook.billing import credits, discounts, ledgers, prepay
 from meterbook.functions.money import MONEY, money, total
-from meterbook.operators.crowding import is_large
+from meterbook.operators.crowding import deal, is_large
 from meterbook.operators.joins import lookup_join, salted_join, salted_joiner
 from meterbook.operators.windows import over_groups
 from meterbook.plans import stages
@@ -126,7 +126,13 @@ class Backfill:
         claims = claims.select(*_GROUP_MONTH, "line_id", "account_balance")
         running = {"claimed": "account_balance"}
         claims = over_groups(
-            claims, _GROUP_MONTH, ["line_id"], running, most_rows=self.most_lines, is_stored=True
+            claims,
+            _GROUP_MONTH,
+            ["line_id"],
+            running,
+            most_rows=self.most_lines,
+            is_stored=True,
+            shuffle=lambda rows: deal(rows, self.line_count, *_GROUP_MONTH),
         )
         demands = claims.groupBy(*_GROUP_MONTH).agg(
             money("max(claimed)").alias("peak"), total("account_balance").alias("demand")

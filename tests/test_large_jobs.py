@@ -1,15 +1,18 @@
 """Large jobs give the same bills as small ones, and shuffle only the lines that they must."""
 
+from copy import copy
 from functools import partial
 from threading import get_ident
 
 import pytest
 
+from meterbook.analytics.funds import rollforward
 from meterbook.billing import discounts
 from meterbook.cli import named_queries
 from meterbook.functions.months import Months
 from meterbook.operators import joins
 from meterbook.operators.crowding import TASK_ROWS_SETTING
+from meterbook.plans import backfill as backfills
 from meterbook.plans.backfill import Backfill
 from meterbook.plans.rulebook import Rulebook
 from meterbook.reports.catalog import CREDIT_SNAPSHOT
@@ -17,6 +20,7 @@ from meterbook.reports.publishing import write_report
 from meterbook.storage.locations import Location
 from meterbook.streaming.spending import IncrementalBilling
 from tests.support import frame, listed, write_tables
+from tests.test_scaling import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -153,3 +157,11 @@ def test_debits_are_replayed_by_spending_only_over_lines_with_a_budget(history):
     backfill, _, spent = history
     assert listed(backfill.debit_ledger) == [("Pool", "2024-03", 40)]
     assert spent == [[1], [1, 2], [3]]
+
+
+def test_the_claims_of_more_lines_are_summed_by_more_tasks(history, record, capsys):
+    longer = copy(history[0])
+    del longer.group_history
+    longer.line_count, stored = 201, record(backfills, "materialize")
+    assert listed(rollforward(longer.group_history), "closing", by="invoice_month") == [50, 50, 10]
+    assert ", 201), REPARTITION_BY_NUM" in plan_of(*stored, capsys)
