@@ -5,7 +5,6 @@ billed in turn. Both ledgers can be worked out first, from far less data, and th
 billed against them at once. The number of passes over the usage does not grow with the history.
 """
 
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from meterbook.billing import credits, discounts, ledgers, prepay
 from meterbook.functions.money import MONEY, money, total
 from meterbook.operators.crowding import deal, is_large
-from meterbook.operators.joins import lookup_join, salted_join, salted_joiner
+from meterbook.operators.joins import lookup_join, salted_join
 from meterbook.operators.windows import over_groups
 from meterbook.plans import stages
 from meterbook.plans.billing import loaded_lines
@@ -83,10 +82,6 @@ class Backfill:
         columns = ["line_id", "invoice_month", "account", "is_billable", "group_name", "cost"]
         return materialize(loaded_lines(self.rules, through, *columns, *stages.ENTITLEMENTS.makes))
 
-    @cached_property
-    def _by_account(self) -> Callable[[DataFrame, DataFrame], DataFrame]:
-        return salted_joiner(self._entitled, ["account"], self.line_count)
-
     @cached_property
     def _first_entries(self) -> DataFrame:
         """What each account is granted and uses in its first month, which has no past to heed."""
@@ -99,8 +94,11 @@ class Backfill:
         """The lines after credits and subsidy."""
         before_prepayment = [*discounts.CREDITS, discounts.SUBSIDY]
         standings = credits.credit_standings(self._first_entries)
-        lines = self._by_account(self._entitled, standings)
-        lines = materialize(credits.add_credit_budget(lines, self.rules.rates))
+        # Only a second month's budget depends on what was spent before.
+        second = self._entitled.where("age = 1")
+        second = salted_join(second, standings, ["account"], self.line_count)
+        second = materialize(credits.add_credit_budget(second, self.rules.rates))
+        lines = self._entitled.where("age IS DISTINCT FROM 1").unionByName(second)
         lines = discounts.apply_to_stored(lines, before_prepayment, self.most_lines)
         kept = [name for name in REBILLED_COLUMNS if name in lines.columns]
         return lines.selectExpr(*kept, "IF(age = 1, new_credit, NULL) AS second_used")

@@ -165,3 +165,9 @@ def test_the_claims_of_more_lines_are_summed_by_more_tasks(history, record, caps
     longer.line_count, stored = 201, record(backfills, "materialize")
     assert listed(rollforward(longer.group_history), "closing", by="invoice_month") == [50, 50, 10]
     assert ", 201), REPARTITION_BY_NUM" in plan_of(*stored, capsys)
+
+
+def test_only_second_months_are_joined_to_the_credit_left_over(history):
+    backfill, joined, _ = history
+    assert listed(backfill.account_ledger.drop("entry_no")) == [("a", "2024-01", 100, 30, 70)]
+    assert joined == [[2], [3]]
