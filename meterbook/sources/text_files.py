@@ -14,6 +14,9 @@ from meterbook.storage.scratch import materialize, scratch_folder
 
 # How many of the pieces between separators make a chunk: some hundred kilobytes of usual JSON.
 CHUNK_PIECES = 2**14
+# Left to itself, Spark starts a task for every 32 files, however small they are.
+FILES_PER_TASK = 512
+TASKS_PER_CORE = 4
 
 
 class TextFiles:
@@ -31,6 +34,8 @@ class TextFiles:
             raise MissingInputError(f"{location} does not exist")
         self._spark, self._suffix, self._folders = location.spark, suffix, [location.path]
         paths = [path for path in location.file_paths() if not path.endswith("/_SUCCESS")]
+        cores = self._spark.sparkContext.defaultParallelism
+        self._tasks = max(TASKS_PER_CORE * cores, len(paths) // FILES_PER_TASK)
         listing = {
             "file_id": pa.array(range(1, len(paths) + 1), pa.int64()),
             "file_path": pa.array(paths, pa.string()),
@@ -52,14 +57,13 @@ class TextFiles:
         A large file is read in splits by many tasks. Each counts its own lines, and the counts of
         the splits before it give its offset.
         """
-        lines = materialize(
-            self._read(lineSep="\n").selectExpr(
-                "_metadata.file_path AS address",
-                "_metadata.file_block_start AS split_start",
-                "monotonically_increasing_id() AS counter",
-                r"regexp_replace(value, r'\r\z', '') AS raw_line",
-            )
+        lines = self._read(lineSep="\n").selectExpr(
+            "_metadata.file_path AS address",
+            "_metadata.file_block_start AS split_start",
+            r"regexp_replace(value, r'\r\z', '') AS raw_line",
         )
+        lines = lines.coalesce(self._tasks).withColumn("counter", F.monotonically_increasing_id())
+        lines = materialize(lines)
         split, so_far = ["address", "split_start"], "PARTITION BY address ORDER BY split_start"
         shifts = (
             lines.groupBy(*split)

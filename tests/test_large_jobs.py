@@ -171,3 +171,13 @@ def test_only_second_months_are_joined_to_the_credit_left_over(history):
     backfill, joined, _ = history
     assert listed(backfill.account_ledger.drop("entry_no")) == [("a", "2024-01", 100, 30, 70)]
     assert joined == [[2], [3]]
+
+
+def test_many_files_are_listed_without_a_call_into_the_jvm_for_each(large, tmp_path, record):
+    names = sorted(f"é {number}.csv" for number in range(300))
+    for name in [*names, ".sum.crc"]:
+        (tmp_path / name).write_text("a\nb\n")
+    (tmp_path / "folder").mkdir()
+    calls = record(type(large.sparkContext._gateway._gateway_client), "send_command")
+    assert Location(large, tmp_path).file_paths() == [f"file:{tmp_path}/{name}" for name in names]
+    assert len(calls) < len(names)
