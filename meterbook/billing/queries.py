@@ -203,7 +203,7 @@ def prepay_apply(spark: SparkSession, data_dir: str) -> DataFrame:
         .transform(salted_join, rules.funded_payers, ["base_project"], rules.months.line_count)
         .transform(prepay.tag_lines_with_budget)
         .drop("project", "base_project")
-        .transform(discounts.apply_discounts, [discounts.PREPAYMENT], rules.months.most_lines)
+        .transform(discounts.apply_to_months, [discounts.PREPAYMENT], rules.months)
         .select(
             "line_id",
             "invoice_email",

@@ -181,3 +181,10 @@ def test_many_files_are_listed_without_a_call_into_the_jvm_for_each(large, tmp_p
     calls = record(type(large.sparkContext._gateway._gateway_client), "send_command")
     assert Location(large, tmp_path).file_paths() == [f"file:{tmp_path}/{name}" for name in names]
     assert len(calls) < len(names)
+
+
+def test_prepayments_are_spent_only_over_the_lines_of_funded_groups(large, data_dir, record):
+    spent = record(discounts, "spend_budgets")
+    paid = named_queries()["prepay_apply"](large, data_dir)
+    assert listed(paid, "balance", by="line_id") == [30, 90, 0, 7, 5]
+    assert line_ids(spent) == [[3]]
